@@ -16,6 +16,9 @@ from shiftledger.sources.workspace import materialize, scratch_folder
 # Most clusters settle within a few steps. Shortcuts are built only for graphs that do not.
 STEPS_BEFORE_SHORTCUTS = 5
 
+# A node's links are spread over at most this many tasks.
+SALTS_PER_NODE = 1024
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Cluster the IDs that the undirected ``links`` (``source``, ``target``) connect.
@@ -68,7 +71,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
         links.where(F.col("source") != F.col("target"))
         .select(F.inline(F.array(F.struct("source", "target"), reverse)))
         .distinct()
-        .select("*", salt("target"))
+        .select("*", salt(["target"], SALTS_PER_NODE))
     )
 
 

@@ -44,10 +44,15 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return with_settled(split_lines(lines, feed), columns)
 
 
+def with_clock_minutes(parsed: DataFrame) -> DataFrame:
+    """Add the four clock fields of attendance lines as numbers; null where there is none."""
+    return with_settled(parsed, _clock_minutes())
+
+
 def with_clock_times(parsed: DataFrame) -> DataFrame:
-    """Add the four clock fields of attendance lines as ``HH:MM``; null where there is no number."""
-    minutes = with_settled(parsed, _clock_minutes())
-    return minutes.withColumns({name: clock_text(F.col(name)) for name in CLOCK_FIELDS})
+    """Add the four clock fields of attendance lines as the ``HH:MM`` that tables store."""
+    texts = {name: clock_text(F.col(name)) for name in CLOCK_FIELDS}
+    return with_clock_minutes(parsed).withColumns(texts)
 
 
 def key_columns(id_a: Column, name: str = "employee_id") -> dict[str, Column]:

@@ -1,38 +1,57 @@
-"""Joins and group statistics for keys that may hold a large share of all rows.
-
-Each key's rows are salted into at most ``SALTS`` slices, and only one row per slice ever meets
-the rest of its key. A key with few rows has few slices, so it pays nothing for the hot ones.
-The input is read twice, so pass a stored or materialized frame.
-"""
+"""Joins and group statistics for keys that may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 1024
+from shiftledger.operators.frames import broadcast_if_small
+
+ROWS_PER_SLICE = 100_000
+
+# Only so many of the largest keys are salted. Any other has under 0.01% of the rows, and is
+# joined as it is.
+MAX_HOT_KEYS = 10_000
 
 
-def salt(*identity: str) -> Column:
+def salt(identity: Sequence[str], slices: Column | int) -> Column:
     """A row's slice. It follows from the row itself, so a retried task picks the same one."""
-    return F.pmod(F.xxhash64(*identity), F.lit(SALTS)).cast("int").alias("salt")
+    return F.pmod(F.xxhash64(*identity), slices).cast("int").alias("salt")
 
 
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], identity: Sequence[str]
 ) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key. ``identity`` tells a key's rows apart."""
-    salted = rows.select("*", salt(*identity))
-    per_slice = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(per_slice, [*keys, "salt"], "left").drop("salt")
+    """Left-join ``lookup``, which has one row per key. ``identity`` tells a key's rows apart.
+
+    A hot key's rows are cut into slices of even size, and its lookup row is repeated for each.
+    Finding the hot keys takes a pass over ``rows``, so pass a stored or materialized frame.
+    """
+    keys = list(keys)
+    slices = F.ceil(F.count("*") / ROWS_PER_SLICE).cast("int")
+    hot = broadcast_if_small(
+        rows.groupBy(*keys)
+        .agg(slices.alias("slices"))
+        .where(F.col("slices") > 1)
+        .orderBy(F.desc("slices"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(F.struct(*keys).alias("hot_key"), "slices")
+    )
+    if hot.isEmpty():
+        return rows.join(lookup, keys, "left")
+
+    def with_slices(side: DataFrame) -> DataFrame:
+        return side.join(hot, F.struct(*keys) == F.col("hot_key"), "left").fillna(1, "slices")
+
+    sliced = with_slices(rows).select(*rows.columns, salt(identity, F.col("slices")))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("salt")
+    repeated = with_slices(lookup).select(*lookup.columns, every_slice)
+    return sliced.join(repeated, [*keys, "salt"], "left").drop("salt")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Add ``group_size`` and ``group_id``, the least ``member``, of each row's non-null key."""
-    salted = rows.select("*", salt(member))
-    group = Window.partitionBy(*keys)
-    per_slice = salted.groupBy(*keys, "salt").agg(
-        F.sum(F.count("*")).over(group).alias("group_size"),
-        F.min(F.min(member)).over(group).alias("group_id"),
+    """Add ``group_size`` and ``group_id``, the least ``member``, without a window over the group."""
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("group_size"), F.min(member).alias("group_id")
     )
-    return salted.join(per_slice, [*keys, "salt"]).drop("salt")
+    return salted_lookup(rows, groups, keys, [member])

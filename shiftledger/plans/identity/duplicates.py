@@ -14,15 +14,19 @@ from shiftledger.plans.archive import Archive
 from shiftledger.plans.identity.keys import with_reimported_id
 from shiftledger.schemas import FEEDS
 from shiftledger.sources.dataset import Dataset
+from shiftledger.sources.workspace import materialize
+
+NAME_KEYS = ("family_key", "given_key")
 
 
 def duplicate_employee_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group employees whose names differ only in width, case, spacing or Unicode form."""
-    named = with_name_keys(Dataset(spark, data_dir).employees)
+    columns = ("employee_id", *NAME_KEYS)
+    named = materialize(with_name_keys(Dataset(spark, data_dir).employees).select(*columns))
     return (
-        with_group_size(named, ["family_key", "given_key"], "employee_id")
+        with_group_size(named, NAME_KEYS, "employee_id")
         .where(F.col("group_size") > 1)
-        .select("employee_id", "family_key", "given_key", "group_id", "group_size")
+        .select(*columns, "group_id", "group_size")
     )
 
 
@@ -81,7 +85,6 @@ def id_links(archive: Archive) -> DataFrame:
         archive.accepted(feed).select(
             F.col("employee_id").alias("source"),
             F.trim(raw_field(feed, "employee_id_b")).alias("target"),
-            "delivery_id",
         )
         for feed in FEEDS
     )
