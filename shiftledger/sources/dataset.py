@@ -8,6 +8,7 @@ from shiftledger.schemas import (
     ATTENDANCES,
     DAILY_TABLES,
     EMPLOYEES,
+    STORED_TABLES,
     TIMECARDS,
     WORK_SCHEDULES,
     Table,
@@ -32,12 +33,12 @@ class Dataset:
         return table_path(self.folder, table.name)
 
     def read(self, table: Table) -> DataFrame:
-        if self._warehouse.holds(table):
+        if self._is_in_warehouse(table):
             return self._warehouse.read(table)
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def read_period(self, table: Table, period: Period) -> DataFrame:
-        if self._warehouse.holds(table):
+        if self._is_in_warehouse(table):
             return self._warehouse.read_period(table, period)
         return self.read(table).where(period.covers(F.col(table.month_of)))
 
@@ -49,7 +50,7 @@ class Dataset:
         """Commit this dataset's rows as the start of those tables that a warehouse lacks."""
         lacking = [table for table in tables if not warehouse.holds(table)]
         for table in lacking:
-            if self._warehouse.holds(table):
+            if self._is_in_warehouse(table):
                 warehouse.replace(table, self.read(table))
             else:
                 warehouse.adopt(table, self.path(table))
@@ -71,3 +72,7 @@ class Dataset:
     @property
     def timecards(self) -> DataFrame:
         return self.read(TIMECARDS)
+
+    def _is_in_warehouse(self, table: Table) -> bool:
+        """A warehouse answers for all stored tables, also for those that are still empty."""
+        return self._warehouse.holds(table) or (self._warehouse.version > 0 and table in STORED_TABLES)
