@@ -3,6 +3,17 @@
 from shiftledger import models, streaming
 from shiftledger.plans import audits, changes, exports, feeds, identity, imports, payroll, workforce
 
-PACKAGES = (imports, exports, feeds, changes, payroll, audits, workforce, identity, streaming, models)
+PACKAGES = (
+    imports,
+    exports,
+    feeds,
+    changes,
+    payroll,
+    audits,
+    workforce,
+    identity,
+    streaming,
+    models,
+)
 
 JOBS = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from shiftledger.catalog import JOBS, PACKAGES
 from shiftledger.plans.exports.period import EXPORT_PREFIX, export_files
 from shiftledger.plans.exports.sync import table_counts
-from shiftledger.plans.imports.from_files import FeedFileError, import_delivery
+from shiftledger.plans.imports.from_files import FeedFileError, archive_delivery, import_delivery
 from shiftledger.schemas import STORED_TABLES
 from shiftledger.session import build_session
 from shiftledger.sources.dataset import Dataset
@@ -50,6 +50,13 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(entry.asDict(), default=str))
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the raw lines of two files in a warehouse, to inspect them before loading."""
+    files = (options.employees, options.attendances)
+    delivery_id = archive_delivery(spark, options.warehouse, options.folder, *files)
+    print(json.dumps({"delivery_id": delivery_id}))
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write all employees and a period of attendance as two timestamped files."""
     paths = export_files(
@@ -82,6 +89,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=60)
 
 
+def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of a warehouse that its latest commit no longer uses."""
+    for folder in Warehouse(spark, options.warehouse).obsolete_folders():
+        print(folder)
+
+
 def _list_jobs() -> None:
     for package in PACKAGES:
         print(package.__doc__)
@@ -100,20 +113,27 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    init, run = command("init", _init), command("run", _run)
-    load, export, sync = command("import", _import), command("export", _export), command("sync", _sync)
+    init = command("init", _init)
+    load = command("import", _import)
+    export = command("export", _export)
+    sync = command("sync", _sync)
+    archive = command("archive", _archive)
+    run = command("run", _run)
+    obsolete = command("obsolete", _obsolete)
+
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="the folder for what the job writes, or else for its result")
     run.add_argument("--show", type=int, default=20, help="how many rows to print")
     for each in (init, run):
         each.add_argument("--data", required=True, help="a folder of tables, or a warehouse")
-    for each in (init, load, export, sync):
+    for each in (init, load, export, sync, archive, obsolete):
         each.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    for each in (load, export, sync):
+    for each in (load, export, sync, archive):
         each.add_argument("--folder", required=True, help="the folder for exchanging files")
-    for each in (load, sync):
+    for each in (load, sync, archive):
         each.add_argument("--employees", required=True, help="the employee file's name")
         each.add_argument("--attendances", required=True, help="the attendance file's name")
+    for each in (load, sync):
         each.add_argument("--load-shifts", action="store_true", help="load schedules and timecards")
     for each in (export, sync):
         each.add_argument("--from", dest="date_from", required=True, type=date.fromisoformat)

@@ -25,6 +25,11 @@ def first_field(text: Column) -> Column:
     return F.substring_index(text, ",", 1)
 
 
+def field_at(text: Column, position: int) -> Column:
+    """One field, counted from 0, without splitting the rest. A short line gives its last."""
+    return F.substring_index(F.substring_index(text, ",", position + 1), ",", -1)
+
+
 def or_null(text: Column) -> Column:
     """Null in place of the empty string."""
     return F.when(text != "", text)

@@ -75,7 +75,9 @@ def exported_id(key: Column) -> Column:
 
     It still ends in the check digit, so importing it again usually makes another employee.
     """
-    return _without_zeros(F.when(key.startswith(KEY_PREFIX), F.substr(key, F.lit(2))).otherwise(key))
+    return _without_zeros(
+        F.when(key.startswith(KEY_PREFIX), F.substr(key, F.lit(2))).otherwise(key)
+    )
 
 
 def reimportable_id(key: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftledger.functions.clock import CLOCK_LIMIT
 from shiftledger.functions.values import at_least_zero, or_zero
 from shiftledger.operators.detail import daily_detail, with_minutes
 from shiftledger.operators.frames import broadcast_if_small
@@ -99,20 +100,20 @@ def _measured_lines(lines: DataFrame, measures: dict[str, Column]) -> DataFrame:
 
 
 def _usual_range(value: Column) -> Column:
-    return F.when(F.count(value) >= MIN_OWN_DAYS, F.percentile_approx(value, [TAIL, 1 - TAIL], 500))
+    """Exact percentiles count distinct values. Leaving out impossible ones keeps those few."""
+    possible = F.when(F.abs(value) < CLOCK_LIMIT, value)
+    usual = F.percentile(possible, [TAIL, 1 - TAIL]).cast("array<bigint>")
+    return F.when(F.count(possible) >= MIN_OWN_DAYS, usual)
 
 
 def _with_company_fallback(profiles: DataFrame, names: list[str]) -> dict[str, Column]:
     """Per measure the employee's range, else one that takes in nearly everybody's range."""
-    company = profiles.agg(
-        *(
-            F.array(
-                F.percentile_approx(F.get(f"usual_{name}", 0), TAIL),
-                F.percentile_approx(F.get(f"usual_{name}", 1), 1 - TAIL),
-            )
-            for name in names
-        )
-    ).first()
+
+    def bound(name: str, end: int, share: float) -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY usual_{name}[{end}])")
+
+    ranges = (F.array(bound(name, 0, TAIL), bound(name, 1, 1 - TAIL)) for name in names)
+    company = profiles.agg(*ranges).first()
     return {
         name: F.coalesce(f"usual_{name}", F.lit(bounds).cast("array<bigint>"))
         for name, bounds in zip(names, company)

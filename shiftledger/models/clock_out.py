@@ -36,7 +36,8 @@ def impute_clock_out(
     training = shifts.where(is_training)
 
     planned = or_zero("planned_minutes")
-    median = F.percentile_approx(F.col("actual_minutes") - planned, 0.5, 1000)
+    # The exact median counts distinct values, and a clock shows only some thousand minutes.
+    median = F.median(F.col("actual_minutes") - planned)
     kind = ["is_planned", "start_hour"]
     own = training.groupBy("employee_id", *kind).agg(
         F.when(F.count("*") >= MIN_OWN_SHIFTS, median).alias("own_median")

@@ -16,7 +16,7 @@ from shiftledger.functions import ids
 from shiftledger.functions.values import or_zero, worked
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.graph import connected_components
-from shiftledger.operators.skew import with_group_size
+from shiftledger.operators.skew import salted_lookup, with_group_size
 from shiftledger.plans.archive import Archive
 from shiftledger.plans.identity.duplicates import NAME_KEYS, id_links, with_name_keys
 from shiftledger.plans.identity.keys import with_reimported_id
@@ -52,8 +52,8 @@ def link_employee_records(spark: SparkSession, data_dir: str) -> DataFrame:
     key_count = max(keys.count(), 1)
     names = materialize(_names(spellings, key_count))
 
-    pairs = materialize(_candidates(keys, names, links, days))
-    matches = materialize(_scored(pairs, names, days, key_count).where(F.col("bits") > 0))
+    pairs = _described(materialize(_candidates(keys, names, links, days)), names)
+    matches = materialize(_scored(pairs, days, key_count).where(F.col("bits") > 0))
 
     people = with_group_size(connected_components(matches), ["root"], "node")
     strongest = _both_ends(matches).groupBy("node").agg(
@@ -93,7 +93,9 @@ def _worked_days(archive: Archive) -> DataFrame:
 def _names(spellings: DataFrame, key_count: int) -> DataFrame:
     """Each key's earliest and latest normalised name, with the rarity of both parts in bits."""
     name = F.struct(*NAME_KEYS).alias("name")
-    ends = F.array(F.min(F.struct("first_seen", name))["name"], F.max(F.struct("last_seen", name))["name"])
+    ends = F.array(
+        F.min(F.struct("first_seen", name))["name"], F.max(F.struct("last_seen", name))["name"]
+    )
     names = materialize(
         with_name_keys(spellings.where(~F.col("employee_id").isin(*ids.PLACEHOLDER_KEYS)))
         .groupBy("employee_id")
@@ -118,7 +120,7 @@ def _candidates(keys: DataFrame, names: DataFrame, links: DataFrame, days: DataF
     namesakes = materialize(_with_least_sharer(spelt, ["variant"]))
 
     # Among many namesakes, the two keys of one person are those with an identical day.
-    circles = namesakes.groupBy(F.col("target").alias("employee_id")).agg(F.min("source").alias("circle"))
+    circles = namesakes.groupBy("target").agg(F.min("source")).toDF("employee_id", "circle")
     copies = _with_least_sharer(days.join(circles, "employee_id"), ["circle", "signature"])
 
     reimports = with_reimported_id(keys).where("is_taken").select(
@@ -139,14 +141,22 @@ def _candidates(keys: DataFrame, names: DataFrame, links: DataFrame, days: DataF
     )
 
 
-def _scored(pairs: DataFrame, names: DataFrame, days: DataFrame, key_count: int) -> DataFrame:
-    """The pairs with their log odds ``bits`` and the ``evidence`` that speaks for them."""
-    held = names.groupBy("employee_id").agg(
-        F.collect_list(F.struct(*names.drop("employee_id").columns)).alias("names")
+def _described(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """Add for each end its one or two ``<end>_names`` and the number of its ``<end>_pairs``."""
+    held = names.groupBy(F.col("employee_id").alias("node")).agg(
+        F.collect_list(F.struct(*names.drop("employee_id").columns))
     )
-    compared = pairs.join(_common_days(pairs, days), _PAIR, "left")
+    profiles = _both_ends(pairs).groupBy("node").count().join(held, "node", "left")
     for end in _PAIR:
-        compared = compared.join(held.toDF(end, f"{end}_names"), end, "left")
+        pairs = salted_lookup(
+            pairs, profiles.toDF(end, f"{end}_pairs", f"{end}_names"), [end], _PAIR
+        )
+    return materialize(pairs)
+
+
+def _scored(pairs: DataFrame, days: DataFrame, key_count: int) -> DataFrame:
+    """The pairs with their log odds ``bits`` and the ``evidence`` that speaks for them."""
+    compared = pairs.join(_common_days(pairs, days), _PAIR, "left")
 
     def closest(name: Column) -> Column:
         return F.array_max(F.transform("target_names", lambda other: _name_bits(name, other)))
@@ -161,7 +171,9 @@ def _scored(pairs: DataFrame, names: DataFrame, days: DataFrame, key_count: int)
             common > 0, CLASHING_DAYS_BITS
         ),
     }
-    weighed = compared.select(*_PAIR, *(or_zero(bits).alias(kind) for kind, bits in evidence.items()))
+    weighed = compared.select(
+        *_PAIR, *(or_zero(bits).alias(kind) for kind, bits in evidence.items())
+    )
     return weighed.select(
         *_PAIR,
         sum(map(F.col, evidence), F.lit(prior)).alias("bits"),
@@ -186,21 +198,25 @@ def _rarity(one: Column, other: Column, part: str) -> Column:
 def _common_days(pairs: DataFrame, days: DataFrame) -> DataFrame:
     """Per pair, the days on which both keys worked, and those with the very same minutes.
 
-    A key in very many pairs is their ``source``. It is joined last, by key and date.
+    The end that is in more pairs may be a hot key. It is joined last, and so spread by date.
     """
+    ends = F.when(F.col("source_pairs") < F.col("target_pairs"), F.array(*_PAIR)).otherwise(
+        F.array(*reversed(_PAIR))
+    )
     return (
-        pairs.join(days.toDF("target", "attendance_date", "target_signature"), "target")
-        .join(days.toDF("source", "attendance_date", "signature"), ["source", "attendance_date"])
+        pairs.select(*_PAIR, ends[0].alias("quiet"), ends[1].alias("busy"))
+        .join(days.toDF("quiet", "attendance_date", "quiet_signature"), "quiet")
+        .join(days.toDF("busy", "attendance_date", "signature"), ["busy", "attendance_date"])
         .groupBy(*_PAIR)
         .agg(
             F.count("*").alias("common_days"),
-            F.count_if(F.col("signature") == F.col("target_signature")).alias("same_days"),
+            F.count_if(F.col("signature") == F.col("quiet_signature")).alias("same_days"),
         )
     )
 
 
 def _with_least_sharer(rows: DataFrame, trait: list[str]) -> DataFrame:
-    """Pair each key that shares a trait (``target``) with the least key that has it (``source``)."""
+    """Pair each key that shares a trait (``target``) with the least such key (``source``)."""
     shared = with_group_size(rows, trait, "employee_id").where(F.col("group_size") > 1)
     return shared.select("group_id", "employee_id").distinct().toDF(*_PAIR)
 
@@ -209,7 +225,8 @@ def _personal(links: DataFrame) -> DataFrame:
     """The links of which neither end is a shared ID."""
     shared = _both_ends(links).groupBy("node").count().where(F.col("count") > MAX_OWN_LINKS)
     for end in _PAIR:
-        links = links.join(shared.select(F.col("node").alias(end)), end, "left_anti")
+        marked = salted_lookup(links, shared.toDF(end, "count"), [end], _PAIR)
+        links = marked.where(F.col("count").isNull()).drop("count")
     return links
 
 
@@ -219,5 +236,7 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 def _both_ends(pairs: DataFrame) -> DataFrame:
     """Each pair twice, as seen from ``node`` with the ``other`` end."""
-    ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (_PAIR, _PAIR[::-1]))
+    ends = (
+        F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (_PAIR, _PAIR[::-1])
+    )
     return pairs.select("*", F.inline(F.array(*ends)))

@@ -61,7 +61,9 @@ def _with_cluster_no(points: DataFrame, patterns: int) -> DataFrame:
         return points.withColumn("cluster_no", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     learners = [
-        KMeans(k=cluster_count, seed=seed, initSteps=patterns, maxIter=100, predictionCol="cluster_no")
+        KMeans(
+            k=cluster_count, seed=seed, initSteps=patterns, maxIter=100, predictionCol="cluster_no"
+        )
         for seed in _SEEDS
     ]
     models = run_together(points.sparkSession, (partial(each.fit, vectors) for each in learners))

@@ -50,7 +50,9 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     Adds ``end`` and ``hops``. Each step doubles the distance covered.
     """
     with scratch_folder(successors.sparkSession) as scratch:
-        paths = successors.withColumns({"end": F.col("next"), "hops": F.lit(1), "moved": F.lit(True)})
+        paths = successors.withColumns(
+            {"end": F.col("next"), "hops": F.lit(1), "moved": F.lit(True)}
+        )
         paths = materialize(paths, scratch)
         while not paths.where("moved").isEmpty():
             onward = paths.select(F.col("node").alias("end"), F.struct("end", "hops").alias("on"))

@@ -50,7 +50,7 @@ def salted_lookup(
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Add ``group_size`` and ``group_id``, the least ``member``, without a window over the group."""
+    """Add ``group_size`` and ``group_id``, the least ``member``, without sorting any group."""
     groups = rows.groupBy(*keys).agg(
         F.count("*").alias("group_size"), F.min(member).alias("group_id")
     )

@@ -3,9 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shiftledger.functions import fields
 from shiftledger.operators import headers, parse
-from shiftledger.operators.frames import broadcast_if_small
+from shiftledger.operators.frames import broadcast_if_small, union_all
 from shiftledger.operators.merge import merge_lines
 from shiftledger.schemas import (
     ATTENDANCE_FEED,
@@ -48,9 +50,29 @@ class Archive(Dataset):
     def accepted(self, feed: Feed) -> DataFrame:
         return parse.accepted(self.parsed(feed))
 
+    @cached_property
+    def feed_dates(self) -> DataFrame:
+        """Every ``attendance_date`` that any line names. Each spelling is parsed only once."""
+        position = ATTENDANCE_FEED.fields.index("attendance_date")
+        written = self.read(ATTENDANCE_FEED.archive).select(
+            fields.field_at(F.col("line_text"), position).alias("text")
+        )
+        day = fields.to_date(fields.line_text(F.col("text"))).alias("attendance_date")
+        return broadcast_if_small(written.distinct().select(day).distinct())
+
+    def within_reach(self, table: Table) -> DataFrame:
+        """A daily table without the dates that no line names, usually most of its history."""
+        return self.read(table).join(self.feed_dates, "attendance_date", "left_semi")
+
     def imported(self, table: Table) -> DataFrame:
         """A stored table as it would be after loading every delivery; see ``merge_lines``."""
-        lines = self.accepted(EMPLOYEE_FEED if table is EMPLOYEES else ATTENDANCE_FEED)
-        if table not in (EMPLOYEES, ATTENDANCES):
-            lines = parse.with_clock_times(lines)
-        return merge_lines(table, self.read(table), lines)
+        if table is EMPLOYEES:
+            return merge_lines(table, self.employees, self.accepted(EMPLOYEE_FEED))
+        lines = self.accepted(ATTENDANCE_FEED)
+        return self.merged(table, lines if table is ATTENDANCES else parse.with_clock_times(lines))
+
+    def merged(self, table: Table, lines: DataFrame) -> DataFrame:
+        """A daily table after some of the feed's lines. Days beyond its reach are not shuffled."""
+        merged = merge_lines(table, self.within_reach(table), lines)
+        others = self.read(table).join(self.feed_dates, "attendance_date", "left_anti")
+        return union_all([merged, others.withColumn("merge_result", F.lit("untouched"))])

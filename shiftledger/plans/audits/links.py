@@ -18,10 +18,9 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         attendance=data.attendances, schedule=data.work_schedules, timecard=data.timecards
     )
     recorded = F.col("attendance")
-    if_unknown = {f"{t}_without_employee": F.col(t) for t in ("attendance", "schedule", "timecard")}
-    always = {
-        f"{t}_without_attendance": bits.without(F.col(t), recorded) for t in ("schedule", "timecard")
-    }
+    shifts = ("schedule", "timecard")
+    if_unknown = {f"{kind}_without_employee": F.col(kind) for kind in ("attendance", *shifts)}
+    always = {f"{kind}_without_attendance": bits.without(F.col(kind), recorded) for kind in shifts}
     summaries = months.groupBy("employee_id").agg(
         F.bool_or(recorded != 0).alias("has_attendance"),
         *(_summary(name, days).alias(name) for name, days in (if_unknown | always).items()),
@@ -61,8 +60,9 @@ def attendance_gaps(spark: SparkSession, data_dir: str, min_days: int = 7) -> Da
     earlier_months = by_month.rowsBetween(Window.unboundedPreceding, -1)
 
     def mark(position: Column) -> Column:
+        before = bits.below(position)
         counts = (
-            (F.col(f"earlier_{name}") + F.bit_count(days.bitwiseAND(bits.below(position)))).alias(name)
+            (F.col(f"earlier_{name}") + F.bit_count(days.bitwiseAND(before))).alias(name)
             for name, days in strays.items()
         )
         return F.when(position.isNotNull(), F.struct(date_at(position).alias("date"), *counts))

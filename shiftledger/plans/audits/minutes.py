@@ -7,12 +7,7 @@ from shiftledger.functions.clock import MINUTES_PER_DAY, span_minutes
 from shiftledger.functions.dates import month_start
 from shiftledger.functions.values import at_least_zero, or_zero
 from shiftledger.operators.detail import join_days, spans, with_minutes
-from shiftledger.plans.limits import (
-    LONGEST_SHIFT,
-    NIGHT_ENDS,
-    NIGHT_STARTS,
-    PREMIUM_OVERTIME,
-)
+from shiftledger.plans.limits import LONGEST_SHIFT, NIGHT_ENDS, NIGHT_STARTS, PREMIUM_OVERTIME
 from shiftledger.schemas import CLOCKED_TIMES, DAY_KEY
 from shiftledger.sources.dataset import Dataset
 
@@ -72,7 +67,9 @@ def late_night_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     clocked = spans(data.timecards, CLOCKED_TIMES).select(*DAY_KEY, night.alias("night_minutes"))
     lowest = at_least_zero(F.col("night_minutes") - at_least_zero("breaking_minutes"))
     recorded = or_zero("midnight_working_minutes")
-    finding = F.when(recorded < lowest, "too_low").when(recorded > F.col("night_minutes"), "too_high")
+    finding = F.when(recorded < lowest, "too_low").when(
+        recorded > F.col("night_minutes"), "too_high"
+    )
     return (
         join_days(join_days(data.attendances, clocked, how="inner"), data.work_schedules)
         .where(finding.isNotNull())
@@ -110,4 +107,5 @@ def _night_minutes_until(minute: Column) -> Column:
     """How many night minutes lie between a day's starting midnight and ``minute`` after it."""
     per_day = NIGHT_ENDS + MINUTES_PER_DAY - NIGHT_STARTS
     whole_days, rest = (minute / MINUTES_PER_DAY).cast("int"), minute % MINUTES_PER_DAY
-    return whole_days * per_day + F.least(rest, F.lit(NIGHT_ENDS)) + at_least_zero(rest - NIGHT_STARTS)
+    morning, evening = F.least(rest, F.lit(NIGHT_ENDS)), at_least_zero(rest - NIGHT_STARTS)
+    return whole_days * per_day + morning + evening

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.dates import month_start
 from shiftledger.functions.values import differs
 from shiftledger.operators.history import distinct_states
-from shiftledger.operators.merge import fields_of, last_line, merge_lines, packed
+from shiftledger.operators.merge import fields_of, last_line, packed
 from shiftledger.operators.parse import accepted, raw_field, rejected
 from shiftledger.operators.skew import salted_lookup
 from shiftledger.plans.archive import Archive
@@ -30,7 +30,7 @@ def attendance_import_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in _VALUES
     )
     return (
-        winners.join(packed(ATTENDANCES, archive.attendances), list(DAY_KEY))
+        winners.join(packed(ATTENDANCES, archive.within_reach(ATTENDANCES)), list(DAY_KEY))
         .where(differs(F.col("stored"), fields_of("last", _VALUES)))
         .select(*DAY_KEY, F.inline(F.array(*comparisons)), "last.delivery_id", "last.line_no")
         .where(differs(F.col("old_value"), F.col("new_value")))
@@ -38,7 +38,7 @@ def attendance_import_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a delivery that arrived late overwrote more recently extracted values."""
+    """Find the days on which a delivery that arrived late overwrote fresher values."""
     by_freshness = F.struct("extracted_at", *LOAD_ORDER, *_VALUES)
     shown = [
         F.col(f"{line}.{name}").alias(f"{line}_{name}")
@@ -79,7 +79,7 @@ def revert_delivery(
     undone = F.lit(delivery_id).cast("bigint")
     is_kept = F.col("delivery_id") != undone
 
-    repaired = merge_lines(ATTENDANCES, archive.attendances, lines.where(is_kept))
+    repaired = archive.merged(ATTENDANCES, lines.where(is_kept))
     save_result(repaired.select(*ATTENDANCES.columns), ATTENDANCES.name, output_dir)
 
     restored = F.when(F.col("kept").isNull(), F.col("stored")).otherwise(fields_of("kept", _VALUES))
@@ -87,7 +87,7 @@ def revert_delivery(
         lines.groupBy(*DAY_KEY)
         .agg(last_line(_VALUES).alias("last"), last_line(_VALUES, among=is_kept).alias("kept"))
         .where(F.col("last.delivery_id") == undone)
-        .join(packed(ATTENDANCES, archive.attendances), list(DAY_KEY), "left")
+        .join(packed(ATTENDANCES, archive.within_reach(ATTENDANCES)), list(DAY_KEY), "left")
         .withColumn("restored", restored)
         .where(differs(F.col("restored"), fields_of("last", _VALUES)))
         .select(
@@ -100,9 +100,10 @@ def revert_delivery(
 
 
 def correction_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many days after the fact records last changed, to choose when to close a month."""
+    """Measure for how many days records keep changing, to choose when to close a month."""
     archive = Archive(spark, data_dir)
-    states = distinct_states(ATTENDANCES, archive.attendances, archive.accepted(ATTENDANCE_FEED))
+    stored = archive.within_reach(ATTENDANCES)
+    states = distinct_states(ATTENDANCES, stored, archive.accepted(ATTENDANCE_FEED))
     lag = F.datediff(F.max("received_at").cast("date"), "attendance_date")
     month = Window.partitionBy("month_start")
     settled = F.sum("record_count").over(month.orderBy("lag_days"))
@@ -139,7 +140,7 @@ def unresolved_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.count("last_good") > 0).alias("was_loaded"),
         )
     )
-    stored = archive.attendances.select(*DAY_KEY, F.lit(True).alias("was_stored"))
+    stored = archive.within_reach(ATTENDANCES).select(*DAY_KEY, F.lit(True).alias("was_stored"))
     impact = F.when(F.col("was_loaded") | F.col("was_stored"), "stale").otherwise("missing")
     return (
         open_days.join(stored, list(DAY_KEY), "left")

@@ -20,7 +20,8 @@ def employee_history(
     archive = Archive(spark, data_dir)
     in_order = state_order(EMPLOYEES)
     valid_to = F.lead("received_at").over(in_order)
-    versions = distinct_states(EMPLOYEES, archive.employees, archive.accepted(EMPLOYEE_FEED)).select(
+    states = distinct_states(EMPLOYEES, archive.employees, archive.accepted(EMPLOYEE_FEED))
+    versions = states.select(
         "employee_id",
         F.row_number().over(in_order).alias("version_no"),
         *EMPLOYEES.values,
@@ -105,7 +106,9 @@ def attendance_with_employee_as_of(spark: SparkSession, data_dir: str) -> DataFr
 
 def _daily_versions(archive: Archive) -> DataFrame:
     """The stored employee, then the last line of each day, valid ``from_day`` to ``until_day``."""
-    lines = archive.accepted(EMPLOYEE_FEED).withColumn("from_day", F.col("received_at").cast("date"))
+    lines = archive.accepted(EMPLOYEE_FEED).withColumn(
+        "from_day", F.col("received_at").cast("date")
+    )
     reported = last_lines(lines, ["employee_id", "from_day"], EMPLOYEES.values)
     versions = union_all(
         [

@@ -57,7 +57,9 @@ def export_monthly_folders(
     months = broadcast_if_small(
         data.attendances.groupBy(month_start())
         .agg(files.alias("files"))
-        .withColumn("first_file", F.sum("files").over(Window.orderBy("month_start")) - F.col("files"))
+        .withColumn(
+            "first_file", F.sum("files").over(Window.orderBy("month_start")) - F.col("files")
+        )
     )
     file_no = F.col("first_file") + F.pmod(F.xxhash64("employee_id"), F.col("files"))
     lines = (
@@ -103,13 +105,18 @@ def _serve(data: Dataset, requests: Sequence[Row], folder: str) -> pa.Table:
         }
 
     with publishing(data.spark, folder) as batch:
-        writes = (partial(batch.write_each, lines[f], "request_id", names(f), f.header) for f in FEEDS)
+        writes = (
+            partial(batch.write_each, lines[f], "request_id", names(f), f.header) for f in FEEDS
+        )
         days = _per_request(daily[0].groupBy(day).count(), wants).groupBy("request_id").sum("count")
         employees, day_counts, *_ = run_together(
             data.spark, [data.employees.count, days.collect, *writes]
         )
 
-    line_counts = {EMPLOYEE_FEED: dict.fromkeys(wants, employees), ATTENDANCE_FEED: dict(day_counts)}
+    line_counts = {
+        EMPLOYEE_FEED: dict.fromkeys(wants, employees),
+        ATTENDANCE_FEED: dict(day_counts),
+    }
     stamps = {r.request_id: file_stamp(r.requested_at) for r in requests}
     store = FileSystem(data.spark, folder)
     entries = [

@@ -48,7 +48,9 @@ def export_changed_since(
         for feed, rows in candidates.items()
     )
     changed = materialize(
-        records.where(F.col("changed_at") > since).select("feed", *DAY_KEY, "changed_at", "line_text")
+        records.where(F.col("changed_at") > since).select(
+            "feed", *DAY_KEY, "changed_at", "line_text"
+        )
     )
     lines = {feed: changed.where(F.col("feed") == feed.name) for feed in FEEDS}
     write_feed_files(spark, lines, folder, run_time or datetime.now(), replace=False)

@@ -30,7 +30,9 @@ def check_feed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed in FEEDS
     )
     checked = headers.with_file_statuses(archive.deliveries, archive.raw_lines).select(
-        "delivery_id", F.inline(F.array(*files)), headers.is_valid_delivery().alias("delivery_valid")
+        "delivery_id",
+        F.inline(F.array(*files)),
+        headers.is_valid_delivery().alias("delivery_valid"),
     )
     return checked.join(_all_data_lines(archive).groupBy(*_FILE).count(), _FILE, "left").select(
         "delivery_id",

@@ -68,7 +68,7 @@ def latest_attendance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_keyless_attendances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the attendance lines that name somebody. An ID of spaces counts; an empty one does not."""
+    """Keep the attendance lines whose sender ID is not empty. An ID of only spaces stays."""
     text = fields.line_text(F.col("line_text"))
     lines = Archive(spark, data_dir).admitted(ATTENDANCE_FEED)
     return lines.select(
@@ -77,7 +77,7 @@ def drop_keyless_attendances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_missing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the durations of every accepted line, and how many are 0 only because they were empty."""
+    """Show the durations of every accepted line, and how many of them were left empty."""
     empty = sum((raw_field(ATTENDANCE_FEED, name) == "").cast("int") for name in MINUTE_FIELDS)
     lines = Archive(spark, data_dir).accepted(ATTENDANCE_FEED)
     return lines.select(*LINE_KEY, *MINUTE_FIELDS, empty.alias("defaulted_fields"))
@@ -100,7 +100,9 @@ def clock_time_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         _converted(_clock_values(Archive(spark, data_dir)))
-        .select(*LINE_KEY, "field_name", *DAY_KEY, "raw_value", "converted", problem.alias("problem"))
+        .select(
+            *LINE_KEY, "field_name", *DAY_KEY, "raw_value", "converted", problem.alias("problem")
+        )
         .where(F.col("problem").isNotNull())
     )
 
@@ -108,7 +110,9 @@ def clock_time_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clock_values(archive: Archive) -> DataFrame:
     """One row per accepted line and non-empty clock field: ``field_name`` and ``raw_value``."""
     values = (
-        F.struct(F.lit(name).alias("field_name"), raw_field(ATTENDANCE_FEED, name).alias("raw_value"))
+        F.struct(
+            F.lit(name).alias("field_name"), raw_field(ATTENDANCE_FEED, name).alias("raw_value")
+        )
         for name in CLOCK_FIELDS
     )
     lines = archive.accepted(ATTENDANCE_FEED)

@@ -35,7 +35,7 @@ def convert_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_truncation_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find different sender numbers that are cut to the same six digits and overwrite each other."""
+    """Find sender numbers that are cut to the same six digits and overwrite each other."""
     archive = Archive(spark, data_dir)
     counts = ("employee_lines", "attendance_lines")
     lines = union_all(
@@ -122,7 +122,7 @@ def export_reimport_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_reimported_id(employees: DataFrame) -> DataFrame:
-    """Add ``exported_id``, the key ``reimported_id`` it converts to, and whether that ``is_taken``."""
+    """Add ``exported_id``, its key ``reimported_id``, and whether that key ``is_taken``."""
     converted = with_settled(
         employees,
         {
@@ -130,7 +130,9 @@ def with_reimported_id(employees: DataFrame) -> DataFrame:
             **key_columns(F.col("exported_id"), "reimported_id"),
         },
     )
-    taken = employees.select(F.col("employee_id").alias("reimported_id"), F.lit(True).alias("is_taken"))
+    taken = employees.select(
+        F.col("employee_id").alias("reimported_id"), F.lit(True).alias("is_taken")
+    )
     return salted_lookup(converted, taken, ["reimported_id"], ["employee_id"])
 
 

@@ -1,12 +1,12 @@
 """Close months for payroll, and correct them afterwards."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import month_start
 from shiftledger.functions.values import any_of, or_zero, totals, worked
 from shiftledger.operators.detail import join_days
-from shiftledger.operators.merge import fields_of, last_line, packed
+from shiftledger.operators.merge import fields_of, last_line, merge_lines, packed
 from shiftledger.plans.archive import Archive
 from shiftledger.schemas import (
     ATTENDANCE_FEED,
@@ -29,8 +29,10 @@ def monthly_payroll_totals(
     Inactive and unknown employees stay in, so that the totals add up to the attendance table.
     """
     archive = Archive(spark, data_dir)
+    # The schedules need every day shuffled anyway, and their join reuses the merge's shuffle.
+    days = merge_lines(ATTENDANCES, archive.attendances, archive.accepted(ATTENDANCE_FEED))
     months = (
-        join_days(archive.imported(ATTENDANCES), archive.work_schedules)
+        join_days(days, archive.work_schedules)
         .groupBy("employee_id", month_start())
         .agg(
             F.count("*").alias("recorded_days"),
@@ -64,13 +66,15 @@ def payroll_back_adjustments(spark: SparkSession, data_dir: str, closing_day: in
         )
         .where(F.col("final.received_at") >= closes_at)
     )
-    closed = F.when(F.col("in_time").isNull(), F.col("stored")).otherwise(fields_of("in_time", values))
+    sent_in_time = F.col("in_time").isNotNull()
+    closed = F.when(sent_in_time, fields_of("in_time", values)).otherwise(F.col("stored"))
     differences = (
         F.sum(F.col(f"final.{name}").cast("bigint") - or_zero(f"closed.{name}")).alias(name)
         for name in DURATIONS
     )
+    stored = packed(ATTENDANCES, archive.within_reach(ATTENDANCES))
     return (
-        changed_late.join(packed(ATTENDANCES, archive.attendances), list(DAY_KEY), "left")
+        changed_late.join(stored, list(DAY_KEY), "left")
         .withColumn("closed", closed)
         .groupBy("employee_id", month_start())
         .agg(F.count_if(F.col("closed").isNull()).alias("days_added"), *differences)
@@ -87,20 +91,22 @@ def monthly_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
     recorded = _by_day(data.attendances, "recorded", "attendance_type_code", "working_minutes")
     clocked = _by_day(data.timecards, "clocked", *CLOCKED_TIMES)
     calendar = F.sequence(F.lit(1), F.dayofmonth(F.last_day("month_start")))
-
-    def slots(source: str, name: str) -> Column:
-        return F.transform(
-            calendar,
-            lambda day: F.when(F.col("recorded")[day].isNotNull(), F.col(source)[day][name]),
+    days = F.transform(calendar, lambda day: F.col("recorded")[day])
+    cards = F.zip_with(
+        "days", calendar, lambda row, day: F.when(row.isNotNull(), F.col("clocked")[day])
+    )
+    return (
+        recorded.join(clocked, list(MONTH_KEY), "left")
+        .withColumn("days", days)
+        .withColumn("cards", cards)
+        .select(
+            *MONTH_KEY,
+            F.size("recorded").cast("bigint").alias("recorded_days"),
+            F.col("days.attendance_type_code").alias("type_codes"),
+            F.col("days.working_minutes"),
+            F.col("cards.start_time").alias("start_times"),
+            F.col("cards.end_time").alias("end_times"),
         )
-
-    return recorded.join(clocked, list(MONTH_KEY), "left").select(
-        *MONTH_KEY,
-        F.size("recorded").cast("bigint").alias("recorded_days"),
-        slots("recorded", "attendance_type_code").alias("type_codes"),
-        slots("recorded", "working_minutes").alias("working_minutes"),
-        slots("clocked", "start_time").alias("start_times"),
-        slots("clocked", "end_time").alias("end_times"),
     )
 
 

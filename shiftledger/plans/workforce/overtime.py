@@ -15,6 +15,7 @@ from shiftledger.sources.workspace import materialize
 def overtime_limit_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag months above 45 hours of overtime, or above 80 on average over two to six months."""
     minutes = F.col("over_time_minutes")
+    is_over = minutes > MONTHLY_OVERTIME
     by_month = Window.partitionBy("employee_id").orderBy("month_number")
 
     def over_last(months: int, value: Column = minutes) -> Column:
@@ -28,9 +29,9 @@ def overtime_limit_watch(spark: SparkSession, data_dir: str) -> DataFrame:
             minutes,
             F.greatest(*(over_last(n) / n for n in range(2, 7))).alias("peak_average"),
             over_last(12).alias("year_minutes"),
-            over_last(12, (minutes > MONTHLY_OVERTIME).cast("int")).cast("int").alias("months_over_45"),
+            over_last(12, is_over.cast("int")).cast("int").alias("months_over_45"),
         )
-        .where((minutes > MONTHLY_OVERTIME) | (F.col("peak_average") > AVERAGE_OVERTIME))
+        .where(is_over | (F.col("peak_average") > AVERAGE_OVERTIME))
     )
 
 

@@ -84,9 +84,9 @@ def staffing_by_half_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     planned, present, slot = F.col("planned"), F.col("present"), F.col("slot")
     measures = {
-        "planned": planned,
-        "present": present,
-        "planned_and_present": planned.bitwiseAND(present),
+        "planned": F.getbit(planned, slot),
+        "present": F.getbit(present, slot),
+        "planned_and_present": F.getbit(planned.bitwiseAND(present), slot),
     }
     return (
         days.groupBy("employee_id", "day")
@@ -96,7 +96,7 @@ def staffing_by_half_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS_PER_DAY - 1))))
         .where(F.getbit(planned.bitwiseOR(present), slot) == 1)
         .groupBy("day", slot)
-        .agg(*(F.sum(F.getbit(of, slot) * F.col("count")).alias(name) for name, of in measures.items()))
+        .agg(*(F.sum(bit * F.col("count")).alias(name) for name, bit in measures.items()))
         .select(at_minute(F.col("day"), slot * _SLOT_MINUTES).alias("slot_time"), *measures)
     )
 

@@ -22,20 +22,19 @@ def attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Days are summed per employee first, so the four groupings multiply far fewer rows.
     """
+    dimensions = ("month_start", "attendance_type_code")
     grains = F.lit(["month_type", "month", "type", "total"])
     return (
         Dataset(spark, data_dir)
         .attendances.groupBy(month_start(), "attendance_type_code", "employee_id")
         .agg(F.count("*").alias("day_count"), *totals(DURATIONS))
-        .cube("month_start", "attendance_type_code")
+        .cube(*dimensions)
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
             F.count_distinct("employee_id").alias("employee_count"),
             *totals(["day_count", *DURATIONS]),
         )
-        .select(
-            "grain", "month_start", "attendance_type_code", "day_count", "employee_count", *DURATIONS
-        )
+        .select("grain", *dimensions, "day_count", "employee_count", *DURATIONS)
     )
 
 

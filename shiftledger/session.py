@@ -11,6 +11,11 @@ SETTINGS = {
     # Feed lines compress about five to one and parsing is bound by CPU, so small files are
     # worth splitting over all cores. Large inputs are still cut at maxPartitionBytes.
     "spark.sql.files.openCostInBytes": "512k",
+    # The daily tables join one to one. Where partitions turn out small, hashing beats sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # An import generates more classes than the default cache holds, and each one that is
+    # generated again starts out uncompiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

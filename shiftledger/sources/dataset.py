@@ -75,4 +75,6 @@ class Dataset:
 
     def _is_in_warehouse(self, table: Table) -> bool:
         """A warehouse answers for all stored tables, also for those that are still empty."""
-        return self._warehouse.holds(table) or (self._warehouse.version > 0 and table in STORED_TABLES)
+        return self._warehouse.holds(table) or (
+            self._warehouse.version > 0 and table in STORED_TABLES
+        )

@@ -73,7 +73,7 @@ class FileSystem:
         self._store.concat(self._path(path), sources)
 
     def rename(self, source: str, target: str, replace_file: bool = False) -> None:
-        """Give a file or folder its final name. Only a file may be replaced, and only on request."""
+        """Give a file or folder its final name. Nothing but a file is ever replaced."""
         old, new = self._path(source), self._path(target)
         if not self.exists(target):
             self._store.mkdirs(new.getParent())

@@ -7,7 +7,7 @@ time; a second one is refused when it commits.
 """
 
 import json
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from shiftledger.functions.dates import Period, month_start
 from shiftledger.operators.frames import union_all
 from shiftledger.schemas import Table
 from shiftledger.sources.filesystem import FileSystem
-from shiftledger.sources.workspace import unique_name
+from shiftledger.sources.workspace import unique_name, write_in_folders
 
 _MONTH = "month"
 _WHOLE_TABLE = "all"
@@ -35,7 +35,9 @@ class Warehouse:
         self.root = root
         self._files = FileSystem(spark, root)
         self.version = self._last_version() if version is None else version
-        saved = json.loads(self._files.read(self._commit_path(self.version))) if self.version else {}
+        saved = json.loads(
+            self._files.read(self._commit_path(self.version))
+        ) if self.version else {}
         self.state: dict = saved.get("state", {})
         self._adopted: dict[str, str] = saved.get("adopted", {})
         self._folders: dict[str, dict[str, list[str]]] = saved.get("folders", {})
@@ -92,6 +94,24 @@ class Warehouse:
         self._files.rename(draft, self._commit_path(self.version + 1))
         self.version += 1
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that this version does not use: replaced, or left by a run that stopped.
+
+        They are only listed. Remove them when no reader of an older version, and no writer, runs.
+        """
+        used = {f for months in self._folders.values() for group in months.values() for f in group}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in self._files.names(f"{self.root}/{parent}"):
+                folder = f"{parent}/{name}"
+                if folder in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used and not name.startswith(("_", ".")):
+                    yield f"{self.root}/{folder}"
+
+        return [folder for table in self._folders for folder in unused_in(table)]
+
     def _scan(self, table: Table, months: Iterable[str], adopted_filter: Column) -> DataFrame:
         """Written folders of the given months, and adopted rows of months never written."""
         folders = self.folders(table)
@@ -110,8 +130,7 @@ class Warehouse:
         if table.month_of is None:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: [folder]}
-        filed = rows.withColumn(_MONTH, month_start(table.month_of))
-        filed.write.partitionBy(_MONTH).parquet(path)
+        write_in_folders(rows.withColumn(_MONTH, month_start(table.month_of)), path, _MONTH)
         return {
             name.removeprefix(f"{_MONTH}="): [f"{folder}/{name}"]
             for name in self._files.names(path)

@@ -57,18 +57,23 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, folder_column: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return what it holds. An existing path is an error.
-
-    With ``folder_column`` there is one folder per value. The rebalance gives a small folder few
-    files and still spreads a large one over many tasks.
-    """
+    """Write a new Parquet table and return what it holds. An existing path is an error."""
     if folder_column:
-        rows.hint("rebalance", folder_column).write.partitionBy(folder_column).parquet(path)
+        write_in_folders(rows, path, folder_column)
     else:
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_in_folders(rows: DataFrame, path: str, column: str) -> None:
+    """Write a new Parquet table with one folder per value of ``column``.
+
+    Without the rebalance every task would leave a file in every folder. With it a small folder
+    gets one file, and a large one is still spread over many tasks.
+    """
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+
+
 def save_result(
     rows: DataFrame, name: str, output_dir: str | None, folder_column: str | None = None
 ) -> DataFrame:

@@ -57,12 +57,16 @@ def overtime_alerts_job(landing: Landing, valid_deliveries: DataFrame) -> Stream
 def _apply(lines: DataFrame, warehouse: Warehouse) -> None:
     months = months_in(lines, DAILY_OVERTIME)
     contenders = lines.unionByName(warehouse.read(DAILY_OVERTIME, months))
-    warehouse.replace(DAILY_OVERTIME, last_lines(contenders, DAY_KEY, DAILY_OVERTIME.values), months)
+    warehouse.replace(
+        DAILY_OVERTIME, last_lines(contenders, DAY_KEY, DAILY_OVERTIME.values), months
+    )
 
     before = warehouse.read(OVERTIME_ALERTS, months)
     warehouse.replace(OVERTIME_ALERTS, _alerts(warehouse.read(DAILY_OVERTIME, months)), months)
     events = _events(before, warehouse.read(OVERTIME_ALERTS, months))
-    warehouse.append(ALERT_EVENTS, events.withColumn("batch_no", F.lit(warehouse.state["batch_no"])))
+    warehouse.append(
+        ALERT_EVENTS, events.withColumn("batch_no", F.lit(warehouse.state["batch_no"]))
+    )
 
 
 def _alerts(days: DataFrame) -> DataFrame:

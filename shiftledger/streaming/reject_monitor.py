@@ -15,7 +15,12 @@ LINES_PER_TOLERATED_REJECT = 50
 REJECT_RATES = Table(
     "reject_rates",
     {"feed": "string", "window_start": "timestamp_ntz"},
-    {"line_count": "bigint", "rejected_count": "bigint", "reject_rate": "double", "alert": "boolean"},
+    {
+        "line_count": "bigint",
+        "rejected_count": "bigint",
+        "reject_rate": "double",
+        "alert": "boolean",
+    },
 )
 
 
@@ -52,4 +57,6 @@ def reject_monitor_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJ
         )
         .select(*REJECT_RATES.columns)
     )
-    return StreamJob(rates, lambda rows, warehouse: warehouse.replace(REJECT_RATES, rows), "complete")
+    return StreamJob(
+        rates, lambda rows, warehouse: warehouse.replace(REJECT_RATES, rows), "complete"
+    )

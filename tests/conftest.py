@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny stages, which never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any result that depends on the zone fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -28,12 +28,25 @@ NUMBERS = [
 ]
 CLOCK_VALUES = ["", "", " ", "09:00", "-30", "-60", "5999", "6000", "1500", "539.5", "-2147483648"]
 DATE_TEXTS = [
-    *("2024-2-29", "2024.03.01", "20240310", " 2024/5/1 ", "2024/05-31", "0001/01/01", "9999/12/31"),
+    *(
+        "2024-2-29",
+        "2024.03.01",
+        "20240310",
+        " 2024/5/1 ",
+        "2024/05-31",
+        "0001/01/01",
+        "9999/12/31",
+    ),
     *("1582/10/10", "0000/01/01", "2023/02/29", "2024/13/01", "24/05/01", "2024/05/01 09:00", ""),
 ]
 TIMES = [None, "", "-1:-3", "9:00", "09:60", "00:00", "02:30", "04:00", "30:00", "99:59", "０９:00"]
 MINUTES = [None, 0, -15, 1, 3601, INT_MAX, -INT_MAX - 1]
-STAMPS = [None, datetime(2024, 3, 10, 2, 30), datetime(2024, 5, 20), datetime(2024, 5, 20, 0, 0, 0, 1)]
+STAMPS = [
+    None,
+    datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 5, 20),
+    datetime(2024, 5, 20, 0, 0, 0, 1),
+]
 DAYS = [
     *(date(2023, 12, 20) + timedelta(days) for days in range(22)),
     *(date(2024, 2, 24) + timedelta(days) for days in range(18)),
@@ -80,7 +93,9 @@ class _Maker:
 
     def day_keys(self, keys: list[str]) -> list[tuple]:
         density = {key: self.random.choice([0.1, 0.7, 0.97]) for key in keys}
-        return [(k, day) for k in keys for day in DAYS + RARE_DAYS if self.random.random() < density[k]]
+        return [
+            (k, day) for k in keys for day in DAYS + RARE_DAYS if self.random.random() < density[k]
+        ]
 
     def employee(self, key: str) -> tuple:
         names = self.random.choice(NAMES), self.mostly("太郎", NAMES, 0.4)
@@ -101,7 +116,12 @@ class _Maker:
         return (key, day, *(self.mostly(time, TIMES) for time in times), *self.stamps())
 
     def deliveries(self) -> list[tuple]:
-        moments = [*STAMPS[1:], datetime(2024, 6, 4, 23, 59), datetime(2024, 6, 5), datetime(2024, 7, 1)]
+        moments = [
+            *STAMPS[1:],
+            datetime(2024, 6, 4, 23, 59),
+            datetime(2024, 6, 5),
+            datetime(2024, 7, 1),
+        ]
         return [
             (number, self.random.choice([None, *moments]), self.random.choice(moments), "e", None)
             for number in self.DELIVERY_IDS
@@ -142,5 +162,7 @@ class _Maker:
     def day_fields(self) -> list[str]:
         day = self.mostly(self.random.choice(DAYS[-42:]).strftime("%Y/%m/%d"), DATE_TEXTS)
         clock = (self.mostly(usual, CLOCK_VALUES, 0.5) for usual in ("540", "1080", "540", "1080"))
-        minutes = (self.mostly(usual, NUMBERS, 0.06) for usual in ("480", "60", "0", "300", "0", "0"))
+        minutes = (
+            self.mostly(usual, NUMBERS, 0.06) for usual in ("480", "60", "0", "300", "0", "0")
+        )
         return [*self.ids(), day, self.mostly("01", CODES) or "", *clock, *minutes]

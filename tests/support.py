@@ -43,7 +43,9 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     """Write all input tables into a folder; those not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, ())), folder / f"{table.name}.parquet")
+        pq.write_table(
+            arrow_table(table, rows.get(table.name, ())), folder / f"{table.name}.parquet"
+        )
     return str(folder)
 
 
@@ -52,12 +54,14 @@ def read_table(folder: str, table: Table) -> pa.Table:
 
 
 def archived(*deliveries: tuple[datetime, list[str], list[str]]) -> dict[str, list[tuple]]:
-    """Table rows for valid deliveries 1, 2, ..., each a time, employee lines and attendance lines."""
+    """Rows for valid deliveries 1, 2, ..., each a time, employee lines and attendance lines."""
     tables = {DELIVERIES.name: [], **{feed.archive.name: [] for feed in FEEDS}}
     for number, (received_at, *files) in enumerate(deliveries, start=1):
         tables[DELIVERIES.name].append((number, received_at, received_at, "e.csv", "a.csv"))
         for feed, lines in zip((EMPLOYEE_FEED, ATTENDANCE_FEED), files):
-            tables[feed.archive.name] += [(number, *line) for line in enumerate([feed.header, *lines])]
+            tables[feed.archive.name] += [
+                (number, *line) for line in enumerate([feed.header, *lines])
+            ]
     return tables
 
 
@@ -85,7 +89,7 @@ def assert_matches_statement(result: DataFrame, job: Callable, folder: str) -> N
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _type_names(actual) == _type_names(expected)
     found, wanted = _row_counts(actual), _row_counts(expected)
     assert list(found - wanted)[:5] == list(wanted - found)[:5] == []
 
@@ -105,8 +109,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
-def _type_name(kind: pa.DataType) -> str:
-    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+def _type_names(table: pa.Table) -> list[str]:
+    return [f"{t.value_type}[]" if pa.types.is_list(t) else str(t) for t in table.schema.types]
 
 
 def _row_counts(table: pa.Table) -> Counter:

@@ -9,6 +9,14 @@ from shiftledger.catalog import JOBS
 from shiftledger.schemas import ATTENDANCE_HEADER, EMPLOYEE_HEADER
 from tests.support import attendance_line, write_tables
 
+FILES = "--employees e.csv --attendances a.csv"
+
+
+def write_delivery(folder):
+    day = attendance_line("123", "20240501")
+    (folder / "e.csv").write_text(f"{EMPLOYEE_HEADER}\n123,,a,b,1\n", "utf-8")
+    (folder / "a.csv").write_text(f"{ATTENDANCE_HEADER}\n{day}", "utf-8")
+
 
 @pytest.fixture
 def call(spark, monkeypatch, capsys):
@@ -18,23 +26,33 @@ def call(spark, monkeypatch, capsys):
 
 def test_sync_imports_exports_and_counts(call, tmp_path):
     data = write_tables(tmp_path / "data", timecards=[("H0001232", date(2024, 5, 1), "08:55")])
-    (tmp_path / "e.csv").write_text(f"{EMPLOYEE_HEADER}\n123,,a,b,1\n", "utf-8")
-    (tmp_path / "a.csv").write_text(f"{ATTENDANCE_HEADER}\n{attendance_line('123', '20240501')}", "utf-8")
+    write_delivery(tmp_path)
     places = f"--warehouse {tmp_path}/warehouse --folder {tmp_path}"
 
     assert call(f"init --data {data} --warehouse {tmp_path}/warehouse")[0] == 0
     status, _, complaint = call(f"import {places} --employees a.csv --attendances e.csv")
     assert status == 1 and "BAD_EMPLOYEE_HEADER: a.csv" in complaint
 
-    status, printed, _ = call(
-        f"sync {places} --employees e.csv --attendances a.csv --from 2024-05-01 --to 2024-05-31"
-    )
+    status, printed, _ = call(f"sync {places} {FILES} --from 2024-05-01 --to 2024-05-31")
     entry, paths, counts = map(json.loads, printed.splitlines())
     assert (status, entry["status"], entry["attendance_lines"]) == (0, "COMMITTED", 1)
     assert Path(paths["attendances"]).read_text("utf-8").endswith(",01,,,08:55,,480,0,0,0,0,0\n")
     assert counts == {"employees": 1, "attendances": 1, "work_schedules": 0, "timecards": 1}
 
 
+def test_an_archived_delivery_can_be_previewed_and_then_loaded(call, tmp_path):
+    data = write_tables(tmp_path / "data", attendances=[("H0001232", date(2024, 5, 1), "old")])
+    warehouse = tmp_path / "warehouse"
+    write_delivery(tmp_path)
+
+    call(f"init --data {data} --warehouse {warehouse}")
+    call(f"archive --warehouse {warehouse} --folder {tmp_path} {FILES}")
+    assert "attendance_type_code" in call(f"run attendance_import_preview --data {warehouse}")[1]
+    assert "COMMITTED" in call(f"run import_run_report --data {warehouse} --output {warehouse}")[1]
+    assert "H0001232" not in call(f"run attendance_import_preview --data {warehouse}")[1]
+    assert call(f"obsolete --warehouse {warehouse}")[1] == ""
+
+
 def test_run_prints_or_writes_a_result(spark, call, sample_dir, tmp_path):
     assert "work_schedules" in call(f"run table_counts --data {sample_dir}")[1]
 

@@ -17,7 +17,11 @@ def folder(request):
 
 
 def worked_days(folder):
-    return [row for row in read_table(folder, ATTENDANCES).to_pylist() if (row["working_minutes"] or 0) > 0]
+    return [
+        row
+        for row in read_table(folder, ATTENDANCES).to_pylist()
+        if (row["working_minutes"] or 0) > 0
+    ]
 
 
 def test_headcount_estimates_are_within_five_percent(spark, folder):
@@ -41,7 +45,9 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
                 groups[row["attendance_date"].replace(day=1), name].append(row[name])
     estimates = rows_of(approx_minutes_percentiles(spark, folder))
 
-    exact = [(*key, len(values), min(values), max(values)) for key, values in sorted(groups.items())]
+    exact = [
+        (*key, len(values), min(values), max(values)) for key, values in sorted(groups.items())
+    ]
     assert [row[:5] for row in estimates] == exact
     for row in estimates:
         values = groups[row[:2]]

@@ -23,7 +23,10 @@ OLD, NEW, NEWER = datetime(2024, 1, 1), datetime(2024, 6, 1), datetime(2024, 6,
 def small_tables(folder, card_changed_at=OLD):
     return write_tables(
         folder,
-        employees=[("H0001232", 'A, "B"', " c,", 1, OLD, NEW), ("Hxyz", None, None, None, OLD, OLD)],
+        employees=[
+            ("H0001232", 'A, "B"', " c,", 1, OLD, NEW),
+            ("Hxyz", None, None, None, OLD, OLD),
+        ],
         attendances=[("H0001232", MAY_1, "01 ", 480, 0, 5, 0, 0, OLD, OLD)],
         work_schedules=[("H0001232", MAY_1, "22:00", "31:00", 60, OLD, OLD)],
         timecards=[("H0001232", MAY_1, "21:55", None, OLD, card_changed_at)],
@@ -50,7 +53,9 @@ def test_a_second_export_in_the_same_minute_replaces_the_first(spark, tmp_path):
 def test_a_failed_export_leaves_no_file(spark, tmp_path):
     lines = {
         EMPLOYEE_FEED: spark.range(3).select(F.lit("fine").alias("line_text")),
-        ATTENDANCE_FEED: spark.range(3).select(F.raise_error("lost").cast("string").alias("line_text")),
+        ATTENDANCE_FEED: spark.range(3).select(
+            F.raise_error("lost").cast("string").alias("line_text")
+        ),
     }
     with pytest.raises(SparkRuntimeException, match="lost"):
         write_feed_files(spark, lines, str(tmp_path), defaults.RUN_TIME)
@@ -112,7 +117,9 @@ def test_changes_are_sent_once(spark, tmp_path):
 
 def test_every_monthly_file_stands_alone_and_runs_do_not_mix(spark, sample_dir, tmp_path):
     out = tmp_path / "out"
-    line_count = exports.export_monthly_folders(spark, sample_dir, str(out), lines_per_file=600).count()
+    line_count = exports.export_monthly_folders(
+        spark, sample_dir, str(out), lines_per_file=600
+    ).count()
     again = exports.export_monthly_folders(spark, small_tables(tmp_path / "data"), str(out))
 
     files = {p: p.read_text("utf-8").splitlines() for p in out.glob("export_000001/*/part-*")}

@@ -39,7 +39,13 @@ KNOWN_VALUES = {
     },
     ids.exported_id: {"H0001232": "1232", "H0000000": "", "H": "", "HH01": "H01", "0H1": "H1"},
     ids.reimportable_id: {"H0001232": "123", "H0000000": "0", "H0001233": "H0001233", "H": "H"},
-    ids.id_form: {" ": "blank", "Hx": "passed", "000123": "padded", "0000123": "cut", "x": "invalid"},
+    ids.id_form: {
+        " ": "blank",
+        "Hx": "passed",
+        "000123": "padded",
+        "0000123": "cut",
+        "x": "invalid",
+    },
     to_clock: {
         **{"0": "00:00", "5": "00:05", "1439": "23:59", "1500": "25:00", "5999": "99:59"},
         **{"6000": "10:00", "-30": "-1:-3", "-60": "-1:00", "09:00": None, "": None},
@@ -48,10 +54,16 @@ KNOWN_VALUES = {
     fields.to_number: {
         **{"5.": 5, ".5": 1, "-.5": -1, " +4.8E2 ": 480, "2147483647.4": 2**31 - 1},
         **{"0.4" + "9" * 60: 0, "0e99999999999": 0, "1e-99999999999": 0, "0" * 900 + "7": 7},
-        **dict.fromkeys(["2147483647.5", "1e99999999999", ".", "1e", "NaN", "1d", "1\n", "\t1", " "]),
+        **dict.fromkeys(
+            ["2147483647.5", "1e99999999999", ".", "1e", "NaN", "1d", "1\n", "\t1", " "]
+        ),
     },
     fields.to_date: {
-        **{"2024.2/29": date(2024, 2, 29), " 00010101 ": date.min, "1582-10-10": date(1582, 10, 10)},
+        **{
+            "2024.2/29": date(2024, 2, 29),
+            " 00010101 ": date.min,
+            "1582-10-10": date(1582, 10, 10),
+        },
         **dict.fromkeys(["00000101", "2023/02/29", "2024/5", "2024/05/01 09:00", "12024/1/1", ""]),
     },
     name_key: {" ﾔﾏﾀﾞ　": "ヤマダ", "Ａ\tÉ": "aé", "é": "é", "やまだ": "やまだ", None: ""},

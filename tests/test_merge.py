@@ -9,13 +9,17 @@ from shiftledger.operators.merge import merge_lines
 from shiftledger.schemas import EMPLOYEES, LINE_KEY, Table
 from tests.support import arrow_table, rows_of
 
-LINES = Table("lines", {"received_at": "timestamp_ntz", **LINE_KEY}, EMPLOYEES.keys | EMPLOYEES.values)
+LINES = Table(
+    "lines", {"received_at": "timestamp_ntz", **LINE_KEY}, EMPLOYEES.keys | EMPLOYEES.values
+)
 
 # Delivery 3 came first, and the other two at the same instant.
 RECEIVED_AT = {1: datetime(2024, 6, 2), 2: datetime(2024, 6, 2), 3: datetime(2024, 6, 1)}
 
 keys = st.sampled_from("abcd")
-values = st.tuples(st.sampled_from(["x", None]), st.sampled_from(["y", None]), st.sampled_from([1, None]))
+values = st.tuples(
+    st.sampled_from(["x", None]), st.sampled_from(["y", None]), st.sampled_from([1, None])
+)
 stamps = st.sampled_from([None, datetime(2020, 1, 1), datetime(2030, 1, 1)])
 
 
@@ -30,7 +34,9 @@ def one_by_one(stored: dict, lines: list[tuple]) -> list[tuple]:
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(
     st.dictionaries(keys, st.tuples(values, stamps, stamps)),
-    st.lists(st.tuples(st.sampled_from(list(RECEIVED_AT)), keys, values, st.booleans()), min_size=6),
+    st.lists(
+        st.tuples(st.sampled_from(list(RECEIVED_AT)), keys, values, st.booleans()), min_size=6
+    ),
 )
 def test_result_is_that_of_load_order_however_lines_are_divided(spark, stored, sent):
     lines = [(RECEIVED_AT[d], d, no, key, *new) for no, (d, key, new, _) in enumerate(sent)]

@@ -28,9 +28,10 @@ def error(predicted, actual) -> float:
 def test_overtime_forecast_beats_scaling_up_the_first_half(spark, large_sample_dir):
     cases = run(spark, models.month_end_overtime_forecast, large_sample_dir)
     scaled = cases.first_half_minutes * pd.to_datetime(cases.month_start).dt.days_in_month / 15
+    actual = cases.actual_minutes
 
     assert len(cases) >= 1000
-    assert error(cases.predicted_minutes, cases.actual_minutes) < error(scaled, cases.actual_minutes)
+    assert error(cases.predicted_minutes, actual) < error(scaled, actual)
 
 
 def test_imputed_lengths_beat_the_mean_length(spark, large_sample_dir):
@@ -42,7 +43,8 @@ def test_imputed_lengths_beat_the_mean_length(spark, large_sample_dir):
 
 
 def test_suggested_codes_halve_the_errors_of_the_commonest_code(spark, large_sample_dir):
-    held_out = run(spark, models.suggest_type_codes, large_sample_dir).query("row_kind == 'holdout'")
+    days = run(spark, models.suggest_type_codes, large_sample_dir)
+    held_out = days.query("row_kind == 'holdout'")
     is_right = held_out.predicted_code == held_out.actual_code
 
     assert 1 - is_right.mean() < (held_out.actual_code != held_out.actual_code.mode()[0]).mean() / 2
@@ -84,7 +86,8 @@ def test_few_distinct_patterns_get_a_cluster_each(spark, tmp_path, minutes):
 PREDICTORS = {
     models.month_end_overtime_forecast: (
         """SELECT employee_id, date_trunc('month', attendance_date)::DATE,
-               sum(greatest(over_time_minutes, 0)) FILTER (day(attendance_date) <= 15) AS first_half,
+               sum(greatest(over_time_minutes, 0))
+                   FILTER (day(attendance_date) <= 15) AS first_half,
                sum(greatest(over_time_minutes, 0))
            FROM attendances WHERE attendance_date >= '2024-03-01'
            GROUP BY ALL HAVING first_half IS NOT NULL""",
@@ -96,7 +99,8 @@ PREDICTORS = {
                   'holdout', 'proposal') AS kind
            FROM timecards WHERE start_time ~ '^[0-9]{2}:[0-5][0-9]$'
                AND (kind = 'proposal' OR attendance_date >= '2024-05-01')""",
-        "predicted_minutes BETWEEN 1 AND 1e5 AND (actual_minutes IS NULL) = (row_kind = 'proposal')",
+        """predicted_minutes BETWEEN 1 AND 1e5
+           AND (actual_minutes IS NULL) = (row_kind = 'proposal')""",
     ),
     models.suggest_type_codes: (
         """SELECT employee_id, attendance_date,
@@ -143,7 +147,8 @@ def test_every_case_gets_a_sound_estimate(spark, request, job, tables):
         (
             models.suggest_type_codes,
             "attendances",
-            "if(attendance_date >= '2024-05-01', 'x', attendance_type_code) AS attendance_type_code",
+            """if(attendance_date >= '2024-05-01', 'x', attendance_type_code)
+               AS attendance_type_code""",
             "confidence",
         ),
         (
@@ -155,7 +160,9 @@ def test_every_case_gets_a_sound_estimate(spark, request, job, tables):
     ],
     ids=["overtime", "clock-out", "type codes", "leavers"],
 )
-def test_estimates_ignore_what_they_must_not_know(spark, sample_dir, tmp_path, job, table, altered, estimates):
+def test_estimates_ignore_what_they_must_not_know(
+    spark, sample_dir, tmp_path, job, table, altered, estimates
+):
     for each in INPUT_TABLES:
         columns = f"* REPLACE ({altered})" if each.name == table else "*"
         rows = query(sample_dir, f"SELECT {columns} FROM {each.name}")
@@ -178,11 +185,14 @@ def test_implausible_lines_rank_first_and_by_the_employees_own_habits(spark, tmp
     ]
     folder = write_tables(
         tmp_path,
-        attendances=[(key, day, "01", 480, 0, extra, 0, 0) for key, extra in habits.items() for day in days],
+        attendances=[
+            (key, day, "01", 480, 0, extra, 0, 0) for key, extra in habits.items() for day in days
+        ],
         **archived((datetime(2024, 6, 10), [], lines)),
     )
+    scored = models.attendance_anomaly_scores(spark, folder)
 
-    assert rows_of(models.attendance_anomaly_scores(spark, folder), "review_rank", "line_no", "signal") == [
+    assert rows_of(scored, "review_rank", "line_no", "signal") == [
         (1, 6, "worked"),
         (2, 5, "delay_days"),
         (3, 4, "overtime"),
@@ -204,7 +214,9 @@ def test_records_are_linked_by_evidence_and_not_by_coincidence(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         employees=[*crowd, *namesakes, *people],
-        attendances=[(key, day, "01", 480 + day.day) for key in ("Hn7", "Hn8", "Hc1") for day in week],
+        attendances=[
+            (key, day, "01", 480 + day.day) for key in ("Hn7", "Hn8", "Hc1") for day in week
+        ],
         **archived(
             (
                 datetime(2024, 6, 1),
@@ -216,7 +228,8 @@ def test_records_are_linked_by_evidence_and_not_by_coincidence(spark, tmp_path):
     linked = models.link_employee_records(spark, folder)
 
     assert linked.count() == len(crowd) + len(namesakes) + len(people) + 1
-    assert rows_of(linked.where("employee_id <> person_id"), "person_id", "employee_id", "evidence") == [
+    aliases = linked.where("employee_id <> person_id")
+    assert rows_of(aliases, "person_id", "employee_id", "evidence") == [
         ("H0001232", "H0012328", "reimport"),
         ("Hn7", "Hn8", "name+attendance"),
         ("Htypo1", "Htypo2", "name"),
@@ -228,8 +241,9 @@ def test_records_are_linked_by_evidence_and_not_by_coincidence(spark, tmp_path):
 def test_scores_and_links_cover_every_line_and_key(spark, request, tables):
     folder = request.getfixturevalue(tables)
     place = ("delivery_id", "line_no")
-    scored = models.attendance_anomaly_scores(spark, folder).where("score >= 0 AND review_rank >= 1")
-    assert rows_of(scored, *place) == rows_of(parse_attendance_feed(spark, folder), *place)
+    scored = models.attendance_anomaly_scores(spark, folder)
+    ranked = scored.where("score >= 0 AND review_rank >= 1")
+    assert rows_of(ranked, *place) == rows_of(parse_attendance_feed(spark, folder), *place)
 
     keys = rows_of(models.link_employee_records(spark, folder), "employee_id")
     assert len(keys) == len(set(keys))

@@ -66,7 +66,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, monkeypa
     assert {largest_group for _, _, largest_group in tasks} == {10_000}
 
 
-def test_the_period_reaches_all_three_scans_and_each_table_is_shuffled_once(spark, sample_dir, plan_of):
+def test_the_period_reaches_all_three_scans_and_each_table_is_shuffled_once(
+    spark, sample_dir, plan_of
+):
     with session_settings(spark, AS_IF_HUGE):
         plan = plan_of(JOBS["attendance_detail"](spark, sample_dir))
 
