@@ -3,13 +3,12 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import date_literal, month_number, month_start
 from shiftledger.functions.values import or_zero, worked
-from shiftledger.models.features import feature_vector
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.workspace import materialize
 
@@ -68,18 +67,27 @@ def _cases(attendances: DataFrame, codes: list[str]) -> DataFrame:
     )
     in_order = Window.partitionBy("employee_id").orderBy("month_number")
     unseen_days = F.datediff(F.last_day("month_start"), "last_seen")
-    features = [unseen_days]
+    features = [F.array(unseen_days.cast("double"))]
     for length in LOOKBACKS:
-        recent = in_order.rangeBetween(1 - length, 0)
-        # Ten imagined ordinary days keep a newcomer's rates from being extreme.
-        exposure = F.sum("worked").over(recent) + 10
-        features += [F.log(exposure), *(F.sum(name).over(recent) / exposure for name in signs)]
+        features.append(_rates(list(signs), in_order.rangeBetween(1 - length, 0)))
     at_horizon = in_order.rangeBetween(HORIZON_MONTHS, HORIZON_MONTHS)
     return (
         months.withColumn("month_number", month_number("month_start"))
         .withColumns(
-            {"features": feature_vector(features), "gone": F.count("*").over(at_horizon) == 0}
+            {
+                "features": array_to_vector(F.concat(*features)),
+                "gone": F.count("*").over(at_horizon) == 0,
+            }
         )
         .where(unseen_days < 7)
         .select("employee_id", "month_start", "features", "gone")
     )
+
+
+def _rates(signs: list[str], months: WindowSpec) -> Column:
+    """The logarithm of the days worked in some months, then each sign's count per such day."""
+    # Ten imagined ordinary days keep a newcomer's rates from being extreme.
+    exposure = F.sum("worked").over(months) + 10
+    counts = F.array(*(F.sum(name).over(months) for name in signs))
+    rates = F.zip_with(counts, F.array_repeat(exposure, len(signs)), lambda n, days: n / days)
+    return F.array_prepend(rates, F.log(exposure))

@@ -16,10 +16,13 @@ class FileSystem:
         self._hadoop = self._gateway.jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        store = self._path(path).getFileSystem(self._conf)
-        self.is_mounted = store.getUri().getScheme() == "file"
-        # The raw view of a mount leaves no checksum files beside those that people receive.
-        self._store = store.getRaw() if self.is_mounted else store
+        self._store = self._path(path).getFileSystem(self._conf)
+        address = self._store.getUri()
+        self.is_mounted = address.getScheme() == "file"
+        if self.is_mounted:
+            # The raw view of a mount leaves no checksum files beside those that people receive.
+            self._store = self._hadoop.fs.RawLocalFileSystem()
+            self._store.initialize(address, self._conf)
 
     def uri(self, path: str) -> str:
         """The full name of a path, with scheme and host."""

@@ -6,14 +6,14 @@ No job sets a watermark. A correction can come months late, and none may be drop
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.operators.headers import admitted_lines
 from shiftledger.operators.parse import parse_lines
 from shiftledger.schemas import Feed, Table
 from shiftledger.sources.filesystem import FileSystem
-from shiftledger.sources.warehouse import Warehouse, months_in
+from shiftledger.sources.warehouse import Warehouse
 from shiftledger.sources.workspace import scratch_folder
 
 
@@ -35,7 +35,10 @@ class Landing:
         return reader.parquet(self.path(table), recursiveFileLookup=True)
 
     def parsed(self, feed: Feed, valid_deliveries: DataFrame) -> DataFrame:
-        """A feed's arriving lines, checked and parsed exactly as the batch import does it."""
+        """A feed's arriving lines, checked and parsed exactly as the batch import does it.
+
+        A delivery must be among ``valid_deliveries`` before its lines land, or they are ignored.
+        """
         return parse_lines(admitted_lines(self.stream(feed.archive), valid_deliveries), feed)
 
 
@@ -81,13 +84,3 @@ class StreamJob:
         finally:
             query.stop()
         return Warehouse(self.rows.sparkSession, warehouse_dir)
-
-
-def update_rows(
-    warehouse: Warehouse, table: Table, updates: DataFrame, keep: Column | None = None
-) -> None:
-    """Replace the rows that have the keys of ``updates``. One that fails ``keep`` is withdrawn."""
-    months = months_in(updates, table)
-    others = warehouse.read(table, months).join(updates, list(table.keys), "left_anti")
-    kept = updates if keep is None else updates.where(keep)
-    warehouse.replace(table, others.unionByName(kept), months)

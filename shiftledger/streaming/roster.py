@@ -7,8 +7,9 @@ from shiftledger.operators.merge import last_line
 from shiftledger.operators.parse import accepted
 from shiftledger.plans.archive import Archive
 from shiftledger.schemas import EMPLOYEE_FEED, EMPLOYEES, Table
+from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.backfill import Backfill
-from shiftledger.streaming.job import Landing, StreamJob, update_rows
+from shiftledger.streaming.job import Landing, StreamJob
 
 ROSTER = Table(
     "roster",
@@ -47,4 +48,9 @@ def roster_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJob:
         .select("*", "last.*", F.col("last.received_at").alias("last_seen"))
         .select(*ROSTER.columns)
     )
-    return StreamJob(people, lambda rows, warehouse: update_rows(warehouse, ROSTER, rows), "update")
+    return StreamJob(people, _apply, "update")
+
+
+def _apply(updated: DataFrame, warehouse: Warehouse) -> None:
+    others = warehouse.read(ROSTER).join(updated, "employee_id", "left_anti")
+    warehouse.replace(ROSTER, others.unionByName(updated))

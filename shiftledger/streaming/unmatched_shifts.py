@@ -7,9 +7,9 @@ from shiftledger.functions.clock import clock_minutes
 from shiftledger.operators.frames import union_all
 from shiftledger.schemas import DAY_KEY, TIMECARDS, WORK_SCHEDULES, Table
 from shiftledger.sources.dataset import Dataset
-from shiftledger.sources.warehouse import Warehouse
+from shiftledger.sources.warehouse import Warehouse, months_in
 from shiftledger.streaming.backfill import Backfill
-from shiftledger.streaming.job import Landing, StreamJob, update_rows
+from shiftledger.streaming.job import Landing, StreamJob
 
 SHIFT_FINDINGS = Table(
     "shift_findings",
@@ -23,6 +23,8 @@ SHIFT_FINDINGS = Table(
     month_of="attendance_date",
 )
 
+_KNOWN = ("is_planned", "is_clocked", "scheduled_start_time", "start_time")
+
 
 def stream_unmatched_shifts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -34,33 +36,39 @@ def stream_unmatched_shifts(
 
 
 def unmatched_shifts_job(landing: Landing) -> StreamJob:
-    """Keep ``shift_findings`` current.
+    """Keep ``shift_findings`` current. Each schedule and each timecard must arrive once.
 
     An outer join of two streams reports a lone row only after a watermark has passed it, and
-    then drops its late partner. So the sides meet in an aggregation: a lone row is reported at
-    once, and the finding is withdrawn whenever its partner comes.
+    then drops its late partner. Here a lone row is reported at once, and that finding is also
+    all the state there is: it waits in the table for the partner, however long it takes.
     """
     sides = [
         landing.stream(WORK_SCHEDULES).withColumn("is_planned", F.lit(True)),
         landing.stream(TIMECARDS).withColumn("is_clocked", F.lit(True)),
     ]
-    known = ("is_planned", "is_clocked", "scheduled_start_time", "start_time")
+    return StreamJob(union_all(sides).select(*DAY_KEY, *_KNOWN), _apply)
+
+
+def _apply(arrived: DataFrame, warehouse: Warehouse) -> None:
+    months = months_in(arrived, SHIFT_FINDINGS)
+    reported = warehouse.read(SHIFT_FINDINGS, months).withColumns(
+        {
+            "is_planned": F.col("finding") != "no_schedule",
+            "is_clocked": F.col("finding") != "no_timecard",
+        }
+    )
     late = clock_minutes(F.col("start_time")) - clock_minutes(F.col("scheduled_start_time"))
     finding = (
-        F.when(F.col("is_clocked").isNull(), "no_timecard")
-        .when(F.col("is_planned").isNull(), "no_schedule")
+        F.when(~F.col("is_clocked"), "no_timecard")
+        .when(~F.col("is_planned"), "no_schedule")
         .when(F.col("late_minutes") > 0, "late_start")
     )
-    days = (
-        union_all(sides)
+    findings = (
+        union_all([arrived.fillna(False), reported])
         .groupBy(*DAY_KEY)
-        .agg(*(F.max(name).alias(name) for name in known))
+        .agg(*(F.max(name).alias(name) for name in _KNOWN))
         .withColumn("late_minutes", late)
         .withColumn("finding", finding)
-        .select(*SHIFT_FINDINGS.columns)
+        .where(F.col("finding").isNotNull())
     )
-
-    def apply(changed_days: DataFrame, warehouse: Warehouse) -> None:
-        update_rows(warehouse, SHIFT_FINDINGS, changed_days, keep=F.col("finding").isNotNull())
-
-    return StreamJob(days, apply, "update")
+    warehouse.replace(SHIFT_FINDINGS, findings, months)

@@ -104,3 +104,15 @@ def test_the_parser_splits_once_and_stays_within_what_the_jvm_compiles(spark, sa
     assert plan_of(parsed).count("split(") == 1
     (method_bytes,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen"))
     assert int(method_bytes) < 8000
+
+
+def test_the_exchange_works_on_a_store_that_is_no_local_mount(spark, odd_dir, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": "viewfs://cluster/shared"}):
+            for name in ("import_feeds", "export_period", "export_period"):
+                result = JOBS[name](spark, odd_dir, f"viewfs://cluster/shared/{name}")
+                assert_matches_statement(result, JOBS[name], odd_dir)
+
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["export_period", "import_feeds"]
