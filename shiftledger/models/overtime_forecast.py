@@ -24,7 +24,7 @@ def month_end_overtime_forecast(
 
     A linear model, fitted on the months before ``forecast_from``, blends three guesses at the
     second half: this month's pace by calendar days, its pace by weekdays, and the employee's
-    pace over the last half year. ``actual_minutes`` is there to judge it by.
+    pace over the last half year. ``actual_minutes`` shows how it turned out.
     """
     cases = materialize(_cases(Dataset(spark, data_dir).attendances))
     guesses = [F.col(name) for name in ("by_days", "by_weekdays", "by_habit")]

@@ -1 +1 @@
-SELECT feed, delivery_id, line_no, line_text, reason FROM judged_lines WHERE reason IS NOT NULL
+SELECT feed, delivery_id, line_no, line_text, reason FROM checked_lines WHERE reason IS NOT NULL

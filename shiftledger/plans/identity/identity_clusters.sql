@@ -1,5 +1,5 @@
 WITH RECURSIVE links AS (
-    SELECT employee_id AS a, trim(f[2], ' ') AS b FROM judged_lines
+    SELECT employee_id AS a, trim(f[2], ' ') AS b FROM checked_lines
     WHERE reason IS NULL AND b LIKE 'H%' AND a <> b AND a NOT IN ('H', 'H0000000') AND b NOT IN ('H', 'H0000000')
 ),
 arcs AS (SELECT a, b FROM links UNION SELECT b, a FROM links),

@@ -14,9 +14,9 @@ report AS (
              WHEN a.status = 'missing' THEN 'NO_ATTENDANCE_FILE'
              WHEN a.status <> 'ok' THEN 'BAD_ATTENDANCE_HEADER'
              ELSE 'COMMITTED' END AS status,
-        (SELECT count(*) FROM judged_lines WHERE delivery_id = d.delivery_id AND feed = 'employees') AS employee_lines,
-        (SELECT count(*) FROM judged_lines WHERE delivery_id = d.delivery_id AND feed = 'attendances') AS attendance_lines,
-        (SELECT count(reason) FROM judged_lines WHERE delivery_id = d.delivery_id) AS rejected_lines,
+        (SELECT count(*) FROM checked_lines WHERE delivery_id = d.delivery_id AND feed = 'employees') AS employee_lines,
+        (SELECT count(*) FROM checked_lines WHERE delivery_id = d.delivery_id AND feed = 'attendances') AS attendance_lines,
+        (SELECT count(reason) FROM checked_lines WHERE delivery_id = d.delivery_id) AS rejected_lines,
         (SELECT count(*) FROM new_employees WHERE delivery_id = d.delivery_id) AS employees_inserted,
         (SELECT count(*) FROM new_days WHERE delivery_id = d.delivery_id) AS attendances_inserted
     FROM deliveries d

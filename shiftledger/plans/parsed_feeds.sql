@@ -70,7 +70,7 @@ typed_lines AS (
         END::DATE AS attendance_date
     FROM split_lines s JOIN id_keys ON id_a = f[1]
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT *,
         CASE WHEN len(f) < field_count THEN 'SHORT_ROW'
              WHEN strlen(f[2]) > 8 OR list_max([strlen(x) FOR x IN f[1:field_count]]) > 1024 THEN 'FIELD_TOO_LONG'
@@ -90,7 +90,7 @@ employee_lines AS (
         nullif(replace(f[4], chr(9), ','), '') AS given_name,
         n[5] AS is_valid,
         {'family_name': family_name, 'given_name': given_name, 'is_valid': is_valid} AS v
-    FROM judged_lines WHERE feed = 'employees' AND reason IS NULL
+    FROM checked_lines WHERE feed = 'employees' AND reason IS NULL
 ),
 attendance_lines AS (
     SELECT delivery_id, extracted_at, received_at, line_no, load_no, line_text, f, n, clock,
@@ -104,7 +104,7 @@ attendance_lines AS (
             'attendance_type_code': attendance_type_code, 'working_minutes': working_minutes,
             'absence_minutes': absence_minutes, 'over_time_minutes': over_time_minutes,
             'midnight_working_minutes': midnight_working_minutes, 'over_60_over_time_minutes': over_60_over_time_minutes} AS v
-    FROM judged_lines WHERE feed = 'attendances' AND reason IS NULL
+    FROM checked_lines WHERE feed = 'attendances' AND reason IS NULL
 ),
 stored_attendances AS (
     SELECT *, date_trunc('month', attendance_date)::DATE AS month_start,
