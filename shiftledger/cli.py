@@ -5,25 +5,42 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from shiftledger.catalog import JOBS, PACKAGES
+from shiftledger.functions.dates import Period
 from shiftledger.plans.exports.period import EXPORT_PREFIX, export_files
 from shiftledger.plans.exports.sync import table_counts
 from shiftledger.plans.imports.from_files import FeedFileError, archive_delivery, import_delivery
 from shiftledger.schemas import STORED_TABLES
 from shiftledger.session import build_session
+from shiftledger.sources.bucketed import save_bucketed
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
 
+_ARGUMENT_READERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Period: Period.from_text,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         _list_jobs()
         return 0
+    if options.command == "run":
+        try:
+            options.set = [_job_argument(JOBS[options.job], setting) for setting in options.set]
+        except ValueError as mistake:
+            parser.error(str(mistake))
     try:
         options.action(build_session(options.master), options)
     except FeedFileError as refusal:
@@ -81,14 +98,32 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the listed jobs on a folder of tables."""
     job = JOBS[options.job]
+    arguments = dict(options.set)
     writes_itself = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, **({"output_dir": options.output} if writes_itself else {}))
+    if writes_itself:
+        arguments["output_dir"] = options.output
+    result = job(spark, options.data, **arguments)
     if options.output and not writes_itself:
         result.write.parquet(options.output)
     else:
         result.show(options.show, truncate=60)
 
 
+def _job_argument(job: Callable, setting: str) -> tuple[str, object]:
+    """Read ``name=value`` as the type that the job declares for this argument."""
+    name, _, text = setting.partition("=")
+    declared = inspect.get_annotations(job).get(name)
+    for kind in get_args(declared) or [declared]:
+        if kind in _ARGUMENT_READERS:
+            return name, _ARGUMENT_READERS[kind](text)
+    raise ValueError(f"{job.__name__} has no setting {name!r}")
+
+
+def _bucket(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the stored tables into a catalog database, laid out to join without a shuffle."""
+    print(save_bucketed(Dataset(spark, options.data), options.database, options.buckets))
+
+
 def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of a warehouse that its latest commit no longer uses."""
     for folder in Warehouse(spark, options.warehouse).obsolete_folders():
@@ -119,13 +154,17 @@ def _parser() -> argparse.ArgumentParser:
     sync = command("sync", _sync)
     archive = command("archive", _archive)
     run = command("run", _run)
+    bucket = command("bucket", _bucket)
     obsolete = command("obsolete", _obsolete)
 
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="the folder for what the job writes, or else for its result")
     run.add_argument("--show", type=int, default=20, help="how many rows to print")
-    for each in (init, run):
-        each.add_argument("--data", required=True, help="a folder of tables, or a warehouse")
+    run.add_argument("--set", action="append", default=[], help="a job's argument, as name=value")
+    bucket.add_argument("--database", required=True)
+    bucket.add_argument("--buckets", type=int, required=True, help="aim for 1 GB of days each")
+    for each in (init, run, bucket):
+        each.add_argument("--data", required=True, help="a folder, warehouse or catalog:<database>")
     for each in (init, load, export, sync, archive, obsolete):
         each.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     for each in (load, export, sync, archive):

@@ -1,5 +1,7 @@
 """Calendar arithmetic that does not depend on the session's time zone."""
 
+from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -14,6 +16,12 @@ class Period:
     first: date | None
     last: date | None
 
+    @classmethod
+    def from_text(cls, text: str) -> "Period":
+        """Read a period written as ``2024-05-01/2024-05-31``."""
+        first, _, last = text.partition("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @property
     def is_empty(self) -> bool:
         return self.first is None or self.last is None or self.first > self.last
@@ -23,9 +31,22 @@ class Period:
             return F.lit(False)
         return day.between(date_literal(self.first), date_literal(self.last))
 
-    def touches(self, month: date) -> bool:
-        """Whether the period has a day in the month that starts on ``month``."""
-        return not self.is_empty and self.first.replace(day=1) <= month <= self.last
+    def months(self) -> list[date]:
+        """The first day of every month that the period has a day in."""
+        if self.is_empty:
+            return []
+        first, last = (day.year * 12 + day.month - 1 for day in (self.first, self.last))
+        return [date(number // 12, number % 12 + 1, 1) for number in range(first, last + 1)]
+
+
+def month_runs(months: Iterable[date]) -> list[Period]:
+    """The fewest periods that cover exactly these months, each given by its first day."""
+    runs: list[Period] = []
+    for month in sorted(months):
+        continues = runs and (month - runs[-1].last).days == 1
+        first = runs.pop().first if continues else month
+        runs.append(Period(first, month.replace(day=monthrange(month.year, month.month)[1])))
+    return runs
 
 
 def date_literal(day: date) -> Column:

@@ -4,7 +4,8 @@ Every step is written to the shared work folder, so plans stay small and a lost
 at most one step. The loops run until nothing changes; there is no limit on a chain's length.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +32,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     with scratch_folder(links.sparkSession) as scratch:
         arcs = materialize(_both_ways(links), scratch)
         nodes = materialize(_nearest_roots(arcs), scratch)
-        routes, shortcuts = arcs.withColumn("length", F.lit(1)), None
+        routes = arcs.withColumn("length", F.lit(1))
+        shortcuts = _shortcuts(arcs, nodes, scratch)
         for step in count(1):
             if nodes.where("improved").isEmpty():
                 break
-            if step == STEPS_BEFORE_SHORTCUTS:
-                shortcuts = materialize(_chain_arcs(arcs, nodes), scratch)
-            if shortcuts is not None and not shortcuts.isEmpty():
-                shortcuts = materialize(_doubled(shortcuts), scratch)
-                routes = routes.unionByName(shortcuts.select(*routes.columns))
+            if step >= STEPS_BEFORE_SHORTCUTS:
+                routes = union_all([routes, *islice(shortcuts, 1)])
             nodes = materialize(_passed_on(nodes, routes), scratch)
         return materialize(nodes.select("node", "degree", "best.*"))
 
@@ -116,14 +115,19 @@ def _passed_on(nodes: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _chain_arcs(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The arcs that leave a node with exactly two links, as shortcuts of length one."""
-    in_chain = nodes.where(F.col("degree") == 2).select(
-        F.col("node").alias("source"), F.explode("salts").alias("salt")
-    )
-    return arcs.join(in_chain, ["source", "salt"]).withColumns(
+def _shortcuts(arcs: DataFrame, nodes: DataFrame, scratch: str) -> Iterator[DataFrame]:
+    """On demand, the routes of length 2, 4, 8 and so on along nodes with exactly two links."""
+    in_chain = nodes.where(F.col("degree") == 2)
+    senders = in_chain.select(F.col("node").alias("source"), F.explode("salts").alias("salt"))
+    routes = arcs.join(senders, ["source", "salt"]).withColumns(
         {"length": F.lit(1), "after_source": F.col("target"), "before_target": F.col("source")}
     )
+    # A route longer than the number of such nodes can only be circling a ring.
+    for _ in range(in_chain.count().bit_length() - 1):
+        routes = materialize(_doubled(routes), scratch)
+        if routes.isEmpty():
+            return
+        yield routes
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:

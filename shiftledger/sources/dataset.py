@@ -1,4 +1,4 @@
-"""The folder of tables that a job reads."""
+"""The tables that a job reads."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +16,30 @@ from shiftledger.schemas import (
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.sources.workspace import table_path
 
+CATALOG_PREFIX = "catalog:"
+
 
 class Dataset:
-    """A folder with one ``<table>.parquet`` file or directory per table, or a warehouse.
+    """The tables at a location, which is one of three things.
 
-    Schemas are declared, so opening a table starts no Spark job. All reads of a warehouse see
-    the same commit.
+    It is a folder with one ``<table>.parquet`` file or directory per table, a warehouse, or
+    ``catalog:<database>`` for the tables of a database in Spark's catalog. Opening a table starts
+    no Spark job, and all reads of a warehouse see the same commit.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = folder
-        self._warehouse = Warehouse(spark, folder)
-
-    def path(self, table: Table) -> str:
-        return table_path(self.folder, table.name)
+        self.location = location
+        in_catalog = location.startswith(CATALOG_PREFIX)
+        self._warehouse = None if in_catalog else Warehouse(spark, location)
 
     def read(self, table: Table) -> DataFrame:
+        if self._warehouse is None:
+            database = self.location.removeprefix(CATALOG_PREFIX)
+            return self.spark.table(f"{database}.{table.name}").select(*table.columns)
         if self._is_in_warehouse(table):
             return self._warehouse.read(table)
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return self.spark.read.schema(table.ddl).parquet(table_path(self.location, table.name))
 
     def read_period(self, table: Table, period: Period) -> DataFrame:
         if self._is_in_warehouse(table):
@@ -50,10 +54,10 @@ class Dataset:
         """Commit this dataset's rows as the start of those tables that a warehouse lacks."""
         lacking = [table for table in tables if not warehouse.holds(table)]
         for table in lacking:
-            if self._is_in_warehouse(table):
+            if self._warehouse is None or self._is_in_warehouse(table):
                 warehouse.replace(table, self.read(table))
             else:
-                warehouse.adopt(table, self.path(table))
+                warehouse.adopt(table, table_path(self.location, table.name))
         if lacking:
             warehouse.commit()
 
@@ -75,6 +79,6 @@ class Dataset:
 
     def _is_in_warehouse(self, table: Table) -> bool:
         """A warehouse answers for all stored tables, also for those that are still empty."""
-        return self._warehouse.holds(table) or (
-            self._warehouse.version > 0 and table in STORED_TABLES
-        )
+        if self._warehouse is None or self._warehouse.version == 0:
+            return False
+        return table in STORED_TABLES or self._warehouse.holds(table)

@@ -7,18 +7,20 @@ time; a second one is refused when it commits.
 """
 
 import json
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.dates import Period, month_start
+from shiftledger.functions.dates import Period, month_runs, month_start
+from shiftledger.functions.values import any_of
 from shiftledger.operators.frames import union_all
 from shiftledger.schemas import Table
 from shiftledger.sources.filesystem import FileSystem
 from shiftledger.sources.workspace import unique_name, write_in_folders
 
+_MAX_DATE_RANGES = 50
 _MONTH = "month"
 _WHOLE_TABLE = "all"
 
@@ -35,9 +37,8 @@ class Warehouse:
         self.root = root
         self._files = FileSystem(spark, root)
         self.version = self._last_version() if version is None else version
-        saved = json.loads(
-            self._files.read(self._commit_path(self.version))
-        ) if self.version else {}
+        commit = self._commit_path(self.version)
+        saved = json.loads(self._files.read(commit)) if self.version else {}
         self.state: dict = saved.get("state", {})
         self._adopted: dict[str, str] = saved.get("adopted", {})
         self._folders: dict[str, dict[str, list[str]]] = saved.get("folders", {})
@@ -51,18 +52,25 @@ class Warehouse:
 
     def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its months. A table that was never written is empty."""
-        if months is None:
-            return self._scan(table, self.folders(table), F.lit(True))
-        return self._scan(table, months, _in_months(table, months))
+        written = self.folders(table)
+        wanted = written if months is None else months
+        paths = [f"{self.root}/{folder}" for month in wanted for folder in written.get(month, ())]
+        parts = [self.spark.read.schema(table.ddl).parquet(*paths)] if paths else []
+        if table.name in self._adopted:
+            adopted = self.spark.read.schema(table.ddl).parquet(self._adopted[table.name])
+            if months is None:
+                parts.append(adopted.where(~_in_months(table, written)))
+            else:
+                parts.append(adopted.where(_in_months(table, set(months) - set(written))))
+        return union_all(parts or [_no_rows(self.spark, table)])
 
     def read_period(self, table: Table, period: Period) -> DataFrame:
         """The rows of a period, without even listing the folders of other months."""
-        months = [m for m in self.folders(table) if period.touches(date.fromisoformat(m))]
-        covered = period.covers(F.col(table.month_of))
-        return self._scan(table, months, F.lit(True)).where(covered)
+        months = [month.isoformat() for month in period.months()]
+        return self.read(table, months).where(period.covers(F.col(table.month_of)))
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start a table from Parquet files where they lie. They are neither copied nor changed."""
+        """Start a table from Parquet files where they lie. Months written later hide theirs."""
         self._adopted[table.name] = FileSystem(self.spark, path).uri(path)
         self._folders.pop(table.name, None)
 
@@ -112,17 +120,6 @@ class Warehouse:
 
         return [folder for table in self._folders for folder in unused_in(table)]
 
-    def _scan(self, table: Table, months: Iterable[str], adopted_filter: Column) -> DataFrame:
-        """Written folders of the given months, and adopted rows of months never written."""
-        folders = self.folders(table)
-        paths = [f"{self.root}/{folder}" for month in months for folder in folders.get(month, ())]
-        parts = [self.spark.read.schema(table.ddl).parquet(*paths)] if paths else []
-        if table.name in self._adopted:
-            adopted = self.spark.read.schema(table.ddl).parquet(self._adopted[table.name])
-            superseded = _in_months(table, folders) if folders else F.lit(False)
-            parts.append(adopted.where(adopted_filter & ~superseded))
-        return union_all(parts) if parts else _no_rows(self.spark, table)
-
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"{table.name}/{unique_name(f'v{self.version + 1}')}"
         path = f"{self.root}/{folder}"
@@ -156,8 +153,12 @@ def months_in(rows: DataFrame, table: Table) -> list[str] | None:
     return sorted(row[0] for row in months.select(F.col("month_start").cast("string")).collect())
 
 
-def _in_months(table: Table, months: Iterable[str]) -> Column:
-    return month_start(table.month_of).isin(list(months))
+def _in_months(table: Table, months: Collection[str]) -> Column:
+    """As date ranges, which let a scan skip row groups, unless that would take too many."""
+    periods = month_runs(map(date.fromisoformat, months))
+    if len(periods) > _MAX_DATE_RANGES:
+        return month_start(table.month_of).isin(list(months))
+    return any_of(period.covers(F.col(table.month_of)) for period in periods)
 
 
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:

@@ -3,8 +3,10 @@
 No job sets a watermark. A correction can come months late, and none may be dropped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,9 @@ from shiftledger.sources.filesystem import FileSystem
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.sources.workspace import scratch_folder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -30,8 +35,10 @@ class Landing:
 
     def stream(self, table: Table) -> DataFrame:
         FileSystem(self.spark, self.folder).make_folder(self.path(table))
-        reader = self.spark.readStream.schema(table.ddl)
-        reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        # By default Spark skips a file that was last modified a week before the newest one.
+        reader = self.spark.readStream.schema(table.ddl).options(
+            maxFilesPerTrigger=self.max_files_per_batch, maxFileAge="36500d"
+        )
         return reader.parquet(self.path(table), recursiveFileLookup=True)
 
     def parsed(self, feed: Feed, valid_deliveries: DataFrame) -> DataFrame:
@@ -48,11 +55,15 @@ class StreamJob:
 
     A batch's changes are committed together with its number. If Spark delivers the batch again
     after a stop, it is recognised and skipped, so every row takes effect exactly once.
+
+    A stream that aggregates names its ``state_partitions``. Spark would take the session's
+    shuffle partitions, which suit the largest batch job, and keep a store for each for ever.
     """
 
     rows: DataFrame
     apply: Callable[[DataFrame, Warehouse], None]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, warehouse_dir: str, **trigger) -> StreamingQuery:
         """Start, or resume from the progress saved in the warehouse, with Spark's ``trigger``."""
@@ -68,13 +79,16 @@ class StreamJob:
                     self.apply(spark.read.schema(batch.schema).parquet(scratch), warehouse)
                     warehouse.commit()
 
-        return (
+        writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{warehouse_dir}/_stream")
             .foreachBatch(commit_batch)
             .trigger(**trigger)
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        with _shuffle_partitions(spark, self.state_partitions):
+            return writer.start()
 
     def catch_up(self, warehouse_dir: str) -> Warehouse:
         """Process all that has landed so far, stop, and return the warehouse."""
@@ -84,3 +98,15 @@ class StreamJob:
         finally:
             query.stop()
         return Warehouse(self.rows.sparkSession, warehouse_dir)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the setting for the moment in which a starting stream copies the session."""
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

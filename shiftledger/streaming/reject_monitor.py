@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shiftledger.operators.frames import union_all
 from shiftledger.plans.archive import Archive
 from shiftledger.schemas import FEEDS, Table
+from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.backfill import Backfill
 from shiftledger.streaming.job import Landing, StreamJob
 
@@ -57,6 +58,8 @@ def reject_monitor_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJ
         )
         .select(*REJECT_RATES.columns)
     )
-    return StreamJob(
-        rates, lambda rows, warehouse: warehouse.replace(REJECT_RATES, rows), "complete"
-    )
+    return StreamJob(rates, _apply, "complete", state_partitions=4)
+
+
+def _apply(all_rates: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.replace(REJECT_RATES, all_rates)

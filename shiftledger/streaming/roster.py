@@ -48,7 +48,8 @@ def roster_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJob:
         .select("*", "last.*", F.col("last.received_at").alias("last_seen"))
         .select(*ROSTER.columns)
     )
-    return StreamJob(people, _apply, "update")
+    cores = landing.spark.sparkContext.defaultParallelism
+    return StreamJob(people, _apply, "update", state_partitions=max(cores, 8))
 
 
 def _apply(updated: DataFrame, warehouse: Warehouse) -> None:

@@ -57,10 +57,8 @@ RARE_DAYS = [date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(1970, 1
 
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
     maker = _Maker(seed)
-    deliveries = maker.deliveries()
-    return write_tables(
-        folder,
-        deliveries=deliveries,
+    tables = dict(
+        deliveries=maker.deliveries(),
         employee_feed=maker.feed(EMPLOYEE_FEED.header, maker.employee_fields, 25, broken=(0, 1, 2)),
         attendance_feed=maker.feed(ATTENDANCE_FEED.header, maker.day_fields, 150, broken=(3, 4, 2)),
         employees=[maker.employee(key) for key in KEYS if key != "H9999996"],
@@ -75,6 +73,9 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
             (2**40, datetime(2024, 6, 1), date.min, date.max),
         ],
     )
+    for rows in tables.values():
+        maker.random.shuffle(rows)
+    return write_tables(folder, **tables)
 
 
 class _Maker:

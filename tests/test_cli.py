@@ -59,8 +59,16 @@ def test_run_prints_or_writes_a_result(spark, call, sample_dir, tmp_path):
     call(f"run table_counts --data {sample_dir} --output {tmp_path}/counts")
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 4
 
-    call(f"run export_employees --data {sample_dir} --output {tmp_path}")
-    assert len(list(tmp_path.glob("export_employees_*.csv"))) == 1
+    call(f"run export_employees --data {sample_dir} --output {tmp_path} --set run_time=2025-01-02")
+    assert (tmp_path / "export_employees_202501020000.csv").exists()
+
+
+def test_run_passes_settings_on_and_refuses_unknown_ones(call, sample_dir):
+    command = f"run filter_period --data {sample_dir} --set"
+    assert "2023-12-24" in call(f"{command} period=2023-12-24/2023-12-24")[1]
+    for wrong in ("period=2023-12-24", "places=3"):
+        with pytest.raises(SystemExit):
+            call(f"{command} {wrong}")
 
 
 def test_list_names_every_job(call):

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shiftledger.catalog import JOBS
 from shiftledger.operators import frames, parse, skew
-from shiftledger.schemas import ATTENDANCE_FEED
+from shiftledger.schemas import ATTENDANCE_FEED, STORED_TABLES
 from shiftledger.sources import text_reader
+from shiftledger.sources.bucketed import save_bucketed
 from shiftledger.sources.dataset import Dataset
+from shiftledger.sources.warehouse import Warehouse
 from tests.support import assert_matches_statement, session_settings
 
 AS_IF_HUGE = {
@@ -77,6 +79,20 @@ def test_the_period_reaches_all_three_scans_and_each_table_is_shuffled_once(
     assert "creation_date" not in plan
 
 
+def test_bucketed_tables_join_without_a_shuffle(spark, odd_dir, plan_of, tmp_path):
+    bucketed = save_bucketed(Dataset(spark, odd_dir), "bucketed", buckets=4)
+
+    for name in ("attendance_detail", "working_minutes_audit", "timecard_exceptions"):
+        with session_settings(spark, AS_IF_HUGE):
+            assert "Exchange" not in plan_of(JOBS[name](spark, bucketed))
+    for name in ("attendance_detail", "export_period"):
+        assert_matches_statement(JOBS[name](spark, bucketed), JOBS[name], odd_dir)
+
+    Dataset(spark, bucketed).seed(Warehouse(spark, str(tmp_path)), *STORED_TABLES)
+    detail = JOBS["attendance_detail"]
+    assert_matches_statement(detail(spark, str(tmp_path)), detail, odd_dir)
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
