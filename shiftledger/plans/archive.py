@@ -52,13 +52,13 @@ class Archive(Dataset):
 
     @cached_property
     def feed_dates(self) -> DataFrame:
-        """Every ``attendance_date`` that any line names. The calendar bounds this broadcast."""
+        """Every ``attendance_date`` that any line names. Each spelling is parsed only once."""
         position = ATTENDANCE_FEED.fields.index("attendance_date")
         written = self.read(ATTENDANCE_FEED.archive).select(
             fields.field_at(F.col("line_text"), position).alias("text")
         )
         day = {"attendance_date": fields.to_date(fields.line_text(F.col("text")))}
-        return F.broadcast(with_settled(written.distinct(), day).drop("text").distinct())
+        return broadcast_if_small(with_settled(written.distinct(), day).drop("text").distinct())
 
     def within_reach(self, table: Table) -> DataFrame:
         """A daily table without the dates that no line names, usually most of its history."""
