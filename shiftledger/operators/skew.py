@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators.frames import broadcast_if_small
+from shiftledger.sources.workspace import materialize
 
+# A slice holds ROWS_PER_SLICE rows, or one MAX_SLICES-th of the crowded keys' rows if that is
+# more. Fewer than MAX_SLICES keys can then need a second slice, so their list is always small.
 ROWS_PER_SLICE = 100_000
-
-# Only so many of the largest keys are salted. Any other has under 0.01% of the rows, and is
-# joined as it is.
-MAX_HOT_KEYS = 10_000
+MAX_SLICES = 100_000
 
 
 def salt(identity: Sequence[str], slices: Column | int) -> Column:
@@ -28,17 +27,15 @@ def salted_lookup(
     Finding the hot keys takes a pass over ``rows``, so pass a stored or materialized frame.
     """
     keys = list(keys)
-    slices = F.ceil(F.count("*") / ROWS_PER_SLICE).cast("int")
-    hot = broadcast_if_small(
-        rows.groupBy(*keys)
-        .agg(slices.alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias("hot_key"), "slices")
-    )
-    if hot.isEmpty():
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    crowded = materialize(counts.where(F.col("key_rows") > ROWS_PER_SLICE))
+    crowded_rows = crowded.agg(F.sum("key_rows")).first()[0]
+    if crowded_rows is None:
         return rows.join(lookup, keys, "left")
+    slices = F.ceil(F.col("key_rows") / max(ROWS_PER_SLICE, crowded_rows / MAX_SLICES)).cast("int")
+    hot = F.broadcast(
+        crowded.where(slices > 1).select(F.struct(*keys).alias("hot_key"), slices.alias("slices"))
+    )
 
     def with_slices(side: DataFrame) -> DataFrame:
         return side.join(hot, F.struct(*keys) == F.col("hot_key"), "left").fillna(1, "slices")

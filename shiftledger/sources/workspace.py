@@ -11,6 +11,8 @@ from shiftledger.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder. Only a one-machine session may go without naming one."""
@@ -43,6 +45,20 @@ def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
         FileSystem(spark, folder).remove(folder)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query ends.
+
+    A job of several written steps then needs local disk for its largest step, not for all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them as a table and reading it back.
 
