@@ -1,18 +1,33 @@
 """The corpus operators with their production settings, each applied to a folder of tables."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.llm.chat import rotate_perspectives
 from shiftledger.llm.decontamination import find_contamination
 from shiftledger.llm.documents import in_fold
+from shiftledger.llm.jaccard import jaccard_join
+from shiftledger.llm.kneser_ney import score_documents, train_language_model
 from shiftledger.llm.language import LanguageProfiles, identify_languages, learn_profiles
 from shiftledger.llm.licenses import scan_licenses
 from shiftledger.llm.mixing import copies_per_row, cyclic_weights, plan_mix
+from shiftledger.llm.neighbours import nearest_neighbours
+from shiftledger.llm.token_counts import count_tokens
+from shiftledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from shiftledger.sources.workspace import table_path
 
 # The documents that a model never learns from: a number of folds, and the fold held out.
 LANGUAGE_HOLD_OUT = (5, 0)
+TOXICITY_HOLD_OUT = (3, 1)
+PERPLEXITY_HOLD_OUT = (10, 0)
+
+TOXIC_FROM = 0.7
+TOKENIZER_FILE = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 1024
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +38,10 @@ def language_profiles(docs: DataFrame) -> LanguageProfiles:
     return learn_profiles(docs.where(~in_fold(*LANGUAGE_HOLD_OUT)))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    return train_toxicity(docs, labels.where(~in_fold(*TOXICITY_HOLD_OUT)))
+
+
 def mix_plan(docs: DataFrame) -> DataFrame:
     """Sources weigh 3, 1 and 2 in turn and share 150% of all words; none is used over twice."""
     return plan_mix(docs, cyclic_weights((3, 1, 2)), volume=1.5, max_repeats=2)
@@ -74,3 +93,51 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 nearest of all embeddings, by inner product, for every twentieth of them."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count each document's bytes and tokens, and flag those too long for the context."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the documents that share 80% of their five-word shingles, and count their links."""
+    classes = jaccard_join(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, learning from two thirds of the labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_toxicity(docs, toxicity_model(docs, labels)).select(
+        "doc_id",
+        in_fold(*TOXICITY_HOLD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document under a trigram model of nine tenths of them, and under word counts."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*PERPLEXITY_HOLD_OUT)
+    model = train_language_model(docs.where(~held_out), order=3)
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model[0].seen).cast("long").alias("train_tokens"),
+        F.col("unigram_log10_probability").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "perplexity",
+    )
