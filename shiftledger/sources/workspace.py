@@ -74,11 +74,12 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, folder_column: str | None = None) -> DataFrame:
     """Write a new Parquet table and return what it holds. An existing path is an error."""
+    reader = rows.sparkSession.read.schema(rows.schema)
     if folder_column:
         write_in_folders(rows, path, folder_column)
-    else:
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        return reader.parquet(path).select(*rows.columns)
+    rows.write.parquet(path)
+    return reader.parquet(path)
 
 
 def write_in_folders(rows: DataFrame, path: str, column: str) -> None:
