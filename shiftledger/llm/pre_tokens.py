@@ -6,6 +6,7 @@ the border between two pre-tokens.
 """
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,11 @@ class PreTokenizer:
         data, bounds = utf8(texts)
         raw = np.frombuffer(data, np.uint8)
         byte_of = np.flatnonzero(np.append(raw & 0xC0 != 0x80, True))
-        spans = [found.span() for found in self._added.finditer(data)] if self._added else []
+        spans = [
+            found.span()
+            for start, end in pairwise(bounds.tolist() if self._added else ())
+            for found in self._added.finditer(data, start, end)
+        ]
         added = byte_of.searchsorted(np.array(spans, np.int64).reshape(-1, 2))
 
         border = np.zeros(len(byte_of), bool)

@@ -29,6 +29,8 @@ def overlaps(counts: np.ndarray, columns: np.ndarray, left: np.ndarray, right: n
         dense[(np.cumsum(used) - 1)[row], column] = 1
         product = dense[left[used]] @ dense[right[used]].T
         total[np.ix_(left_place[used & left], right_place[used & right])] += product.astype(int)
+    both = left & right
+    total[left_place[both], right_place[both]] = counts[both]
     return total
 
 
