@@ -1,7 +1,17 @@
 """Every job that needs only a session and a folder of tables, by name."""
 
 from shiftledger import models, streaming
-from shiftledger.plans import audits, changes, exports, feeds, identity, imports, payroll, workforce
+from shiftledger.plans import (
+    audits,
+    changes,
+    exports,
+    feeds,
+    identity,
+    imports,
+    payroll,
+    upkeep,
+    workforce,
+)
 
 PACKAGES = (
     imports,
@@ -12,6 +22,7 @@ PACKAGES = (
     audits,
     workforce,
     identity,
+    upkeep,
     streaming,
     models,
 )

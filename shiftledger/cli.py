@@ -13,15 +13,16 @@ from pyspark.sql import SparkSession
 from shiftledger.catalog import JOBS, PACKAGES
 from shiftledger.functions.dates import Period
 from shiftledger.plans.exports.period import EXPORT_PREFIX, export_files
-from shiftledger.plans.exports.sync import table_counts
+from shiftledger.plans.exports.sync import sync_files
 from shiftledger.plans.imports.from_files import FeedFileError, archive_delivery, import_delivery
-from shiftledger.schemas import STORED_TABLES
+from shiftledger.schemas import STORED_TABLES, Feed
 from shiftledger.session import build_session
 from shiftledger.sources.bucketed import save_bucketed
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
 
 _ARGUMENT_READERS = {
+    bool: json.loads,
     int: int,
     float: float,
     date: date.fromisoformat,
@@ -50,8 +51,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start a warehouse from four existing Parquet tables, without copying them."""
-    Dataset(spark, options.data).seed(Warehouse(spark, options.warehouse), *STORED_TABLES)
+    """Start a warehouse from four existing Parquet tables."""
+    warehouse = Warehouse(spark, options.warehouse, shards=options.shards)
+    Dataset(spark, options.data).seed(warehouse, *STORED_TABLES, adopt=options.adopt)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the last commit of the four stored tables out as plain Parquet, filed by month."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in STORED_TABLES:
+        warehouse.publish(table, options.output)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -76,23 +85,33 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write all employees and a period of attendance as two timestamped files."""
-    paths = export_files(
+    dates = (options.date_from, options.date_to)
+    _print_paths(export_files(spark, options.warehouse, *dates, options.folder, **_format(options)))
+
+
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Import two files, export a period from the result, and count the rows of each table."""
+    exchange = sync_files(
         spark,
         options.warehouse,
-        options.date_from,
-        options.date_to,
         options.folder,
-        prefix=options.prefix,
-        reimportable=options.reimportable,
+        options.employees,
+        options.attendances,
+        Period(options.date_from, options.date_to),
+        options.load_shifts,
+        **_format(options),
     )
-    print(json.dumps({feed.name: path for feed, path in paths.items()}))
+    print(json.dumps(exchange.entry.asDict(), default=str))
+    _print_paths(exchange.paths)
+    print(json.dumps(exchange.row_counts))
 
 
-def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Import two files, export a period from the result, and count the rows of each table."""
-    _import(spark, options)
-    _export(spark, options)
-    print(json.dumps(dict(table_counts(spark, options.warehouse).collect())))
+def _format(options: argparse.Namespace) -> dict[str, object]:
+    return {name: getattr(options, name) for name in ("prefix", "reimportable", "in_parts")}
+
+
+def _print_paths(paths: dict[Feed, str]) -> None:
+    print(json.dumps({feed.name: path for feed, path in paths.items()}))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -156,7 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     bucket = command("bucket", _bucket)
     obsolete = command("obsolete", _obsolete)
+    publish = command("publish", _publish)
 
+    init.add_argument("--adopt", action="store_true", help="read the tables in place, do not copy")
+    init.add_argument("--shards", type=int, default=1, help="file each month in so many parts")
+    publish.add_argument("--output", required=True, help="the folder for the new tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="the folder for what the job writes, or else for its result")
     run.add_argument("--show", type=int, default=20, help="how many rows to print")
@@ -165,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     bucket.add_argument("--buckets", type=int, required=True, help="aim for 1 GB of days each")
     for each in (init, run, bucket):
         each.add_argument("--data", required=True, help="a folder, warehouse or catalog:<database>")
-    for each in (init, load, export, sync, archive, obsolete):
+    for each in (init, load, export, sync, archive, obsolete, publish):
         each.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     for each in (load, export, sync, archive):
         each.add_argument("--folder", required=True, help="the folder for exchanging files")
@@ -179,4 +202,5 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--to", dest="date_to", required=True, type=date.fromisoformat)
         each.add_argument("--prefix", default=EXPORT_PREFIX, help="what the file names start with")
         each.add_argument("--reimportable", action="store_true", help="write what the import reads")
+        each.add_argument("--in-parts", action="store_true", help="write folders of smaller files")
     return parser

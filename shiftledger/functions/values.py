@@ -1,8 +1,6 @@
 """Small expressions for minutes, totals and comparing rows."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +31,10 @@ def worked() -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    """An OR that is balanced, so that thousands of conditions do not nest too deep for Spark."""
+    conditions = list(conditions) or [F.lit(False)]
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
 
 
 def differs(left: Column, right: Column) -> Column:

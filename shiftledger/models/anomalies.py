@@ -1,14 +1,13 @@
 """Rank incoming lines that are well-formed but implausible."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import CLOCK_LIMIT
 from shiftledger.functions.values import at_least_zero, or_zero
 from shiftledger.operators.detail import daily_detail, with_minutes
-from shiftledger.operators.frames import broadcast_if_small
 from shiftledger.operators.parse import with_clock_minutes
-from shiftledger.operators.skew import salted_lookup
+from shiftledger.operators.ranking import with_total_before
+from shiftledger.operators.skew import salted_lookup, spread_lookup
 from shiftledger.plans.archive import Archive
 from shiftledger.schemas import (
     ATTENDANCE_FEED,
@@ -32,7 +31,7 @@ MIN_RANGE_MINUTES = 60
 # Corrections normally come within this many days.
 USUAL_DELAY_DAYS = 120
 
-MAX_SCORE = 1000.0
+_PERCENTILE_ACCURACY = 1000
 
 
 def attendance_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def attendance_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = _with_company_fallback(profiles, list(measures))
     ranges["delay_days"] = F.lit([0, USUAL_DELAY_DAYS]).cast("array<bigint>")
     worst = F.greatest(*(_deviation(name, usual) for name, usual in ranges.items()))
-    score = F.round(F.least(F.col("worst.distance"), F.lit(MAX_SCORE)), 2)
+    score = F.round("worst.distance", 2)
     scored = (
         salted_lookup(lines, profiles, ["employee_id"], list(LINE_KEY))
         .withColumn("worst", worst)
@@ -100,17 +99,15 @@ def _measured_lines(lines: DataFrame, measures: dict[str, Column]) -> DataFrame:
 
 
 def _usual_range(value: Column) -> Column:
-    """Exact percentiles count distinct values. Leaving out impossible ones keeps those few."""
-    possible = F.when(F.abs(value) < CLOCK_LIMIT, value)
-    usual = F.percentile(possible, [TAIL, 1 - TAIL]).cast("array<bigint>")
-    return F.when(F.count(possible) >= MIN_OWN_DAYS, usual)
+    usual = F.percentile_approx(value, [TAIL, 1 - TAIL], _PERCENTILE_ACCURACY)
+    return F.when(F.count(value) >= MIN_OWN_DAYS, usual)
 
 
 def _with_company_fallback(profiles: DataFrame, names: list[str]) -> dict[str, Column]:
     """Per measure the employee's range, else one that takes in nearly everybody's range."""
 
     def bound(name: str, end: int, share: float) -> Column:
-        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY usual_{name}[{end}])")
+        return F.percentile_approx(F.col(f"usual_{name}")[end], share, _PERCENTILE_ACCURACY)
 
     ranges = (F.array(bound(name, 0, TAIL), bound(name, 1, 1 - TAIL)) for name in names)
     company = profiles.agg(*ranges).first()
@@ -133,8 +130,8 @@ def _deviation(name: str, usual: Column) -> Column:
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank by counting lines per score. Scores have two decimals and a ceiling, so they are few."""
-    lines = F.count("*")
-    rank = F.sum(lines).over(Window.orderBy(F.desc("score"))) - lines + 1
-    ranks = broadcast_if_small(scored.groupBy("score").agg(rank.alias("review_rank")))
-    return scored.join(ranks, "score").select(*scored.columns, "review_rank")
+    """Rank by counting the lines of each score, and summing up those of all higher scores."""
+    counts = materialize(scored.groupBy("score").count())
+    ranks = with_total_before(counts, "higher", F.col("count"), [F.desc("score")])
+    ranks = materialize(ranks.select("score", (F.col("higher") + 1).alias("review_rank")))
+    return spread_lookup(scored, ranks, ["score"], LINE_KEY).select(*scored.columns, "review_rank")

@@ -2,21 +2,23 @@
 
 Pairs of keys are scored as in Fellegi and Sunter's model of record linkage: each piece of
 evidence adds or takes away bits of the odds that the two are one person. Keys that share a trait
-are compared with the least of them only, so the pairs grow with the keys, not with their square.
+are compared with the least of them, so the pairs grow with the keys, not with their square. Where
+a name is rare enough to match alone, the keys that are left over are tried with further anchors.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftledger.concurrency import run_together
 from shiftledger.functions import ids
-from shiftledger.functions.values import or_zero, worked
+from shiftledger.functions.values import at_least_zero, or_zero, worked
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.graph import connected_components
-from shiftledger.operators.skew import salted_lookup, with_group_size
+from shiftledger.operators.skew import spread_lookup, with_group_size
 from shiftledger.plans.archive import Archive
 from shiftledger.plans.identity.duplicates import NAME_KEYS, id_links, with_name_keys
 from shiftledger.plans.identity.keys import with_reimported_id
@@ -32,9 +34,12 @@ CLASHING_DAYS_BITS = -3.0
 # The sender's own link makes a match this likely, however many employees there are.
 ID_LINK_ODDS_BITS = 4.0
 
-# A key that the sender links to more keys than this is an ID that several people share.
-MAX_OWN_LINKS = 4
+# The more links or names a key has, the likelier it is an ID that several people share.
+BITS_PER_FURTHER_LINK = -0.75
+BITS_PER_FURTHER_NAME = -2.5
+USUAL_NAMES = 2
 
+_NO_NAME_AGREES = sum(NAME_MISMATCH_BITS.values())
 _PAIR = ["source", "target"]
 
 
@@ -52,8 +57,15 @@ def link_employee_records(spark: SparkSession, data_dir: str) -> DataFrame:
     key_count = max(keys.count(), 1)
     names = materialize(_names(spellings, key_count))
 
-    pairs = _described(materialize(_candidates(keys, names, links, days)), names)
-    matches = materialize(_scored(pairs, days, key_count).where(F.col("bits") > 0))
+    blocks = materialize(_name_blocks(names, key_count))
+    candidates = materialize(_candidates(keys, blocks, links, days))
+    profiles = materialize(_profiles(names, links, key_count))
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        scored = _scored(_described(pairs, profiles), days, key_count)
+        return materialize(scored.where(F.col("bits") > 0))
+
+    matches = _re_anchored(blocks.where("is_rare"), candidates, matching)
 
     people = with_group_size(connected_components(matches), ["root"], "node")
     strongest = _both_ends(matches).groupBy("node").agg(
@@ -71,16 +83,9 @@ def link_employee_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spellings(archive: Archive) -> DataFrame:
-    """Every way that a key's name was written, with when it was first and last received."""
-    stored = archive.employees.select("employee_id", *NAMES)
-    return (
-        union_all([stored, archive.accepted(EMPLOYEE_FEED)])
-        .groupBy("employee_id", *NAMES)
-        .agg(
-            F.min(F.struct("received_at")).alias("first_seen"),
-            F.max(F.struct("received_at")).alias("last_seen"),
-        )
-    )
+    """Every way that a key's name was ever written."""
+    written = union_all([archive.employees, archive.accepted(EMPLOYEE_FEED)])
+    return written.select("employee_id", *NAMES).distinct()
 
 
 def _worked_days(archive: Archive) -> DataFrame:
@@ -91,33 +96,31 @@ def _worked_days(archive: Archive) -> DataFrame:
 
 
 def _names(spellings: DataFrame, key_count: int) -> DataFrame:
-    """Each key's earliest and latest normalised name, with the rarity of both parts in bits."""
-    name = F.struct(*NAME_KEYS).alias("name")
-    ends = F.array(
-        F.min(F.struct("first_seen", name))["name"], F.max(F.struct("last_seen", name))["name"]
-    )
-    names = materialize(
-        with_name_keys(spellings.where(~F.col("employee_id").isin(*ids.PLACEHOLDER_KEYS)))
-        .groupBy("employee_id")
-        .agg(F.array_distinct(ends).alias("ends"))
-        .select("employee_id", F.inline("ends"))
-    )
+    """All of each key's normalised names, with the rarity of both parts in bits."""
+    real = spellings.where(~F.col("employee_id").isin(*ids.PLACEHOLDER_KEYS))
+    names = materialize(with_name_keys(real).select("employee_id", *NAME_KEYS).distinct())
     for part in NAME_KEYS:
         rarity = F.log2(key_count / F.col("group_size")).alias(f"{part}_bits")
         names = with_group_size(names, [part], "employee_id").select(*names.columns, rarity)
     return names
 
 
-def _candidates(keys: DataFrame, names: DataFrame, links: DataFrame, days: DataFrame) -> DataFrame:
-    """The pairs worth scoring, with the flags ``id_link`` and ``reimport``."""
+def _name_blocks(names: DataFrame, key_count: int) -> DataFrame:
+    """The keys of each ``variant`` of a name, and whether it ``is_rare`` enough to match."""
     # Two names within one typing error become equal when a character is left out of each.
     full = F.concat_ws("|", *NAME_KEYS)
     variants = F.transform(
         F.sequence(F.lit(1), F.length(full) + 1),
         lambda at: F.xxhash64(F.overlay(full, F.lit(""), at, F.lit(1))),
     )
-    spelt = names.select("employee_id", F.explode(F.array_distinct(variants)).alias("variant"))
-    namesakes = materialize(_with_least_sharer(spelt, ["variant"]))
+    is_rare = sum(F.col(f"{part}_bits") for part in NAME_KEYS) > math.log2(key_count)
+    spelt = names.withColumn("variant", F.explode(variants))
+    return spelt.groupBy("variant", "employee_id").agg(F.max(is_rare).alias("is_rare"))
+
+
+def _candidates(keys: DataFrame, blocks: DataFrame, links: DataFrame, days: DataFrame) -> DataFrame:
+    """The pairs worth scoring, with the flags ``id_link`` and ``reimport``."""
+    namesakes = materialize(_with_least_sharer(blocks, ["variant"]))
 
     # Among many namesakes, the two keys of one person are those with an identical day.
     circles = namesakes.groupBy("target").agg(F.min("source")).toDF("employee_id", "circle")
@@ -130,7 +133,7 @@ def _candidates(keys: DataFrame, names: DataFrame, links: DataFrame, days: DataF
         namesakes,
         copies,
         reimports.withColumn("reimport", F.lit(True)),
-        _personal(links).withColumn("id_link", F.lit(True)),
+        links.withColumn("id_link", F.lit(True)),
     ]
     return (
         _ordered(union_all(found))
@@ -141,16 +144,63 @@ def _candidates(keys: DataFrame, names: DataFrame, links: DataFrame, days: DataF
     )
 
 
-def _described(pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """Add for each end its one or two ``<end>_names`` and the number of its ``<end>_pairs``."""
-    held = names.groupBy(F.col("employee_id").alias("node")).agg(
-        F.collect_list(F.struct(*names.drop("employee_id").columns))
+def _re_anchored(
+    blocks: DataFrame, candidates: DataFrame, matching: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The candidates that match, and the matches among the keys that they leave over in a block.
+
+    A block's least keys are its anchors. They and their matches leave it, and the rest is tried
+    with twice as many anchors, until every key has matched or has been an anchor.
+    """
+    matches, anchors = matching(candidates), 1
+    block = Window.partitionBy("variant")
+    while True:
+        ranked = blocks.select(
+            "variant",
+            F.col("employee_id").alias("target"),
+            (F.row_number().over(block.orderBy("employee_id")) <= anchors).alias("is_anchor"),
+            F.count("*").over(block).alias("keys"),
+        )
+        ranked = materialize(ranked.where(F.col("keys") > 1))
+        if ranked.isEmpty():
+            return matches
+        sources = ranked.where("is_anchor").select("variant", F.col("target").alias("source"))
+        pairs = sources.join(ranked, "variant").where(F.col("source") < F.col("target"))
+        untried = pairs.select(*_PAIR).distinct().join(candidates, _PAIR, "left_anti")
+        untried = materialize(union_all([untried, candidates.limit(0)]))
+        if not untried.isEmpty():
+            matches = matches.union(matching(untried))
+        matched = pairs.join(matches, _PAIR, "left_semi")
+        left_over = ranked.where(~F.col("is_anchor")).join(matched, ["variant", "target"], "anti")
+        blocks, anchors = left_over.withColumnRenamed("target", "employee_id"), 2 * anchors
+
+
+def _profiles(names: DataFrame, links: DataFrame, key_count: int) -> DataFrame:
+    """Each key's ``names``, the ``doubt`` in bits that their number casts, and its ``links``.
+
+    Where the doubt outweighs even the rarest name, no comparison could change the evidence. Those
+    names are not collected, so no list is long.
+    """
+    further = at_least_zero(F.col("group_size") - USUAL_NAMES)
+    can_count = F.col("doubt") + 2 * math.log2(key_count) > _NO_NAME_AGREES
+    name = F.struct(*names.drop("employee_id").columns)
+    held = (
+        with_group_size(names, ["employee_id"], "given_key")
+        .withColumn("doubt", further * BITS_PER_FURTHER_NAME)
+        .groupBy(F.col("employee_id").alias("node"), "doubt")
+        .agg(F.collect_list(F.when(can_count, name)).alias("names"))
     )
-    profiles = _both_ends(pairs).groupBy("node").count().join(held, "node", "left")
+    degrees = _both_ends(links).groupBy("node").agg(F.count("*").alias("links"))
+    return held.join(degrees, "node", "full")
+
+
+def _described(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each end's profile and its number of ``pairs``, as ``<end>_names`` and so on."""
+    ends = _both_ends(pairs).groupBy("node").agg(F.count("*").alias("pairs"))
+    ends = materialize(ends.join(profiles, "node", "left"))
     for end in _PAIR:
-        pairs = salted_lookup(
-            pairs, profiles.toDF(end, f"{end}_pairs", f"{end}_names"), [end], _PAIR
-        )
+        renamed = ends.toDF(end, *(f"{end}_{name}" for name in ends.columns[1:]))
+        pairs = spread_lookup(pairs, renamed, [end], _PAIR)
     return materialize(pairs)
 
 
@@ -163,9 +213,12 @@ def _scored(pairs: DataFrame, days: DataFrame, key_count: int) -> DataFrame:
 
     prior = -math.log2(key_count)
     same, common = F.col("same_days"), F.col("common_days")
+    doubt = F.col("source_doubt") + F.col("target_doubt")
+    best_name = F.array_max(F.transform("source_names", closest))
+    link_doubt = (F.greatest("source_links", "target_links") - 1) * BITS_PER_FURTHER_LINK
     evidence = {
-        "name": F.array_max(F.transform("source_names", closest)),
-        "id_link": F.when(F.col("id_link"), ID_LINK_ODDS_BITS - prior),
+        "name": F.when(doubt.isNotNull(), F.greatest(best_name + doubt, F.lit(_NO_NAME_AGREES))),
+        "id_link": F.when(F.col("id_link"), ID_LINK_ODDS_BITS - prior + link_doubt),
         "reimport": F.when(F.col("reimport"), REIMPORT_BITS),
         "attendance": F.when(same * 2 > common, same * BITS_PER_COPIED_DAY).when(
             common > 0, CLASHING_DAYS_BITS
@@ -221,15 +274,6 @@ def _with_least_sharer(rows: DataFrame, trait: list[str]) -> DataFrame:
     return shared.select("group_id", "employee_id").distinct().toDF(*_PAIR)
 
 
-def _personal(links: DataFrame) -> DataFrame:
-    """The links of which neither end is a shared ID."""
-    shared = _both_ends(links).groupBy("node").count().where(F.col("count") > MAX_OWN_LINKS)
-    for end in _PAIR:
-        marked = salted_lookup(links, shared.toDF(end, "count"), [end], _PAIR)
-        links = marked.where(F.col("count").isNull()).drop("count")
-    return links
-
-
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"source": F.least(*_PAIR), "target": F.greatest(*_PAIR)})
 

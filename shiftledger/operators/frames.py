@@ -7,8 +7,6 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 200_000
-
 
 def with_settled(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns in order, each computed once per row however it is used later.
@@ -27,20 +25,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def broadcast_if_small(
-    rows: DataFrame, max_rows: int | None = None, otherwise: DataFrame | None = None
-) -> DataFrame:
-    """The same rows, computed once and marked for broadcast, if there are at most ``max_rows``.
-
-    Beyond that the result is ``otherwise``, or the untouched rows, so that a join shuffles.
-    """
-    max_rows = max_rows or MAX_BROADCAST_ROWS
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows if otherwise is None else otherwise
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
 def in_batches(work_list: DataFrame, size: int) -> Iterator[tuple[Row, ...]]:
     """Walk a list of calls to serve, such as deliveries or export requests, ``size`` at a time."""
     return batched(work_list.toLocalIterator(), size)

@@ -61,7 +61,12 @@ def merge_lines(table: Table, stored: DataFrame, lines: DataFrame) -> DataFrame:
     ``merge_result`` is inserted, changed, unchanged or untouched. If ``stored`` is traced, a
     line that comes late does not replace a later one.
     """
-    incoming = (
+    return merge_winners(table, stored, winning_lines(table, lines))
+
+
+def winning_lines(table: Table, lines: DataFrame) -> DataFrame:
+    """For each key of a table that lines feed, its ``last`` line and the ``first`` one's origin."""
+    return (
         lines.where(feeds(table))
         .groupBy(*table.keys)
         .agg(
@@ -69,6 +74,10 @@ def merge_lines(table: Table, stored: DataFrame, lines: DataFrame) -> DataFrame:
             F.min(F.struct("received_at", "delivery_id")).alias("first"),
         )
     )
+
+
+def merge_winners(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``merge_lines`` for lines that are already reduced to their ``winning_lines``."""
     untraced = {n: F.lit(None).cast(t) for n, t in PROVENANCE.items() if n not in stored.columns}
     joined = stored.withColumns({**untraced, "in_table": F.lit(True)}).join(
         incoming, list(table.keys), "full"

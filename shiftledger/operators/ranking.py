@@ -16,7 +16,8 @@ def with_total_before(
     The rows are cut into ranges. Each range is summed up on its own, and only the ranges' totals,
     one per shuffle partition, meet in one place.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
 
     def before(total: Column, window) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.operators.broadcast import fits_broadcast
 from shiftledger.sources.workspace import materialize
 
 # A slice holds ROWS_PER_SLICE rows, or one MAX_SLICES-th of the crowded keys' rows if that is
@@ -46,6 +47,15 @@ def salted_lookup(
     return sliced.join(repeated, [*keys, "salt"], "left").drop("salt")
 
 
+def spread_lookup(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """As ``salted_lookup``, but a stored lookup that is small is broadcast and nothing shuffled."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), "left")
+    return salted_lookup(rows, stored, keys, identity)
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Add ``group_size`` and ``group_id``, the least ``member``, without sorting any group."""
     groups = rows.groupBy(*keys).agg(

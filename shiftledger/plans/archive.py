@@ -2,13 +2,15 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import fields
+from shiftledger.functions.dates import month_start
 from shiftledger.operators import headers, parse
-from shiftledger.operators.frames import broadcast_if_small, union_all, with_settled
-from shiftledger.operators.merge import merge_lines
+from shiftledger.operators.broadcast import broadcast_if_small
+from shiftledger.operators.frames import union_all, with_settled
+from shiftledger.operators.merge import merge_lines, merge_winners, winning_lines
 from shiftledger.schemas import (
     ATTENDANCE_FEED,
     ATTENDANCES,
@@ -20,6 +22,8 @@ from shiftledger.schemas import (
     Table,
 )
 from shiftledger.sources.dataset import Dataset
+from shiftledger.sources.warehouse import in_months
+from shiftledger.sources.workspace import materialize
 
 
 class Archive(Dataset):
@@ -36,7 +40,12 @@ class Archive(Dataset):
     @cached_property
     def valid_deliveries(self) -> DataFrame:
         """The deliveries with two right headers. Broadcast, so a huge delivery skews nothing."""
-        checked = headers.with_file_statuses(self.deliveries, self.raw_lines)
+        return self.valid_among(F.lit(True))
+
+    def valid_among(self, chosen: Column) -> DataFrame:
+        """The valid deliveries whose ID meets a condition, which reaches the scans."""
+        lines = {feed: rows.where(chosen) for feed, rows in self.raw_lines.items()}
+        checked = headers.with_file_statuses(self.deliveries.where(chosen), lines)
         valid = checked.where(headers.is_valid_delivery())
         return broadcast_if_small(valid.select(*DELIVERIES.columns))
 
@@ -72,7 +81,10 @@ class Archive(Dataset):
         return self.merged(table, lines if table is ATTENDANCES else parse.with_clock_times(lines))
 
     def merged(self, table: Table, lines: DataFrame) -> DataFrame:
-        """A daily table after some of the feed's lines. Days beyond its reach are not shuffled."""
-        merged = merge_lines(table, self.within_reach(table), lines)
-        others = self.read(table).join(self.feed_dates, "attendance_date", "left_anti")
-        return union_all([merged, others.withColumn("merge_result", F.lit("untouched"))])
+        """A daily table after some of the feed's lines. Months that they miss are not shuffled."""
+        winners = materialize(winning_lines(table, lines))
+        months = winners.select(month_start().cast("string")).distinct().collect()
+        touched = in_months(table, [month for (month,) in months])
+        merged = merge_winners(table, self.read(table).where(touched), winners)
+        others = self.read(table).where(~touched).withColumn("merge_result", F.lit("untouched"))
+        return union_all([merged, others])

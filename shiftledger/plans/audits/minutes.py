@@ -7,7 +7,16 @@ from shiftledger.functions.clock import MINUTES_PER_DAY, span_minutes
 from shiftledger.functions.dates import month_start
 from shiftledger.functions.values import at_least_zero, or_zero
 from shiftledger.operators.detail import join_days, spans, with_minutes
-from shiftledger.plans.limits import LONGEST_SHIFT, NIGHT_ENDS, NIGHT_STARTS, PREMIUM_OVERTIME
+from shiftledger.plans.limits import (
+    LONG_BREAK,
+    LONG_BREAK_AFTER,
+    LONGEST_SHIFT,
+    NIGHT_ENDS,
+    NIGHT_STARTS,
+    PREMIUM_OVERTIME,
+    SHORT_BREAK,
+    SHORT_BREAK_AFTER,
+)
 from shiftledger.schemas import CLOCKED_TIMES, DAY_KEY
 from shiftledger.sources.dataset import Dataset
 
@@ -37,6 +46,31 @@ def timecard_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def break_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days whose scheduled break is too short for the time worked."""
+    data = Dataset(spark, data_dir)
+    minutes, break_minutes = F.col("working_minutes"), F.col("breaking_minutes")
+    required = F.when(minutes > LONG_BREAK_AFTER, LONG_BREAK).otherwise(SHORT_BREAK)
+    problem = (
+        F.when(F.col("is_planned").isNull(), "no_schedule")
+        .when(break_minutes.isNull(), "no_break")
+        .otherwise("too_short")
+    )
+    schedules = data.work_schedules.withColumn("is_planned", F.lit(True))
+    return (
+        join_days(data.attendances.where(minutes > SHORT_BREAK_AFTER), schedules)
+        .select(
+            *DAY_KEY,
+            minutes,
+            break_minutes,
+            required.alias("required_minutes"),
+            (required.cast("bigint") - or_zero(break_minutes)).alias("shortfall_minutes"),
+            problem.alias("problem"),
+        )
+        .where(F.col("shortfall_minutes") > 0)
+    )
+
+
 def working_minutes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days whose working minutes are not the clocked time less the scheduled break."""
     data = Dataset(spark, data_dir)

@@ -8,6 +8,7 @@ from shiftledger.plans.exports.period import (
     export_period,
     export_reimportable,
 )
+from shiftledger.plans.exports.round_trip import export_round_trip
 from shiftledger.plans.exports.sync import sync_period, table_counts
 from shiftledger.plans.exports.views import (
     attendance_detail,
@@ -28,6 +29,7 @@ __all__ = [
     "export_period",
     "export_reimportable",
     "export_requested_periods",
+    "export_round_trip",
     "filter_period",
     "join_schedules",
     "recode_name_delimiters",

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shiftledger.concurrency import run_together
 from shiftledger.functions.dates import Period, month_start
 from shiftledger.functions.values import any_of, total
+from shiftledger.operators.broadcast import broadcast_if_small
 from shiftledger.operators.detail import daily_detail
 from shiftledger.operators.export_lines import export_line
-from shiftledger.operators.frames import broadcast_if_small, in_batches, union_all
+from shiftledger.operators.frames import in_batches, union_all
 from shiftledger.plans.exports.period import file_name, file_stamp
 from shiftledger.schemas import ATTENDANCE_FEED, EMPLOYEE_FEED, EXPORT_REQUESTS, FEEDS, Feed
 from shiftledger.sources.dataset import Dataset
@@ -46,12 +47,12 @@ def export_monthly_folders(
 ) -> DataFrame:
     """Export the whole history as monthly folders of self-contained files; return their lines.
 
-    A month gets as many files as its size needs. Each export appears at once as the next
-    ``export_<number>`` in ``output_dir``, so it never holds lines of an earlier one.
+    A month gets as many files as its size needs. The export appears at once as the folder
+    ``months`` of ``output_dir`` and holds no line of an earlier run. The export that it takes the
+    place of is kept under ``_superseded``, which readers of tables skip.
     """
     data = Dataset(spark, data_dir)
-    parent = output_dir or new_folder(spark, "export")
-    folder = f"{parent}/{_next_export_name(FileSystem(spark, parent).names(parent))}"
+    folder = f"{output_dir or new_folder(spark, 'export')}/months"
 
     files = F.ceil(F.count("*") / lines_per_file)
     months = broadcast_if_small(
@@ -137,8 +138,3 @@ def _per_request(rows: DataFrame, wants: dict[int, Column]) -> DataFrame:
     """One copy of a row, with ``request_id``, for each request whose condition it meets."""
     takers = F.array(*(F.when(wanted, request_id) for request_id, wanted in wants.items()))
     return rows.withColumn("request_id", F.explode(takers)).where(F.col("request_id").isNotNull())
-
-
-def _next_export_name(existing: Sequence[str]) -> str:
-    numbers = (name.removeprefix("export_") for name in existing if name.startswith("export_"))
-    return f"export_{max(map(int, filter(str.isdecimal, numbers)), default=0) + 1:06d}"

@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from shiftledger.functions.fields import line_text
 from shiftledger.functions.values import or_zero
 from shiftledger.operators import headers
-from shiftledger.operators.frames import broadcast_if_small, union_all, with_settled
+from shiftledger.operators.frames import union_all, with_settled
+from shiftledger.operators.positions import FILE, stretch, with_position
 from shiftledger.plans.archive import Archive
 from shiftledger.schemas import FEEDS
 from shiftledger.sources.workspace import materialize
 
-# A file is numbered in stretches of this many line numbers, so no task sorts a whole file.
-LINES_PER_STRETCH = 1 << 16
-
-_FILE = ["feed", "delivery_id"]
 _HASHES = ("hash_a", "hash_b")
 
 
@@ -34,7 +31,7 @@ def check_feed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.inline(F.array(*files)),
         headers.is_valid_delivery().alias("delivery_valid"),
     )
-    return checked.join(_all_data_lines(archive).groupBy(*_FILE).count(), _FILE, "left").select(
+    return checked.join(_all_data_lines(archive).groupBy(*FILE).count(), FILE, "left").select(
         "delivery_id",
         "feed",
         "file_name",
@@ -64,22 +61,22 @@ def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
         _all_data_lines(Archive(spark, data_dir)), {"text": line_text(F.col("line_text"))}
     )
     lines = texts.select(
-        *_FILE,
+        *FILE,
         "line_no",
-        F.floor(F.col("line_no") / LINES_PER_STRETCH).alias("stretch"),
+        stretch(),
         *(F.xxhash64(F.lit(name), "text").alias(name) for name in _HASHES),
     )
     stretches = materialize(
-        lines.groupBy(*_FILE, "stretch").agg(F.count("*").alias("lines"), *_folded_hashes())
+        lines.groupBy(*FILE, "stretch").agg(F.count("*").alias("lines"), *_folded_hashes())
     )
     alike = Window.partitionBy("feed", "data_lines", *_HASHES)
-    files = stretches.groupBy(*_FILE).agg(F.sum("lines").alias("data_lines"), *_folded_hashes())
+    files = stretches.groupBy(*FILE).agg(F.sum("lines").alias("data_lines"), *_folded_hashes())
     suspects = files.withColumn("alike", F.count("*").over(alike)).where(F.col("alike") > 1)
-    in_order = _ordered_fingerprints(lines, stretches.join(suspects, _FILE, "left_semi"))
+    in_order = _ordered_fingerprints(lines, stretches.join(suspects, FILE, "left_semi"))
 
     copies = Window.partitionBy("feed", "data_lines", *_HASHES, "fingerprint")
-    return files.join(in_order, _FILE, "left").select(
-        *_FILE,
+    return files.join(in_order, FILE, "left").select(
+        *FILE,
         "data_lines",
         F.min("delivery_id").over(copies).alias("original_delivery_id"),
         F.count("*").over(copies).alias("copy_count"),
@@ -88,14 +85,10 @@ def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ordered_fingerprints(lines: DataFrame, stretches: DataFrame) -> DataFrame:
     """For the files of ``stretches``, a ``fingerprint`` that depends on the order of the lines."""
-    so_far = F.sum("lines").over(Window.partitionBy(*_FILE).orderBy("stretch"))
-    starts = stretches.select(*_FILE, "stretch", (so_far - F.col("lines")).alias("lines_before"))
-    in_stretch = F.row_number().over(Window.partitionBy(*_FILE, "stretch").orderBy("line_no"))
     return (
-        lines.join(broadcast_if_small(starts), [*_FILE, "stretch"])
-        .withColumn("position", F.col("lines_before") + in_stretch)
+        with_position(lines, stretches)
         .withColumns({name: F.xxhash64(name, "position") for name in _HASHES})
-        .groupBy(*_FILE)
+        .groupBy(*FILE)
         .agg(F.struct(*_folded_hashes()).alias("fingerprint"))
     )
 

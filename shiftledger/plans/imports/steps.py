@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.concurrency import run_together
+from shiftledger.functions.dates import month_start
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.merge import feeds, last_line, last_lines
 from shiftledger.operators.parse import with_clock_times
@@ -106,4 +107,7 @@ def stamp_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_merged(archive: Archive, table: Table, output_dir: str | None) -> DataFrame:
     merged = archive.imported(table).select(*table.columns, "merge_result")
-    return save_result(merged, table.name, output_dir)
+    if table.month_of is None:
+        return save_result(merged, table.name, output_dir)
+    by_month = merged.withColumn("month", month_start())
+    return save_result(by_month, table.name, output_dir, "month").drop("month")

@@ -10,5 +10,9 @@ MONTHLY_OVERTIME = 45 * 60
 PREMIUM_OVERTIME = 60 * 60
 AVERAGE_OVERTIME = 80 * 60
 
+# More than six hours of work need the short break, and more than eight the long one.
+SHORT_BREAK, SHORT_BREAK_AFTER = 45, 6 * 60
+LONG_BREAK, LONG_BREAK_AFTER = 60, 8 * 60
+
 LONGEST_SHIFT = 16 * 60
 SHORTEST_REST = 11 * 60

@@ -52,7 +52,7 @@ id_keys AS (
     FROM (
         SELECT id_a, trim(id_a, ' ') AS t
         FROM (
-            SELECT f[1] AS id_a FROM split_lines
+            SELECT split_part(line_text, ',', 1) AS id_a FROM all_lines
             UNION SELECT regexp_replace(employee_id, '^H?0*', '') FROM employees
             UNION SELECT employee_id[2:7] FROM stored_keys
         )

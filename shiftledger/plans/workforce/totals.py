@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import month_start
 from shiftledger.functions.values import or_zero, totals, worked
+from shiftledger.operators.frames import union_all
 from shiftledger.schemas import DURATIONS
 from shiftledger.sources.dataset import Dataset
 
@@ -20,20 +21,26 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total days, people and minutes by month and type code, with subtotals and a grand total.
 
-    Days are summed per employee first, so the four groupings multiply far fewer rows.
+    Days are summed per employee first, so the four groupings multiply far fewer rows. The grand
+    total is there even if the table is empty.
     """
     dimensions = ("month_start", "attendance_type_code")
     grains = F.lit(["month_type", "month", "type", "total"])
-    return (
+    per_employee = (
         Dataset(spark, data_dir)
         .attendances.groupBy(month_start(), "attendance_type_code", "employee_id")
         .agg(F.count("*").alias("day_count"), *totals(DURATIONS))
+    )
+    no_days = spark.range(1, numPartitions=1).toDF("day_count")
+    return (
+        union_all([per_employee, no_days])
         .cube(*dimensions)
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
             F.count_distinct("employee_id").alias("employee_count"),
             *totals(["day_count", *DURATIONS]),
         )
+        .where((F.col("day_count") > 0) | (F.col("grain") == "total"))
         .select("grain", *dimensions, "day_count", "employee_count", *DURATIONS)
     )
 

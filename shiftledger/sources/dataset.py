@@ -1,8 +1,11 @@
 """The tables that a job reads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.concurrency import run_together
 from shiftledger.functions.dates import Period
 from shiftledger.schemas import (
     ATTENDANCES,
@@ -50,15 +53,28 @@ class Dataset:
         """Attendances, schedules and timecards, for a period or for all time."""
         return [self.read_period(t, period) if period else self.read(t) for t in DAILY_TABLES]
 
-    def seed(self, warehouse: Warehouse, *tables: Table) -> None:
-        """Commit this dataset's rows as the start of those tables that a warehouse lacks."""
-        lacking = [table for table in tables if not warehouse.holds(table)]
-        for table in lacking:
-            if self._warehouse is None or self._is_in_warehouse(table):
-                warehouse.replace(table, self.read(table))
-            else:
+    def count(self, table: Table) -> DataFrame:
+        """One row with a table's ``row_count``, taken from its commit if that has it."""
+        known = self._warehouse and self._warehouse.row_counts.get(table.name)
+        if known is None:
+            return self.read(table).agg(F.count("*").alias("row_count"))
+        return self.spark.range(known, known + 1, numPartitions=1).toDF("row_count")
+
+    def seed(self, warehouse: Warehouse, *tables: Table, adopt: bool = False) -> None:
+        """Commit this dataset's rows as the start of those tables that a warehouse lacks.
+
+        With ``adopt``, plain Parquet tables are not copied. The warehouse then reads every month
+        that it has not rewritten from their files, which must stay where and as they are.
+        """
+
+        def start(table: Table) -> None:
+            if adopt and self._warehouse is not None and not self._is_in_warehouse(table):
                 warehouse.adopt(table, table_path(self.location, table.name))
-        if lacking:
+            else:
+                warehouse.replace(table, self.read(table))
+
+        if lacking := [table for table in tables if not warehouse.holds(table)]:
+            run_together(self.spark, (partial(start, table) for table in lacking))
             warehouse.commit()
 
     @property

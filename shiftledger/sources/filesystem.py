@@ -1,12 +1,11 @@
 """File operations on whatever store Spark itself can reach: HDFS, object stores or a mount."""
 
+import os
 from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-COPY_BUFFER_BYTES = 1 << 20
-
 
 class FileSystem:
     """The Hadoop file system that holds ``path``."""
@@ -28,6 +27,14 @@ class FileSystem:
         """The full name of a path, with scheme and host."""
         return self._store.makeQualified(self._path(path)).toString()
 
+    def encoded_uri(self, path: str) -> str:
+        """The full name of a path, with special characters escaped as in a URL."""
+        return self._store.makeQualified(self._path(path)).toUri().toString()
+
+    def resolved(self, path: str) -> str:
+        """The full name of an existing path in the store that a mount table leads to."""
+        return self._store.resolvePath(self._path(path)).toString()
+
     def plain_path(self, path: str) -> str:
         """The absolute name of a path, without scheme and host."""
         return self._store.makeQualified(self._path(path)).toUri().getPath()
@@ -56,14 +63,10 @@ class FileSystem:
         with closing(self._store.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
 
-    def write(self, path: str, content: bytes, then: Sequence[str] = ()) -> None:
-        """Create a file from ``content`` followed by the bytes of the files in ``then``."""
-        copy = self._hadoop.io.IOUtils.copyBytes
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file."""
         with closing(self._store.create(self._path(path), False)) as target:
             target.write(content)
-            for piece in then:
-                with closing(self._store.open(self._path(piece))) as source:
-                    copy(source, target, COPY_BUFFER_BYTES, False)
 
     def can_splice(self, path: str) -> bool:
         return not self.is_mounted and self._store.hasPathCapability(
@@ -81,7 +84,8 @@ class FileSystem:
         if not self.exists(target):
             self._store.mkdirs(new.getParent())
             if not self._store.rename(old, new):
-                raise OSError(f"could not rename {source} to {target}")
+                failure = FileExistsError if self.exists(target) else OSError
+                raise failure(f"could not rename {source} to {target}")
         elif not (replace_file and self.is_file(target)):
             raise FileExistsError(target)
         elif not (self.is_mounted and self._store.rename(old, new)):
@@ -89,6 +93,17 @@ class FileSystem:
             context = self._hadoop.fs.FileContext.getFileContext(self._store.getUri(), self._conf)
             context.rename(old, new, self._array(option, [option.OVERWRITE]))
 
+    def claim(self, draft: str, target: str) -> None:
+        """Rename a file, so that of two writers with one target, one gets FileExistsError.
+
+        A rename on a mount overwrites, but a hard link does not; HDFS refuses by itself. An object
+        store can only look before it writes.
+        """
+        if not self.is_mounted:
+            return self.rename(draft, target)
+        os.link(self.plain_path(draft), self.plain_path(target))
+        self.remove(draft)
+
     def remove(self, path: str, at_exit: bool = False) -> None:
         """Remove a work folder that this run has made, now or when the application ends."""
         target = self._path(path)

@@ -3,7 +3,7 @@
 Nothing is ever overwritten. A change goes into new folders, and a commit is one small JSON
 file that lists the folders of every table. Readers follow the newest list, so they see all of
 a commit or none of it, and a month that did not change keeps its files. Use one writer at a
-time; a second one is refused when it commits.
+time; on HDFS and on a mount, a second one is refused when it commits.
 """
 
 import json
@@ -18,9 +18,8 @@ from shiftledger.functions.values import any_of
 from shiftledger.operators.frames import union_all
 from shiftledger.schemas import Table
 from shiftledger.sources.filesystem import FileSystem
-from shiftledger.sources.workspace import unique_name, write_in_folders
+from shiftledger.sources.workspace import new_folder, table_path, unique_name, write_in_folders
 
-_MAX_DATE_RANGES = 50
 _MONTH = "month"
 _WHOLE_TABLE = "all"
 
@@ -29,10 +28,12 @@ class Warehouse:
     """The tables as of the last commit, or of ``version``, plus this object's own changes.
 
     ``state`` is a small dictionary for a job's progress, and is committed with the tables.
-    Months are given as the ISO text of their first day.
+
+    A daily table is filed in *parts*: by month, named by the ISO text of its first day, and by
+    hash of the employee too if the warehouse was started with several ``shards``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None, shards: int = 1):
         self.spark = spark
         self.root = root
         self._files = FileSystem(spark, root)
@@ -40,6 +41,8 @@ class Warehouse:
         commit = self._commit_path(self.version)
         saved = json.loads(self._files.read(commit)) if self.version else {}
         self.state: dict = saved.get("state", {})
+        self._shards: int = saved.get("shards", 1) if saved else shards
+        self.row_counts: dict[str, int] = saved.get("row_counts", {})
         self._adopted: dict[str, str] = saved.get("adopted", {})
         self._folders: dict[str, dict[str, list[str]]] = saved.get("folders", {})
 
@@ -47,43 +50,68 @@ class Warehouse:
         return table.name in self._adopted or table.name in self._folders
 
     def folders(self, table: Table) -> dict[str, list[str]]:
-        """The folders written for a table, by month, relative to the root."""
+        """The folders written for a table, by part, relative to the root."""
         return dict(self._folders.get(table.name, {}))
 
-    def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
-        """A table, or some of its months. A table that was never written is empty."""
+    def parts_of(self, table: Table, rows: DataFrame) -> list[str] | None:
+        """The parts of a table that rows fall in; the calendar bounds their number.
+
+        None stands for the whole of a table that is not filed by month.
+        """
+        if table.month_of is None:
+            return None
+        return sorted(part for (part,) in rows.select(self._part(table)).distinct().collect())
+
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """A table, or some of its parts. A table that was never written is empty."""
         written = self.folders(table)
-        wanted = written if months is None else months
-        paths = [f"{self.root}/{folder}" for month in wanted for folder in written.get(month, ())]
-        parts = [self.spark.read.schema(table.ddl).parquet(*paths)] if paths else []
+        wanted = written if parts is None else parts
+        paths = [f"{self.root}/{folder}" for part in wanted for folder in written.get(part, ())]
+        found = [self.spark.read.schema(table.ddl).parquet(*paths)] if paths else []
         if table.name in self._adopted:
             adopted = self.spark.read.schema(table.ddl).parquet(self._adopted[table.name])
-            if months is None:
-                parts.append(adopted.where(~_in_months(table, written)))
+            if parts is None:
+                found.append(adopted.where(~self._in_parts(table, written)))
             else:
-                parts.append(adopted.where(_in_months(table, set(months) - set(written))))
-        return union_all(parts or [_no_rows(self.spark, table)])
+                found.append(adopted.where(self._in_parts(table, set(parts) - set(written))))
+        return union_all(found or [_no_rows(self.spark, table)])
 
     def read_period(self, table: Table, period: Period) -> DataFrame:
         """The rows of a period, without even listing the folders of other months."""
-        months = [month.isoformat() for month in period.months()]
-        return self.read(table, months).where(period.covers(F.col(table.month_of)))
+        endings = [f"_{shard}" for shard in range(self._shards)] if self._shards > 1 else [""]
+        parts = [month.isoformat() + ending for month in period.months() for ending in endings]
+        return self.read(table, parts).where(period.covers(F.col(table.month_of)))
+
+    def count(self, table: Table) -> int:
+        """A table's number of rows. It is read only if its last writer left no ``row_counts``."""
+        if table.name not in self.row_counts:
+            self.row_counts[table.name] = self.read(table).count() if self.holds(table) else 0
+        return self.row_counts[table.name]
+
+    def publish(self, table: Table, folder: str) -> None:
+        """Copy a table to the new plain Parquet table of its name in ``folder``, filed by month."""
+        rows, path = self.read(table), table_path(folder, table.name)
+        if table.month_of is None or rows.isEmpty():
+            rows.write.parquet(path)
+        else:
+            write_in_folders(rows.withColumn(_MONTH, month_start(table.month_of)), path, _MONTH)
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start a table from Parquet files where they lie. Months written later hide theirs."""
+        """Start a table from Parquet files where they lie. Parts written later hide theirs."""
+        self.row_counts.pop(table.name, None)
         self._adopted[table.name] = FileSystem(self.spark, path).uri(path)
         self._folders.pop(table.name, None)
 
-    def replace(self, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole table, or all that it holds for the given months."""
+    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Make ``rows`` the whole table, or all that it holds for the given parts."""
         written = self._write(table, rows)
-        if months is None:
+        if parts is None:
             self._adopted.pop(table.name, None)
             self._folders[table.name] = written
-        elif strays := written.keys() - set(months):
-            raise ValueError(f"rows for {table.name} lie in other months: {sorted(strays)}")
+        elif strays := written.keys() - set(parts):
+            raise ValueError(f"rows for {table.name} lie in other parts: {sorted(strays)}")
         else:
-            self._folders[table.name] = self.folders(table) | {m: [] for m in months} | written
+            self._folders[table.name] = self.folders(table) | {p: [] for p in parts} | written
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without touching those it has."""
@@ -96,10 +124,16 @@ class Warehouse:
 
     def commit(self) -> None:
         """Publish all changes at once. Raises FileExistsError if another writer came first."""
-        content = {"state": self.state, "adopted": self._adopted, "folders": self._folders}
+        content = {
+            "state": self.state,
+            "shards": self._shards,
+            "row_counts": self.row_counts,
+            "adopted": self._adopted,
+            "folders": self._folders,
+        }
         draft = f"{self.root}/_commits/{unique_name('.draft')}"
         self._files.write(draft, json.dumps(content, indent=1).encode())
-        self._files.rename(draft, self._commit_path(self.version + 1))
+        self._files.claim(draft, self._commit_path(self.version + 1))
         self.version += 1
 
     def obsolete_folders(self) -> list[str]:
@@ -121,19 +155,30 @@ class Warehouse:
         return [folder for table in self._folders for folder in unused_in(table)]
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+        self.row_counts.pop(table.name, None)
         folder = f"{table.name}/{unique_name(f'v{self.version + 1}')}"
         path = f"{self.root}/{folder}"
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
         if table.month_of is None:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: [folder]}
-        write_in_folders(rows.withColumn(_MONTH, month_start(table.month_of)), path, _MONTH)
+        write_in_folders(rows.withColumn(_MONTH, self._part(table)), path, _MONTH)
         return {
             name.removeprefix(f"{_MONTH}="): [f"{folder}/{name}"]
             for name in self._files.names(path)
             if name.startswith(f"{_MONTH}=")
         }
 
+    def _part(self, table: Table) -> Column:
+        month = month_start(table.month_of).cast("string")
+        if self._shards == 1:
+            return month
+        return F.concat_ws("_", month, F.pmod(F.xxhash64("employee_id"), self._shards))
+
+    def _in_parts(self, table: Table, parts: Collection[str]) -> Column:
+        dated = in_months(table, {part.partition("_")[0] for part in parts})
+        return dated if self._shards == 1 else dated & self._part(table).isin(list(parts))
+
     def _last_version(self) -> int:
         names = self._files.names(f"{self.root}/_commits")
         return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
@@ -142,22 +187,17 @@ class Warehouse:
         return f"{self.root}/_commits/{version:010d}.json"
 
 
-def months_in(rows: DataFrame, table: Table) -> list[str] | None:
-    """The months of ``table`` that rows fall in; the calendar bounds their number.
-
-    None stands for the whole of a table that is not filed by month.
-    """
-    if table.month_of is None:
-        return None
-    months = rows.select(month_start(table.month_of)).distinct()
-    return sorted(row[0] for row in months.select(F.col("month_start").cast("string")).collect())
+def new_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    """A warehouse without any commit, by default in a new folder. An existing one is an error."""
+    warehouse = Warehouse(spark, root or new_folder(spark, "warehouse"))
+    if warehouse.version:
+        raise FileExistsError(f"{warehouse.root} already is a warehouse")
+    return warehouse
 
 
-def _in_months(table: Table, months: Collection[str]) -> Column:
-    """As date ranges, which let a scan skip row groups, unless that would take too many."""
+def in_months(table: Table, months: Collection[str]) -> Column:
+    """Whether a row lies in one of the months, as date ranges, which let a scan skip row groups."""
     periods = month_runs(map(date.fromisoformat, months))
-    if len(periods) > _MAX_DATE_RANGES:
-        return month_start(table.month_of).isin(list(months))
     return any_of(period.covers(F.col(table.month_of)) for period in periods)
 
 

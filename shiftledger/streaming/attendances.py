@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.concurrency import run_together
+from shiftledger.operators.broadcast import broadcast_if_small
 from shiftledger.operators.parse import accepted, rejected
-from shiftledger.plans.archive import Archive
-from shiftledger.plans.imports.run import for_loading, upsert
+from shiftledger.plans.imports.run import parsed_for, upsert
 from shiftledger.schemas import ATTENDANCE_FEED, ATTENDANCES, DAY_KEY, LINE_KEY, REJECTS, Table
-from shiftledger.sources.warehouse import Warehouse, months_in
+from shiftledger.sources.dataset import Dataset
+from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.backfill import Backfill
-from shiftledger.streaming.job import Landing, StreamJob
+from shiftledger.streaming.holding import feed_job
+from shiftledger.streaming.job import SHARDS, Landing, StreamJob
 
 DISTINCT_RECORDS = Table(
     "distinct_records", {"line_text": "string"}, DAY_KEY | LINE_KEY, month_of="attendance_date"
@@ -21,10 +23,10 @@ def stream_import_attendances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the attendance feed into the stored attendances, and return the final table."""
-    archive = Archive(spark, data_dir)
-    backfill = Backfill(archive, output_dir)
-    archive.seed(Warehouse(spark, backfill.warehouse_dir), ATTENDANCES)
-    job = import_job(backfill.landing, archive.valid_deliveries)
+    data = Dataset(spark, data_dir)
+    backfill = Backfill(data, output_dir)
+    data.seed(Warehouse(spark, backfill.warehouse_dir, shards=SHARDS), ATTENDANCES)
+    job = import_job(backfill.landing, data_dir)
     return backfill.run(job, ATTENDANCE_FEED.archive).read(ATTENDANCES)
 
 
@@ -32,44 +34,46 @@ def stream_distinct_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the attendance feed into an archive that has each distinct line once; return it."""
-    archive = Archive(spark, data_dir)
-    backfill = Backfill(archive, output_dir)
-    job = distinct_records_job(backfill.landing, archive.valid_deliveries)
+    backfill = Backfill(Dataset(spark, data_dir), output_dir)
+    job = distinct_records_job(backfill.landing, data_dir)
     return backfill.run(job, ATTENDANCE_FEED.archive).read(DISTINCT_RECORDS)
 
 
-def import_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJob:
+def import_job(landing: Landing, archive_dir: str) -> StreamJob:
     """Upsert arriving lines into ``attendances``, and add the bad ones to ``rejects``.
 
     The table is its own state: each row remembers the line that wrote it, so a line that
     arrives late never replaces a later one.
     """
+    feed = ATTENDANCE_FEED
 
     def apply(lines: DataFrame, warehouse: Warehouse) -> None:
         good = accepted(lines)
+        bad = rejected(lines).withColumn("file_name", F.col(feed.file_column))
         writes = [
-            lambda: upsert(warehouse, ATTENDANCES, good, months_in(good, ATTENDANCES)),
-            lambda: warehouse.append(REJECTS, rejected(lines).hint("rebalance")),
+            lambda: upsert(warehouse, ATTENDANCES, good, warehouse.parts_of(ATTENDANCES, good)),
+            lambda: warehouse.append(REJECTS, bad.hint("rebalance")),
         ]
         run_together(warehouse.spark, writes)
 
-    parsed = landing.parsed(ATTENDANCE_FEED, valid_deliveries)
-    return StreamJob(for_loading(parsed, ATTENDANCE_FEED, [ATTENDANCES]), apply)
+    return feed_job(parsed_for(feed, [ATTENDANCES], landing.lines(feed)), archive_dir, apply)
 
 
-def distinct_records_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJob:
+def distinct_records_job(landing: Landing, archive_dir: str) -> StreamJob:
     """Append the accepted lines whose text is new to ``distinct_records``.
 
     Spark's own deduplication would hold every text in executor state for ever, and send all
     copies of one to a single task. Here copies are folded before the shuffle, and compared with
-    just those months of the archive that the batch touches.
+    just the archived lines of the same employees and months.
     """
 
     def apply(lines: DataFrame, warehouse: Warehouse) -> None:
-        archived = warehouse.read(DISTINCT_RECORDS, months_in(lines, DISTINCT_RECORDS))
+        people = broadcast_if_small(lines.select("employee_id").distinct())
+        archived = warehouse.read(DISTINCT_RECORDS, warehouse.parts_of(DISTINCT_RECORDS, lines))
+        archived = archived.join(people, "employee_id", "left_semi")
         firsts = lines.groupBy("line_text").agg(F.min(F.struct(*LINE_KEY, *DAY_KEY)).alias("first"))
         new = firsts.join(archived, "line_text", "left_anti").select("line_text", "first.*")
         warehouse.append(DISTINCT_RECORDS, new)
 
-    lines = accepted(landing.parsed(ATTENDANCE_FEED, valid_deliveries))
-    return StreamJob(lines.select(*DISTINCT_RECORDS.columns), apply)
+    lines = accepted(landing.parsed(ATTENDANCE_FEED))
+    return feed_job(lines.select(*DISTINCT_RECORDS.columns), archive_dir, apply)

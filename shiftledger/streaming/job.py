@@ -11,13 +11,17 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftledger.operators.headers import admitted_lines
+from shiftledger.operators.headers import data_lines
 from shiftledger.operators.parse import parse_lines
 from shiftledger.schemas import Feed, Table
 from shiftledger.sources.filesystem import FileSystem
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.sources.workspace import scratch_folder
 
+# A stream's warehouse files each month in so many parts, and a batch rewrites only those that it
+# touches. For a larger staff, commit an empty warehouse with more shards before the first start.
+SHARDS = 8
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTING_LOCK = Lock()
 
@@ -41,12 +45,12 @@ class Landing:
         )
         return reader.parquet(self.path(table), recursiveFileLookup=True)
 
-    def parsed(self, feed: Feed, valid_deliveries: DataFrame) -> DataFrame:
-        """A feed's arriving lines, checked and parsed exactly as the batch import does it.
+    def lines(self, feed: Feed) -> DataFrame:
+        return data_lines(self.stream(feed.archive))
 
-        A delivery must be among ``valid_deliveries`` before its lines land, or they are ignored.
-        """
-        return parse_lines(admitted_lines(self.stream(feed.archive), valid_deliveries), feed)
+    def parsed(self, feed: Feed) -> DataFrame:
+        """A feed's arriving data lines, checked and parsed exactly as the batch import does it."""
+        return parse_lines(self.lines(feed), feed)
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,7 @@ class StreamJob:
             with scratch_folder(spark) as scratch:
                 # Written even if it is skipped: that is what advances Spark's own state.
                 batch.write.parquet(scratch)
-                warehouse = Warehouse(spark, warehouse_dir)
+                warehouse = Warehouse(spark, warehouse_dir, shards=SHARDS)
                 if batch_no > warehouse.state.get("batch_no", -1):
                     warehouse.state["batch_no"] = batch_no
                     self.apply(spark.read.schema(batch.schema).parquet(scratch), warehouse)

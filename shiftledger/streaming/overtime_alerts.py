@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import month_start
 from shiftledger.functions.values import at_least_zero, differs
+from shiftledger.operators.broadcast import broadcast_if_small
+from shiftledger.operators.frames import union_all
 from shiftledger.operators.merge import last_lines, packed
 from shiftledger.operators.parse import accepted
-from shiftledger.plans.archive import Archive
 from shiftledger.plans.limits import PREMIUM_OVERTIME
 from shiftledger.schemas import ATTENDANCE_FEED, DAY_KEY, LINE_KEY, MONTH_KEY, Table
-from shiftledger.sources.warehouse import Warehouse, months_in
+from shiftledger.sources.dataset import Dataset
+from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.backfill import Backfill
+from shiftledger.streaming.holding import feed_job
 from shiftledger.streaming.job import Landing, StreamJob
 
 DAILY_OVERTIME = Table(
@@ -38,32 +41,37 @@ def stream_overtime_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the attendance feed, and return the overtime alerts that still stand at its end."""
-    archive = Archive(spark, data_dir)
-    backfill = Backfill(archive, output_dir)
-    job = overtime_alerts_job(backfill.landing, archive.valid_deliveries)
+    backfill = Backfill(Dataset(spark, data_dir), output_dir)
+    job = overtime_alerts_job(backfill.landing, data_dir)
     return backfill.run(job, ATTENDANCE_FEED.archive).read(OVERTIME_ALERTS)
 
 
-def overtime_alerts_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJob:
+def overtime_alerts_job(landing: Landing, archive_dir: str) -> StreamJob:
     """Keep ``overtime_alerts`` current, and log each alert that is raised, updated or withdrawn.
 
     A correction replaces a day's overtime, so a running sum will not do. The winning value of
-    each day is kept in a table by month, of which a batch reads only the months it touches.
+    each day is kept in a table, and a batch works out anew only the employees that it names.
     """
-    lines = accepted(landing.parsed(ATTENDANCE_FEED, valid_deliveries))
-    return StreamJob(lines.select(*DAILY_OVERTIME.columns), _apply)
+    lines = accepted(landing.parsed(ATTENDANCE_FEED))
+    return feed_job(lines.select(*LINE_KEY, *DAY_KEY, *DAILY_OVERTIME.values), archive_dir, _apply)
 
 
 def _apply(lines: DataFrame, warehouse: Warehouse) -> None:
-    months = months_in(lines, DAILY_OVERTIME)
-    contenders = lines.unionByName(warehouse.read(DAILY_OVERTIME, months))
-    warehouse.replace(
-        DAILY_OVERTIME, last_lines(contenders, DAY_KEY, DAILY_OVERTIME.values), months
-    )
+    parts = warehouse.parts_of(DAILY_OVERTIME, lines)
+    people = broadcast_if_small(lines.select("employee_id").distinct())
+
+    def theirs(table: Table) -> DataFrame:
+        return warehouse.read(table, parts).join(people, "employee_id", "left_semi")
+
+    def replace_theirs(table: Table, rows: DataFrame) -> None:
+        others = warehouse.read(table, parts).join(people, "employee_id", "left_anti")
+        warehouse.replace(table, others.unionByName(rows), parts)
 
-    before = warehouse.read(OVERTIME_ALERTS, months)
-    warehouse.replace(OVERTIME_ALERTS, _alerts(warehouse.read(DAILY_OVERTIME, months)), months)
-    events = _events(before, warehouse.read(OVERTIME_ALERTS, months))
+    contenders = union_all([lines, theirs(DAILY_OVERTIME)])
+    replace_theirs(DAILY_OVERTIME, last_lines(contenders, DAY_KEY, DAILY_OVERTIME.values))
+    before = theirs(OVERTIME_ALERTS)
+    replace_theirs(OVERTIME_ALERTS, _alerts(theirs(DAILY_OVERTIME)))
+    events = _events(before, theirs(OVERTIME_ALERTS))
     warehouse.append(
         ALERT_EVENTS, events.withColumn("batch_no", F.lit(warehouse.state["batch_no"]))
     )

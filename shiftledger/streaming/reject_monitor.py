@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.functions.values import totals
 from shiftledger.operators.frames import union_all
 from shiftledger.plans.archive import Archive
 from shiftledger.schemas import FEEDS, Table
@@ -29,26 +30,39 @@ def stream_reject_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream both feeds, and return their share of rejected lines in sliding two-week windows."""
-    archive = Archive(spark, data_dir)
-    backfill = Backfill(archive, output_dir)
-    job = reject_monitor_job(backfill.landing, archive.valid_deliveries)
+    backfill = Backfill(Archive(spark, data_dir), output_dir)
+    job = reject_monitor_job(backfill.landing, data_dir)
     return backfill.run(job, *(feed.archive for feed in FEEDS)).read(REJECT_RATES)
 
 
-def reject_monitor_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJob:
-    """Keep ``reject_rates`` current. The state is two counts per feed and week."""
+def reject_monitor_job(landing: Landing, archive_dir: str) -> StreamJob:
+    """Keep ``reject_rates`` current.
+
+    The state is two counts per file. Each batch looks the deliveries up in ``archive_dir`` anew, so
+    lines that came before their delivery count as soon as it is valid.
+    """
+
+    def apply(files: DataFrame, warehouse: Warehouse) -> None:
+        deliveries = Archive(warehouse.spark, archive_dir).valid_deliveries
+        warehouse.replace(REJECT_RATES, _rates(files.join(deliveries, "delivery_id")))
+
     lines = union_all(
-        landing.parsed(feed, valid_deliveries).select(
-            F.lit(feed.name).alias("feed"), "received_at", "reason"
-        )
+        landing.parsed(feed).select(F.lit(feed.name).alias("feed"), "delivery_id", "reason")
         for feed in FEEDS
     )
+    counts = lines.groupBy("feed", "delivery_id").agg(
+        F.count("*").alias("line_count"), F.count("reason").alias("rejected_count")
+    )
+    return StreamJob(counts, apply, "complete", state_partitions=4)
+
+
+def _rates(files: DataFrame) -> DataFrame:
     # Windows count from Thursday, 1 January 1970. Four days later is a Monday.
     fortnight = F.window("received_at", "14 days", "7 days", startTime="4 days")
     line_count, rejected_count = F.col("line_count"), F.col("rejected_count")
-    rates = (
-        lines.groupBy("feed", fortnight)
-        .agg(F.count("*").alias("line_count"), F.count("reason").alias("rejected_count"))
+    return (
+        files.groupBy("feed", fortnight)
+        .agg(*totals(["line_count", "rejected_count"]))
         .withColumns(
             {
                 "window_start": F.col("window.start"),
@@ -56,10 +70,4 @@ def reject_monitor_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJ
                 "alert": rejected_count * LINES_PER_TOLERATED_REJECT > line_count,
             }
         )
-        .select(*REJECT_RATES.columns)
     )
-    return StreamJob(rates, _apply, "complete", state_partitions=4)
-
-
-def _apply(all_rates: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.replace(REJECT_RATES, all_rates)

@@ -1,14 +1,18 @@
 """A live roster of everybody the sender has reported."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.operators.frames import union_all
 from shiftledger.operators.merge import last_line
 from shiftledger.operators.parse import accepted
-from shiftledger.plans.archive import Archive
-from shiftledger.schemas import EMPLOYEE_FEED, EMPLOYEES, Table
+from shiftledger.schemas import EMPLOYEE_FEED, EMPLOYEES, LINE_KEY, Table
+from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.backfill import Backfill
+from shiftledger.streaming.holding import feed_job
 from shiftledger.streaming.job import Landing, StreamJob
 
 ROSTER = Table(
@@ -22,36 +26,43 @@ ROSTER = Table(
         "line_count": "bigint",
     },
 )
+_TRACED_ROSTER = replace(ROSTER, audit=LINE_KEY)
 
 
 def stream_employee_roster(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the employee feed into a roster: latest names and flag, first and last report."""
-    archive = Archive(spark, data_dir)
-    backfill = Backfill(archive, output_dir)
-    job = roster_job(backfill.landing, archive.valid_deliveries)
+    backfill = Backfill(Dataset(spark, data_dir), output_dir)
+    job = roster_job(backfill.landing, data_dir)
     return backfill.run(job, EMPLOYEE_FEED.archive).read(ROSTER)
 
 
-def roster_job(landing: Landing, valid_deliveries: DataFrame) -> StreamJob:
+def roster_job(landing: Landing, archive_dir: str) -> StreamJob:
     """Keep ``roster`` current. The state is one row per person, whatever order lines come in."""
+    lines = accepted(landing.parsed(EMPLOYEE_FEED))
+    return feed_job(lines.select(*LINE_KEY, "employee_id", *EMPLOYEES.values), archive_dir, _apply)
+
+
+def _apply(lines: DataFrame, warehouse: Warehouse) -> None:
+    received_at = F.col("received_at")
+    reports = lines.withColumns(
+        {
+            "first_seen": received_at,
+            "last_active_at": F.when(F.col("is_valid") == 1, received_at),
+            "line_count": F.lit(1),
+        }
+    )
+    known = warehouse.read(_TRACED_ROSTER).withColumnRenamed("last_seen", "received_at")
     people = (
-        accepted(landing.parsed(EMPLOYEE_FEED, valid_deliveries))
+        union_all([known, reports])
         .groupBy("employee_id")
         .agg(
             last_line(EMPLOYEES.values).alias("last"),
-            F.min("received_at").alias("first_seen"),
-            F.max(F.when(F.col("is_valid") == 1, F.col("received_at"))).alias("last_active_at"),
-            F.count("*").alias("line_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_active_at").alias("last_active_at"),
+            F.sum("line_count").alias("line_count"),
         )
         .select("*", "last.*", F.col("last.received_at").alias("last_seen"))
-        .select(*ROSTER.columns)
     )
-    cores = landing.spark.sparkContext.defaultParallelism
-    return StreamJob(people, _apply, "update", state_partitions=max(cores, 8))
-
-
-def _apply(updated: DataFrame, warehouse: Warehouse) -> None:
-    others = warehouse.read(ROSTER).join(updated, "employee_id", "left_anti")
-    warehouse.replace(ROSTER, others.unionByName(updated))
+    warehouse.replace(_TRACED_ROSTER, people)

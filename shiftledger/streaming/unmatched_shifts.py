@@ -7,7 +7,7 @@ from shiftledger.functions.clock import clock_minutes
 from shiftledger.operators.frames import union_all
 from shiftledger.schemas import DAY_KEY, TIMECARDS, WORK_SCHEDULES, Table
 from shiftledger.sources.dataset import Dataset
-from shiftledger.sources.warehouse import Warehouse, months_in
+from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.backfill import Backfill
 from shiftledger.streaming.job import Landing, StreamJob
 
@@ -50,8 +50,8 @@ def unmatched_shifts_job(landing: Landing) -> StreamJob:
 
 
 def _apply(arrived: DataFrame, warehouse: Warehouse) -> None:
-    months = months_in(arrived, SHIFT_FINDINGS)
-    reported = warehouse.read(SHIFT_FINDINGS, months).withColumns(
+    parts = warehouse.parts_of(SHIFT_FINDINGS, arrived)
+    reported = warehouse.read(SHIFT_FINDINGS, parts).withColumns(
         {
             "is_planned": F.col("finding") != "no_schedule",
             "is_clocked": F.col("finding") != "no_timecard",
@@ -71,4 +71,4 @@ def _apply(arrived: DataFrame, warehouse: Warehouse) -> None:
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
     )
-    warehouse.replace(SHIFT_FINDINGS, findings, months)
+    warehouse.replace(SHIFT_FINDINGS, findings, parts)

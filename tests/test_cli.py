@@ -39,6 +39,9 @@ def test_sync_imports_exports_and_counts(call, tmp_path):
     assert Path(paths["attendances"]).read_text("utf-8").endswith(",01,,,08:55,,480,0,0,0,0,0\n")
     assert counts == {"employees": 1, "attendances": 1, "work_schedules": 0, "timecards": 1}
 
+    call(f"publish --warehouse {tmp_path}/warehouse --output {tmp_path}/plain")
+    assert "08:55" in call(f"run attendance_detail --data {tmp_path}/plain")[1]
+
 
 def test_an_archived_delivery_can_be_previewed_and_then_loaded(call, tmp_path):
     data = write_tables(tmp_path / "data", attendances=[("H0001232", date(2024, 5, 1), "old")])

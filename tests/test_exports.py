@@ -1,6 +1,7 @@
 """The files that exports leave on disk."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -33,6 +34,14 @@ def small_tables(folder, card_changed_at=OLD):
     )
 
 
+class Unmounted(FileSystem):
+    """A stand-in for a store that executors cannot open as files."""
+
+    def __init__(self, *place):
+        super().__init__(*place)
+        self.is_mounted = False
+
+
 def contents(folder: Path) -> dict[str, str]:
     return {path.name: path.read_bytes().decode() for path in folder.iterdir()}
 
@@ -63,16 +72,15 @@ def test_a_failed_export_leaves_no_file(spark, tmp_path):
     assert contents(tmp_path) == {}
 
 
-@pytest.mark.parametrize("way", ["streamed", "copied by tasks", "spliced"])
+@pytest.mark.parametrize("way", ["copied by tasks", "spliced"])
 def test_pieces_are_joined_in_order(spark, tmp_path, monkeypatch, way):
-    if way == "copied by tasks":
-        monkeypatch.setattr(text_writer, "MAX_SERIAL_COPY_BYTES", 0)
     if way == "spliced":
 
-        def append_pieces(_, path, pieces):
-            with open(path, "ab") as whole:
-                whole.writelines(Path(piece).read_bytes() for piece in pieces)
+        def append_pieces(store, path, pieces):
+            with open(store.plain_path(path), "ab") as whole:
+                whole.writelines(Path(store.plain_path(piece)).read_bytes() for piece in pieces)
 
+        monkeypatch.setattr(text_writer, "FileSystem", Unmounted)
         monkeypatch.setattr(FileSystem, "can_splice", lambda *_: True)
         monkeypatch.setattr(FileSystem, "splice", append_pieces)
 
@@ -86,6 +94,21 @@ def test_pieces_are_joined_in_order(spark, tmp_path, monkeypatch, way):
         assert rows_of(back.where("is_header"), "line_text") == [("head",)]
 
 
+@pytest.mark.parametrize("line_count", [0, 7])
+def test_a_store_that_cannot_join_pieces_takes_parts(spark, tmp_path, monkeypatch, line_count):
+    monkeypatch.setattr(text_writer, "FileSystem", Unmounted)
+    monkeypatch.setattr(FileSystem, "can_splice", lambda *_: False)
+    texts = spark.range(-4, line_count, 1, 5).where("id >= 0").selectExpr("string(id) line_text")
+    export = partial(write_feed_files, spark, {EMPLOYEE_FEED: texts}, str(tmp_path), OLD)
+    with pytest.raises(text_writer.CannotJoinError, match="in parts"):
+        export()
+
+    folder = Path(export(in_parts=True)[EMPLOYEE_FEED])
+    parts = [path.read_text("utf-8") for path in folder.glob("[!.]*")]
+    assert {part.splitlines()[0] for part in parts} == {EMPLOYEE_HEADER}
+    assert sorted(int(n) for part in parts for n in part.splitlines()[1:]) == [*range(line_count)]
+
+
 def test_a_reimportable_export_comes_back_unchanged(spark, tmp_path):
     data, copy = small_tables(tmp_path / "data"), str(tmp_path / "copy")
     paths = export_files(spark, data, MAY_1, MAY_31, str(tmp_path), reimportable=True)
@@ -120,16 +143,19 @@ def test_every_monthly_file_stands_alone_and_runs_do_not_mix(spark, sample_dir,
     line_count = exports.export_monthly_folders(
         spark, sample_dir, str(out), lines_per_file=600
     ).count()
+    (out / "notes.txt").write_text("unrelated")
     again = exports.export_monthly_folders(spark, small_tables(tmp_path / "data"), str(out))
 
-    files = {p: p.read_text("utf-8").splitlines() for p in out.glob("export_000001/*/part-*")}
+    files = {p: p.read_text("utf-8").splitlines() for p in out.glob("_superseded/000001/*/part-*")}
     assert len(files) > 2 * len({path.parent for path in files})
     assert sum(len(lines) - 1 for lines in files.values()) == line_count
     for path, (header, *lines) in files.items():
         months = {line.split(",")[2][:7].replace("/", "-") for line in lines}
         assert header == ATTENDANCE_HEADER
         assert [f"month_start={month}-01" for month in months] == [path.parent.name]
-    assert again.count() == len(list(out.glob("export_000002/*/part-*"))) == 1
+    (only_file,) = out.glob("months/*/part-*")
+    assert again.count() == len(only_file.read_text("utf-8").splitlines()) - 1 == 1
+    assert (out / "notes.txt").read_text() == "unrelated"
 
 
 def test_every_request_gets_a_folder_with_both_files(spark, odd_dir, tmp_path, monkeypatch):

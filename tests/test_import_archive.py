@@ -41,7 +41,7 @@ def test_a_stopped_import_shows_nothing_half_done_and_resumes(spark, three_deliv
 
     import_and_stop(archive, root, commit_count=1)
     stopped = Warehouse(spark, root)
-    assert len(list(Path(root, "employees").iterdir())) == 2
+    assert len(list(Path(root, "employees").iterdir())) == 3
     assert rows_of(stopped.read(EMPLOYEES), "employee_id") == [("H1",)]
     assert rows_of(stopped.read(ATTENDANCES), "working_minutes") == [(1,), (10,)]
     assert rows_of(stopped.read(REJECTS), "delivery_id") == [(1,)]
@@ -68,6 +68,36 @@ def test_a_replay_in_several_commits_is_the_same_and_is_not_repeated(
         assert Warehouse(spark, root).read(REJECTS).count() == 3
 
 
+def test_a_replay_reports_the_archives_own_file_names_and_line_numbers(spark, tmp_path):
+    tables = archived(*[(datetime(2024, 6, 1), ["H1,,a,b,1", "?"], ["?"])] * 2)
+    tables["employee_feed"] = [(d, n * 70_000, text) for d, n, text in tables["employee_feed"]]
+    tables["deliveries"].append((3, None, datetime(2024, 6, 2), "late.csv", "a.csv"))
+    imports.import_feeds(spark, write_tables(tmp_path / "data", **tables), str(tmp_path / "out"))
+
+    result = Warehouse(spark, str(tmp_path / "out"))
+    assert rows_of(result.read(IMPORT_LOG), "failed_file") == [(None,), (None,), ("late.csv",)]
+    assert rows_of(result.read(REJECTS), "delivery_id", "file_name", "line_no") == [
+        (delivery_id, *place) for delivery_id in (1, 2) for place in [
+            ("a.csv", 1), ("e.csv", 140_000)
+        ]
+    ]
+
+
+def test_committed_tables_need_neither_the_input_nor_this_library(
+    spark, three_deliveries, tmp_path
+):
+    root = str(tmp_path / "warehouse")
+    returned = imports.import_feeds(spark, three_deliveries, root).where(
+        "table_name = 'attendances'"
+    )
+    expected = rows_of(returned, *ATTENDANCES.columns)
+    Path(three_deliveries, "attendances.parquet").write_bytes(b"unreadable")
+
+    Warehouse(spark, root).publish(ATTENDANCES, str(tmp_path / "plain"))
+    plain = spark.read.parquet(str(tmp_path / "plain" / "attendances.parquet"))
+    assert rows_of(plain.drop("month")) == expected and len(expected) == 4
+
+
 def test_untouched_months_keep_their_files(spark, three_deliveries, tmp_path):
     root = str(tmp_path / "warehouse")
     imports.import_touched_months(spark, three_deliveries, root)

@@ -237,6 +237,66 @@ def test_records_are_linked_by_evidence_and_not_by_coincidence(spark, tmp_path):
     ]
 
 
+def test_many_keys_and_a_passing_name_link_but_a_shared_id_does_not(spark, tmp_path):
+    # All names are made up.
+    crowd = [(f"Hc{n}", f"{n}fam{n}", f"{n}giv{n}") for n in range(600)]
+    agency = [f"999999,{key},{family},{given},1" for key, family, given in crowd[:40]]
+    own_keys = [f"Hsix,Hsix{n},,,1" for n in range(5)]
+    folder = write_tables(
+        tmp_path,
+        employees=[*crowd, ("Hmid", "Aldous", "Wren"), ("Hold", "Bellamy", "Ysolde")],
+        **archived(
+            (datetime(2024, 6, 1), [*agency, *own_keys, "Hmid,,Bellamy,Ysolde,1"], []),
+            (datetime(2024, 6, 2), ["Hmid,,Corrigan,Tamsin,1"], []),
+        ),
+    )
+    aliases = models.link_employee_records(spark, folder).where("employee_id <> person_id")
+
+    assert rows_of(aliases, "person_id", "employee_id") == [
+        ("Hmid", "Hold"),
+        *(("Hsix", f"Hsix{n}") for n in range(5)),
+    ]
+
+
+@pytest.mark.parametrize("stranger", ["Hx", "Hzz"])
+def test_a_link_does_not_depend_on_the_key_of_an_unrelated_namesake(spark, tmp_path, stranger):
+    # All names are made up.
+    crowd = [(f"Hc{n}", f"{n}fam{n}", f"{n}giv{n}") for n in range(37)]
+    april, may = date(2024, 4, 1), date(2024, 5, 1)
+    folder = write_tables(
+        tmp_path,
+        employees=[*crowd, *((key, "Quennell", "Ottoline") for key in ("Hy", "Hz", stranger))],
+        attendances=[
+            *(("Hy", april, "01", 1), ("Hz", may, "01", 2)),
+            *((stranger, april, "01", 3), (stranger, may, "01", 4)),
+        ],
+    )
+    aliases = models.link_employee_records(spark, folder).where("employee_id <> person_id")
+    assert rows_of(aliases, "person_id", "employee_id") == [("Hy", "Hz")]
+
+
+def test_enormous_scores_keep_their_order(spark, tmp_path):
+    lines = [attendance_line("H1", f"{year}/6/1") for year in (3024, 9024, 2024)]
+    folder = write_tables(tmp_path, **archived((datetime(2024, 6, 10), [], lines)))
+    scored = models.attendance_anomaly_scores(spark, folder)
+    assert rows_of(scored.where("score > 1000"), "review_rank", "line_no") == [(1, 2), (2, 1)]
+
+
+def test_the_rarest_of_many_codes_can_foretell_leaving(spark, tmp_path):
+    month_ends = [date(2023, 11, 30), date(2024, 2, 29)]
+    days = [
+        (f"H{n}", end - timedelta(code), f"c{code}", 0)
+        for n in range(20)
+        for end in month_ends[: 1 + (n >= 5)]
+        for code in range(12)
+    ]
+    notices = [(f"H{n}", month_ends[n == 5].replace(day=1), "notice", 0) for n in range(6)]
+    people = run(spark, models.leaver_risk, write_tables(tmp_path, attendances=days + notices))
+
+    risk = people.set_index("employee_id").risk
+    assert risk["H5"] > 2 * risk.drop("H5").max()
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_scores_and_links_cover_every_line_and_key(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -6,13 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftledger.catalog import JOBS
-from shiftledger.operators import frames, parse, skew
-from shiftledger.schemas import ATTENDANCE_FEED, STORED_TABLES
-from shiftledger.sources import text_reader
+from shiftledger.operators import broadcast, parse, skew
+from shiftledger.schemas import ATTENDANCE_FEED, ATTENDANCES, STORED_TABLES
 from shiftledger.sources.bucketed import save_bucketed
 from shiftledger.sources.dataset import Dataset
-from shiftledger.sources.warehouse import Warehouse
-from tests.support import assert_matches_statement, session_settings
+from shiftledger.sources.warehouse import Warehouse, in_months
+from tests.support import assert_matches_statement, rows_of, session_settings
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -49,10 +48,8 @@ def plan_of(spark, capsys):
     ],
 )
 def test_results_hold_when_nothing_is_small_and_every_key_is_hot(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(text_reader, "MAX_BROADCAST_SPLITS", 1)
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 1)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 1)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     with session_settings(spark, AS_IF_HUGE):
         assert_matches_statement(JOBS[name](spark, odd_dir), JOBS[name], odd_dir)
 
@@ -68,6 +65,33 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, monkeypa
     assert {largest_group for _, _, largest_group in tasks} == {10_000}
 
 
+def test_every_hot_key_is_salted_while_their_list_stays_bounded(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 1)
+    monkeypatch.setattr(skew, "MAX_SLICES", 400)
+    rows = spark.range(12_000).selectExpr("id", "if(id < 8000, id % 20, id div 2) AS key")
+    with session_settings(spark, AS_IF_HUGE):
+        sized = skew.with_group_size(rows, ["key"], "id").withColumn("task", F.spark_partition_id())
+        spread = sized.groupBy("key").agg(F.count_distinct("task").alias("tasks"))
+        assert rows_of(spread.where("tasks > 1"), "key") == [(key,) for key in range(20)]
+
+
+def test_a_broadcast_is_decided_by_bytes_and_not_by_rows(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 10_000)
+    for width, is_small in ((10, True), (5000, False)):
+        side = spark.range(3).withColumn("text", F.repeat(F.lit("x"), width))
+        with session_settings(spark, AS_IF_HUGE):
+            plan = plan_of(spark.range(9).join(broadcast.broadcast_if_small(side), "id"))
+        assert ("BroadcastHashJoin" in plan) == is_small
+
+
+def test_scattered_months_still_reach_the_scan(spark, sample_dir, plan_of):
+    stored = Dataset(spark, sample_dir).attendances
+    mays = in_months(ATTENDANCES, [f"{year}-05-01" for year in range(1500, 2500)])
+
+    assert re.search(r"PushedFilters: .*attendance_date,1500-05-01", plan_of(stored.where(mays)))
+    assert stored.where(mays).count() == stored.where("month(attendance_date) = 5").count()
+
+
 def test_the_period_reaches_all_three_scans_and_each_table_is_shuffled_once(
     spark, sample_dir, plan_of
 ):
