@@ -17,8 +17,9 @@ HORIZON_MONTHS = 3
 # Signs are counted over the last so many months.
 LOOKBACKS = (1, 3, 12)
 
-# The commonest type codes are a sign each. Days under rarer ones count towards all other signs.
-CODE_SIGNS = 10
+# The type code of a day off is hashed to one of so many signs, so every code counts. Which of
+# them means leave is for the model to find.
+CODE_SIGNS = 32
 
 
 def leaver_risk(spark: SparkSession, data_dir: str, month: date = date(2024, 2, 1)) -> DataFrame:
@@ -30,8 +31,7 @@ def leaver_risk(spark: SparkSession, data_dir: str, month: date = date(2024, 2,
     """
     attendances = Dataset(spark, data_dir).attendances
     now = date_literal(month.replace(day=1))
-    codes = _day_off_codes(attendances.where(F.col("attendance_date") <= F.last_day(now)))
-    cases = materialize(_cases(attendances, codes).where(F.col("month_start") <= now))
+    cases = materialize(_cases(attendances).where(F.col("month_start") <= now))
     training = cases.where(F.add_months("month_start", HORIZON_MONTHS) <= now)
     current = cases.where(F.col("month_start") == now)
 
@@ -45,22 +45,17 @@ def leaver_risk(spark: SparkSession, data_dir: str, month: date = date(2024, 2,
     return current.select("employee_id", "gone", risk.alias("risk"))
 
 
-def _day_off_codes(attendances: DataFrame) -> list[str]:
-    """The usual codes of days without work. Which of them means leave is for the model to find."""
-    codes = attendances.where(F.col("working_minutes") == 0).groupBy("attendance_type_code").count()
-    commonest = codes.dropna().orderBy(F.desc("count"), "attendance_type_code").limit(CODE_SIGNS)
-    return [row.attendance_type_code for row in commonest.collect()]
-
-
-def _cases(attendances: DataFrame, codes: list[str]) -> DataFrame:
+def _cases(attendances: DataFrame) -> DataFrame:
     """One row per employee and month in whose last week they were seen: features and outcome."""
     is_short = F.col("absence_minutes") > 0
     signs = {
         "late": is_short & worked(),
         "absent": is_short & (or_zero("working_minutes") == 0),
-        **{f"code_{n}": F.col("attendance_type_code") == code for n, code in enumerate(codes)},
+        **{f"code_{n}": F.col("code_sign") == n for n in range(CODE_SIGNS)},
     }
-    months = attendances.groupBy("employee_id", month_start()).agg(
+    code_sign = F.when(F.col("working_minutes") == 0, F.crc32("attendance_type_code") % CODE_SIGNS)
+    days = attendances.withColumn("code_sign", code_sign)
+    months = days.groupBy("employee_id", month_start()).agg(
         F.max("attendance_date").alias("last_seen"),
         F.count_if(worked()).alias("worked"),
         *(F.count_if(sign).alias(name) for name, sign in signs.items()),
