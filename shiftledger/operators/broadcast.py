@@ -1,6 +1,6 @@
 """Broadcast a join side only after its size in bytes has been checked."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -14,7 +14,8 @@ _WORD_BYTES = 8
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether rows are small enough to send to every executor. It takes a pass over them."""
-    return stored.agg(_total_bytes(stored)).first()[0] <= MAX_BROADCAST_BYTES
+    row_bytes = sum(map(_field_bytes, stored.schema), F.lit(_WORD_BYTES).cast("long"))
+    return stored.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def hint_if_small(stored: DataFrame) -> DataFrame:
@@ -25,21 +26,16 @@ def hint_if_small(stored: DataFrame) -> DataFrame:
 def broadcast_if_small(
     rows: DataFrame, scratch: str | None = None, otherwise: DataFrame | None = None
 ) -> DataFrame:
-    """Compute rows once, measuring them on the way, and mark them for broadcast if they fit.
+    """Compute rows once, and mark them for broadcast if they fit.
 
     Beyond that the result is ``otherwise``, or the computed rows unmarked, so that a join shuffles.
     """
-    size = Observation()
-    stored = materialize(rows.observe(size, _total_bytes(rows).alias("bytes")), scratch)
-    if size.get["bytes"] <= MAX_BROADCAST_BYTES:
+    stored = materialize(rows, scratch)
+    if fits_broadcast(stored):
         return F.broadcast(stored)
     return stored if otherwise is None else otherwise
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    return total(sum(map(_field_bytes, rows.schema), F.lit(_WORD_BYTES).cast("long")))
-
-
 def _field_bytes(field: StructField) -> Column | int:
     value = F.col(field.name)
     if isinstance(field.dataType, StringType | BinaryType):
