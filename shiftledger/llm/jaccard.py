@@ -23,7 +23,7 @@ from shiftledger.llm.sparse_product import least_connected, overlaps
 from shiftledger.operators.broadcast import hint_if_small
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.graph import connected_components
-from shiftledger.operators.skew import salted_lookup
+from shiftledger.operators.skew import salted_lookup, spread_lookup
 from shiftledger.sources.workspace import materialize, releasing_shuffles, scratch_folder
 
 # A tile multiplies two blocks of about so many rows and entries at most.
@@ -33,6 +33,10 @@ BLOCK_ENTRIES = 1 << 20
 # The share of one block that a large band's rows are first compared with, if links go uncounted.
 _PIVOT_SHARE = 8
 
+# The kinds of rows in a large band. Two *thin* rows both share too little to link, as do pages that
+# are mostly one boilerplate. Two *settled* rows are already known to reach the band's leader.
+_OPEN, _THIN, _SETTLED = _KINDS = range(3)
+
 
 def jaccard_join(
     docs: DataFrame, rule: Similarity = Similarity(), count_links: bool = True
@@ -69,7 +73,7 @@ def jaccard_join(
         classes = materialize(_classes(found, copies, scratch), scratch)
 
         first = F.coalesce("first", document)
-        joined = salted_lookup(profiles.drop("sample"), classes, ["text_key"], ["doc_id"]).select(
+        joined = spread_lookup(profiles.drop("sample"), classes, ["text_key"], ["doc_id"]).select(
             *IDENTITY,
             F.col("size").alias("n_shingles"),
             first.doc_id.alias("component_id"),
@@ -91,12 +95,16 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
 
 def _bands(rows: DataFrame, copies: DataFrame, rule: Similarity, scratch: str) -> DataFrame:
-    """Each row that may have a partner, with its ``leaders`` in order, and its ``copies``."""
+    """Each row that may have a partner, with its ``leaders`` in order, ``kind`` and ``copies``."""
+    shared = F.size("columns").cast("long")
+    is_thin = (100 + rule.percent) * shared < 2 * rule.percent * F.col("size")
     # Partners lie in the same class of size or the next, so a row stands in two.
     size_class = F.floor(F.log("size") / math.log(101 / rule.percent))
     probes = rows.select(
         "text_key",
         "size",
+        shared.alias("entries"),
+        F.when(is_thin, _THIN).otherwise(_OPEN).alias("kind"),
         F.explode(F.slice("columns", 1, "prefix")).alias("column"),
     ).withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
     leaders = (
@@ -108,8 +116,8 @@ def _bands(rows: DataFrame, copies: DataFrame, rule: Similarity, scratch: str) -
     return (
         salted_lookup(probes, materialize(leaders, scratch), ["column", "size_class"], ["text_key"])
         .where(F.col("leader").isNotNull())
-        .groupBy("text_key")
-        .agg(F.sort_array(F.collect_set("leader")).alias("leaders"), F.max("size").alias("entries"))
+        .groupBy("text_key", "entries", "kind")
+        .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
         .join(copies.select("text_key", "copies"), "text_key")
     )
 
@@ -123,47 +131,46 @@ def _links(
     """
     members = bands.select("*", F.posexplode("leaders").alias("nth", "leader"))
     earlier = F.slice("leaders", 1, F.col("nth") if count_links else 0)
-    members = members.withColumns({"earlier": earlier, "settled": F.lit(False)})
-    members = members.drop("leaders", "nth")
+    members = members.withColumn("earlier", earlier).drop("leaders", "nth")
     large = materialize(_large_bands(members), scratch)
     if count_links or large.isEmpty():
         return materialize(multiply(_all_tiles(members, large)), scratch)
 
     by_pivots = materialize(multiply(_pivot_tiles(members, large)), scratch)
     settled = by_pivots.where(F.col("root") == F.col("leader")).select("leader", "text_key")
-    members = (
-        members.drop("settled")
-        .join(settled.distinct().withColumn("settled", F.lit(True)), ["leader", "text_key"], "left")
-        .fillna(False, "settled")
-    )
-    members = materialize(members, scratch)
+    settled = settled.distinct().withColumn("settled", F.lit(_SETTLED))
+    members = members.join(settled, ["leader", "text_key"], "left")
+    members = materialize(members.withColumn("kind", F.coalesce("settled", "kind")), scratch)
     large = materialize(_large_bands(members), scratch)
     return by_pivots.union(materialize(multiply(_all_tiles(members, large)), scratch))
 
 
 def _large_bands(members: DataFrame) -> DataFrame:
-    """The numbers of blocks of each band that is more than one block of open rows."""
+    """The bands that overfill a block, with how many ``blocks`` each kind of their rows takes."""
+    load = F.greatest(F.col("entries"), F.lit(BLOCK_ENTRIES // BLOCK_ROWS))
+    loads = (F.sum(F.when(F.col("kind") == kind, load).otherwise(0)) for kind in _KINDS)
+    blocks = F.array(*(F.ceil(of_kind / BLOCK_ENTRIES).cast("int") for of_kind in loads))
+    counted = members.groupBy("leader").agg(blocks.alias("blocks"), F.sum(load).alias("load"))
+    return counted.where(F.col("load") > BLOCK_ENTRIES).drop("load")
 
-    def blocks(chosen: Column) -> Column:
-        load = F.greatest(F.col("entries"), F.lit(BLOCK_ENTRIES // BLOCK_ROWS))
-        return F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / BLOCK_ENTRIES)
 
-    counted = members.groupBy("leader").agg(
-        blocks(~F.col("settled")).alias("open_blocks"),
-        blocks(F.col("settled")).alias("settled_blocks"),
-    )
-    return counted.where((F.col("open_blocks") > 1) | (F.col("settled_blocks") > 0))
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda so_far, number: so_far + number)
 
 
 def _all_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
-    """Pair each open block of a band with every block. Settled rows all reach their leader."""
-    n_open, n_settled = F.coalesce("open_blocks", F.lit(1)), F.coalesce("settled_blocks", F.lit(0))
-    lot = F.xxhash64("text_key")
-    block = F.when(F.col("settled"), n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
-    partners = F.when(F.col("settled"), n_open).otherwise(n_open + n_settled)
+    """Pair all blocks of each band, but for two thin or two settled ones. A small band is one."""
+    blocks = F.coalesce("blocks", F.lit([1]))
+    kind = F.when(F.col("blocks").isNull(), _OPEN).otherwise(F.col("kind"))
+    first, count = _total(F.slice(blocks, 1, kind)), blocks[kind]
+    block = first + F.pmod(F.xxhash64("text_key"), count)
+    partners = F.filter(
+        F.sequence(F.lit(0), _total(blocks) - 1),
+        lambda other: (kind == _OPEN) | ~other.between(first, first + count - 1),
+    )
     return (
         members.join(hint_if_small(large), "leader", "left")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.explode(partners))
         .withColumns(
             {
                 "down": F.least(block, "partner"),
@@ -177,7 +184,7 @@ def _all_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
 
 def _pivot_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     """Pair each block of a large band with the leader and a few other rows."""
-    blocks, lot = F.col("open_blocks"), F.xxhash64("text_key")
+    blocks, lot = _total(F.col("blocks")), F.xxhash64("text_key")
     is_pivot = (F.col("text_key") == F.col("leader")) | (F.pmod(lot, blocks * _PIVOT_SHARE) == 0)
     tiles = F.when(is_pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(F.pmod(lot, blocks))
