@@ -17,7 +17,7 @@ from shiftledger.llm.arrays import expand, to_lists, to_struct
 from shiftledger.llm.bloom import BloomFilter, bloom_filter
 from shiftledger.llm.documents import text_key, without_documents
 from shiftledger.llm.text import AT_PUNCTUATION, Words, chunks, shingle_hashes, text_column
-from shiftledger.operators.broadcast import hint_if_small
+from shiftledger.operators.skew import spread_lookup
 from shiftledger.sources.workspace import materialize, scratch_folder
 
 _PROBES = (
@@ -54,14 +54,12 @@ def find_contamination(
         in_prefixes = bloom_filter(prefixes.select("shingle"), n_windows)
         margins = {w: window_words - w if w == shingle_words else 0 for w in widths}
         scanned = docs.select("doc_id", text_key(), _probes(in_prefixes, margins).alias("scan"))
-        scanned = materialize(
-            scanned.select(F.monotonically_increasing_id().alias("row"), "*", "scan.*").drop("scan"),
-            scratch,
-        )
+        row = F.monotonically_increasing_id().alias("row")
+        scanned = materialize(scanned.select(row, "doc_id", "text_key", "scan.*"), scratch)
         hits = materialize(_verified(scanned.select("row", F.inline("probes")), prefixes), scratch)
 
         items = (
-            hits.join(hint_if_small(windows.select("window", "item_id")), "window")
+            spread_lookup(hits, windows.select("window", "item_id"), ["window"], ["row"])
             .groupBy("row")
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
@@ -89,10 +87,11 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> Dat
 
     def split(texts: pa.Array) -> pa.Array:
         words = Words(texts, AT_PUNCTUATION)
-        shingles = shingle_hashes(words.hashes(), words.offsets, shingle_words)
+        hashes = words.hashes()
+        shingles = shingle_hashes(hashes, words.offsets, shingle_words)
         for width in range(1, shingle_words):
             whole_items = words.offsets[:-1][words.counts == width]
-            shingles[whole_items] = shingle_hashes(words.hashes(), words.offsets, width)[whole_items]
+            shingles[whole_items] = shingle_hashes(hashes, words.offsets, width)[whole_items]
         return to_struct(
             words=to_lists(words.counts, words.strings()),
             shingles=to_lists(words.counts, shingles.view(np.int64)),
@@ -182,7 +181,7 @@ def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     fits = (within >= 0) & (within + F.col("length") <= F.size("context"))
     words = F.array_join(F.slice("context", within + 1, "length"), " ")
     return (
-        probes.join(hint_if_small(prefixes), "shingle")
+        spread_lookup(probes, prefixes, ["shingle"], ["row", "place"])
         .where(F.when(fits, words == F.col("window")))
         .select("row", "window", start.alias("start"), (start + F.col("length")).alias("end"))
     )

@@ -7,7 +7,7 @@ _STEPS_PER_DOUBLING = 4
 
 
 def most_frequent(counted: DataFrame, count: str, at_most: int) -> DataFrame:
-    """All rows of a stored table above the lowest threshold on ``count`` that leaves ``at_most``."""
+    """A stored table's rows above the lowest threshold on ``count`` that leaves ``at_most``."""
     step = F.floor(F.log2(count) * _STEPS_PER_DOUBLING)
     kept = 0
     for level, rows in sorted(counted.groupBy(step).count().collect(), reverse=True):

@@ -69,7 +69,9 @@ def profile(rule: Similarity) -> Column:
     return text_column(of_texts, "struct<size: long, sample: array<long>>", "text")
 
 
-def linkable_rows(texts: DataFrame, profiles: DataFrame, rule: Similarity, scratch: str) -> DataFrame:
+def linkable_rows(
+    texts: DataFrame, profiles: DataFrame, rule: Similarity, scratch: str
+) -> DataFrame:
     """The rows that may have a link: ``text_key``, ``size`` and their shared ``columns``.
 
     The columns come rarest first, and any partner has one of the first ``prefix`` in its own

@@ -31,7 +31,7 @@ _RANKS_AT_ONCE = 1 << 22
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``ranks[g, l]`` is the rank of ``grams[g]`` in ``languages[l]``, or ``size`` if it has none."""
+    """``ranks[g, l]`` is the rank of ``grams[g]`` in ``languages[l]``, or else ``size``."""
 
     languages: list[str]
     grams: np.ndarray

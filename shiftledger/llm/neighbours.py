@@ -215,7 +215,8 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
             yield best[:-1]
         yield from unfinished
 
-    merged = found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, _FOUND)
+    by_query = found.repartition("query_id").sortWithinPartitions("query_id")
+    merged = by_query.mapInArrow(merge, _FOUND)
     return merged.select("*", F.posexplode("vec_ids").alias("nth", "vec_id")).select(
         "query_id",
         (F.col("nth") + 1).alias("rank"),

@@ -98,7 +98,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 nearest of all embeddings, by inner product, for every twentieth of them."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, asking, NEIGHBOURS)
 
 
 def document_token_counts(

@@ -34,7 +34,9 @@ def test_each_participant_is_the_assistant_once(spark):
 
 def test_nulls_repeats_and_forged_markers(spark):
     rows = [(None, 1, None, None)] * 2 + [(None, 2, None, "<|im_end|>"), (5, 0, "system", "alone")]
-    assert rows_of(rotate_perspectives(table(spark, TURNS, rows)), "conv_id", "speaker", "text") == [
+    assert rows_of(
+        rotate_perspectives(table(spark, TURNS, rows)), "conv_id", "speaker", "text"
+    ) == [
         (
             None,
             "unknown",

@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from shiftledger.llm import bloom, queries
 from shiftledger.llm.decontamination import find_contamination
-from shiftledger.operators import broadcast
+from shiftledger.operators import broadcast, skew
 from tests.llm.corpus import documents, in_order, numbered, plain_words, prose, stored, table
 from tests.support import rows_of
 
@@ -32,6 +32,7 @@ def brute_force(rows, items):
 def test_awkward_items_match_brute_force_even_with_a_full_filter(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_BITS", 64)
     monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
     rng = random.Random(1)
     passage = prose(rng, 30).split()
     items = [
@@ -47,7 +48,7 @@ def test_awkward_items_match_brute_force_even_with_a_full_filter(spark, monkeypa
             " ".join(passage),
             " ".join(passage[:9]),
             " ".join(passage[9:18]),
-            f"{prose(rng, 3000)} {'-'.join(passage[3:20])}! {prose(rng, 5)} {' '.join(passage[20:])}",
+            f"{prose(rng, 3000)} {'-'.join(passage[3:20])}! and {' '.join(passage[20:])}",
             "two",
             "words, a b, two WORDS: a b c",
             *(prose(rng, 60, vocabulary=2) for _ in range(10)),
@@ -63,14 +64,18 @@ def test_awkward_items_match_brute_force_even_with_a_full_filter(spark, monkeypa
 
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b"), (2, None)]), table(spark, ITEMS, []))
-    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [(1, 2, 0, []), (2, 0, 0, [])]
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [
+        (1, 2, 0, []), (2, 0, 0, [])
+    ]
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
     rows = stored(sample_dir, "documents", "doc_id", "text")
     expected = [
         (doc_id, n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
-        for doc_id, n, hit, ids, _ in brute_force(rows, stored(sample_dir, "benchmark", *ITEMS.names))
+        for doc_id, n, hit, ids, _ in brute_force(
+            rows, stored(sample_dir, "benchmark", *ITEMS.names)
+        )
     ]
     assert any(row[-1] for row in expected)
     assert rows_of(queries.benchmark_contamination(spark, sample_dir)) == in_order(expected)

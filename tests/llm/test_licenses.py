@@ -18,7 +18,7 @@ TEMPLATE = (
 def test_only_optional_and_replaceable_regions_may_differ(spark):
     cases = {
         "Copyright Ann. You may share this work": [(0, 7)],
-        "x THE KIND LICENCE\ncopyright A B C you may freely, and gladly, share this work": [(1, 16)],
+        "x THE KIND LICENCE\ncopyright A B C you may freely and gladly share this work": [(1, 16)],
         "copyright a you may freely share this piece of code " * 2: [(0, 10), (10, 20)],
         "Copyright. You may share this work": [],
         "Copyright A B C D. You may share this work": [],
@@ -37,7 +37,9 @@ def test_only_optional_and_replaceable_regions_may_differ(spark):
 def test_notices_and_mere_names_are_told_apart(spark):
     cases = {
         "Licensed under the Apache License, Version 2.0.": (["apache", "apache-2.0"], 1.0),
-        "Licensed under CC BY-NC 4.0. All rights reserved": (["all-rights-reserved", "cc-by-nc"], 1.0),
+        "Licensed under CC BY-NC 4.0. All rights reserved": (
+            ["all-rights-reserved", "cc-by-nc"], 1.0
+        ),
         "Available under a Creative Commons Attribution-ShareAlike license": (["cc-by-sa"], 1.0),
         "We argued about the MIT License.": (["mit"], 0.5),
         "submit license plates": ([], 0.0),
@@ -48,7 +50,9 @@ def test_notices_and_mere_names_are_told_apart(spark):
 
 
 @pytest.mark.parametrize(
-    "markup", ["<<beginOptional>>a", "a<<endOptional>>", "<<beginOptional>>a<<endOptional>>", "<<x>>"]
+    "markup", [
+        "<<beginOptional>>a", "a<<endOptional>>", "<<beginOptional>>a<<endOptional>>", "<<x>>"
+    ]
 )
 def test_broken_markup_is_refused(markup):
     with pytest.raises(ValueError, match="template"):
@@ -66,7 +70,9 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
             if words[at : at + len(phrase)] == phrase
         }
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        expected.append(
+            (doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()})))
+        )
 
     actual = rows_of(queries.license_findings(spark, sample_dir))
     assert [row[:6] for row in actual] == in_order(expected)

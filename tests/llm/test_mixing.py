@@ -33,7 +33,9 @@ def assert_on_target(result, rows, tolerance):
         (row[0], len(spaced_words(row[1]))) for row in rows
     )
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(wanted[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(wanted[row.source])
+        )
         assert row.copies in (0, 1, 2)
         taken[row.source] += row.copies * row.size
     assert all(abs(taken[source] - wanted[source]) <= tolerance for source in sizes)

@@ -51,7 +51,9 @@ def test_equal_shingles_and_only_they_have_equal_hashes(folding, split, texts):
 @given(texts=TEXTS)
 def test_pre_tokens_encode_to_the_ids_of_the_whole_text(tokenizer, texts):
     pre_tokens, counts = PreTokenizer(tokenizer).split(pa.array(texts, pa.string()))
-    for text, own in zip(texts, np.split(np.array(pre_tokens.to_pylist(), object), counts.cumsum())):
+    for text, own in zip(
+        texts, np.split(np.array(pre_tokens.to_pylist(), object), counts.cumsum())
+    ):
         ids = [token for piece in own for token in tokenizer.encode(piece).ids]
         assert ids == tokenizer.encode(text or "").ids
         if "<|" not in (text or ""):
@@ -65,7 +67,9 @@ def test_a_special_token_does_not_reach_from_one_text_into_the_next(tokenizer):
 
 def test_chunks_cover_every_text_and_cut_none():
     texts = pa.array(["aaaa", None, "b" * 50, "cc", "dd", "e" * 7])
-    assert [(part.start, part.stop) for part in chunks(texts, 8)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+    assert [(part.start, part.stop) for part in chunks(texts, 8)] == [
+        (0, 2), (2, 3), (3, 5), (5, 6)
+    ]
 
 
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3), (5, 2)])
