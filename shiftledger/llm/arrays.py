@@ -43,6 +43,23 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=size)
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and for each given hash its place among them."""
+    # Sorting values is several times faster than sorting places, so a hash carries its place in
+    # its low bits. The few pairs that differ only there are put right afterwards.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = hashes.take(order)
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_first) - 1
+    return ordered.compress(is_first), places
+
+
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the ``wanted`` hashes are among ``sorted_keys``, and where they stand there."""
     # Most hashes that are absent already differ from every key in their low bits.

@@ -4,9 +4,8 @@ A table is cut into shards by the leading bits of the hash. A shard holds, end t
 
 - its distinct rows of values;
 - a directory that says where the hashes with each run of further bits begin;
-- the next 32 bits of each hash, sorted, so that an absent hash passes for a present one about once
-  in a billion lookups;
-- for each hash, the number of its row of values;
+- the next 32 bits of each hash, sorted, each beside the number of its row of values. An absent
+  hash thus passes for a present one about once in a billion lookups;
 - and its counts of hashes, rows and values per row.
 
 Spark writes each shard as the only cell of an uncompressed Parquet column. Any store and any retry
@@ -14,45 +13,32 @@ is thereby Spark's concern, while the bytes still lie in the file just as they a
 """
 
 import mmap
-from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.llm.arrays import runs, scramble
+from shiftledger.llm.arrays import distinct, runs, scramble
 from shiftledger.sources.filesystem import FileSystem
 
 
 def encode_shard(hashes: np.ndarray, values: np.ndarray, shard_bits: int) -> bytes:
-    """The bytes of a shard with sorted, distinct ``hashes`` and one row of ``values`` for each."""
-    digests = np.zeros(len(values), np.uint64)
-    for column in values.T:
-        digests = scramble(digests + column.view(np.uint64))
-    distinct, codes = np.unique(digests, return_inverse=True)
-    rows = np.empty((len(distinct), values.shape[1]))
-    rows[codes] = values
+    """The bytes of a shard with sorted, distinct ``hashes``; ``values`` has a column for each."""
+    digests = np.zeros(len(hashes), np.uint64)
+    for value in values:
+        digests = scramble(digests + value.view(np.uint64)) if value.any() else digests
+    kinds, codes = distinct(digests)
+    examples = np.empty(len(kinds), np.intp)
+    examples[codes] = np.arange(len(codes))
+    rows = values[:, examples].T.copy()
 
     slots, checks = _slots_and_checks(hashes, shard_bits, len(hashes))
     directory = np.cumsum(np.bincount(slots + 1, minlength=(1 << _slot_bits(len(hashes))) + 1))
-    codes = codes.astype(np.min_scalar_type(len(rows)))
+    entries = np.rec.fromarrays([checks, codes], _entry_type(len(rows)))
     counts = np.array([len(hashes), *rows.shape], np.int64)
-    return b"".join([rows, directory.astype(np.int32), checks, codes, counts])
-
-
-@dataclass(frozen=True)
-class HashArrays:
-    """A stored table. ``folder`` is a path on a shared mount, or a name among Spark's files."""
-
-    folder: str
-    shard_bits: int
-    width: int
-
-    def open(self) -> "MappedArrays":
-        """Map the table in a task. The tasks of a machine share its pages."""
-        return MappedArrays(self, Path(SparkFiles.getRootDirectory(), self.folder))
+    return b"".join([rows, directory.astype(np.int32), entries, counts])
 
 
 def write_shards(shards: DataFrame, folder: str) -> DataFrame:
@@ -63,38 +49,49 @@ def write_shards(shards: DataFrame, folder: str) -> DataFrame:
     return shards.sparkSession.read.schema(shards.schema).parquet(folder)
 
 
-def publish(shards: DataFrame, folder: str, shard_bits: int, width: int) -> HashArrays:
-    """Let tasks reach stored shards: in place on a mount, else by one copy per executor."""
-    store = FileSystem(shards.sparkSession, folder)
+def publish(spark: SparkSession, folder: str, shard_bits: int, width: int) -> Broadcast:
+    """Let tasks reach stored shards: in place on a mount, else by one copy per executor.
+
+    What is broadcast is only an unopened ``HashArrays``. A worker keeps it, and so its mappings,
+    from one task to the next.
+    """
+    store, context = FileSystem(spark, folder), spark.sparkContext
     if store.is_mounted:
-        return HashArrays(store.plain_path(folder), shard_bits, width)
-    shards.sparkSession.sparkContext.addFile(store.uri(folder), recursive=True)
-    return HashArrays(folder.rpartition("/")[2], shard_bits, width)
+        return context.broadcast(HashArrays(store.plain_path(folder), shard_bits, width))
+    context.addFile(store.uri(folder), recursive=True)
+    return context.broadcast(HashArrays(folder.rpartition("/")[2], shard_bits, width))
+
+
+class HashArrays:
+    """A stored table, whose shards are mapped on first use. A machine's workers share its pages.
 
+    ``folder`` is a path on a shared mount, or a name among the files that Spark has distributed.
+    """
 
-class MappedArrays:
-    def __init__(self, table: HashArrays, folder: Path):
-        if not folder.is_dir():
-            raise FileNotFoundError(f"this executor cannot reach {folder}")
-        self._table, self._folder = table, folder
+    def __init__(self, folder: str, shard_bits: int, width: int):
+        self._folder, self._shard_bits, self._width = folder, shard_bits, width
         self._shards: dict[int, _Shard | None] = {}
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
-        """A row of values for each hash; zeros for one that the table lacks."""
-        bits = self._table.shard_bits
-        buckets = (hashes >> (64 - bits)).astype(np.min_scalar_type((1 << bits) - 1))
-        order = np.argsort(buckets, kind="stable")
-        values = np.zeros((len(hashes), self._table.width))
-        for start, count in zip(*runs(buckets[order])):
-            asked = order[start : start + count]
-            if shard := self._shard(int(buckets[asked[0]])):
-                present, rows = shard.get(hashes[asked], bits)
-                values[asked[present]] = rows
-        return values
+        """A column of values for each hash; zeros for one that the table lacks.
+
+        Each distinct hash is looked up once, in order, so memory is read from front to back.
+        """
+        bits = self._shard_bits
+        asked, places = distinct(hashes)
+        buckets = asked >> (64 - bits)
+        rows = np.zeros((len(asked), self._width))
+        for start, count in zip(*runs(buckets)):
+            if shard := self._shard(int(buckets[start])):
+                rows[start : start + count] = shard.get(asked[start : start + count], bits)
+        return rows.take(places, axis=0).T
 
     def _shard(self, bucket: int) -> "_Shard | None":
         if bucket not in self._shards:
-            file = next(self._folder.glob(f"bucket={bucket}/part-*.parquet"), None)
+            folder = Path(SparkFiles.getRootDirectory(), self._folder)
+            if not folder.is_dir():
+                raise FileNotFoundError(f"this executor cannot reach {folder}")
+            file = next(folder.glob(f"bucket={bucket}/part-*.parquet"), None)
             self._shards[bucket] = file and _Shard(file)
         return self._shards[bucket]
 
@@ -106,29 +103,39 @@ class _Shard:
             mapped = mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ)
         end = cell.data_page_offset + cell.total_compressed_size
 
-        def previous(dtype, count: int) -> np.ndarray:
+        def previous(item_bytes: int, count: int) -> np.ndarray:
+            # Items of raw bytes need no alignment, which a cell in a Parquet file does not have.
             nonlocal end
-            end -= np.dtype(dtype).itemsize * count
-            return np.frombuffer(mapped, dtype, count, end)
+            end -= item_bytes * count
+            return np.frombuffer(mapped, f"V{item_bytes}", count, end)
 
-        self._size, n_rows, width = previous(np.int64, 3).tolist()
-        self._codes = previous(np.min_scalar_type(n_rows), self._size)
-        self._checks = previous(np.uint32, self._size)
-        self._directory = previous(np.int32, (1 << _slot_bits(self._size)) + 1)
-        self._rows = previous(np.float64, n_rows * width).reshape(n_rows, width)
+        self._size, n_rows, width = previous(8, 3).view(np.int64).tolist()
+        self._entry = _entry_type(n_rows)
+        self._entries = previous(self._entry.itemsize, self._size)
+        self._directory = previous(4, (1 << _slot_bits(self._size)) + 1)
+        self._rows = previous(8 * width, n_rows)
 
-    def get(self, hashes: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are present, and their values."""
+    def get(self, hashes: np.ndarray, shard_bits: int) -> np.ndarray:
+        """A row of values for each hash."""
         slots, checks = _slots_and_checks(hashes, shard_bits, self._size)
-        places, ends = self._directory[slots].astype(np.intp), self._directory[slots + 1]
-        moving = np.flatnonzero(places < ends)
-        while len(moving):
-            moving = moving[self._checks[places[moving]] < checks[moving]]
-            places[moving] += 1
-            moving = moving[places[moving] < ends[moving]]
-        present = np.flatnonzero(places < ends)
-        present = present[self._checks[places[present]] == checks[present]]
-        return present, self._rows[self._codes[places[present]]]
+        places, ends = (self._directory.take(at).view(np.int32) for at in (slots, slots + 1))
+        # A binary search of all slots at once, for the last check that is not too great.
+        left = ends - places
+        for _ in range(int(left.max() - 1).bit_length()):
+            half = left >> 1
+            places += half * (self._at(places + half)["check"] <= checks)
+            left -= half
+        found = self._at(places)
+        rows = self._rows.take(found["row"]).view(np.float64).reshape(len(hashes), -1)
+        rows[np.flatnonzero((left == 0) | (found["check"] != checks))] = 0
+        return rows
+
+    def _at(self, places: np.ndarray) -> np.ndarray:
+        return self._entries.take(places, mode="clip").view(self._entry)
+
+
+def _entry_type(n_rows: int) -> np.dtype:
+    return np.dtype([("check", np.uint32), ("row", np.min_scalar_type(n_rows))])
 
 
 def _slot_bits(size: int) -> int:

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrays import expand, offsets_of, runs
+from shiftledger.llm.arrays import distinct, expand, offsets_of
 from shiftledger.llm.hash_arrays import HashArrays, encode_shard, publish, write_shards
 from shiftledger.llm.packets import Packets, Records, bucket_bits, gathered
 from shiftledger.llm.text import AT_SPACES, Words, chunks, shingle_hashes
@@ -32,14 +33,14 @@ _VALUES = ("seen", "count", "total", "freed")
 
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 _BYTES_PER_NGRAM = 10
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 7 << 19
 
 
 @dataclass(frozen=True)
 class Order:
     """The n-grams of one length, their discounts for counts of 0 to 3, and sums over them all."""
 
-    table: HashArrays
+    table: Broadcast[HashArrays]
     discounts: np.ndarray
     n_grams: int
     seen: int
@@ -57,15 +58,14 @@ class _Tokens:
         words = Words(texts, AT_SPACES)
         lengths = words.counts + 2
         self.offsets = offsets_of(lengths)
-        self.text, self.place = expand(lengths)
-        self.left = lengths[self.text] - self.place
+        self.place = expand(lengths)[1].astype(np.int32)
+        self.left = np.repeat(lengths.astype(np.int32), lengths) - self.place
         self._hashes = np.where(self.place == 0, _BEGIN, _END)
         self._hashes[(self.place > 0) & (self.left > 1)] = words.hashes()
 
-    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the n-grams of a length start, and their hashes."""
-        starts = np.flatnonzero(self.left >= length)
-        return starts, shingle_hashes(self._hashes, self.offsets, length)[starts]
+    def from_each(self, length: int) -> np.ndarray:
+        """For each token, the hash of the n-gram that starts there, cut short at its text's end."""
+        return shingle_hashes(self._hashes, self.offsets, length)
 
 
 def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> list[Order]:
@@ -88,7 +88,7 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
         for length in range(order, 0, -1):
             path = f"{folder}/{unique_name(f'order-{length}')}"
             shards = write_shards(_count(texts, length, orders[0] if orders else None, bits), path)
-            orders.insert(0, _summarised(shards, publish(shards, path, bits, len(_VALUES))))
+            orders.insert(0, _summarised(shards, publish(spark, path, bits, len(_VALUES))))
     return orders
 
 
@@ -101,42 +101,11 @@ def score_documents(docs: DataFrame, model: list[Order], smoothing: float = 0.1)
     probability of one word. Null is an empty text, and other columns are ignored. A model of no
     texts gives everything probability 1.
     """
-    words = model[0]
-
-    def of_texts(texts: pa.Array, tables: list) -> dict[str, np.ndarray]:
-        tokens = _Tokens(texts)
-        seen, count, total, freed = tables[0].get(tokens.grams(1)[1]).T
-        uniform = 1 / (words.n_grams + 1)
-        plain = (seen + smoothing) / (words.seen + smoothing / uniform)
-        chance = np.full(len(seen), uniform)
-        if words.total:
-            chance = (count - words.discount(count) + words.freed * uniform) / words.total
-
-        for length, (order, table) in enumerate(zip(model[1:], tables[1:]), 2):
-            starts, hashes = tokens.grams(length)
-            has_context = total[starts] > 0
-            starts, last = starts[has_context], starts[has_context] + length - 1
-            _, count, next_total, next_freed = table.get(hashes[has_context]).T
-            kept = count - order.discount(count)
-            chance[last] = (kept + freed[starts] * chance[last]) / total[starts]
-            total, freed = np.zeros(len(seen)), np.zeros(len(seen))
-            total[starts], freed[starts] = next_total, next_freed
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(np.where(tokens.place > 0, values, 0), tokens.offsets[:-1])
-
-        return {
-            "n_tokens": np.diff(tokens.offsets) - 1,
-            "n_known": per_text(seen > 0),
-            "log10_probability": per_text(np.log10(chance)),
-            "unigram_log10_probability": per_text(np.log10(plain)),
-        }
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [order.table.open() for order in model]
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                columns = of_texts(batch["text"][chunk], tables)
+                columns = _scores(_Tokens(batch["text"][chunk]), model, smoothing)
                 yield pa.record_batch({"doc_id": batch["doc_id"][chunk], **columns})
 
     layout = (
@@ -148,28 +117,56 @@ def score_documents(docs: DataFrame, model: list[Order], smoothing: float = 0.1)
     return scored.withColumn("perplexity", perplexity)
 
 
+def _scores(tokens: _Tokens, model: list[Order], smoothing: float) -> dict[str, np.ndarray]:
+    """Each token's probability starts from the uniform one and is refined order by order."""
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        values[tokens.offsets[:-1]] = 0
+        return np.add.reduceat(values, tokens.offsets[:-1])
+
+    words = model[0]
+    uniform = 1 / (words.n_grams + 1)
+    seen, count, total, freed = words.table.value.get(tokens.from_each(1))
+    plain = per_text(np.log10((seen + smoothing) / (words.seen + smoothing / uniform)))
+    n_known, chance = per_text(seen > 0), np.full(len(seen), uniform)
+    if words.total:
+        chance = (count - words.discount(count) + words.freed * uniform) / words.total
+
+    for before, order in enumerate(model[1:], 1):
+        # An n-gram that would run past its text's end has no context in the order below.
+        _, count, *as_context = order.table.value.get(tokens.from_each(before + 1))
+        weight = (count - order.discount(count))[:-before] + freed[:-before] * chance[before:]
+        np.divide(weight, total[:-before], out=chance[before:], where=total[:-before] > 0)
+        total, freed = as_context
+    return {
+        "n_tokens": np.diff(tokens.offsets) - 1,
+        "n_known": n_known,
+        "log10_probability": per_text(np.log10(chance)),
+        "unigram_log10_probability": plain,
+    }
+
+
 def _count(texts: DataFrame, length: int, above: Order | None, bits: int) -> DataFrame:
     """The shards of one order, each with the sums that the whole order's statistics need."""
     sent = _VALUES if above else _VALUES[:1]
     packets = Packets({"hash": np.uint64, **dict.fromkeys(sent, np.float32)}, bits)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        longer = above and above.table.open()
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                yield _summed(_shares(_Tokens(batch["text"][chunk]), length, above, longer))
+                yield _shares(_Tokens(batch["text"][chunk]), length, above)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in map(_summed, gathered(occurrences(batches))):
-            yield packets.pack(records, records["hash"])
+        sums = map(_summed, gathered(occurrences(batches)))
+        return map(lambda records: packets.pack(records, records["hash"]), sums)
 
     def shard(received: pa.Table) -> pa.Table:
         grams = _summed(packets.unpack(received))
         grams.setdefault("count", grams["seen"])
-        values = np.zeros((len(grams["hash"]), len(_VALUES)), order="F")
-        for column, name in enumerate(_VALUES):
-            values[:, column] = np.round(grams.pop(name, 0), 6 if name == "freed" else 0)
-        seen, count = values[:, 0], values[:, 1]
+        values = np.zeros((len(_VALUES), len(grams["hash"])))
+        for value, name in zip(values, _VALUES):
+            value[:] = np.round(grams.pop(name, 0), 6 if name == "freed" else 0)
+        seen, count = values[:2]
         of_counts = np.bincount(np.minimum(count, 5).astype(np.intp), minlength=6)[1:]
         return pa.table(
             {
@@ -183,36 +180,27 @@ def _count(texts: DataFrame, length: int, above: Order | None, bits: int) -> Dat
     return grouped.applyInArrow(shard, "bucket long, data binary, sums array<long>")
 
 
-def _shares(tokens: _Tokens, length: int, above: Order | None, longer) -> Records:
+def _shares(tokens: _Tokens, length: int, above: Order | None) -> Records:
     """What each occurrence of an n-gram adds to its values."""
-    starts, hashes = tokens.grams(length)
     # The begin token alone is only ever a context.
-    seen = (tokens.place[starts] + length > 1).astype(float)
-    if above is None:
-        return {"hash": hashes, "seen": seen}
-
-    longer_starts, longer_hashes = tokens.grams(length + 1)
-    longer_seen, longer_count = longer.get(longer_hashes).T[:2]
-    count, total, freed = np.zeros((3, len(tokens.place)))
-    # An n-gram that opens a text cannot be continued to the left, so it keeps its plain count.
-    count[starts] = seen
-    count[longer_starts + 1] = 1 / longer_seen
-    total[longer_starts] = longer_count / longer_seen
-    freed[longer_starts] = above.discount(longer_count) / longer_seen
-    return {"hash": hashes, "seen": seen} | {
-        name: shares[starts] for name, shares in zip(_VALUES[1:], (count, total, freed))
-    }
+    shares = {"seen": tokens.place + length > 1}
+    if above:
+        longer_seen, longer_count = above.table.value.get(tokens.from_each(length + 1))[:2]
+        part = 1 / np.maximum(longer_seen, 1)
+        # An n-gram that opens a text cannot be continued to the left, so it keeps its plain count.
+        shares["count"] = np.where(tokens.place == 0, shares["seen"], np.roll(part, 1))
+        shares["total"] = longer_count * part
+        shares["freed"] = above.discount(longer_count) * part
+    whole = tokens.left >= length
+    values = {name: share.astype(np.float32)[whole] for name, share in shares.items()}
+    return {"hash": tokens.from_each(length)[whole], **values}
 
 
 def _summed(records: Records) -> Records:
     """One record for each distinct hash, in order of hash."""
-    order = np.argsort(records["hash"])
-    hashes = records["hash"][order]
-    starts, lengths = runs(hashes)
-    group = np.empty(len(order), np.intp)
-    group[order] = np.repeat(np.arange(len(starts)), lengths)
-    sums = {name: np.bincount(group, records[name]) for name in _VALUES if name in records}
-    return {"hash": hashes[starts], **sums}
+    hashes, places = distinct(records["hash"])
+    sums = {name: np.bincount(places, records[name]) for name in _VALUES if name in records}
+    return {"hash": hashes, **sums}
 
 
 def _summarised(shards: DataFrame, table: HashArrays) -> Order:

@@ -31,10 +31,10 @@ def gathered(parts: Iterable[Records]) -> Iterator[Records]:
         held.append(part)
         size += len(next(iter(part.values())))
         if size >= RECORDS_IN_MEMORY:
-            full, held, size = _joined(held), [], 0
-            yield full
+            size = 0
+            yield _drained(held)
     if size:
-        yield _joined(held)
+        yield _drained(held)
 
 
 def take(records: Records, chosen: np.ndarray) -> Records:
@@ -73,5 +73,8 @@ class Packets:
         }
 
 
-def _joined(parts: list[Records]) -> Records:
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+def _drained(parts: list[Records]) -> Records:
+    """Join parts field by field, letting go of each as it is copied."""
+    joined = {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
+    parts.clear()
+    return joined
