@@ -11,11 +11,18 @@ from shiftledger.concurrency import run_together
 from shiftledger.functions.dates import Period, month_start
 from shiftledger.functions.values import any_of, total
 from shiftledger.operators.broadcast import broadcast_if_small
-from shiftledger.operators.detail import daily_detail
+from shiftledger.operators.detail import DETAIL_COLUMNS, daily_detail
 from shiftledger.operators.export_lines import export_line
 from shiftledger.operators.frames import in_batches, union_all
 from shiftledger.plans.exports.period import file_name, file_stamp
-from shiftledger.schemas import ATTENDANCE_FEED, EMPLOYEE_FEED, EXPORT_REQUESTS, FEEDS, Feed
+from shiftledger.schemas import (
+    ATTENDANCE_FEED,
+    DAY_KEY,
+    EMPLOYEE_FEED,
+    EXPORT_REQUESTS,
+    FEEDS,
+    Feed,
+)
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.filesystem import FileSystem
 from shiftledger.sources.text_reader import read_monthly_folders
@@ -63,14 +70,20 @@ def export_monthly_folders(
         )
     )
     file_no = F.col("first_file") + F.pmod(F.xxhash64("employee_id"), F.col("files"))
+    # The tables are stacked and not joined, so the one shuffle also takes each day to its file.
+    attendances, *shifts = data.daily_tables()
     lines = (
-        daily_detail(*data.daily_tables())
-        .select("employee_id", month_start(), export_line(ATTENDANCE_FEED))
+        union_all([attendances.withColumn("is_recorded", F.lit(True)), *shifts])
+        .select("*", month_start())
         .join(months, "month_start")
-        .select("month_start", file_no.cast("int").alias("file_no"), "line_text")
+        .withColumn("file_no", file_no.cast("int"))
+        .repartitionById(max(months.agg(total("files")).first()[0], 1), "file_no")
+        .groupBy("month_start", "file_no", *DAY_KEY)
+        .agg(*(F.max(name).alias(name) for name in ("is_recorded", *DETAIL_COLUMNS[2:])))
+        .where("is_recorded")
+        .select("month_start", "file_no", export_line(ATTENDANCE_FEED))
     )
-    file_count = months.agg(total("files")).first()[0]
-    write_monthly_folders(lines, file_count, ATTENDANCE_FEED.header, folder)
+    write_monthly_folders(lines, ATTENDANCE_FEED.header, folder)
     return read_monthly_folders(spark, folder, ATTENDANCE_FEED.header)
 
 

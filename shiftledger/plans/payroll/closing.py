@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import month_start
 from shiftledger.functions.values import any_of, or_zero, totals, worked
-from shiftledger.operators.detail import join_days
-from shiftledger.operators.merge import fields_of, last_line, merge_lines, packed
+from shiftledger.operators.frames import union_all
+from shiftledger.operators.merge import fields_of, last_line, last_lines, packed
 from shiftledger.plans.archive import Archive
 from shiftledger.schemas import (
     ATTENDANCE_FEED,
@@ -29,11 +29,9 @@ def monthly_payroll_totals(
     Inactive and unknown employees stay in, so that the totals add up to the attendance table.
     """
     archive = Archive(spark, data_dir)
-    # The schedules need every day shuffled anyway, and their join reuses the merge's shuffle.
-    days = merge_lines(ATTENDANCES, archive.attendances, archive.accepted(ATTENDANCE_FEED))
     months = (
-        join_days(days, archive.work_schedules)
-        .groupBy("employee_id", month_start())
+        _imported_days(archive)
+        .groupBy(*MONTH_KEY)
         .agg(
             F.count("*").alias("recorded_days"),
             F.count_if(worked()).alias("worked_days"),
@@ -116,3 +114,25 @@ def _by_day(days: DataFrame, name: str, *columns: str) -> DataFrame:
     return days.groupBy("employee_id", month_start()).agg(
         F.map_from_entries(F.collect_list(entry)).alias(name)
     )
+
+
+def _imported_days(archive: Archive) -> DataFrame:
+    """The imported durations and the scheduled break of each day, laid out by employee and month.
+
+    The three sources are stacked and not joined, so one shuffle serves the days and their months.
+    An accepted line has no null duration, so it always takes the place of a stored one.
+    """
+    sent = last_lines(archive.accepted(ATTENDANCE_FEED), DAY_KEY, DURATIONS)
+    sent = sent.withColumnsRenamed({name: f"sent_{name}" for name in DURATIONS})
+    recorded = union_all([archive.attendances, sent]).withColumn("is_recorded", F.lit(True))
+    return (
+        union_all([recorded, archive.work_schedules])
+        .select("*", month_start())
+        .repartition(*MONTH_KEY)
+        .groupBy(*MONTH_KEY, "attendance_date")
+        .agg(
+            *(F.max(name).alias(name) for name in ("is_recorded", "breaking_minutes")),
+            *(F.coalesce(F.max(f"sent_{name}"), F.max(name)).alias(name) for name in DURATIONS),
+        )
+        .where("is_recorded")
+    )

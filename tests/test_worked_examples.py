@@ -441,7 +441,10 @@ EXAMPLES = {
             ("employees", "H0001232", None, "value_changed", "family_name", "a\tb", "a,b"),
             ("employees", "x", None, "row_lost", None, None, None),
             ("timecards", "H0001232", JUNE, "row_lost", None, None, None),
-            ("work_schedules", "H0001232", MAY, "value_changed", "scheduled_end_time", "-1:-3", None),
+            (
+                *("work_schedules", "H0001232", MAY),
+                *("value_changed", "scheduled_end_time", "-1:-3", None),
+            ),
         ],
     ),
 }
