@@ -48,7 +48,7 @@ def test_an_archived_delivery_can_be_previewed_and_then_loaded(call, tmp_path):
     warehouse = tmp_path / "warehouse"
     write_delivery(tmp_path)
 
-    call(f"init --data {data} --warehouse {warehouse}")
+    call(f"init --adopt --data {data} --warehouse {warehouse}")
     call(f"archive --warehouse {warehouse} --folder {tmp_path} {FILES}")
     assert "attendance_type_code" in call(f"run attendance_import_preview --data {warehouse}")[1]
     assert "COMMITTED" in call(f"run import_run_report --data {warehouse} --output {warehouse}")[1]
