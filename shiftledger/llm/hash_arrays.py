@@ -100,7 +100,7 @@ class _Shard:
     def __init__(self, file: Path):
         cell = pq.read_metadata(file).row_group(0).column(0)
         with file.open("rb") as opened:
-            mapped = mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ)
+            mapped = mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
         end = cell.data_page_offset + cell.total_compressed_size
 
         def previous(item_bytes: int, count: int) -> np.ndarray:
