@@ -42,12 +42,12 @@ class Archive(Dataset):
         """The deliveries with two right headers. Broadcast, so a huge delivery skews nothing."""
         return self.valid_among(F.lit(True))
 
-    def valid_among(self, chosen: Column) -> DataFrame:
+    def valid_among(self, chosen: Column, scratch: str | None = None) -> DataFrame:
         """The valid deliveries whose ID meets a condition, which reaches the scans."""
         lines = {feed: rows.where(chosen) for feed, rows in self.raw_lines.items()}
         checked = headers.with_file_statuses(self.deliveries.where(chosen), lines)
         valid = checked.where(headers.is_valid_delivery())
-        return broadcast_if_small(valid.select(*DELIVERIES.columns))
+        return broadcast_if_small(valid.select(*DELIVERIES.columns), scratch)
 
     def admitted(self, feed: Feed) -> DataFrame:
         """The raw data lines of valid deliveries."""

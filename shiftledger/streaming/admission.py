@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.concurrency import run_together
 from shiftledger.functions.fields import line_text
-from shiftledger.operators.broadcast import broadcast_if_small
+from shiftledger.operators.broadcast import hint_if_small
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.headers import data_lines
 from shiftledger.operators.parse import accepted, parse_lines, rejected
@@ -100,7 +100,7 @@ def _apply(arrived: DataFrame, warehouse: Warehouse) -> None:
     lines = release(
         data_lines(arrived).select(*QUARANTINE.columns),
         warehouse,
-        lambda chosen: broadcast_if_small(decided.where(chosen)),
+        lambda chosen: hint_if_small(decided.where(chosen)),
     )
     reason = F.when(F.col("status") == "refused", REFUSED).otherwise(F.col("reason"))
     lines = lines.withColumn("reason", reason)

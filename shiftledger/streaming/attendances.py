@@ -47,7 +47,7 @@ def import_job(landing: Landing, archive_dir: str) -> StreamJob:
     """
     feed = ATTENDANCE_FEED
 
-    def apply(lines: DataFrame, warehouse: Warehouse) -> None:
+    def apply(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
         good = accepted(lines)
         bad = rejected(lines).withColumn("file_name", F.col(feed.file_column))
         writes = [
@@ -67,8 +67,8 @@ def distinct_records_job(landing: Landing, archive_dir: str) -> StreamJob:
     just the archived lines of the same employees and months.
     """
 
-    def apply(lines: DataFrame, warehouse: Warehouse) -> None:
-        people = broadcast_if_small(lines.select("employee_id").distinct())
+    def apply(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
+        people = broadcast_if_small(lines.select("employee_id").distinct(), scratch)
         archived = warehouse.read(DISTINCT_RECORDS, warehouse.parts_of(DISTINCT_RECORDS, lines))
         archived = archived.join(people, "employee_id", "left_semi")
         firsts = lines.groupBy("line_text").agg(F.min(F.struct(*LINE_KEY, *DAY_KEY)).alias("first"))

@@ -1,6 +1,7 @@
 """Hold arriving lines back until something is known about their delivery."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from shiftledger.plans.archive import Archive
 from shiftledger.schemas import Table
 from shiftledger.sources.warehouse import Warehouse
+from shiftledger.sources.workspace import scratch_folder
 from shiftledger.streaming.job import StreamJob
 
 _WAITING = "waiting_deliveries"
@@ -47,16 +49,18 @@ def release(
 
 
 def feed_job(
-    lines: DataFrame, archive_dir: str, apply: Callable[[DataFrame, Warehouse], None]
+    lines: DataFrame, archive_dir: str, apply: Callable[[DataFrame, Warehouse, str], None]
 ) -> StreamJob:
     """A job that applies the lines of valid deliveries, as each batch finds them in an archive.
 
     Lines may land before their delivery and its two headers are in ``archive_dir``. They then take
-    effect with the first batch after that.
+    effect with the first batch after that. ``apply`` also gets a work folder that ends with the
+    batch, so that a stream can run for years.
     """
 
     def apply_valid(arrived: DataFrame, warehouse: Warehouse) -> None:
-        archive = Archive(warehouse.spark, archive_dir)
-        apply(release(arrived, warehouse, archive.valid_among), warehouse)
+        with scratch_folder(warehouse.spark) as scratch:
+            valid = partial(Archive(warehouse.spark, archive_dir).valid_among, scratch=scratch)
+            apply(release(arrived, warehouse, valid), warehouse, scratch)
 
     return StreamJob(lines, apply_valid)

@@ -56,9 +56,9 @@ def overtime_alerts_job(landing: Landing, archive_dir: str) -> StreamJob:
     return feed_job(lines.select(*LINE_KEY, *DAY_KEY, *DAILY_OVERTIME.values), archive_dir, _apply)
 
 
-def _apply(lines: DataFrame, warehouse: Warehouse) -> None:
+def _apply(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
     parts = warehouse.parts_of(DAILY_OVERTIME, lines)
-    people = broadcast_if_small(lines.select("employee_id").distinct())
+    people = broadcast_if_small(lines.select("employee_id").distinct(), scratch)
 
     def theirs(table: Table) -> DataFrame:
         return warehouse.read(table, parts).join(people, "employee_id", "left_semi")

@@ -8,6 +8,7 @@ from shiftledger.operators.frames import union_all
 from shiftledger.plans.archive import Archive
 from shiftledger.schemas import FEEDS, Table
 from shiftledger.sources.warehouse import Warehouse
+from shiftledger.sources.workspace import scratch_folder
 from shiftledger.streaming.backfill import Backfill
 from shiftledger.streaming.job import Landing, StreamJob
 
@@ -43,8 +44,9 @@ def reject_monitor_job(landing: Landing, archive_dir: str) -> StreamJob:
     """
 
     def apply(files: DataFrame, warehouse: Warehouse) -> None:
-        deliveries = Archive(warehouse.spark, archive_dir).valid_deliveries
-        warehouse.replace(REJECT_RATES, _rates(files.join(deliveries, "delivery_id")))
+        with scratch_folder(warehouse.spark) as scratch:
+            deliveries = Archive(warehouse.spark, archive_dir).valid_among(F.lit(True), scratch)
+            warehouse.replace(REJECT_RATES, _rates(files.join(deliveries, "delivery_id")))
 
     lines = union_all(
         landing.parsed(feed).select(F.lit(feed.name).alias("feed"), "delivery_id", "reason")

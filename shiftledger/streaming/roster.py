@@ -44,7 +44,7 @@ def roster_job(landing: Landing, archive_dir: str) -> StreamJob:
     return feed_job(lines.select(*LINE_KEY, "employee_id", *EMPLOYEES.values), archive_dir, _apply)
 
 
-def _apply(lines: DataFrame, warehouse: Warehouse) -> None:
+def _apply(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
     received_at = F.col("received_at")
     reports = lines.withColumns(
         {
