@@ -20,40 +20,49 @@ def salt(identity: Sequence[str], slices: Column | int) -> Column:
 
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], identity: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    made_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key. ``identity`` tells a key's rows apart.
+    """Left-join ``lookup``, which has few rows per key. ``identity`` tells a key's rows apart.
 
     A hot key's rows are cut into slices of even size, and its lookup row is repeated for each.
-    Finding the hot keys takes a pass over ``rows``, so pass a stored or materialized frame.
+    Finding the hot keys takes a pass over ``rows``, so pass a stored or materialized frame. If
+    they are aggregates, pass the stored rows that they are ``made_of``, to be counted instead.
     """
     keys = list(keys)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    counts = (rows if made_of is None else made_of).groupBy(*keys).agg(F.count("*").alias("key_rows"))
     crowded = materialize(counts.where(F.col("key_rows") > ROWS_PER_SLICE))
     crowded_rows = crowded.agg(F.sum("key_rows")).first()[0]
     if crowded_rows is None:
         return rows.join(lookup, keys, "left")
     slices = F.ceil(F.col("key_rows") / max(ROWS_PER_SLICE, crowded_rows / MAX_SLICES)).cast("int")
     hot = F.broadcast(
-        crowded.where(slices > 1).select(F.struct(*keys).alias("hot_key"), slices.alias("slices"))
+        crowded.where(slices > 1).select(F.struct(*keys).alias("hot_key"), slices.alias("salts"))
     )
 
     def with_slices(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.struct(*keys) == F.col("hot_key"), "left").fillna(1, "slices")
+        return side.join(hot, F.struct(*keys) == F.col("hot_key"), "left").fillna(1, "salts")
 
-    sliced = with_slices(rows).select(*rows.columns, salt(identity, F.col("slices")))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("salt")
+    sliced = with_slices(rows).select(*rows.columns, salt(identity, F.col("salts")))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     repeated = with_slices(lookup).select(*lookup.columns, every_slice)
     return sliced.join(repeated, [*keys, "salt"], "left").drop("salt")
 
 
 def spread_lookup(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], identity: Sequence[str]
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    made_of: DataFrame | None = None,
 ) -> DataFrame:
     """As ``salted_lookup``, but a stored lookup that is small is broadcast and nothing shuffled."""
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), "left")
-    return salted_lookup(rows, stored, keys, identity)
+    return salted_lookup(rows, stored, keys, identity, made_of)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
