@@ -116,10 +116,14 @@ class Words:
         letters = self._bytes[self._starts[words][word] + place]
         return strings(letters, offsets_of(self._lengths[words]))
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of ``length`` bytes or more, and a hash of those first bytes, eight at most."""
+        words = np.flatnonzero(self._lengths >= length)
+        return words, scramble(self._eight_bytes()[self._starts[words]] & _LOW_BYTES[length])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, computed from eight bytes at a time."""
-        eight = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        starts, lengths = self._starts, self._lengths
+        eight, starts, lengths = self._eight_bytes(), self._starts, self._lengths
         heads = eight[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = scramble(heads + lengths.view(np.uint64) * GOLDEN)
 
@@ -132,6 +136,10 @@ class Words:
         hashes[long] = scramble(hashes[long] + np.add.reduceat(tails, offsets_of(pieces)[:-1]))
         return hashes
 
+    def _eight_bytes(self) -> np.ndarray:
+        """The eight bytes from each place on, as a number."""
+        return np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
+
 
 def shingle_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """For each word, a hash of the ``width`` words from it on, or as many as its text has left."""

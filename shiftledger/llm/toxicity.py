@@ -19,9 +19,14 @@ from shiftledger.sources.workspace import materialize, releasing_shuffles, scrat
 # How far apart the two words of a pair stand: a bigram, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
 
+# A word also counts as its first so many bytes, so that its inflected forms are learnt together.
+STEM_BYTES = range(4, 9)
+
 # A feature's share of toxic texts starts out as that of so many average texts.
 _PRIOR_TEXTS = 4
-_BYTES_PER_FEATURE = 2
+# The log odds, before any text is seen, that a feature says nothing about the label.
+_NEUTRAL_LOG_ODDS = 5
+_BYTES_PER_FEATURE = 1
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,7 @@ def train_toxicity(
 
     It learns from at most ``max_per_label`` documents of each label, drawn by hash of ``doc_id``,
     and from at most ``max_features`` features, the most widespread of those in two texts or more.
-    A feature counts by its log odds ratio (Wang and Manning, 2012), so that the hundreds of
-    neutral words in a text do not drown the few that matter.
+    The features are words, their stems, bigrams and skip-grams.
 
     Null IDs and labels teach nothing. An ID with both labels is toxic, and one with several texts
     stands for the least. Without any example, every text scores 0.5.
@@ -54,19 +58,15 @@ def train_toxicity(
     spark = docs.sparkSession
     with scratch_folder(spark) as scratch, releasing_shuffles(spark):
         sample = materialize(_sample(docs, labels, max_per_label, scratch), scratch)
-        n, n_toxic, text_bytes = sample.agg(
-            F.count("*"), F.count_if(F.col("toxic") == 1), F.sum(F.octet_length("text"))
-        ).first()
+        text_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0]
         counted = materialize(_feature_counts(sample, text_bytes or 0), scratch)
         counts = most_frequent(counted, "texts", max_features).toArrow()
 
         features = counts["feature"].to_numpy().view(np.uint64)
         order = np.argsort(features)
         texts, toxic = (counts[name].to_numpy()[order] for name in ("texts", "toxic"))
-        usual = (n_toxic + 1) / (n + 2)
-        share = (toxic + _PRIOR_TEXTS * usual) / (texts + _PRIOR_TEXTS)
         # The bias is a last feature that every text has.
-        values = np.append(np.abs(np.log(share / (1 - share) * (1 - usual) / usual)), 1.0)
+        values = np.append(_feature_values(texts, toxic), 1.0)
         weights = _fit(sample, features[order], values, epochs, learner) * values
     kept = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[order[kept]], weights[kept], float(weights[-1]))
@@ -82,11 +82,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(_score(docs, model) < threshold)
 
 
+def _feature_values(texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """What each feature counts, given how many ``texts`` have it and how many of them are toxic.
+
+    It is the log odds ratio (Wang and Manning, 2012), so that hundreds of neutral words do not
+    drown the few that matter, times the probability that this ratio is more than chance.
+    """
+    usual = (toxic.sum() + 1) / (texts.sum() + 2)
+    share = (toxic + _PRIOR_TEXTS * usual) / (texts + _PRIOR_TEXTS)
+    if_toxic, if_clean = np.log(share / usual), np.log((1 - share) / (1 - usual))
+    evidence = toxic * if_toxic + (texts - toxic) * if_clean
+    return np.abs(if_toxic - if_clean) * sigmoid(evidence - _NEUTRAL_LOG_ODDS)
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a word or a pair of words: the number of its text, and its hash."""
+    """Every occurrence of a word, stem or pair of words: the number of its text, and its hash."""
     words = Words(texts, AT_PUNCTUATION)
     hashes, text = words.hashes(), np.repeat(np.arange(len(texts), dtype=np.int32), words.counts)
     owners, features = [text], [hashes]
+    for stemmed, stems in map(words.stems, STEM_BYTES):
+        owners.append(text[stemmed])
+        features.append(stems)
     for distance in PAIR_DISTANCES:
         together = text[:-distance] == text[distance:]
         pairs = hashes[:-distance] * GOLDEN + hashes[distance:] + distance

@@ -31,6 +31,16 @@ def test_a_skip_gram_is_learnt_from_a_bounded_sample(spark):
     assert (kept.columns, kept.count()) == (docs.columns, len(scores) - 3)
 
 
+def test_a_new_form_of_an_insult_is_known_by_its_stem(spark):
+    rng = random.Random(0)
+    texts = [f"{prose(rng, 30, 300)} {'blarg' if n % 4 == 0 else 'snork'}{n}" for n in range(200)]
+    labels = table(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(200)])
+    model = train_toxicity(documents(spark, list(enumerate(texts))), labels)
+
+    docs = documents(spark, [(1, "you blargish one"), (2, "you snorkish one"), (3, "a blank")])
+    assert rows_of(drop_toxic(docs, model, 0.7), "doc_id") == [(2,), (3,)]
+
+
 def test_without_labels_every_text_scores_one_half(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     model = train_toxicity(docs, table(spark, LABELS, []))
