@@ -70,7 +70,7 @@ class HashArrays:
 
     def __init__(self, folder: str, shard_bits: int, width: int):
         self._folder, self._shard_bits, self._width = folder, shard_bits, width
-        self._shards: dict[int, _Shard | None] = {}
+        self._shards: dict[int, Shard | None] = {}
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """A column of values for each hash; zeros for one that the table lacks.
@@ -86,28 +86,27 @@ class HashArrays:
                 rows[start : start + count] = shard.get(asked[start : start + count], bits)
         return rows.take(places, axis=0).T
 
-    def _shard(self, bucket: int) -> "_Shard | None":
+    def _shard(self, bucket: int) -> "Shard | None":
         if bucket not in self._shards:
             folder = Path(SparkFiles.getRootDirectory(), self._folder)
             if not folder.is_dir():
                 raise FileNotFoundError(f"this executor cannot reach {folder}")
             file = next(folder.glob(f"bucket={bucket}/part-*.parquet"), None)
-            self._shards[bucket] = file and _Shard(file)
+            self._shards[bucket] = file and Shard(_mapped(file))
         return self._shards[bucket]
 
 
-class _Shard:
-    def __init__(self, file: Path):
-        cell = pq.read_metadata(file).row_group(0).column(0)
-        with file.open("rb") as opened:
-            mapped = mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
-        end = cell.data_page_offset + cell.total_compressed_size
+class Shard:
+    """A shard's arrays, read in place from bytes that end where it ends."""
+
+    def __init__(self, data: memoryview | bytes):
+        end = len(data)
 
         def previous(item_bytes: int, count: int) -> np.ndarray:
             # Items of raw bytes need no alignment, which a cell in a Parquet file does not have.
             nonlocal end
             end -= item_bytes * count
-            return np.frombuffer(mapped, f"V{item_bytes}", count, end)
+            return np.frombuffer(data, f"V{item_bytes}", count, end)
 
         self._size, n_rows, width = previous(8, 3).view(np.int64).tolist()
         self._entry = _entry_type(n_rows)
@@ -134,6 +133,14 @@ class _Shard:
         return self._entries.take(places, mode="clip").view(self._entry)
 
 
+def _mapped(file: Path) -> memoryview:
+    """A shard's file up to the end of its cell."""
+    cell = pq.read_metadata(file).row_group(0).column(0)
+    with file.open("rb") as opened:
+        mapped = mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
+    return memoryview(mapped)[: cell.data_page_offset + cell.total_compressed_size]
+
+
 def _entry_type(n_rows: int) -> np.dtype:
     return np.dtype([("check", np.uint32), ("row", np.min_scalar_type(n_rows))])
 

@@ -6,21 +6,22 @@ Orders are counted from the highest down, each in one pass and one shuffle by th
 hash. No n-gram is pruned. What Kneser-Ney needs to know about *distinct* longer n-grams comes from
 the table of the order above: each of the c occurrences of a longer n-gram adds one c-th. Nothing
 is ever grouped by context, so a word that precedes a third of all others is no hot key.
+A table too large for a machine is not mapped but asked through a shuffle; see ``lookups``.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import distinct, expand, offsets_of
-from shiftledger.llm.hash_arrays import HashArrays, encode_shard, publish, write_shards
+from shiftledger.llm.hash_arrays import encode_shard
+from shiftledger.llm.lookups import Chunks, Lookup, StoredTable, map_with_lookups, store_table
 from shiftledger.llm.packets import Packets, Records, bucket_bits, gathered
-from shiftledger.llm.text import AT_SPACES, Words, chunks, shingle_hashes
+from shiftledger.llm.text import AT_SPACES, Words, shingle_hashes
 from shiftledger.sources.filesystem import FileSystem
 from shiftledger.sources.workspace import new_folder, releasing_shuffles, unique_name
 
@@ -33,14 +34,13 @@ _VALUES = ("seen", "count", "total", "freed")
 
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 _BYTES_PER_NGRAM = 10
-_CHUNK_BYTES = 7 << 19
 
 
 @dataclass(frozen=True)
 class Order:
     """The n-grams of one length, their discounts for counts of 0 to 3, and sums over them all."""
 
-    table: Broadcast[HashArrays]
+    table: StoredTable | None
     discounts: np.ndarray
     n_grams: int
     seen: int
@@ -50,6 +50,10 @@ class Order:
     def discount(self, counts: np.ndarray) -> np.ndarray:
         return self.discounts[np.minimum(counts, 3).astype(np.intp)]
 
+    def for_tasks(self) -> "Order":
+        """The numbers alone. Tasks reach the table through a lookup."""
+        return replace(self, table=None)
+
 
 class _Tokens:
     """The words of some texts, each text between a begin and an end token."""
@@ -87,13 +91,13 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
     with releasing_shuffles(spark):
         for length in range(order, 0, -1):
             path = f"{folder}/{unique_name(f'order-{length}')}"
-            shards = write_shards(_count(texts, length, orders[0] if orders else None, bits), path)
-            orders.insert(0, _summarised(shards, publish(spark, path, bits, len(_VALUES))))
+            shards = _count(texts, length, orders[0] if orders else None, bits)
+            orders.insert(0, _summarised(store_table(shards, path, bits, len(_VALUES))))
     return orders
 
 
 def score_documents(docs: DataFrame, model: list[Order], smoothing: float = 0.1) -> DataFrame:
-    """Score every row's whole text, without a shuffle.
+    """Score every row's whole text, without a shuffle if workers can map the model.
 
     Returns ``doc_id``, ``n_tokens`` with the end token, ``n_known`` of them seen in training, the
     model's ``log10_probability`` and ``perplexity``, and ``unigram_log10_probability``, the same
@@ -101,23 +105,29 @@ def score_documents(docs: DataFrame, model: list[Order], smoothing: float = 0.1)
     probability of one word. Null is an empty text, and other columns are ignored. A model of no
     texts gives everything probability 1.
     """
+    orders = [order.for_tasks() for order in model]
+
+    def wanted(texts: pa.Array) -> Iterator[np.ndarray]:
+        return map(_Tokens(texts).from_each, range(1, len(orders) + 1))
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                columns = _scores(_Tokens(batch["text"][chunk]), model, smoothing)
-                yield pa.record_batch({"doc_id": batch["doc_id"][chunk], **columns})
+    def scores(chunks: Chunks) -> Iterator[pa.RecordBatch]:
+        for chunk, lookups in chunks:
+            columns = _scores(_Tokens(chunk["text"]), orders, lookups, smoothing)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **columns})
 
     layout = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, "
         "log10_probability double, unigram_log10_probability double"
     )
     perplexity = F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens"))
-    scored = docs.select("doc_id", "text").mapInArrow(scores, layout)
+    tables = [order.table for order in model]
+    scored = map_with_lookups(docs.select("doc_id", "text"), tables, wanted, scores, layout)
     return scored.withColumn("perplexity", perplexity)
 
 
-def _scores(tokens: _Tokens, model: list[Order], smoothing: float) -> dict[str, np.ndarray]:
+def _scores(
+    tokens: _Tokens, model: list[Order], lookups: list[Lookup], smoothing: float
+) -> dict[str, np.ndarray]:
     """Each token's probability starts from the uniform one and is refined order by order."""
 
     def per_text(values: np.ndarray) -> np.ndarray:
@@ -126,7 +136,7 @@ def _scores(tokens: _Tokens, model: list[Order], smoothing: float) -> dict[str,
 
     words = model[0]
     uniform = 1 / (words.n_grams + 1)
-    seen, count, total, freed = words.table.value.get(tokens.from_each(1))
+    seen, count, total, freed = lookups[0](tokens.from_each(1))
     plain = per_text(np.log10((seen + smoothing) / (words.seen + smoothing / uniform)))
     n_known, chance = per_text(seen > 0), np.full(len(seen), uniform)
     if words.total:
@@ -134,7 +144,7 @@ def _scores(tokens: _Tokens, model: list[Order], smoothing: float) -> dict[str,
 
     for before, order in enumerate(model[1:], 1):
         # An n-gram that would run past its text's end has no context in the order below.
-        _, count, *as_context = order.table.value.get(tokens.from_each(before + 1))
+        _, count, *as_context = lookups[before](tokens.from_each(before + 1))
         weight = (count - order.discount(count))[:-before] + freed[:-before] * chance[before:]
         np.divide(weight, total[:-before], out=chance[before:], where=total[:-before] > 0)
         total, freed = as_context
@@ -150,14 +160,17 @@ def _count(texts: DataFrame, length: int, above: Order | None, bits: int) -> Dat
     """The shards of one order, each with the sums that the whole order's statistics need."""
     sent = _VALUES if above else _VALUES[:1]
     packets = Packets({"hash": np.uint64, **dict.fromkeys(sent, np.float32)}, bits)
+    tables, longer = ([above.table], above.for_tasks()) if above else ([], None)
+
+    def wanted(texts: pa.Array) -> list[np.ndarray]:
+        return [_Tokens(texts).from_each(length + 1)]
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                yield _shares(_Tokens(batch["text"][chunk]), length, above)
+    def occurrences(chunks: Chunks) -> Iterator[Records]:
+        for chunk, lookups in chunks:
+            yield _shares(_Tokens(chunk["text"]), length, longer, lookups)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = map(_summed, gathered(occurrences(batches)))
+    def send(chunks: Chunks) -> Iterator[pa.RecordBatch]:
+        sums = map(_summed, gathered(occurrences(chunks)))
         return map(lambda records: packets.pack(records, records["hash"]), sums)
 
     def shard(received: pa.Table) -> pa.Table:
@@ -176,16 +189,16 @@ def _count(texts: DataFrame, length: int, above: Order | None, bits: int) -> Dat
             }
         )
 
-    grouped = texts.mapInArrow(send, packets.schema).groupBy("bucket")
+    grouped = map_with_lookups(texts, tables, wanted, send, packets.schema).groupBy("bucket")
     return grouped.applyInArrow(shard, "bucket long, data binary, sums array<long>")
 
 
-def _shares(tokens: _Tokens, length: int, above: Order | None) -> Records:
+def _shares(tokens: _Tokens, length: int, above: Order | None, lookups: list[Lookup]) -> Records:
     """What each occurrence of an n-gram adds to its values."""
     # The begin token alone is only ever a context.
     shares = {"seen": tokens.place + length > 1}
     if above:
-        longer_seen, longer_count = above.table.value.get(tokens.from_each(length + 1))[:2]
+        longer_seen, longer_count = lookups[0](tokens.from_each(length + 1))[:2]
         part = 1 / np.maximum(longer_seen, 1)
         # An n-gram that opens a text cannot be continued to the left, so it keeps its plain count.
         shares["count"] = np.where(tokens.place == 0, shares["seen"], np.roll(part, 1))
@@ -203,8 +216,8 @@ def _summed(records: Records) -> Records:
     return {"hash": hashes, **sums}
 
 
-def _summarised(shards: DataFrame, table: HashArrays) -> Order:
-    sums = shards.agg(*(F.sum(F.col("sums")[index]) for index in range(7))).first()
+def _summarised(table: StoredTable) -> Order:
+    sums = table.shards.agg(*(F.sum(F.col("sums")[index]) for index in range(7))).first()
     seen, total, *of_counts = (value or 0 for value in sums)
     discounts = np.array([0, *_discounts(of_counts)])
     freed = float(discounts[[1, 2, 3, 3, 3]] @ of_counts)
