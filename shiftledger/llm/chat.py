@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators.broadcast import broadcast_if_small
+from shiftledger.operators.skew import spread_lookup
+from shiftledger.sources.workspace import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -62,9 +63,13 @@ def rotate_perspectives(
     speakers = turns.where(F.col("role") != SYSTEM).select(
         "conversation", F.col("role").alias("speaker")
     )
-    views = _parts(turns, turns_per_part).join(
-        broadcast_if_small(speakers.distinct()), "conversation"
-    )
+    views = spread_lookup(
+        _parts(turns, turns_per_part),
+        materialize(speakers.distinct()),
+        ["conversation"],
+        ["part"],
+        made_of=turns,
+    ).where(F.col("speaker").isNotNull())
 
     def message(turn: Column) -> Column:
         return F.struct(
@@ -104,7 +109,7 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         F.pmod(F.xxhash64("role", "text"), F.col("slices")).alias("slice"),
     )
     return (
-        turns.join(broadcast_if_small(overfull), "place", "left")
+        spread_lookup(turns, materialize(overfull), ["place"], ["turn", "role", "text"])
         .groupBy("conversation", part.alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
     )

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.cube import CONSTRAINTS, flight, landing
 from shiftledger.llm.documents import IDENTITY, chosen_documents, text_key
-from shiftledger.operators.broadcast import broadcast_if_small
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.ranking import with_total_before
+from shiftledger.operators.skew import spread_lookup
 from shiftledger.sources.workspace import materialize, scratch_folder
 
 # Adds a column ``weight`` to a table with one row per ``source``.
@@ -68,13 +68,15 @@ def plan_mix(
             F.count("*").alias("n_open"),
         )
         sources = _with_targets(weigh(materialize(sources, scratch)), volume, max_repeats)
-        sources = sources.withColumnRenamed("source", "of_source").drop("weight")
+        # Inside a struct, the null source equals itself.
+        origin = {"origin": F.struct("source")}
+        sources = materialize(sources.withColumns(origin).drop("source", "weight"), scratch)
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         expected = F.when(F.col("size") > 0, rate * F.col("n_rows")).otherwise(0.0)
         units = (
-            units.join(broadcast_if_small(sources, scratch), F.expr("source <=> of_source"))
+            spread_lookup(units.withColumns(origin), sources, ["origin"], IDENTITY)
             .withColumns({"copies": F.floor(expected), "chance": expected - F.floor(expected)})
-            .drop("of_source")
+            .drop("origin")
         )
         drawn = _draw(units, seed, scratch)
         copies = (F.col("copies") + F.col("chance").cast("long")).alias("copies")
