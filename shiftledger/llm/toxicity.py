@@ -62,14 +62,17 @@ def train_toxicity(
         counted = materialize(_feature_counts(sample, text_bytes or 0), scratch)
         counts = most_frequent(counted, "texts", max_features).toArrow()
 
-        features = counts["feature"].to_numpy().view(np.uint64)
-        order = np.argsort(features)
-        texts, toxic = (counts[name].to_numpy()[order] for name in ("texts", "toxic"))
+        features, texts, toxic = (counts[n].to_numpy() for n in ("feature", "texts", "toxic"))
+        features, values = features.view(np.uint64), _feature_values(texts, toxic)
+        # A text pulls a weight by the feature's value at most, and the labels pull opposite ways.
+        # A feature that cannot overcome the L1 penalty so is left out, which changes no weight.
+        able = np.flatnonzero(values * np.maximum(toxic, texts - toxic) * epochs > learner.l1)
+        able = able[np.argsort(features[able])]
         # The bias is a last feature that every text has.
-        values = np.append(_feature_values(texts, toxic), 1.0)
-        weights = _fit(sample, features[order], values, epochs, learner) * values
+        features, values = features[able], np.append(values[able], 1.0)
+        weights = _fit(sample, features, values, epochs, learner) * values
     kept = np.flatnonzero(weights[:-1])
-    return ToxicityModel(features[order[kept]], weights[kept], float(weights[-1]))
+    return ToxicityModel(features[kept], weights[kept], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
