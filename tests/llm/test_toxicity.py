@@ -53,5 +53,5 @@ def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     outcomes = [(truth[row.doc_id], row.predicted) for row in result if row.doc_id in truth]
 
     caught, missed, false_alarms = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
-    assert caught / (caught + missed) >= 0.75
+    assert caught / (caught + missed) >= 0.85
     assert caught / (caught + false_alarms) >= 0.97
