@@ -33,7 +33,8 @@ def salted_lookup(
     they are aggregates, pass the stored rows that they are ``made_of``, to be counted instead.
     """
     keys = list(keys)
-    counts = (rows if made_of is None else made_of).groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    counted = rows if made_of is None else made_of
+    counts = counted.groupBy(*keys).agg(F.count("*").alias("key_rows"))
     crowded = materialize(counts.where(F.col("key_rows") > ROWS_PER_SLICE))
     crowded_rows = crowded.agg(F.sum("key_rows")).first()[0]
     if crowded_rows is None:
