@@ -1,15 +1,16 @@
 """Running totals and ranks over a whole table, without sending it to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftledger.operators.frames import union_all
 from shiftledger.sources.workspace import materialize
 
 
 def with_total_before(
-    rows: DataFrame, name: str, value: Column, order: Sequence[Column]
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column], scratch: str | None = None
 ) -> DataFrame:
     """Add the sum of ``value`` over all earlier rows. No two rows may tie in ``order``.
 
@@ -17,7 +18,7 @@ def with_total_before(
     one per shuffle partition, meet in one place.
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
+    ranged = materialize(ranged, scratch)
 
     def before(total: Column, window) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -30,3 +31,40 @@ def with_total_before(
     return ranged.join(F.broadcast(starts), "_range").select(
         *rows.columns, (F.col("_start") + within).alias(name)
     )
+
+
+def with_running(
+    stored: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    fold: Callable[[str], Column] = F.sum,
+    scratch: str | None = None,
+) -> DataFrame:
+    """Add, for each of ``values``, its ``fold`` over the group's rows up to and including this one.
+
+    It is a window function for groups of any size. A large group is cut into ranges, and each
+    range starts from one extra row that stands for all earlier ones. ``fold`` must be an aggregate
+    that can be applied to its own results, as a sum can. Rows that tie keep their stored order.
+    """
+    ranged = stored.withColumns({**values, "_row": F.monotonically_increasing_id()})
+    ranged = ranged.repartitionByRange(*group, *order, "_row")
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), scratch)
+
+    by_range = Window.partitionBy(*group).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(*group, "_range")
+        .agg(*(fold(name).alias(name) for name in values))
+        .withColumns({name: fold(name).over(earlier) for name in values})
+        .dropna("all", subset=list(values))
+    )
+    is_given = F.col("_row").isNotNull()
+    in_range = Window.partitionBy(*group, "_range").orderBy(is_given, *order, "_row")
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_all([ranged, carried])
+        .withColumns({name: fold(name).over(so_far) for name in values})
+        .where(is_given)
+        .drop("_row", "_range")
+    )

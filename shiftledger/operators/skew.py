@@ -25,6 +25,7 @@ def salted_lookup(
     keys: Sequence[str],
     identity: Sequence[str],
     made_of: DataFrame | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Left-join ``lookup``, which has few rows per key. ``identity`` tells a key's rows apart.
 
@@ -35,7 +36,7 @@ def salted_lookup(
     keys = list(keys)
     counted = rows if made_of is None else made_of
     counts = counted.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    crowded = materialize(counts.where(F.col("key_rows") > ROWS_PER_SLICE))
+    crowded = materialize(counts.where(F.col("key_rows") > ROWS_PER_SLICE), scratch)
     crowded_rows = crowded.agg(F.sum("key_rows")).first()[0]
     if crowded_rows is None:
         return rows.join(lookup, keys, "left")
@@ -59,11 +60,12 @@ def spread_lookup(
     keys: Sequence[str],
     identity: Sequence[str],
     made_of: DataFrame | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """As ``salted_lookup``, but a stored lookup that is small is broadcast and nothing shuffled."""
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), "left")
-    return salted_lookup(rows, stored, keys, identity, made_of)
+    return salted_lookup(rows, stored, keys, identity, made_of, scratch)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
