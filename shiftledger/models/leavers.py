@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,13 +38,23 @@ def leaver_risk(spark: SparkSession, data_dir: str, month: date = date(2024, 2,
     case_count, leaver_count = training.agg(F.count("*"), F.count_if("gone")).first()
     if 0 < leaver_count < case_count:
         labelled = training.withColumn("label", F.col("gone").cast("double"))
-        current = LogisticRegression(regParam=0.05, tol=1e-4).fit(labelled).transform(current)
-        risk = vector_to_array(F.col("probability"))[1]
+        risk = _probability(LogisticRegression(regParam=0.05, tol=1e-4).fit(labelled))
     else:
         risk = F.lit((leaver_count + 1) / (case_count + 2))
     return current.select("employee_id", "gone", risk.alias("risk"))
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression over ``features``.
+
+    The model itself holds its session, which cannot be sent to tasks once it has observed a write.
+    """
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, weight: x * weight)
+    logit = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
+    return 1 / (1 + F.exp(-logit))
+
+
 def _cases(attendances: DataFrame) -> DataFrame:
     """One row per employee and month in whose last week they were seen: features and outcome."""
     is_short = F.col("absence_minutes") > 0

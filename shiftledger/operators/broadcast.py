@@ -2,20 +2,30 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shiftledger.functions.values import total
-from shiftledger.sources.workspace import materialize
+from shiftledger.sources.workspace import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
 
 _WORD_BYTES = 8
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how much memory the rows take as a join side."""
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return total(sum(sizes, F.lit(_WORD_BYTES).cast("long")))
+
+
+def is_small(n_bytes: int) -> bool:
+    """Whether rows of these ``total_bytes`` may be sent to every executor."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether rows are small enough to send to every executor. It takes a pass over them."""
-    row_bytes = sum(map(_field_bytes, stored.schema), F.lit(_WORD_BYTES).cast("long"))
-    return stored.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+    return is_small(stored.agg(total_bytes(stored)).first()[0])
 
 
 def hint_if_small(stored: DataFrame) -> DataFrame:
@@ -26,21 +36,22 @@ def hint_if_small(stored: DataFrame) -> DataFrame:
 def broadcast_if_small(
     rows: DataFrame, scratch: str | None = None, otherwise: DataFrame | None = None
 ) -> DataFrame:
-    """Compute rows once, and mark them for broadcast if they fit.
+    """Compute rows once, measuring them as they are written, and mark them if they fit.
 
     Beyond that the result is ``otherwise``, or the computed rows unmarked, so that a join shuffles.
     """
-    stored = materialize(rows, scratch)
-    if fits_broadcast(stored):
+    stored, figures = materialize_measured(rows, {"bytes": total_bytes(rows)}, scratch)
+    if is_small(figures["bytes"]):
         return F.broadcast(stored)
     return stored if otherwise is None else otherwise
 
 
-def _field_bytes(field: StructField) -> Column | int:
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType | BinaryType):
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[f.name], f.dataType) for f in kind), 2 * _WORD_BYTES)
+    if isinstance(kind, StringType | BinaryType):
         content = F.octet_length(value)
-    elif isinstance(field.dataType, ArrayType | MapType | StructType):
+    elif isinstance(kind, ArrayType | MapType):
         # The densest JSON, a list of digits, takes two characters for each eight-byte value.
         content = 4 * F.octet_length(F.to_json(value)).cast("long")
     else:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.operators.broadcast import fits_broadcast
-from shiftledger.sources.workspace import materialize
+from shiftledger.sources.workspace import materialize_measured
 
 # A slice holds ROWS_PER_SLICE rows, or one MAX_SLICES-th of the crowded keys' rows if that is
 # more. Fewer than MAX_SLICES keys can then need a second slice, so their list is always small.
@@ -33,11 +33,23 @@ def salted_lookup(
     Finding the hot keys takes a pass over ``rows``, so pass a stored or materialized frame. If
     they are aggregates, pass the stored rows that they are ``made_of``, to be counted instead.
     """
-    keys = list(keys)
     counted = rows if made_of is None else made_of
     counts = counted.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    crowded = materialize(counts.where(F.col("key_rows") > ROWS_PER_SLICE), scratch)
-    crowded_rows = crowded.agg(F.sum("key_rows")).first()[0]
+    return salted_by_counts(rows, lookup, keys, identity, counts, scratch)
+
+
+def salted_by_counts(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    counts: DataFrame,
+    scratch: str | None = None,
+) -> DataFrame:
+    """As ``salted_lookup``, given ``counts`` with at least each key's number of ``key_rows``."""
+    keys, crowded = list(keys), counts.where(F.col("key_rows") > ROWS_PER_SLICE)
+    crowded, figures = materialize_measured(crowded, {"rows": F.sum("key_rows")}, scratch)
+    crowded_rows = figures["rows"]
     if crowded_rows is None:
         return rows.join(lookup, keys, "left")
     slices = F.ceil(F.col("key_rows") / max(ROWS_PER_SLICE, crowded_rows / MAX_SLICES)).cast("int")

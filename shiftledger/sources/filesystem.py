@@ -1,12 +1,18 @@
 """File operations on whatever store Spark itself can reach: HDFS, object stores or a mount."""
 
 import os
+import re
 from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def escape_wildcards(path: str) -> str:
+    """A pattern that matches only this very path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``."""
 
@@ -55,6 +61,11 @@ class FileSystem:
         entries = self._store.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The size of each entry of a folder, from one listing."""
+        entries = self._store.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
     def make_folder(self, path: str) -> None:
         self._store.mkdirs(self._path(path))
 

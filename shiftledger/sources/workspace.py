@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.sources.filesystem import FileSystem
+from shiftledger.sources.measures import Figures, Measures, measured
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -72,31 +73,44 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     return written
 
 
-def write_table(rows: DataFrame, path: str, folder_column: str | None = None) -> DataFrame:
+def materialize_measured(
+    rows: DataFrame, measures: Measures | None, scratch: str | None = None
+) -> tuple[DataFrame, Figures]:
+    """As ``materialize``, and also the figures of ``measures``, which cost no further job."""
+    return measured(rows, measures, lambda observed: materialize(observed, scratch))
+
+
+def write_table(
+    rows: DataFrame, path: str, folder_column: str | None = None, shuffle: bool = True
+) -> DataFrame:
     """Write a new Parquet table and return what it holds. An existing path is an error."""
     reader = rows.sparkSession.read.schema(rows.schema)
     if folder_column:
-        write_in_folders(rows, path, folder_column)
+        write_in_folders(rows, path, folder_column, shuffle)
         return reader.parquet(path).select(*rows.columns)
     rows.write.parquet(path)
     return reader.parquet(path)
 
 
-def write_in_folders(rows: DataFrame, path: str, column: str) -> None:
+def write_in_folders(rows: DataFrame, path: str, column: str, shuffle: bool = True) -> None:
     """Write a new Parquet table with one folder per value of ``column``.
 
-    Without the rebalance every task would leave a file in every folder. With it a small folder
+    Without the ``shuffle`` every task may leave a file in every folder. With it a small folder
     gets one file, and a large one is still spread over many tasks.
     """
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    (rows.hint("rebalance", column) if shuffle else rows).write.partitionBy(column).parquet(path)
 
 
 def save_result(
-    rows: DataFrame, name: str, output_dir: str | None, folder_column: str | None = None
+    rows: DataFrame,
+    name: str,
+    output_dir: str | None,
+    folder_column: str | None = None,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Write a job's result as the table ``name`` of ``output_dir``, by default a new folder."""
     folder = output_dir or new_folder(rows.sparkSession, name)
-    return write_table(rows, table_path(folder, name), folder_column)
+    return write_table(rows, table_path(folder, name), folder_column, shuffle)
 
 
 def table_path(folder: str, name: str) -> str:
