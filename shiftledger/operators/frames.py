@@ -1,12 +1,15 @@
 """General DataFrame helpers."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.schemas import Table
+
 
 def with_settled(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns in order, each computed once per row however it is used later.
@@ -28,3 +31,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def in_batches(work_list: DataFrame, size: int) -> Iterator[tuple[Row, ...]]:
     """Walk a list of calls to serve, such as deliveries or export requests, ``size`` at a time."""
     return batched(work_list.toLocalIterator(), size)
+
+
+def listed_rows(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> DataFrame:
+    """A few rows of a table that the application itself has made, in one partition."""
+    columns = pa.table({name: [row[name] for row in rows] for name in table.columns})
+    return spark.createDataFrame(columns, table.ddl).coalesce(1)

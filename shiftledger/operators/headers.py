@@ -1,6 +1,6 @@
 """The gate in front of every load: a delivery counts only if both its headers are right."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,24 @@ def with_file_statuses(deliveries: DataFrame, lines: Mapping[Feed, DataFrame]) -
     return deliveries.join(statuses, "delivery_id", "left").fillna("missing", names)
 
 
+def is_right_header(feed: Feed) -> Column:
+    return line_text(F.col("line_text")) == feed.header
+
+
+def right_headers(
+    lines: Mapping[Feed, DataFrame], delivery_ids: Collection[int]
+) -> dict[Feed, dict[int, bool]]:
+    """For each file of a few deliveries, by feed and delivery, whether its header is right."""
+    chosen = (F.col("line_no") == 0) & F.col("delivery_id").isin(list(delivery_ids))
+    found = union_all(
+        rows.where(chosen).select(
+            F.lit(feed.name).alias("feed"), "delivery_id", is_right_header(feed).alias("is_right")
+        )
+        for feed, rows in lines.items()
+    ).collect()
+    return {feed: {n: right for name, n, right in found if name == feed.name} for feed in lines}
+
+
 def file_status(feed: Feed) -> Column:
     return F.col(_status_name(feed))
 

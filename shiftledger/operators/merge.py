@@ -5,11 +5,13 @@ come in and however they are divided between runs.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.values import any_of, differs
+from shiftledger.operators.frames import union_all
 from shiftledger.schemas import CLOCK_FIELDS, LOAD_ORDER, PROVENANCE, Table
 
 # Where a traced row keeps the place in load order of the line that last wrote it.
@@ -76,13 +78,30 @@ def winning_lines(table: Table, lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_winners(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """``merge_lines`` for lines that are already reduced to their ``winning_lines``."""
-    untraced = {n: F.lit(None).cast(t) for n, t in PROVENANCE.items() if n not in stored.columns}
-    joined = stored.withColumns({**untraced, "in_table": F.lit(True)}).join(
-        incoming, list(table.keys), "full"
-    )
+def merge_winners(
+    table: Table, stored: DataFrame, incoming: DataFrame, broadcast: bool = False
+) -> DataFrame:
+    """``merge_lines`` for lines that are already reduced to their ``winning_lines``.
 
+    A full outer join shuffles both sides, however small one is. Stored winners that have passed
+    the size check can be ``broadcast`` instead: a left join updates the rows where they lie, and
+    the winners that match no stored key are added as a side of their own.
+    """
+    keys = list(table.keys)
+    untraced = {n: F.lit(None).cast(t) for n, t in PROVENANCE.items() if n not in stored.columns}
+    marked = stored.withColumns({**untraced, "in_table": F.lit(True)})
+    if broadcast:
+        # Stored keys are unique, so no more of them can match than there are winners.
+        matched = stored.select(keys).join(F.broadcast(incoming), keys, "semi")
+        new = incoming.join(F.broadcast(matched), keys, "anti")
+        joined = union_all([marked.join(F.broadcast(incoming), keys, "left"), new])
+    else:
+        joined = marked.join(incoming, keys, "full")
+    return joined.select(*_merged_columns(table))
+
+
+@cache
+def _merged_columns(table: Table) -> list[Column]:
     is_new = F.col("in_table").isNull()
     written_by = F.struct(*(F.col(ours).alias(name) for ours, name in _LAST_WRITE.items()))
     wins = F.col("last").isNotNull() & (
@@ -106,4 +125,5 @@ def merge_winners(table: Table, stored: DataFrame, incoming: DataFrame) -> DataF
         "inserted_by": F.when(is_new, F.col("first.delivery_id")).otherwise(F.col("inserted_by")),
         "merge_result": result,
     }
-    return joined.withColumns(updates).select(*table.traced.columns, "merge_result")
+    names = (*table.traced.columns, "merge_result")
+    return [updates.get(name, F.col(name)).alias(name) for name in names]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions import fields, ids
 from shiftledger.functions.clock import clock_text
+from shiftledger.functions.encoding import bytes_if_damaged
 from shiftledger.functions.names import unescape_name
 from shiftledger.functions.values import any_of
 from shiftledger.operators.frames import with_settled
@@ -21,12 +22,21 @@ from shiftledger.schemas import (
 
 MAX_FIELD_BYTES = 1024
 
+DAMAGED_BYTES = "DAMAGED_BYTES"
+
 
 def raw_field(feed: Feed, name: str) -> Column:
     """A field of split or parsed lines as it was written; null if the line is too short."""
     return F.get("fields", feed.fields.index(name))
 
 
+def with_checked_bytes(lines: DataFrame) -> DataFrame:
+    """Keep a line that is not UTF-8 as ``line_bytes``, and make its ``line_text`` fit to show."""
+    checked = with_settled(lines, {"line_bytes": bytes_if_damaged(F.col("line_text"))})
+    shown = F.when(F.col("line_bytes").isNotNull(), F.make_valid_utf8("line_text"))
+    return with_settled(checked, {"line_text": F.coalesce(shown, "line_text")})
+
+
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Strip the line end from ``line_text`` and add the array ``fields``."""
     text = F.col("line_text")
@@ -38,9 +48,13 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's fields as typed columns, the key ``employee_id`` and ``reason``.
 
     Every line stays: ``reason`` is null if it can be loaded, else its first fault. The clock
-    fields decide nothing and are left to ``with_clock_times``. Streams are welcome.
+    fields decide nothing and are left to ``with_clock_times``. Streams are welcome. Among lines
+    from ``with_checked_bytes``, damage is the first of all faults.
     """
     columns = _employee_columns() if feed is EMPLOYEE_FEED else _attendance_columns()
+    if "line_bytes" in lines.columns:
+        damage = F.when(F.col("line_bytes").isNotNull(), DAMAGED_BYTES)
+        columns = columns | {"reason": damage.otherwise(columns["reason"])}
     return with_settled(split_lines(lines, feed), columns)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import fields
-from shiftledger.functions.dates import month_start
 from shiftledger.operators import headers, parse
 from shiftledger.operators.broadcast import broadcast_if_small
 from shiftledger.operators.frames import union_all, with_settled
 from shiftledger.operators.merge import merge_lines, merge_winners, winning_lines
+from shiftledger.operators.rewrite import staged_change
 from shiftledger.schemas import (
     ATTENDANCE_FEED,
     ATTENDANCES,
@@ -22,8 +22,7 @@ from shiftledger.schemas import (
     Table,
 )
 from shiftledger.sources.dataset import Dataset
-from shiftledger.sources.warehouse import in_months
-from shiftledger.sources.workspace import materialize
+from shiftledger.sources.parts import Filing
 
 
 class Archive(Dataset):
@@ -73,18 +72,25 @@ class Archive(Dataset):
         """A daily table without the dates that no line names, usually most of its history."""
         return self.read(table).join(self.feed_dates, "attendance_date", "left_semi")
 
-    def imported(self, table: Table) -> DataFrame:
+    def imported(self, table: Table, by_month: bool = False) -> DataFrame:
         """A stored table as it would be after loading every delivery; see ``merge_lines``."""
         if table is EMPLOYEES:
             return merge_lines(table, self.employees, self.accepted(EMPLOYEE_FEED))
         lines = self.accepted(ATTENDANCE_FEED)
-        return self.merged(table, lines if table is ATTENDANCES else parse.with_clock_times(lines))
-
-    def merged(self, table: Table, lines: DataFrame) -> DataFrame:
-        """A daily table after some of the feed's lines. Months that they miss are not shuffled."""
-        winners = materialize(winning_lines(table, lines))
-        months = winners.select(month_start().cast("string")).distinct().collect()
-        touched = in_months(table, [month for (month,) in months])
-        merged = merge_winners(table, self.read(table).where(touched), winners)
-        others = self.read(table).where(~touched).withColumn("merge_result", F.lit("untouched"))
+        timed = lines if table is ATTENDANCES else parse.with_clock_times(lines)
+        return self.merged(table, timed, by_month)
+
+    def merged(self, table: Table, lines: DataFrame, by_month: bool = False) -> DataFrame:
+        """A stored table after some of the feed's lines.
+
+        Months that they miss are not shuffled, and none is if their winners may be broadcast.
+        ``by_month`` brings the rows that had to be shuffled back together, for filing them.
+        """
+        months = Filing(table, shards=1)
+        winners = staged_change(winning_lines(table, lines), months)
+        stored, touched = self.read(table), months.within(winners.parts)
+        merged = merge_winners(table, stored.where(touched), winners.rows, winners.is_small)
+        if by_month and not winners.is_small:
+            merged = merged.withColumn("part", months.part()).hint("rebalance", "part").drop("part")
+        others = stored.where(~touched).withColumn("merge_result", F.lit("untouched"))
         return union_all([merged, others])

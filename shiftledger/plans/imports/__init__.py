@@ -7,6 +7,7 @@ from shiftledger.plans.imports.from_archive import (
     import_touched_months,
 )
 from shiftledger.plans.imports.from_files import import_feeds, read_feed_files
+from shiftledger.plans.imports.increments import import_into_buckets, import_last_delivery
 from shiftledger.plans.imports.steps import (
     last_row_wins,
     split_attendance_feed,
@@ -20,6 +21,8 @@ from shiftledger.plans.imports.steps import (
 __all__ = [
     "import_feeds",
     "import_feeds_with_shifts",
+    "import_into_buckets",
+    "import_last_delivery",
     "import_resume_after_stop",
     "import_run_report",
     "import_touched_months",

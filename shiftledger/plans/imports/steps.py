@@ -106,8 +106,8 @@ def stamp_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_merged(archive: Archive, table: Table, output_dir: str | None) -> DataFrame:
-    merged = archive.imported(table).select(*table.columns, "merge_result")
+    merged = archive.imported(table, by_month=True).select(*table.columns, "merge_result")
     if table.month_of is None:
         return save_result(merged, table.name, output_dir)
     by_month = merged.withColumn("month", month_start())
-    return save_result(by_month, table.name, output_dir, "month").drop("month")
+    return save_result(by_month, table.name, output_dir, "month", shuffle=False).drop("month")

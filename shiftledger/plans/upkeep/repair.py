@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shiftledger.operators.broadcast import broadcast_if_small
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.parse import accepted
+from shiftledger.operators.rewrite import upsert
 from shiftledger.plans.archive import Archive
 from shiftledger.plans.imports.from_archive import import_archive
-from shiftledger.plans.imports.run import parsed_for, upsert
+from shiftledger.plans.imports.run import parsed_for
 from shiftledger.schemas import (
     ATTENDANCES,
     DAY_KEY,
@@ -92,8 +93,9 @@ def _replay(
     lines = parsed_for(feed, [table], repaired.withColumn("line_text", F.col("repaired_text")))
     lines = materialize(lines, scratch)
     good = accepted(lines)
-    upsert(warehouse, table, good, parts := warehouse.parts_of(table, good))
+    upsert(warehouse, table, good, scratch)
 
+    parts = warehouse.parts_of(table, good)
     winners = warehouse.read(table.traced, parts).select("last_delivery_id", "last_line_no")
     winners = winners.toDF(*LINE_KEY).withColumn("wins", F.lit(True))
     is_good = F.col("reason").isNull()

@@ -119,6 +119,11 @@ REJECTS = Table(
     {"feed": "string", **LINE_KEY},
     {"file_name": "string", "line_text": "string", "reason": "string"},
 )
+DAMAGED_LINES = Table(
+    "damaged_lines",
+    REJECTS.keys,
+    {"file_name": "string", "bad_offset": "int", "line_bytes": "binary"},
+)
 IMPORT_LOG = Table(
     "import_log",
     {"delivery_id": "bigint"},

@@ -64,11 +64,13 @@ class Dataset:
         """Commit this dataset's rows as the start of those tables that a warehouse lacks.
 
         With ``adopt``, plain Parquet tables are not copied. The warehouse then reads every month
-        that it has not rewritten from their files, which must stay where and as they are.
+        that it has not rewritten from their files, which must stay where and as they are. Tables
+        that it keeps in buckets are copied all the same.
         """
 
         def start(table: Table) -> None:
-            if adopt and self._warehouse is not None and not self._is_in_warehouse(table):
+            is_plain = self._warehouse is not None and not self._is_in_warehouse(table)
+            if adopt and is_plain and not warehouse.buckets(table):
                 warehouse.adopt(table, table_path(self.location, table.name))
             else:
                 warehouse.replace(table, self.read(table))

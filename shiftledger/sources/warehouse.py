@@ -2,26 +2,35 @@
 
 Nothing is ever overwritten. A change goes into new folders, and a commit is one small JSON
 file that lists the folders of every table. Readers follow the newest list, so they see all of
-a commit or none of it, and a month that did not change keeps its files. Use one writer at a
+a commit or none of it, and a part that did not change keeps its files. Use one writer at a
 time; on HDFS and on a mount, a second one is refused when it commits.
 """
 
 import json
-from collections.abc import Collection, Iterator
-from datetime import date
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.dates import Period, month_runs, month_start
-from shiftledger.functions.values import any_of
+from shiftledger.functions.dates import Period, month_start
 from shiftledger.operators.frames import union_all
-from shiftledger.schemas import Table
+from shiftledger.schemas import DAILY_TABLES, Table
+from shiftledger.sources.buckets import BUCKET_KEYS, read_buckets, write_buckets
 from shiftledger.sources.filesystem import FileSystem
+from shiftledger.sources.measures import Figures, Measures, counts_of, measured, tally
+from shiftledger.sources.parts import UNDATED, Filing, month_of_part
 from shiftledger.sources.workspace import new_folder, table_path, unique_name, write_in_folders
 
+# A table gets more shards when the parts of its fullest month outgrow this. Beyond MAX_SHARDS the
+# parts grow instead, so that a commit stays a small file.
+ROWS_PER_PART = 1 << 20
+MAX_SHARDS = 1 << 10
+
+# An append to a part with so many folders takes the smaller half of them along.
+FOLDERS_PER_PART = 16
+
 _MONTH = "month"
-_WHOLE_TABLE = "all"
 
 
 class Warehouse:
@@ -29,22 +38,34 @@ class Warehouse:
 
     ``state`` is a small dictionary for a job's progress, and is committed with the tables.
 
-    A daily table is filed in *parts*: by month, named by the ISO text of its first day, and by
-    hash of the employee too if the warehouse was started with several ``shards``.
+    Two settings take effect in a new warehouse. Tables of employees or their days start with so
+    many ``shards``, and get more as they grow; see ``Filing``. With ``buckets``, the three daily
+    tables are instead bucketed alike in every month, and join without a shuffle in every version.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None, shards: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        version: int | None = None,
+        shards: int = 1,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.root = root
         self._files = FileSystem(spark, root)
         self.version = self._last_version() if version is None else version
-        commit = self._commit_path(self.version)
-        saved = json.loads(self._files.read(commit)) if self.version else {}
+        saved = {"shards": shards, "buckets": buckets}
+        if self.version:
+            saved = json.loads(self._files.read(self._commit_path(self.version)))
         self.state: dict = saved.get("state", {})
-        self._shards: int = saved.get("shards", 1) if saved else shards
         self.row_counts: dict[str, int] = saved.get("row_counts", {})
+        self._first_shards: int = saved.get("shards", 1)
+        self._shards: dict[str, int] = saved.get("table_shards", {})
+        self._buckets: int | None = saved.get("buckets")
         self._adopted: dict[str, str] = saved.get("adopted", {})
         self._folders: dict[str, dict[str, list[str]]] = saved.get("folders", {})
+        self._folder_rows = Counter(saved.get("folder_rows", {}))
 
     def holds(self, table: Table) -> bool:
         return table.name in self._adopted or table.name in self._folders
@@ -53,41 +74,46 @@ class Warehouse:
         """The folders written for a table, by part, relative to the root."""
         return dict(self._folders.get(table.name, {}))
 
-    def parts_of(self, table: Table, rows: DataFrame) -> list[str] | None:
-        """The parts of a table that rows fall in; the calendar bounds their number.
+    def buckets(self, table: Table) -> int | None:
+        return self._buckets if table.name in (daily.name for daily in DAILY_TABLES) else None
 
-        None stands for the whole of a table that is not filed by month.
-        """
-        if table.month_of is None:
-            return None
-        return sorted(part for (part,) in rows.select(self._part(table)).distinct().collect())
+    def filing(self, table: Table) -> Filing:
+        starts_whole = not self._can_shard(table) or UNDATED in self.folders(table)
+        return Filing(table, self._shards.get(table.name, 1 if starts_whole else self._first_shards))
+
+    def parts_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The parts of a table that rows fall in; the calendar and the shards bound their number."""
+        parts = rows.select(self.filing(table).part()).distinct()
+        return sorted(part for (part,) in parts.collect())
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its parts. A table that was never written is empty."""
-        written = self.folders(table)
-        wanted = written if parts is None else parts
-        paths = [f"{self.root}/{folder}" for part in wanted for folder in written.get(part, ())]
-        found = [self.spark.read.schema(table.ddl).parquet(*paths)] if paths else []
+        folders = self._folders_of(table, parts)
+        found = [self._read_folders(table, folders)] if folders else []
         if table.name in self._adopted:
             adopted = self.spark.read.schema(table.ddl).parquet(self._adopted[table.name])
-            if parts is None:
-                found.append(adopted.where(~self._in_parts(table, written)))
-            else:
-                found.append(adopted.where(self._in_parts(table, set(parts) - set(written))))
+            filing, written = self.filing(table), set(self.folders(table))
+            shown = ~filing.within(written) if parts is None else filing.within({*parts} - written)
+            found.append(adopted.where(shown))
         return union_all(found or [_no_rows(self.spark, table)])
 
     def read_period(self, table: Table, period: Period) -> DataFrame:
         """The rows of a period, without even listing the folders of other months."""
-        endings = [f"_{shard}" for shard in range(self._shards)] if self._shards > 1 else [""]
-        parts = [month.isoformat() + ending for month in period.months() for ending in endings]
+        parts = self.filing(table).of_months(period.months())
         return self.read(table, parts).where(period.covers(F.col(table.month_of)))
 
     def count(self, table: Table) -> int:
-        """A table's number of rows. It is read only if its last writer left no ``row_counts``."""
+        """A table's number of rows. Writes keep it, so only an adopted table may have to be read."""
         if table.name not in self.row_counts:
             self.row_counts[table.name] = self.read(table).count() if self.holds(table) else 0
         return self.row_counts[table.name]
 
+    def most_rows(self, table: Table, parts: Collection[str]) -> int:
+        """The number of rows in some parts; if any of them is still adopted, in the whole table."""
+        if table.name in self._adopted and set(parts) - set(self.folders(table)):
+            return self.count(table)
+        return self._rows_in(self._folders_of(table, parts))
+
     def publish(self, table: Table, folder: str) -> None:
         """Copy a table to the new plain Parquet table of its name in ``folder``, filed by month."""
         rows, path = self.read(table), table_path(folder, table.name)
@@ -102,37 +128,57 @@ class Warehouse:
         self._adopted[table.name] = FileSystem(self.spark, path).uri(path)
         self._folders.pop(table.name, None)
 
-    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole table, or all that it holds for the given parts."""
-        written = self._write(table, rows)
-        if parts is None:
-            self._adopted.pop(table.name, None)
-            self._folders[table.name] = written
-        elif strays := written.keys() - set(parts):
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        measures: Measures | None = None,
+        shuffle: bool = True,
+    ) -> Figures:
+        """Make ``rows`` the whole table, or all that it holds for the given parts.
+
+        Returns the figures of ``measures``, which may use all columns of ``rows``. Rows that come
+        straight from those parts need no ``shuffle`` to be filed.
+        """
+        written, figures = self._write(table, rows, measures, shuffle)
+        if parts is not None and (strays := written.keys() - set(parts)):
             raise ValueError(f"rows for {table.name} lie in other parts: {sorted(strays)}")
-        else:
-            self._folders[table.name] = self.folders(table) | {p: [] for p in parts} | written
+        kept = {} if parts is None else self.folders(table) | {part: [] for part in parts}
+        if parts is None or (table.month_of is None and len(kept) == self.filing(table).shards):
+            self._adopted.pop(table.name, None)
+        self._file(table, kept | written)
+        return figures
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table without touching those it has."""
+        """Add rows to a table. Those it has are moved only when a part has too many folders."""
         if table.name in self._adopted:
             raise ValueError(f"cannot append to the adopted table {table.name}")
-        folders = self.folders(table)
-        for month, added in self._write(table, rows).items():
-            folders[month] = folders.get(month, []) + added
-        self._folders[table.name] = folders
+        folders, small = self.folders(table), []
+        for part, group in folders.items():
+            if len(group) >= FOLDERS_PER_PART:
+                by_size, half = sorted(group, key=self._folder_rows.__getitem__), len(group) // 2
+                small, folders[part] = small + by_size[:half], by_size[half:]
+        if small:
+            rows = rows.select(*table.columns).union(self._read_folders(table, small))
+        for part, added in self._write(table, rows)[0].items():
+            folders[part] = folders.get(part, []) + added
+        self._file(table, folders)
 
     def commit(self) -> None:
         """Publish all changes at once. Raises FileExistsError if another writer came first."""
         content = {
             "state": self.state,
-            "shards": self._shards,
+            "shards": self._first_shards,
+            "table_shards": self._shards,
+            "buckets": self._buckets,
             "row_counts": self.row_counts,
             "adopted": self._adopted,
             "folders": self._folders,
+            "folder_rows": {f: self._folder_rows[f] for f in self._used() & {*self._folder_rows}},
         }
         draft = f"{self.root}/_commits/{unique_name('.draft')}"
-        self._files.write(draft, json.dumps(content, indent=1).encode())
+        self._files.write(draft, json.dumps(content, indent=1, sort_keys=True).encode())
         self._files.claim(draft, self._commit_path(self.version + 1))
         self.version += 1
 
@@ -141,7 +187,7 @@ class Warehouse:
 
         They are only listed. Remove them when no reader of an older version, and no writer, runs.
         """
-        used = {f for months in self._folders.values() for group in months.values() for f in group}
+        used = self._used()
         partly_used = {folder.rpartition("/")[0] for folder in used}
 
         def unused_in(parent: str) -> Iterator[str]:
@@ -154,30 +200,72 @@ class Warehouse:
 
         return [folder for table in self._folders for folder in unused_in(table)]
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        self.row_counts.pop(table.name, None)
-        folder = f"{table.name}/{unique_name(f'v{self.version + 1}')}"
-        path = f"{self.root}/{folder}"
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
-        if table.month_of is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: [folder]}
-        write_in_folders(rows.withColumn(_MONTH, self._part(table)), path, _MONTH)
-        return {
-            name.removeprefix(f"{_MONTH}="): [f"{folder}/{name}"]
-            for name in self._files.names(path)
-            if name.startswith(f"{_MONTH}=")
-        }
+    def _can_shard(self, table: Table) -> bool:
+        is_personal = table.month_of is not None or [*table.keys] == ["employee_id"]
+        return is_personal and not self.buckets(table)
+
+    def _used(self) -> set[str]:
+        return {f for parts in self._folders.values() for group in parts.values() for f in group}
 
-    def _part(self, table: Table) -> Column:
-        month = month_start(table.month_of).cast("string")
-        if self._shards == 1:
-            return month
-        return F.concat_ws("_", month, F.pmod(F.xxhash64("employee_id"), self._shards))
+    def _folders_of(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
+        written = self.folders(table)
+        return [f for part in (written if parts is None else parts) for f in written.get(part, ())]
+
+    def _rows_in(self, folders: Iterable[str]) -> int:
+        return sum(self._folder_rows[folder] for folder in folders)
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        if buckets := self.buckets(table):
+            return read_buckets(self.spark, table.ddl, buckets, self._files.uri(self.root), folders)
+        return self.spark.read.schema(table.ddl).parquet(*(f"{self.root}/{f}" for f in folders))
 
-    def _in_parts(self, table: Table, parts: Collection[str]) -> Column:
-        dated = in_months(table, {part.partition("_")[0] for part in parts})
-        return dated if self._shards == 1 else dated & self._part(table).isin(list(parts))
+    def _write(
+        self, table: Table, rows: DataFrame, measures: Measures | None = None, shuffle: bool = True
+    ) -> tuple[dict[str, list[str]], Figures]:
+        """Write rows to new folders, one for each part, and note how many each one got."""
+        filing, buckets = self.filing(table), self.buckets(table)
+        folder = f"{table.name}/{unique_name(f'v{self.version + 1}')}"
+        path = self._files.uri(f"{self.root}/{folder}")
+        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        rows = rows.withColumn(_MONTH, filing.part())
+        if shuffle and not filing.is_single:
+            rows = rows.repartition(buckets, *BUCKET_KEYS) if buckets else _by_part(rows)
+
+        def write(observed: DataFrame) -> None:
+            if filing.is_single:
+                return observed.selectExpr(*columns).write.parquet(path)
+            writer = observed.selectExpr(*columns, _MONTH).write.partitionBy(_MONTH)
+            if buckets:
+                return write_buckets(self.spark, writer, buckets, path)
+            writer.parquet(path)
+
+        _, figures = measured(rows, {**(measures or {}), "_parts": tally(F.col(_MONTH))}, write)
+        written = {}
+        for part, count in counts_of(figures.pop("_parts")).items():
+            written[part] = [folder if filing.is_single else f"{folder}/{_MONTH}={part}"]
+            self._folder_rows[written[part][0]] = count
+        return written, figures
+
+    def _file(self, table: Table, folders: dict[str, list[str]]) -> None:
+        """Take these as the table's folders, and cut it into more shards if it has outgrown them."""
+        self._folders[table.name] = dict(sorted(folders.items()))
+        self.row_counts.pop(table.name, None)
+        in_months = Counter()
+        for part, group in folders.items():
+            in_months[month_of_part(part)] += self._rows_in(group)
+        if table.name not in self._adopted and {*self._folders_of(table)} <= {*self._folder_rows}:
+            self.row_counts[table.name] = in_months.total()
+
+        fullest, shards = max(in_months.values(), default=0), self.filing(table).shards
+        if self._can_shard(table) and fullest > ROWS_PER_PART * shards and shards < MAX_SHARDS:
+            # New parts start at most half full, so the rewrites cost a constant amount per row.
+            more = shards
+            while 2 * fullest > ROWS_PER_PART * more and more < MAX_SHARDS:
+                more *= 2
+            self._shards[table.name] = more
+            emptied = {new: [] for part in folders for new in self.filing(table).split(part, shards)}
+            refiled, _ = self._write(table, self._read_folders(table, self._folders_of(table)))
+            self._folders[table.name] = emptied | refiled
 
     def _last_version(self) -> int:
         names = self._files.names(f"{self.root}/_commits")
@@ -187,20 +275,19 @@ class Warehouse:
         return f"{self.root}/_commits/{version:010d}.json"
 
 
-def new_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+def new_warehouse(spark: SparkSession, root: str | None, **layout: int) -> Warehouse:
     """A warehouse without any commit, by default in a new folder. An existing one is an error."""
-    warehouse = Warehouse(spark, root or new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, root or new_folder(spark, "warehouse"), **layout)
     if warehouse.version:
         raise FileExistsError(f"{warehouse.root} already is a warehouse")
     return warehouse
 
 
-def in_months(table: Table, months: Collection[str]) -> Column:
-    """Whether a row lies in one of the months, as date ranges, which let a scan skip row groups."""
-    periods = month_runs(map(date.fromisoformat, months))
-    return any_of(period.covers(F.col(table.month_of)) for period in periods)
+def _by_part(rows: DataFrame) -> DataFrame:
+    """Give a small part to one task, and a large one to as many as it needs."""
+    return rows.hint("rebalance", _MONTH)
 
 
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)

@@ -1,6 +1,6 @@
 """Jobs that keep a table current while rows arrive, and resume after a stop."""
 
-from shiftledger.streaming.admission import stream_admit_deliveries
+from shiftledger.streaming.admission import stream_admit_deliveries, stream_delivery_status
 from shiftledger.streaming.attendances import stream_distinct_records, stream_import_attendances
 from shiftledger.streaming.overtime_alerts import stream_overtime_alerts
 from shiftledger.streaming.reject_monitor import stream_reject_monitor
@@ -9,6 +9,7 @@ from shiftledger.streaming.unmatched_shifts import stream_unmatched_shifts
 
 __all__ = [
     "stream_admit_deliveries",
+    "stream_delivery_status",
     "stream_distinct_records",
     "stream_employee_roster",
     "stream_import_attendances",

@@ -6,28 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.concurrency import run_together
-from shiftledger.functions.fields import line_text
-from shiftledger.operators.broadcast import hint_if_small
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.headers import data_lines
 from shiftledger.operators.parse import accepted, parse_lines, rejected
-from shiftledger.schemas import DELIVERIES, FEEDS, LINE_KEY, Table
+from shiftledger.schemas import ATTENDANCE_FEED, DELIVERIES, FEEDS, LINE_KEY, Table
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.backfill import Backfill
-from shiftledger.streaming.holding import held_table, is_waiting, release
+from shiftledger.streaming.holding import (
+    DELIVERY_STATUS,
+    feed_job,
+    header_news,
+    heard_of,
+    held_table,
+    refused_table,
+    settle,
+)
 from shiftledger.streaming.job import Landing, StreamJob
 
 REFUSED = "DELIVERY_REFUSED"
 
-_HEADERS = {f"{feed.name}_header_ok": feed for feed in FEEDS}
 _PLACE = {"feed": "string", **LINE_KEY}
 
-ADMISSIONS = Table(
-    "admissions",
-    DELIVERIES.keys,
-    {"received_at": "timestamp_ntz", **dict.fromkeys(_HEADERS, "boolean")},
-    {"status": "string"},
+ADMITTED_LINES = Table(
+    "admitted_lines", LINE_KEY, {"line_text": "string", "received_at": "timestamp_ntz"}
 )
 ACCEPTED_LINES = Table(
     "accepted_lines", _PLACE, {"line_text": "string", "received_at": "timestamp_ntz"}
@@ -44,6 +46,35 @@ def stream_admit_deliveries(
     return admission_report(backfill.run(admission_job(backfill.landing), *tables))
 
 
+def stream_delivery_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the attendance feed through the delivery gate, and say how each delivery fared.
+
+    ``line_count`` is what the status table has counted. The other three counts are of the lines
+    that were really written: passed on, set aside for good, and still held.
+    """
+    backfill, raw = Backfill(Dataset(spark, data_dir), output_dir), ATTENDANCE_FEED.archive
+    warehouse = backfill.run(gate_job(backfill.landing, data_dir), raw)
+    counts = {
+        table.name: warehouse.read(table).groupBy("delivery_id").agg(F.count("*").alias(table.name))
+        for table in (ADMITTED_LINES, refused_table(raw.columns), held_table(raw.columns))
+    }
+    report = warehouse.read(DELIVERY_STATUS).select("delivery_id", "status", "line_count")
+    for counted in counts.values():
+        report = report.join(counted, "delivery_id", "left")
+    return report.fillna(0, list(counts))
+
+
+def gate_job(landing: Landing, archive_dir: str) -> StreamJob:
+    """Copy the raw attendance lines of valid deliveries to ``admitted_lines``."""
+
+    def pass_on(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
+        warehouse.append(ADMITTED_LINES, lines)
+
+    return feed_job(landing.lines(ATTENDANCE_FEED), archive_dir, pass_on)
+
+
 def admission_job(landing: Landing) -> StreamJob:
     """Pass each data line on to ``accepted_lines`` or to ``quarantine``, exactly once.
 
@@ -62,13 +93,14 @@ def admission_job(landing: Landing) -> StreamJob:
 
 def admission_report(warehouse: Warehouse) -> DataFrame:
     """Both files of every delivery heard of, with its status and their lines by where they are."""
-    files = warehouse.read(ADMISSIONS).withColumn("feed", F.explode(F.lit([f.name for f in FEEDS])))
+    each_feed = F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed")
+    files = warehouse.read(DELIVERY_STATUS).select("delivery_id", "status", each_feed)
     quarantine = warehouse.read(QUARANTINE)
     places = {
         "accepted_lines": warehouse.read(ACCEPTED_LINES),
         "rejected_lines": quarantine.where(F.col("reason") != REFUSED),
         "refused_lines": quarantine.where(F.col("reason") == REFUSED),
-        "held_lines": warehouse.read(held_table(QUARANTINE.columns)).where(is_waiting(warehouse)),
+        "held_lines": warehouse.read(held_table(QUARANTINE.columns)),
     }
     lines = (rows.withColumn(place, F.lit(True)) for place, rows in places.items())
     return (
@@ -79,30 +111,15 @@ def admission_report(warehouse: Warehouse) -> DataFrame:
 
 
 def _apply(arrived: DataFrame, warehouse: Warehouse) -> None:
-    text, is_header = line_text(F.col("line_text")), F.col("line_no") == 0
-    news = arrived.withColumns(
-        {
-            name: F.when(is_header & (F.col("feed") == feed.name), text == feed.header)
-            for name, feed in _HEADERS.items()
-        }
-    )
-    both_right = F.forall(F.array(*_HEADERS), lambda is_right: is_right)
-    status = (
-        F.when(~both_right, "refused")
-        .when(both_right & F.col("received_at").isNotNull(), "admitted")
-        .otherwise("waiting")
-    )
-    known = union_all([news, warehouse.read(ADMISSIONS)]).groupBy("delivery_id")
-    known = known.agg(*(F.max(name).alias(name) for name in ADMISSIONS.values))
-    warehouse.replace(ADMISSIONS, known.withColumn("status", status))
-
-    decided = warehouse.read(ADMISSIONS).where(F.col("status") != "waiting")
-    lines = release(
-        data_lines(arrived).select(*QUARANTINE.columns),
-        warehouse,
-        lambda chosen: hint_if_small(decided.where(chosen)),
-    )
-    reason = F.when(F.col("status") == "refused", REFUSED).otherwise(F.col("reason"))
-    lines = lines.withColumn("reason", reason)
-    passed_on = {ACCEPTED_LINES: accepted(lines), QUARANTINE: rejected(lines)}
-    run_together(warehouse.spark, (partial(warehouse.append, *each) for each in passed_on.items()))
+    lines = data_lines(arrived).select(*QUARANTINE.columns)
+    registered = arrived.select("delivery_id", "received_at").dropna()
+    headers = (header_news(feed, arrived.where(F.col("feed") == feed.name)) for feed in FEEDS)
+    admitted, refused = settle(warehouse, lines, heard_of(warehouse, lines, registered, *headers))
+
+    passed_on = {ACCEPTED_LINES: [], QUARANTINE: []}
+    if admitted is not None:
+        passed_on = {ACCEPTED_LINES: [accepted(admitted)], QUARANTINE: [rejected(admitted)]}
+    if refused is not None:
+        passed_on[QUARANTINE].append(refused.withColumn("reason", F.lit(REFUSED)))
+    filled = ((table, union_all(rows)) for table, rows in passed_on.items() if rows)
+    run_together(warehouse.spark, (partial(warehouse.append, *each) for each in filled))

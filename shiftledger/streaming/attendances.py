@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.concurrency import run_together
-from shiftledger.operators.broadcast import broadcast_if_small
 from shiftledger.operators.parse import accepted, rejected
-from shiftledger.plans.imports.run import parsed_for, upsert
+from shiftledger.operators.rewrite import staged_change, upsert
+from shiftledger.plans.imports.run import parsed_for
 from shiftledger.schemas import ATTENDANCE_FEED, ATTENDANCES, DAY_KEY, LINE_KEY, REJECTS, Table
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.backfill import Backfill
 from shiftledger.streaming.holding import feed_job
-from shiftledger.streaming.job import SHARDS, Landing, StreamJob
+from shiftledger.streaming.job import Landing, StreamJob
 
 DISTINCT_RECORDS = Table(
     "distinct_records", {"line_text": "string"}, DAY_KEY | LINE_KEY, month_of="attendance_date"
@@ -25,7 +25,7 @@ def stream_import_attendances(
     """Stream the attendance feed into the stored attendances, and return the final table."""
     data = Dataset(spark, data_dir)
     backfill = Backfill(data, output_dir)
-    data.seed(Warehouse(spark, backfill.warehouse_dir, shards=SHARDS), ATTENDANCES)
+    data.seed(Warehouse(spark, backfill.warehouse_dir), ATTENDANCES)
     job = import_job(backfill.landing, data_dir)
     return backfill.run(job, ATTENDANCE_FEED.archive).read(ATTENDANCES)
 
@@ -51,7 +51,7 @@ def import_job(landing: Landing, archive_dir: str) -> StreamJob:
         good = accepted(lines)
         bad = rejected(lines).withColumn("file_name", F.col(feed.file_column))
         writes = [
-            lambda: upsert(warehouse, ATTENDANCES, good, warehouse.parts_of(ATTENDANCES, good)),
+            lambda: upsert(warehouse, ATTENDANCES, good, scratch),
             lambda: warehouse.append(REJECTS, bad.hint("rebalance")),
         ]
         run_together(warehouse.spark, writes)
@@ -64,13 +64,13 @@ def distinct_records_job(landing: Landing, archive_dir: str) -> StreamJob:
 
     Spark's own deduplication would hold every text in executor state for ever, and send all
     copies of one to a single task. Here copies are folded before the shuffle, and compared with
-    just the archived lines of the same employees and months.
+    just the archived lines of the same employees and days.
     """
 
     def apply(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
-        people = broadcast_if_small(lines.select("employee_id").distinct(), scratch)
-        archived = warehouse.read(DISTINCT_RECORDS, warehouse.parts_of(DISTINCT_RECORDS, lines))
-        archived = archived.join(people, "employee_id", "left_semi")
+        days = lines.select(*DAY_KEY).distinct()
+        days = staged_change(days, warehouse.filing(DISTINCT_RECORDS), scratch)
+        archived = days.named_in(warehouse.read(DISTINCT_RECORDS, days.parts))
         firsts = lines.groupBy("line_text").agg(F.min(F.struct(*LINE_KEY, *DAY_KEY)).alias("first"))
         new = firsts.join(archived, "line_text", "left_anti").select("line_text", "first.*")
         warehouse.append(DISTINCT_RECORDS, new)

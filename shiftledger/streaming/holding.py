@@ -1,51 +1,106 @@
-"""Hold arriving lines back until something is known about their delivery."""
+"""Hold arriving lines back until their delivery is admitted or refused.
+
+What is known of each delivery is a table, ``delivery_status``, that lines are joined to. It is
+committed with the batch, as are the held lines, so every line is passed on exactly once.
+"""
 
 from collections.abc import Callable
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.functions.values import total, totals
+from shiftledger.operators.broadcast import is_small, total_bytes
+from shiftledger.operators.frames import union_all
+from shiftledger.operators.headers import is_right_header
 from shiftledger.plans.archive import Archive
-from shiftledger.schemas import Table
+from shiftledger.schemas import DELIVERIES, FEEDS, Feed, Table
 from shiftledger.sources.warehouse import Warehouse
-from shiftledger.sources.workspace import scratch_folder
+from shiftledger.sources.workspace import materialize_measured, scratch_folder
 from shiftledger.streaming.job import StreamJob
 
-_WAITING = "waiting_deliveries"
+WAITING, ADMITTED, REFUSED = "waiting", "admitted", "refused"
+
+_HEADERS = {feed: f"{feed.name}_header_ok" for feed in FEEDS}
+
+DELIVERY_STATUS = Table(
+    "delivery_status",
+    DELIVERIES.keys,
+    {**DELIVERIES.values, **dict.fromkeys(_HEADERS.values(), "boolean")},
+    {"status": "string", "line_count": "bigint", "held_lines": "bigint"},
+)
+
+_COUNTS = ("line_count", "held_lines", "new_lines")
+
+
+class Settled(NamedTuple):
+    """New and formerly held lines, each with its delivery's columns. None where there are none."""
+
+    admitted: DataFrame | None
+    refused: DataFrame | None
 
 
 def held_table(columns: dict[str, str]) -> Table:
     return Table("held_lines", columns, {})
 
 
-def is_waiting(warehouse: Warehouse) -> Column:
-    """Whether a line of the held table is still held. That table is only ever appended to."""
-    return F.col("delivery_id").isin(warehouse.state.get(_WAITING, []))
+def refused_table(columns: dict[str, str]) -> Table:
+    return Table("refused_lines", columns, {})
 
 
-def release(
-    arrived: DataFrame, warehouse: Warehouse, decided_among: Callable[[Column], DataFrame]
-) -> DataFrame:
-    """The new and the held lines of decided deliveries, each with its delivery's columns.
+def header_news(feed: Feed, lines: DataFrame) -> DataFrame:
+    """What the headers among a feed's lines say about their deliveries."""
+    is_right = is_right_header(feed).alias(_HEADERS[feed])
+    return lines.where(F.col("line_no") == 0).select("delivery_id", is_right)
 
-    All other lines are held. Holding and releasing are committed with the batch, so every line is
-    released exactly once.
-    """
-    delivery_id, held = F.col("delivery_id"), held_table(dict(arrived.dtypes))
 
-    def ids(rows: DataFrame) -> set[int]:
-        return {number for (number,) in rows.select(delivery_id).collect()}
+def heard_of(warehouse: Warehouse, arrived: DataFrame, *news: DataFrame) -> DataFrame:
+    """One row per delivery: all that was known, the ``news``, and its ``new_lines``."""
+    counted = arrived.groupBy("delivery_id").agg(F.count("*").alias("new_lines"))
+    return _combined(warehouse.read(DELIVERY_STATUS), counted, *news)
 
-    new, waiting = ids(arrived.select(delivery_id).distinct()), {*warehouse.state.get(_WAITING, [])}
-    deliveries = decided_among(delivery_id.isin(new | waiting))
-    decided, lines = ids(deliveries), arrived
-    if waiting & decided:
-        lines = lines.union(warehouse.read(held).where(delivery_id.isin(waiting & decided)))
-    if new - decided:
-        warehouse.append(held, arrived.where(delivery_id.isin(new - decided)))
-    warehouse.state[_WAITING] = sorted((new | waiting) - decided)
-    return lines.join(deliveries, "delivery_id")
+
+def settle(warehouse: Warehouse, arrived: DataFrame, deliveries: DataFrame) -> Settled:
+    """Decide about the ``deliveries`` from ``heard_of``, and hold the lines of those that wait.
+
+    A wrong header refuses a delivery. One that is registered and has two right headers is admitted.
+    Either is for good. The held lines are read only when some of them are released.
+    """
+    status, is_waiting = F.col("status"), F.col("status") == WAITING
+    both_right = F.forall(F.array(*_HEADERS.values()), lambda is_right: is_right)
+    decision = (
+        F.when(~is_waiting, status)
+        .when(~both_right, REFUSED)
+        .when(both_right & F.col("received_at").isNotNull(), ADMITTED)
+        .otherwise(WAITING)
+    )
+    at_hand = F.col("were_held") + F.col("new_lines")
+    decided = deliveries.withColumns({"status": decision, "were_held": F.col("held_lines")})
+    counts = {
+        "line_count": F.col("line_count") + F.col("new_lines"),
+        "held_lines": F.when(is_waiting, at_hand).otherwise(0),
+    }
+    measures = {
+        **{name: total(F.when(status == name, at_hand)) for name in (ADMITTED, REFUSED)},
+        "released": total(F.when(~is_waiting, F.col("were_held"))),
+        "to_hold": total(F.when(is_waiting, F.col("new_lines"))),
+        "bytes": total_bytes(decided),
+    }
+    figures = warehouse.replace(DELIVERY_STATUS, decided.withColumns(counts), measures=measures)
+
+    def of_status(lines: DataFrame, wanted: str) -> DataFrame:
+        chosen = warehouse.read(DELIVERY_STATUS).where(status == wanted).select(*DELIVERIES.columns)
+        side = F.broadcast(chosen) if is_small(figures["bytes"]) else chosen
+        return lines.join(side, "delivery_id")
+
+    lines, held = arrived, held_table(dict(arrived.dtypes))
+    if figures["released"]:
+        lines = arrived.union(warehouse.read(held))
+        warehouse.replace(held, of_status(lines, WAITING))
+    elif figures["to_hold"]:
+        warehouse.append(held, of_status(arrived, WAITING))
+    return Settled(*(of_status(lines, s) if figures[s] else None for s in (ADMITTED, REFUSED)))
 
 
 def feed_job(
@@ -54,13 +109,36 @@ def feed_job(
     """A job that applies the lines of valid deliveries, as each batch finds them in an archive.
 
     Lines may land before their delivery and its two headers are in ``archive_dir``. They then take
-    effect with the first batch after that. ``apply`` also gets a work folder that ends with the
-    batch, so that a stream can run for years.
+    effect with the first batch after that, or are set aside in ``refused_lines``. ``apply`` also
+    gets a work folder that ends with the batch, so that a stream can run for years.
     """
 
     def apply_valid(arrived: DataFrame, warehouse: Warehouse) -> None:
         with scratch_folder(warehouse.spark) as scratch:
-            valid = partial(Archive(warehouse.spark, archive_dir).valid_among, scratch=scratch)
-            apply(release(arrived, warehouse, valid), warehouse, scratch)
+            archive = Archive(warehouse.spark, archive_dir)
+            deliveries = _looked_up(heard_of(warehouse, arrived), archive, scratch)
+            admitted, refused = settle(warehouse, arrived, deliveries)
+            if refused is not None:
+                warehouse.append(refused_table(dict(arrived.dtypes)), refused)
+            if admitted is not None:
+                apply(admitted, warehouse, scratch)
 
     return StreamJob(lines, apply_valid)
+
+
+def _combined(*facts: DataFrame) -> DataFrame:
+    known = (F.max(name).alias(name) for name in (*DELIVERY_STATUS.values, "status"))
+    return union_all(facts).groupBy("delivery_id").agg(*known, *totals(_COUNTS))
+
+
+def _looked_up(deliveries: DataFrame, archive: Archive, scratch: str) -> DataFrame:
+    """Add what an archive says of the undecided deliveries. Their range of IDs reaches its scans."""
+    undecided = F.when(F.coalesce("status", F.lit(WAITING)) == WAITING, F.col("delivery_id"))
+    id_range = {"low": F.min(undecided), "high": F.max(undecided)}
+    deliveries, ids = materialize_measured(deliveries, id_range, scratch)
+    if ids["low"] is None:
+        return deliveries
+    headers = (header_news(feed, lines) for feed, lines in archive.raw_lines.items())
+    news = union_all([archive.deliveries, *headers])
+    news = news.where(F.col("delivery_id").between(ids["low"], ids["high"]))
+    return _combined(deliveries, news).where(F.col("line_count") + F.col("new_lines") > 0)

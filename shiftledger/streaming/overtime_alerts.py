@@ -1,18 +1,21 @@
 """Alert while lines arrive when a month's overtime passes 60 hours."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import month_start
 from shiftledger.functions.values import at_least_zero, differs
-from shiftledger.operators.broadcast import broadcast_if_small
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.merge import last_lines, packed
 from shiftledger.operators.parse import accepted
+from shiftledger.operators.rewrite import revise, staged_change
 from shiftledger.plans.limits import PREMIUM_OVERTIME
 from shiftledger.schemas import ATTENDANCE_FEED, DAY_KEY, LINE_KEY, MONTH_KEY, Table
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
+from shiftledger.sources.workspace import materialize
 from shiftledger.streaming.backfill import Backfill
 from shiftledger.streaming.holding import feed_job
 from shiftledger.streaming.job import Landing, StreamJob
@@ -50,39 +53,37 @@ def overtime_alerts_job(landing: Landing, archive_dir: str) -> StreamJob:
     """Keep ``overtime_alerts`` current, and log each alert that is raised, updated or withdrawn.
 
     A correction replaces a day's overtime, so a running sum will not do. The winning value of
-    each day is kept in a table, and a batch works out anew only the employees that it names.
+    each day is kept in a table, and a batch works out anew only the months that it names.
     """
     lines = accepted(landing.parsed(ATTENDANCE_FEED))
     return feed_job(lines.select(*LINE_KEY, *DAY_KEY, *DAILY_OVERTIME.values), archive_dir, _apply)
 
 
 def _apply(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
-    parts = warehouse.parts_of(DAILY_OVERTIME, lines)
-    people = broadcast_if_small(lines.select("employee_id").distinct(), scratch)
-
-    def theirs(table: Table) -> DataFrame:
-        return warehouse.read(table, parts).join(people, "employee_id", "left_semi")
-
-    def replace_theirs(table: Table, rows: DataFrame) -> None:
-        others = warehouse.read(table, parts).join(people, "employee_id", "left_anti")
-        warehouse.replace(table, others.unionByName(rows), parts)
-
-    contenders = union_all([lines, theirs(DAILY_OVERTIME)])
-    replace_theirs(DAILY_OVERTIME, last_lines(contenders, DAY_KEY, DAILY_OVERTIME.values))
-    before = theirs(OVERTIME_ALERTS)
-    replace_theirs(OVERTIME_ALERTS, _alerts(theirs(DAILY_OVERTIME)))
-    events = _events(before, theirs(OVERTIME_ALERTS))
-    warehouse.append(
-        ALERT_EVENTS, events.withColumn("batch_no", F.lit(warehouse.state["batch_no"]))
-    )
+    def with_lines(days: DataFrame) -> DataFrame:
+        return last_lines(union_all([lines, days]), DAY_KEY, DAILY_OVERTIME.values)
+
+    revise(warehouse, DAILY_OVERTIME, lines.select(*DAY_KEY), with_lines, scratch)
+
+    months = lines.select("employee_id", month_start()).distinct()
+    as_days_are_filed = replace(warehouse.filing(DAILY_OVERTIME), table=OVERTIME_ALERTS)
+    months = staged_change(months, as_days_are_filed, scratch)
+    days = warehouse.read(DAILY_OVERTIME, months.parts).select("*", month_start())
+    alerts = materialize(_alerts(months.named_in(days)), scratch)
+
+    def logged(before: DataFrame) -> DataFrame:
+        batch_no = F.lit(warehouse.state["batch_no"])
+        warehouse.append(ALERT_EVENTS, _events(before, alerts).withColumn("batch_no", batch_no))
+        return alerts
+
+    revise(warehouse, OVERTIME_ALERTS, months.rows, logged, scratch)
 
 
 def _alerts(days: DataFrame) -> DataFrame:
     by_date = Window.partitionBy(*MONTH_KEY).orderBy("attendance_date")
     so_far = F.col("so_far")
     return (
-        days.select("*", month_start())
-        .withColumn("so_far", F.sum(at_least_zero("over_time_minutes")).over(by_date))
+        days.withColumn("so_far", F.sum(at_least_zero("over_time_minutes")).over(by_date))
         .groupBy(*MONTH_KEY)
         .agg(
             F.max(so_far).alias("over_time_minutes"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.merge import last_line
 from shiftledger.operators.parse import accepted
+from shiftledger.operators.rewrite import revise
 from shiftledger.schemas import EMPLOYEE_FEED, EMPLOYEES, LINE_KEY, Table
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
@@ -53,16 +54,18 @@ def _apply(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
             "line_count": F.lit(1),
         }
     )
-    known = warehouse.read(_TRACED_ROSTER).withColumnRenamed("last_seen", "received_at")
-    people = (
-        union_all([known, reports])
-        .groupBy("employee_id")
-        .agg(
-            last_line(EMPLOYEES.values).alias("last"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_active_at").alias("last_active_at"),
-            F.sum("line_count").alias("line_count"),
+
+    def with_reports(known: DataFrame) -> DataFrame:
+        return (
+            union_all([known.withColumnRenamed("last_seen", "received_at"), reports])
+            .groupBy("employee_id")
+            .agg(
+                last_line(EMPLOYEES.values).alias("last"),
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_active_at").alias("last_active_at"),
+                F.sum("line_count").alias("line_count"),
+            )
+            .select("*", "last.*", F.col("last.received_at").alias("last_seen"))
         )
-        .select("*", "last.*", F.col("last.received_at").alias("last_seen"))
-    )
-    warehouse.replace(_TRACED_ROSTER, people)
+
+    revise(warehouse, _TRACED_ROSTER, lines.select("employee_id"), with_reports, scratch)

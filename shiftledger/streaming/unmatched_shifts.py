@@ -1,13 +1,17 @@
 """Pair schedules with timecards as both arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import clock_minutes
 from shiftledger.operators.frames import union_all
+from shiftledger.operators.rewrite import revise
 from shiftledger.schemas import DAY_KEY, TIMECARDS, WORK_SCHEDULES, Table
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
+from shiftledger.sources.workspace import scratch_folder
 from shiftledger.streaming.backfill import Backfill
 from shiftledger.streaming.job import Landing, StreamJob
 
@@ -50,8 +54,13 @@ def unmatched_shifts_job(landing: Landing) -> StreamJob:
 
 
 def _apply(arrived: DataFrame, warehouse: Warehouse) -> None:
-    parts = warehouse.parts_of(SHIFT_FINDINGS, arrived)
-    reported = warehouse.read(SHIFT_FINDINGS, parts).withColumns(
+    with scratch_folder(warehouse.spark) as scratch:
+        days = arrived.select(*DAY_KEY)
+        revise(warehouse, SHIFT_FINDINGS, days, partial(_findings, arrived), scratch)
+
+
+def _findings(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    reported = earlier.withColumns(
         {
             "is_planned": F.col("finding") != "no_schedule",
             "is_clocked": F.col("finding") != "no_timecard",
@@ -63,7 +72,7 @@ def _apply(arrived: DataFrame, warehouse: Warehouse) -> None:
         .when(~F.col("is_planned"), "no_schedule")
         .when(F.col("late_minutes") > 0, "late_start")
     )
-    findings = (
+    return (
         union_all([arrived.fillna(False), reported])
         .groupBy(*DAY_KEY)
         .agg(*(F.max(name).alias(name) for name in _KNOWN))
@@ -71,4 +80,3 @@ def _apply(arrived: DataFrame, warehouse: Warehouse) -> None:
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
     )
-    warehouse.replace(SHIFT_FINDINGS, findings, parts)

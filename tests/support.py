@@ -3,14 +3,16 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from shiftledger.plans.imports.from_files import import_delivery
 from shiftledger.schemas import (
     ATTENDANCE_FEED,
     DELIVERIES,
@@ -20,6 +22,7 @@ from shiftledger.schemas import (
     STORED_TABLES,
     Table,
 )
+from shiftledger.sources.workspace import unique_name
 from shiftledger.sql import statement_of
 
 INPUT_TABLES = (DELIVERIES, *(feed.archive for feed in FEEDS), *STORED_TABLES, EXPORT_REQUESTS)
@@ -109,6 +112,49 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@dataclass
+class Work:
+    """What Spark did: its jobs, and the rows that they read, shuffled and wrote."""
+
+    jobs: int = 0
+    read: int = 0
+    shuffled: int = 0
+    written: int = 0
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Work]:
+    """The figures are filled in when the block ends."""
+    context, group, work = spark.sparkContext, unique_name("counted"), Work()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    work.jobs = len(jobs)
+    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.read += stage.inputRecords()
+        work.shuffled += stage.shuffleWriteRecords()
+        work.written += stage.outputRecords()
+
+
+def deliver(
+    spark: SparkSession,
+    folder: Path,
+    employees: Iterable[str] = (),
+    attendances: Iterable[str] = (),
+    **options,
+) -> Row:
+    """Write two files with these lines, and import them into the folder's ``warehouse``."""
+    for feed, lines in zip(FEEDS, (employees, attendances)):
+        (folder / feed.name).write_text("\n".join([feed.header, *lines]), "utf-8", "surrogateescape")
+    names = (feed.name for feed in FEEDS)
+    return import_delivery(spark, str(folder / "warehouse"), str(folder), *names, **options)
+
+
 def _type_names(table: pa.Table) -> list[str]:
     return [f"{t.value_type}[]" if pa.types.is_list(t) else str(t) for t in table.schema.types]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shiftledger.operators.merge import merge_lines
 from shiftledger.plans import changes, feeds, imports, payroll
 from shiftledger.plans.archive import Archive
-from shiftledger.plans.imports import from_files
+from shiftledger.plans.imports import run as import_run
 from shiftledger.plans.imports.from_archive import import_and_stop, import_archive
 from shiftledger.plans.payroll.control_totals import ImbalanceError, balance
 from shiftledger.schemas import ATTENDANCE_FEED, ATTENDANCES, EMPLOYEES, IMPORT_LOG, REJECTS
@@ -61,7 +61,7 @@ def test_a_replay_in_several_commits_is_the_same_and_is_not_repeated(
     spark, three_deliveries, tmp_path, monkeypatch
 ):
     root = str(tmp_path / "warehouse")
-    monkeypatch.setattr(from_files, "DELIVERIES_PER_BATCH", 2)
+    monkeypatch.setattr(import_run, "DELIVERIES_PER_BATCH", 2)
     for _ in range(2):
         tables = imports.import_feeds(spark, three_deliveries, root)
         assert_matches_statement(tables, imports.import_feeds, three_deliveries)

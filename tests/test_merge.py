@@ -5,7 +5,7 @@ from datetime import datetime
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shiftledger.operators.merge import merge_lines
+from shiftledger.operators.merge import merge_winners, winning_lines
 from shiftledger.schemas import EMPLOYEES, LINE_KEY, Table
 from tests.support import arrow_table, rows_of
 
@@ -37,8 +37,9 @@ def one_by_one(stored: dict, lines: list[tuple]) -> list[tuple]:
     st.lists(
         st.tuples(st.sampled_from(list(RECEIVED_AT)), keys, values, st.booleans()), min_size=6
     ),
+    st.integers(0, 3),
 )
-def test_result_is_that_of_load_order_however_lines_are_divided(spark, stored, sent):
+def test_result_is_that_of_load_order_however_lines_are_divided(spark, stored, sent, small):
     lines = [(RECEIVED_AT[d], d, no, key, *new) for no, (d, key, new, _) in enumerate(sent)]
     early = [line for line, (*_, is_early) in zip(lines, sent) if is_early]
     late = [line for line in lines if line not in early]
@@ -47,7 +48,7 @@ def test_result_is_that_of_load_order_however_lines_are_divided(spark, stored, s
         arrow_table(EMPLOYEES, [(key, *row[0], *row[1:]) for key, row in stored.items()]),
         EMPLOYEES.ddl,
     )
-    for batch in (early, late, early):
+    for number, batch in enumerate((early, late, early)):
         arrived = spark.createDataFrame(arrow_table(LINES, batch), LINES.ddl)
-        table = merge_lines(EMPLOYEES, table, arrived)
+        table = merge_winners(EMPLOYEES, table, winning_lines(EMPLOYEES, arrived), number == small)
     assert rows_of(table, *EMPLOYEES.columns) == one_by_one(stored, lines)
