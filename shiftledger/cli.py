@@ -6,6 +6,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,9 @@ from shiftledger.catalog import JOBS, PACKAGES
 from shiftledger.functions.dates import Period
 from shiftledger.plans.exports.period import EXPORT_PREFIX, export_files
 from shiftledger.plans.exports.sync import sync_files
+from shiftledger.plans.feeds.damage import sift_files
 from shiftledger.plans.imports.from_files import FeedFileError, archive_delivery, import_delivery
+from shiftledger.plans.upkeep.masking import write_masked_copy
 from shiftledger.schemas import STORED_TABLES, Feed
 from shiftledger.session import build_session
 from shiftledger.sources.bucketed import save_bucketed
@@ -52,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a warehouse from four existing Parquet tables."""
-    warehouse = Warehouse(spark, options.warehouse, shards=options.shards)
+    warehouse = Warehouse(spark, options.warehouse, shards=options.shards, buckets=options.buckets)
     Dataset(spark, options.data).seed(warehouse, *STORED_TABLES, adopt=options.adopt)
 
 
@@ -83,6 +86,19 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps({"delivery_id": delivery_id}))
 
 
+def _sift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Sort the lines of some files into those that are UTF-8 and those that are damaged."""
+    damaged = sift_files(spark, options.folder, options.files, options.output).damaged
+    counts = dict(damaged.groupBy("file_name").count().collect())
+    print(json.dumps({name: counts.get(name, 0) for name in options.files}))
+
+
+def _mask(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the tables and the archive for a test system, with keys and names masked."""
+    secret = options.secret_file.read_text("utf-8").rstrip("\n")
+    write_masked_copy(spark, options.data, options.output, secret)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write all employees and a period of attendance as two timestamped files."""
     dates = (options.date_from, options.date_to)
@@ -176,21 +192,27 @@ def _parser() -> argparse.ArgumentParser:
     bucket = command("bucket", _bucket)
     obsolete = command("obsolete", _obsolete)
     publish = command("publish", _publish)
+    sift = command("sift", _sift)
+    mask = command("mask", _mask)
 
     init.add_argument("--adopt", action="store_true", help="read the tables in place, do not copy")
-    init.add_argument("--shards", type=int, default=1, help="file each month in so many parts")
-    publish.add_argument("--output", required=True, help="the folder for the new tables")
+    init.add_argument("--shards", type=int, default=1, help="start with so many parts to a month")
+    init.add_argument("--buckets", type=int, help="keep the daily tables joinable without a shuffle")
+    sift.add_argument("files", nargs="+", help="the names of the files to check")
+    mask.add_argument("--secret-file", required=True, type=Path, help="a file with the secret")
+    for each in (publish, sift, mask):
+        each.add_argument("--output", required=True, help="the folder for the new tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="the folder for what the job writes, or else for its result")
     run.add_argument("--show", type=int, default=20, help="how many rows to print")
     run.add_argument("--set", action="append", default=[], help="a job's argument, as name=value")
     bucket.add_argument("--database", required=True)
     bucket.add_argument("--buckets", type=int, required=True, help="aim for 1 GB of days each")
-    for each in (init, run, bucket):
+    for each in (init, run, bucket, mask):
         each.add_argument("--data", required=True, help="a folder, warehouse or catalog:<database>")
     for each in (init, load, export, sync, archive, obsolete, publish):
         each.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    for each in (load, export, sync, archive):
+    for each in (load, export, sync, archive, sift):
         each.add_argument("--folder", required=True, help="the folder for exchanging files")
     for each in (load, sync, archive):
         each.add_argument("--employees", required=True, help="the employee file's name")

@@ -1,5 +1,6 @@
 """Inspect the feeds without changing any table."""
 
+from shiftledger.plans.feeds.drift import delivery_value_drift
 from shiftledger.plans.feeds.files import check_feed_headers, feed_line_counts, repeated_files
 from shiftledger.plans.feeds.lines import (
     clock_time_warnings,
@@ -18,6 +19,7 @@ __all__ = [
     "clock_time_warnings",
     "convert_shift_times",
     "default_missing_minutes",
+    "delivery_value_drift",
     "drop_keyless_attendances",
     "feed_field_profile",
     "feed_line_counts",

@@ -1,3 +1,4 @@
+import hashlib
 import json
 from datetime import date
 from pathlib import Path
@@ -76,3 +77,20 @@ def test_run_passes_settings_on_and_refuses_unknown_ones(call, sample_dir):
 
 def test_list_names_every_job(call):
     assert set(JOBS) <= set(call("list")[1].split())
+
+
+def test_sift_counts_the_damaged_lines_of_each_file(call, tmp_path):
+    write_delivery(tmp_path)
+    # The stray byte is made up for the test.
+    (tmp_path / "bad.csv").write_bytes(b"fine\n\xff\n")
+    printed = call(f"sift --folder {tmp_path} --output {tmp_path}/sifted e.csv bad.csv")[1]
+    assert json.loads(printed) == {"e.csv": 0, "bad.csv": 1}
+
+
+def test_mask_takes_its_secret_from_a_file(call, tmp_path):
+    data = write_tables(tmp_path / "data", employees=[("H0001232", "a")])
+    # The secret is made up for the test.
+    (tmp_path / "secret").write_text("open sesame\n")
+    call(f"mask --data {data} --output {tmp_path}/copy --secret-file {tmp_path}/secret")
+    masked = f"HZ000001|{hashlib.sha256(b'open sesame|a').hexdigest()[:12]}"
+    assert masked in call(f"run scan_employees --data {tmp_path}/copy")[1]

@@ -10,7 +10,8 @@ from shiftledger.operators import broadcast, parse, skew
 from shiftledger.schemas import ATTENDANCE_FEED, ATTENDANCES, STORED_TABLES
 from shiftledger.sources.bucketed import save_bucketed
 from shiftledger.sources.dataset import Dataset
-from shiftledger.sources.warehouse import Warehouse, in_months
+from shiftledger.sources.parts import in_months
+from shiftledger.sources.warehouse import Warehouse
 from tests.support import assert_matches_statement, rows_of, session_settings
 
 AS_IF_HUGE = {
@@ -33,6 +34,7 @@ def plan_of(spark, capsys):
     "name",
     [
         "audit_sample",
+        "delivery_value_drift",
         "employee_snapshot_diff",
         "export_changed_since",
         "export_monthly_folders",
@@ -40,11 +42,16 @@ def plan_of(spark, capsys):
         "id_truncation_collisions",
         "identity_clusters",
         "import_feeds",
+        "import_into_buckets",
+        "masked_test_copy",
         "read_feed_files",
         "reimport_duplicate_chains",
         "repeated_files",
+        "split_collided_employees",
+        "stream_overtime_alerts",
         "top_overtime_employees",
         "unresolved_rejects",
+        "upsert_timecards",
     ],
 )
 def test_results_hold_when_nothing_is_small_and_every_key_is_hot(spark, odd_dir, monkeypatch, name):
