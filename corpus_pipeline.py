@@ -16,7 +16,11 @@ from shiftledger.sources.workspace import materialize, scratch_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's ``labels`` finds toxic."""
+    """Drop the documents that a model of the folder's ``labels`` finds toxic.
+
+    A null text scores as an empty one, and repeated rows stay or go together. Without any label
+    every document stays.
+    """
     model = queries.toxicity_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, queries.TOXIC_FROM)
 
@@ -32,12 +36,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words of an item of the folder's ``benchmark``."""
+    """Drop the documents that repeat ten words of an item of the folder's ``benchmark``.
+
+    A null or empty text has no words and stays, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: never, once or twice."""
+    """Return each document as often as the mix takes it: never, once or twice.
+
+    A null source is a source. See ``plan_mix`` for texts without words and for repeated rows.
+    """
     return mix_documents(docs, queries.mix_plan(docs))
 
 
