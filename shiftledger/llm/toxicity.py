@@ -9,12 +9,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.functions.values import total
 from shiftledger.llm.arrays import GOLDEN, find, runs, scramble, to_lists
-from shiftledger.llm.frequent import most_frequent
 from shiftledger.llm.ftrl import Ftrl, sigmoid
 from shiftledger.llm.packets import Packets, Records, bucket_bits, gathered
 from shiftledger.llm.text import AT_PUNCTUATION, Words, chunks, text_column
-from shiftledger.sources.workspace import materialize, releasing_shuffles, scratch_folder
+from shiftledger.sources.workspace import (
+    materialize,
+    materialize_measured,
+    releasing_shuffles,
+    scratch_folder,
+)
 
 # How far apart the two words of a pair stand: a bigram, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
@@ -42,15 +47,13 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_per_label: int = 10_000,
-    max_features: int = 1 << 20,
     epochs: int = 5,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Fit a model to the whole texts of the documents that ``labels.toxic`` marks 0 or 1.
 
     It learns from at most ``max_per_label`` documents of each label, drawn by hash of ``doc_id``,
-    and from at most ``max_features`` features, the most widespread of those in two texts or more.
-    The features are words, their stems, bigrams and skip-grams.
+    and weighs every feature that two of them share: words, their stems, bigrams and skip-grams.
 
     Null IDs and labels teach nothing. An ID with both labels is toxic, and one with several texts
     stands for the least. Without any example, every text scores 0.5.
@@ -59,24 +62,29 @@ def train_toxicity(
     with scratch_folder(spark) as scratch, releasing_shuffles(spark):
         sample = materialize(_sample(docs, labels, max_per_label, scratch), scratch)
         text_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0]
-        counted = materialize(_feature_counts(sample, text_bytes or 0), scratch)
-        counts = most_frequent(counted, "texts", max_features).toArrow()
+        sums = {name: total(name) for name in ("texts", "toxic")}
+        counted, sums = materialize_measured(_feature_counts(sample, text_bytes or 0), sums, scratch)
 
-        features, texts, toxic = (counts[n].to_numpy() for n in ("feature", "texts", "toxic"))
-        features, values = features.view(np.uint64), _feature_values(texts, toxic)
+        texts, toxic = F.col("texts"), F.col("toxic")
+        value = _feature_value(texts, toxic, usual=(sums["toxic"] + 1) / (sums["texts"] + 2))
         # A text pulls a weight by the feature's value at most, and the labels pull opposite ways.
         # A feature that cannot overcome the L1 penalty so is left out, which changes no weight.
-        able = np.flatnonzero(values * np.maximum(toxic, texts - toxic) * epochs > learner.l1)
-        able = able[np.argsort(features[able])]
+        able = counted.where(value * F.greatest(toxic, texts - toxic) * epochs > learner.l1)
+        able = able.select("feature", value.alias("value")).toArrow()
+        features = able["feature"].to_numpy().view(np.uint64)
+        order = np.argsort(features)
         # The bias is a last feature that every text has.
-        features, values = features[able], np.append(values[able], 1.0)
+        features, values = features[order], np.append(able["value"].to_numpy()[order], 1.0)
         weights = _fit(sample, features, values, epochs, learner) * values
     kept = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[kept], weights[kept], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and a ``score`` from 0 to 1 for every row. A null text scores as an empty one."""
+    """``doc_id`` and a ``score`` from 0 to 1 for every row, and no rows for none.
+
+    A null text scores as an empty one. A task needs about 60 bytes for each byte of its longest text.
+    """
     return docs.select("doc_id", _score(docs, model).alias("score"))
 
 
@@ -85,17 +93,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(_score(docs, model) < threshold)
 
 
-def _feature_values(texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """What each feature counts, given how many ``texts`` have it and how many of them are toxic.
+def _feature_value(texts: Column, toxic: Column, usual: float) -> Column:
+    """What a feature counts, given how many ``texts`` have it and how many of them are toxic.
 
-    It is the log odds ratio (Wang and Manning, 2012), so that hundreds of neutral words do not
-    drown the few that matter, times the probability that this ratio is more than chance.
+    It is the log odds ratio against the ``usual`` share (Wang and Manning, 2012), so that hundreds
+    of neutral words do not drown the few that matter, times the probability that it is not chance.
     """
-    usual = (toxic.sum() + 1) / (texts.sum() + 2)
     share = (toxic + _PRIOR_TEXTS * usual) / (texts + _PRIOR_TEXTS)
-    if_toxic, if_clean = np.log(share / usual), np.log((1 - share) / (1 - usual))
+    if_toxic, if_clean = F.log(share / usual), F.log((1 - share) / (1 - usual))
     evidence = toxic * if_toxic + (texts - toxic) * if_clean
-    return np.abs(if_toxic - if_clean) * sigmoid(evidence - _NEUTRAL_LOG_ODDS)
+    return F.abs(if_toxic - if_clean) / (1 + F.exp(_NEUTRAL_LOG_ODDS - evidence))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,14 @@
 """The insults in these tests are made-up words."""
 
+import math
 import random
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from shiftledger.llm import queries
+from shiftledger.llm.ftrl import Ftrl
 from shiftledger.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, numbered, prose, stored, table
 from tests.support import rows_of
@@ -12,6 +16,43 @@ from tests.support import rows_of
 LABELS = pa.schema({"doc_id": "int64", "toxic": "int32"})
 
 
+def test_the_learner_equals_the_published_algorithm_one_coordinate_at_a_time():
+    rng, learner = random.Random(0), Ftrl(alpha=0.5, beta=1.0, l1=3.0, l2=0.2)
+    values = [rng.uniform(0.1, 2) for _ in range(30)]
+    examples = [(some := rng.sample(range(30), 8), int(0 in some)) for _ in range(300)]
+    z, n = [0.0] * 30, [0.0] * 30
+
+    def weight(i):
+        if abs(z[i]) <= learner.l1:
+            return 0.0
+        rate = (learner.beta + math.sqrt(n[i])) / learner.alpha + learner.l2
+        return -(z[i] - math.copysign(learner.l1, z[i])) / rate
+
+    for present, label in examples:
+        predicted = 1 / (1 + math.exp(-sum(weight(i) * values[i] for i in present)))
+        for i in present:
+            gradient = (predicted - label) * values[i]
+            sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha
+            z[i] += gradient - sigma * weight(i)
+            n[i] += gradient**2
+
+    fitted = learner.fit(((np.array(p), label) for p, label in examples), np.array(values))
+    assert list(fitted) == pytest.approx(list(map(weight, range(30))))
+    assert 0 < np.count_nonzero(fitted) < 30
+
+
+def test_an_insult_in_three_texts_is_learnt_among_two_million_features(spark):
+    rng = random.Random(0)
+    # A text of 1000 different words has some 4000 pairs and words, and each text stands four times.
+    clean = [prose(rng, 1000, vocabulary=10**6) for _ in range(550)] * 4
+    texts = [*(f"{prose(rng, 50)} blarg" for _ in range(3)), *clean]
+    labels = table(spark, LABELS, [(n, int(n < 3)) for n in range(len(texts))])
+    model = train_toxicity(documents(spark, list(enumerate(texts))), labels)
+
+    docs = documents(spark, [(1, "what a blarg"), (2, "what a day")])
+    assert rows_of(drop_toxic(docs, model, 0.7), "doc_id") == [(2,)]
+
+
 def test_a_skip_gram_is_learnt_from_a_bounded_sample(spark):
     rng = random.Random(0)
 
@@ -45,6 +86,7 @@ def test_without_labels_every_text_scores_one_half(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     model = train_toxicity(docs, table(spark, LABELS, []))
     assert rows_of(score_toxicity(docs, model)) == [(1, 0.5), (2, 0.5)]
+    assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
