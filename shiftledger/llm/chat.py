@@ -5,12 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.operators.frames import union_all
+from shiftledger.operators.ranking import with_running
 from shiftledger.operators.skew import spread_lookup
 from shiftledger.sources.workspace import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
+_TURN = ("turn", "role", "text")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -37,7 +41,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Render each conversation for each speaker, as the assistant among named users.
 
@@ -46,25 +50,26 @@ def rotate_perspectives(
     ``loss_spans`` are the character ranges (from 0, end excluded) of the speaker's own messages
     with their end markers, and ``n_loss_chars`` is their total length.
 
-    A long conversation comes in parts of ``turns_per_part`` turn numbers, so that no task holds
-    all of it. Its texts, joined in order of ``part``, are the whole dialogue.
+    A speaker gets one row, part 0, with the whole dialogue, which a task must hold a few times over.
+    With ``turns_per_part``, a conversation that really has more turns goes on in further parts, and
+    each of those opens with its first system turn again.
 
-    Turns are ordered by number, null first, and ties in a fixed order. Identical rows count once.
+    Turns are ordered by number, null first, and ties by role and text. Identical rows count once.
     A null role is the speaker ``unknown``, a null text is empty, and rows without ``conv_id`` form
-    one conversation. A conversation of only system turns has no row. Other columns are ignored.
+    one conversation. Only system turns, or none, give no row. Other columns are ignored.
     """
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.floor(F.col("turn") / turns_per_part).alias("stretch"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    parts = _in_parts(turns, turns_per_part).groupBy("conversation", "part")
     speakers = turns.where(F.col("role") != SYSTEM).select(
         "conversation", F.col("role").alias("speaker")
     )
     views = spread_lookup(
-        _parts(turns, turns_per_part),
+        parts.agg(F.sort_array(F.collect_set(F.struct(*_TURN))).alias("turns")),
         materialize(speakers.distinct()),
         ["conversation"],
         ["part"],
@@ -91,28 +96,29 @@ def rotate_perspectives(
     return rendered.withColumn("n_loss_chars", loss_chars)
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The ordered turns of each part.
-
-    A stretch of turn numbers is one part, unless repeated numbers overfill it. Then each number is
-    cut by hash into as many slices as the stretch needs.
-    """
-    turns = turns.withColumn("place", F.struct("conversation", "stretch"))
-    overfull = (
-        turns.groupBy("place")
-        .agg(F.ceil(F.count("*") / turns_per_part).alias("slices"))
-        .where(F.col("slices") > 2)
-    )
-    part = F.struct(
-        "stretch",
-        F.when(F.col("slices").isNotNull(), F.col("turn")).alias("turn"),
-        F.pmod(F.xxhash64("role", "text"), F.col("slices")).alias("slice"),
-    )
-    return (
-        spread_lookup(turns, materialize(overfull), ["place"], ["turn", "role", "text"])
-        .groupBy("conversation", part.alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+def _in_parts(turns: DataFrame, turns_per_part: int | None) -> DataFrame:
+    """Each turn with its ``part``. Only the turns of conversations that need several are counted."""
+    turns = turns.withColumn("part", F.lit(0).cast("long"))
+    if turns_per_part is None:
+        return turns
+    is_long = (F.count("*") > turns_per_part).alias("is_long")
+    long = materialize(turns.groupBy("conversation").agg(is_long).where("is_long"))
+    if long.isEmpty():
+        return turns
+
+    marked = spread_lookup(turns, long, ["conversation"], _TURN)
+    distinct = materialize(marked.where("is_long").distinct())
+    counted = with_running(distinct, ["conversation"], _TURN, {"position": F.lit(1)})
+    cut = counted.withColumn("part", F.expr(f"(position - 1) div {turns_per_part}"))
+    prompt = F.min(F.when(F.col("role") == SYSTEM, F.struct("part", *_TURN)))
+    repeated = (
+        cut.groupBy("conversation")
+        .agg(prompt.alias("prompt"), F.max("part").alias("last"))
+        .select("conversation", "last", "prompt.*")
+        .where(F.col("part") < F.col("last"))
+        .withColumn("part", F.explode(F.sequence(F.col("part") + 1, "last")))
     )
+    return union_all([marked.where(F.col("is_long").isNull()), cut, repeated])
 
 
 def _loss_spans(messages: Column) -> Column:

@@ -3,13 +3,15 @@
 import re
 
 import pyarrow as pa
+import pytest
 
 from shiftledger.llm import queries
 from shiftledger.llm.chat import rotate_perspectives
-from tests.llm.corpus import stored, table
+from tests.llm.corpus import in_order, stored, table
 from tests.support import rows_of
 
 TURNS = pa.schema({"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"})
+PLACED_TEXT = ("conv_id", "part", "text")
 MESSAGE = re.compile(r"<\|im_start\|>(?:user name=)?(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 
@@ -18,6 +20,18 @@ def learnt(row) -> list[str]:
     return [row.text[start:end] for start, end in row.loss_spans]
 
 
+def plainly_rendered(rows) -> list[tuple]:
+    def message(role, text, speaker):
+        name = {speaker: "assistant", "system": "system"}.get(role, f"user name={role}")
+        return f"<|im_start|>{name}\n{text}<|im_end|>\n"
+
+    def dialogue(conv_id, speaker):
+        return "".join(message(*row[2:], speaker) for row in in_order(rows) if row[0] == conv_id)
+
+    views = {(conv_id, role) for conv_id, _, role, _ in rows if role != "system"}
+    return sorted((*view, dialogue(*view)) for view in views)
+
+
 def test_each_participant_is_the_assistant_once(spark):
     turns = [(2, "Bo Li", "🙂 yes"), (0, "system", "Be kind"), (1, "ann", "Tea?"), (3, "ann", "Ok")]
     views = rotate_perspectives(table(spark, TURNS, [(1, *turn) for turn in turns]))
@@ -46,22 +60,37 @@ def test_nulls_repeats_and_forged_markers(spark):
     assert rotate_perspectives(table(spark, TURNS, [])).isEmpty()
 
 
+@pytest.mark.parametrize("turns_per_part", [None, 4])
+def test_sparse_and_null_numbers_give_one_whole_dialogue(spark, turns_per_part):
+    turns = [(None, "system", "Be kind"), (0, "ann", "Tea?"), (1000, "bo", "Yes"), (2000, "ann", "Ok")]
+    rows = [(1, *turn) for turn in turns]
+    views = rotate_perspectives(table(spark, TURNS, rows * 2), turns_per_part=turns_per_part)
+    assert rows_of(views, "conv_id", "speaker", "text") == plainly_rendered(rows)
+
+
 def test_a_huge_conversation_comes_in_small_parts_that_make_the_whole(spark):
     numbers = [None] * 60 + list(range(100)) + [42] * 200
     rows = [(1, turn, "abc"[n % 3], f"{turn} {n}") for n, turn in enumerate(numbers)]
     views = rotate_perspectives(table(spark, TURNS, rows), turns_per_part=10)
     parts = views.where("speaker = 'b'").orderBy("part").collect()
 
-    texts = [text for _, text in MESSAGE.findall("".join(part.text for part in parts))]
-    assert max(part.n_turns for part in parts) <= 25
-    assert sorted(texts) == sorted(row[3] for row in rows)
-    assert [text.split()[0] for text in texts] == ["None"] * 60 + [*map(str, sorted(numbers[60:]))]
+    assert [(part.part, part.n_turns) for part in parts] == [(number, 10) for number in range(36)]
+    assert (1, "b", "".join(part.text for part in parts)) in plainly_rendered(rows)
+
 
+def test_every_part_opens_with_the_system_turn(spark):
+    rows = [(1, 0, "system", "rule"), *((1, 10 * n, "a", str(n)) for n in range(1, 7))]
+    views = rotate_perspectives(table(spark, TURNS, [*rows, (2, 0, "a", "hi")]), turns_per_part=3)
+    said = [[text for _, text in MESSAGE.findall(row[-1])] for row in rows_of(views, *PLACED_TEXT)]
+    assert said == [["rule", "1", "2"], ["rule", "3", "4", "5"], ["rule", "6"], ["hi"]]
 
-def test_the_sample_can_be_read_back_from_the_masks(spark, sample_dir):
-    said = {}
-    for conv_id, _, role, text in sorted(stored(sample_dir, "conversations", *TURNS.names)):
+
+def test_the_sample_equals_plain_rendering_and_can_be_read_back_from_the_masks(spark, sample_dir):
+    rows, said = stored(sample_dir, "conversations", *TURNS.names), {}
+    for conv_id, _, role, text in sorted(rows):
         if role != "system":
             said.setdefault((conv_id, role), []).append(f"{text}<|im_end|>")
     views = queries.chat_perspectives(spark, sample_dir).collect()
+
     assert {(view.conv_id, view.speaker): learnt(view) for view in views} == said
+    assert sorted((view.conv_id, view.speaker, view.text) for view in views) == plainly_rendered(rows)
