@@ -4,25 +4,62 @@ The markup is that of SPDX licence templates. Case and ASCII punctuation do not
 
 - ``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out. They nest.
 - ``<<var;name="...";match="...">>`` is a replaceable region. If ``match`` lists plain wordings,
-  as in ``author|copyright holder``, one of them must stand there. Any other pattern admits any
-  words: as many as ``.{m,n}`` characters can hold, and else up to ``OPEN_REGION_WORDS``.
+  as in ``author|copyright holder``, one of them must stand there. Otherwise it is a regular
+  expression, and the region loops over any number of words whose text it matches.
 """
 
+import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from shiftledger.llm.arrays import expand
+from shiftledger.llm.arrays import runs
 from shiftledger.llm.text import AT_PUNCTUATION
 
-OPEN_REGION_WORDS = 50
+_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_WORD = re.compile(f"[^{_SEPARATORS}]+")
+_SPACES = re.compile(r"\s+", re.ASCII)
 
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 _MATCH = re.compile(r';\s*match="(.*)"', re.DOTALL)
 _WORDINGS = re.compile(r"\(?((?:[\w ,/'|-]|\\\W)+)\)?")
-_LENGTHS = re.compile(r"\.\{(\d+),(\d+)\}")
+_LENGTHS = re.compile(r"\.\{\d+,(\d+)\}")
+
+
+class _Original:
+    """A text as it was written, but with each run of white space as one space."""
+
+    def __init__(self, text: str):
+        self.text = _SPACES.sub(" ", text)
+        words = [word.span() for word in _WORD.finditer(self.text)]
+        # The separators before each word, and last those after all of them.
+        self.gap_starts = [0, *(end for _, end in words)]
+        self.gap_ends = [*(start for start, _ in words), len(self.text)]
+
+
+class _Region:
+    """A replaceable region whose pattern may match or leave out the punctuation around its words."""
+
+    def __init__(self, pattern: str):
+        edge = f"[{_SEPARATORS}]*"
+        try:
+            self._pattern = re.compile(f"{edge}(?is:{pattern}){edge}")
+        except re.error as fault:
+            raise ValueError(f"a template has the faulty pattern {pattern}") from fault
+        self.may_be_empty = bool(self._pattern.fullmatch(""))
+        # So many characters cannot hold more words, which saves trying.
+        lengths = _LENGTHS.fullmatch(pattern)
+        self.most_words = (int(lengths[1]) + 1) // 2 if lengths else math.inf
+
+    def accepts(self, original: _Original, first: int, end: int) -> bool:
+        start, stop = original.gap_starts[first], original.gap_ends[end]
+        if not self._pattern.fullmatch(original.text, start, stop):
+            return False
+        # Punctuation alone fills a region only if the pattern asks for it, and not for just anything.
+        return first < end or self.may_be_empty or not self._pattern.fullmatch("x")
 
 
 class Automaton:
@@ -34,7 +71,8 @@ class Automaton:
     def __init__(self, template: str, vocabulary: dict[str, int]):
         self._vocabulary = vocabulary
         self._words: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        self._gaps: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        self._skips: dict[int, list[int]] = defaultdict(list)
+        self._regions: dict[int, _Region] = {}
         self._last = 0
         optional_from = []
         for index, part in enumerate(_TAG.split(template)):
@@ -50,36 +88,68 @@ class Automaton:
                 raise ValueError(f"unexpected <<{part}>> in a template")
         if optional_from:
             raise ValueError("an optional region of a template is not closed")
-        self._openings = self._states_before_wording()
-        if self._last in self._openings:
+        if self._last in self._reached_from(0, across=self._regions):
             raise ValueError("a template needs some mandatory wording")
+        # A match starts at its first mandatory word, so leading regions that may be empty are.
+        self._optional = {state for state, region in self._regions.items() if region.may_be_empty}
+        self._openings = self._reached_from(0, across=self._optional)
 
-    def matches(self, tokens: np.ndarray, known: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def matches(
+        self, tokens: np.ndarray, known: np.ndarray, offsets: np.ndarray, texts: pa.Array
+    ) -> np.ndarray:
         """Rows of (start, end) of the accepted stretches that lie inside no other.
 
-        ``tokens`` are the numbers of all words, ``known`` the places of those in the vocabulary,
-        and ``offsets`` the bounds of the texts. All attempts advance together, state by state.
+        ``tokens`` are the numbers of all words of ``texts``, ``known`` the places of those in the
+        vocabulary, and ``offsets`` the texts' bounds. All attempts advance together, state by state.
         """
         waiting, known_tokens = defaultdict(list), tokens[known]
         for state in self._openings:
             for token, target in self._words[state]:
                 starts = known[known_tokens == token]
                 waiting[target].append(np.column_stack([starts, starts + 1]))
-        for state in range(1, self._last):
+            if state in self._regions.keys() - self._optional:
+                waiting[state].append(np.arange(len(tokens)).repeat(2).reshape(-1, 2))
+        for state in range(self._last):
             attempts = _distinct(waiting.pop(state, ()))
             if not len(attempts):
                 continue
             starts, places = attempts.T
-            left = offsets[np.searchsorted(offsets, starts, "right")] - places
+            text = np.searchsorted(offsets, starts, "right") - 1
             for token, target in self._words[state]:
-                reads = (left > 0) & (tokens.take(places, mode="clip") == token)
+                reads = (places < offsets[text + 1]) & (tokens.take(places, mode="clip") == token)
                 waiting[target].append(attempts[reads] + (0, 1))
-            for least, most, target in self._gaps[state]:
-                attempt, extra = expand((np.minimum(left, most) - least + 1).clip(min=0))
-                ends = places[attempt] + least + extra
-                waiting[target].append(np.column_stack([starts[attempt], ends]))
+            for target in self._skips[state]:
+                waiting[target].append(attempts)
+            for first, count in zip(*runs(text)) if state in self._regions else ():
+                begin, end = offsets[text[first] : text[first] + 2]
+                own = attempts[first : first + count] - begin
+                passed = self._through_region(state, own, tokens[begin:end], texts[text[first]])
+                waiting[state + 1].append(np.array(list(passed), np.int64) + begin)
         return _outermost(_distinct(waiting[self._last]))
 
+    def _through_region(
+        self, state: int, attempts: np.ndarray, tokens: np.ndarray, text: pa.Scalar
+    ) -> Iterator[tuple[int, int]]:
+        """Take one text's attempts to every place where the template could go on.
+
+        Each place goes to the nearest attempt that the pattern allows, so two notices stay two.
+        """
+        region, onward = self._regions[state], self._reached_from(state + 1)
+        ends = np.arange(len(tokens) + 1)
+        if self._last not in onward and not onward & self._regions.keys():
+            next_words = [token for each in onward for token, _ in self._words[each]]
+            ends = np.flatnonzero(np.isin(tokens, next_words))
+        starts, places = attempts[np.lexsort((-attempts[:, 0], attempts[:, 1]))].T
+        lows = places.searchsorted(ends - region.most_words)
+        highs = places.searchsorted(ends, "right")
+        reachable = np.column_stack([ends, lows, highs])[lows < highs].tolist()
+        original = _Original(text.as_py()) if reachable else None
+        for end, low, high in reachable:
+            for attempt in reversed(range(low, high)):
+                if region.accepts(original, places[attempt], end):
+                    yield starts[attempt], end
+                    break
+
     def _wording(self, state: int, text: str) -> int:
         for word in text.encode().translate(AT_PUNCTUATION).split():
             token = self._vocabulary.setdefault(word.decode(), len(self._vocabulary))
@@ -88,27 +158,26 @@ class Automaton:
             state = self._last
         return state
 
-    def _meet(self, states: Iterable[int], least: int = 0, most: int = 0) -> None:
-        """Add a state that follows each of ``states`` after ``least`` to ``most`` words."""
+    def _meet(self, states: Iterable[int]) -> None:
+        """Add a state that follows each of ``states`` without a word."""
         self._last += 1
         for state in states:
-            self._gaps[state].append((least, most, self._last))
+            self._skips[state].append(self._last)
 
     def _replaceable(self, pattern: str) -> None:
         start = self._last
         if wordings := _WORDINGS.fullmatch(pattern):
             self._meet([self._wording(start, choice) for choice in wordings[1].split("|")])
-        elif lengths := _LENGTHS.fullmatch(pattern):
-            self._meet([start], min(int(lengths[1]), 1), (int(lengths[2]) + 1) // 2)
         else:
-            self._meet([start], int(pattern == ".+"), OPEN_REGION_WORDS)
+            self._regions[start] = _Region(pattern)
+            self._last += 1
 
-    def _states_before_wording(self) -> set[int]:
-        """A match starts at its first fixed word, so leading regions need not be walked."""
-        states = {0}
-        for state in range(self._last):
+    def _reached_from(self, first: int, across: Collection[int] = ()) -> set[int]:
+        """The states reached without fixed wording, ``across`` the regions of some states."""
+        states = {first}
+        for state in range(first, self._last):
             if state in states:
-                states.update(target for _, _, target in self._gaps[state])
+                states.update(self._skips[state], [state + 1] if state in across else [])
         return states
 
 

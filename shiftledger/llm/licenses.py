@@ -31,7 +31,8 @@ def scan_licenses(
     one row per input row, without a shuffle: ``doc_id``, ``n_words``, ``matches`` (``label``,
     ``is_notice``, and ``start`` and ``end`` in words from 0, end excluded, in order of start),
     the sorted distinct ``labels``, and a ``score`` of 1 for a notice, 0.5 for a name alone and
-    otherwise 0. A null text is an empty one. Other columns are ignored.
+    otherwise 0. A null text is an empty one, repeated rows are scanned each time, and no rows give
+    none. Other columns are ignored. A task needs about 20 bytes for each byte of its longest text.
     """
     vocabulary: dict[str, int] = {}
     patterns = [*names, *templates]
@@ -43,7 +44,7 @@ def scan_licenses(
         words = Words(texts, AT_PUNCTUATION)
         tokens = pc.index_in(words.strings(), wording).fill_null(-1).to_numpy()
         known = np.flatnonzero(tokens >= 0)
-        spans = [automaton.matches(tokens, known, words.offsets) for automaton in automata]
+        spans = [automaton.matches(tokens, known, words.offsets, texts) for automaton in automata]
         pattern = np.repeat(np.arange(len(spans)), [len(found) for found in spans])
         starts, ends = np.concatenate(spans).T
         order = np.argsort(starts, kind="stable")

@@ -1,10 +1,13 @@
+import random
+import re
+
 import pytest
 
 from shiftledger.llm import queries
 from shiftledger.llm.automata import Automaton
 from shiftledger.llm.license_templates import NAMES
 from shiftledger.llm.licenses import scan_licenses
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, plain_words, stored
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, numbered, plain_words, stored
 from tests.support import rows_of
 
 # A made-up licence.
@@ -15,6 +18,65 @@ TEMPLATE = (
 )
 
 
+def region(pattern: str) -> str:
+    return f'<<var;name="x";match="{pattern}">>'
+
+
+def spans(spark, template: str, texts) -> list[list[tuple[int, int]]]:
+    found = scan_licenses(documents(spark, enumerate(texts)), [("made-up", template)], names=())
+    return [[(m.start, m.end) for m in row[1]] for row in rows_of(found, "doc_id", "matches")]
+
+
+def test_an_open_region_takes_any_number_of_words_but_not_the_next_notice(spark):
+    texts = [f"from {'word ' * count} to" for count in (0, 1, 51, 500, 50_000)]
+    expected = [[], [(0, 3)], [(0, 53)], [(0, 502)], [(0, 50_002)], [(0, 3), (4, 7)]]
+    assert spans(spark, f"from {region('.+')} to", [*texts, "from a to, and from b to"]) == expected
+
+
+@pytest.mark.parametrize(
+    ("pattern", "accepted", "refused"),
+    [
+        ("[0-9]+", ["2024", "(7),"], ["not at all a number", "", "20 24", "7a"]),
+        (r"v\d+\.\d+ or later", ["V2.1\n  or later"], ["v2,1 or later", "v2.1"]),
+        (".{0,5}", ["", "a b c", "ééééé"], ["abcdef", "ab cde"]),
+        ("[;:]", [";"], ["", "x"]),
+    ],
+)
+def test_the_text_of_a_region_must_match_its_pattern(spark, pattern, accepted, refused):
+    found = spans(spark, f"in {region(pattern)} only", (f"in {t} only" for t in accepted + refused))
+    assert list(map(bool, found)) == [True] * len(accepted) + [False] * len(refused)
+
+
+def test_regions_at_both_ends_are_checked_too(spark):
+    template = f"{region('[0-9]+')} by {region('[a-z]+')}"
+    assert spans(spark, template, ["in 2024 by ann lee", "by ann", "1 by 2"]) == [[(1, 4)], [], []]
+
+
+def test_random_templates_accept_the_same_texts_as_regular_expressions(spark):
+    rng = random.Random(1)
+    pieces = {
+        "a": " a",
+        "b c": " b c",
+        "<<beginOptional>>b <<beginOptional>>a<<endOptional>><<endOptional>>": "( b( a)?)?",
+        region("c|a b"): "( c| a b)",
+        region(".+"): "( .)+",
+        region(".{0,3}"): "( .){0,2}",
+        region("b( [ab])*"): " b( [ab])*",
+    }
+    drawn = [rng.sample([*rng.choices(list(pieces), k=3), "a"], 4) for _ in range(40)]
+    templates = [(f"{number:02}", " ".join(parts)) for number, parts in enumerate(drawn)]
+    rows = numbered(" ".join(rng.choices("abc", k=rng.randrange(12))) for _ in range(150))
+    rows = [row for row in rows if row[0] is None or row[1] not in ODD_TEXTS[4:]]
+
+    def labels(text):
+        spaced = "".join(f" {word if len(word) == 1 else '_'}" for word in plain_words(text))
+        patterns = ("".join(map(pieces.get, parts)) for parts in drawn)
+        return [f"{n:02}" for n, pattern in enumerate(patterns) if re.search(pattern, spaced)]
+
+    found = scan_licenses(documents(spark, rows), templates, names=())
+    assert rows_of(found, "doc_id", "labels") == in_order((i, labels(text)) for i, text in rows)
+
+
 def test_only_optional_and_replaceable_regions_may_differ(spark):
     cases = {
         "Copyright Ann. You may share this work": [(0, 7)],
@@ -50,9 +112,15 @@ def test_notices_and_mere_names_are_told_apart(spark):
 
 
 @pytest.mark.parametrize(
-    "markup", [
-        "<<beginOptional>>a", "a<<endOptional>>", "<<beginOptional>>a<<endOptional>>", "<<x>>"
-    ]
+    "markup",
+    [
+        "<<beginOptional>>a",
+        "a<<endOptional>>",
+        "<<beginOptional>>a<<endOptional>>",
+        "<<x>>",
+        region(".+"),
+        f"a {region('[')}",
+    ],
 )
 def test_broken_markup_is_refused(markup):
     with pytest.raises(ValueError, match="template"):
