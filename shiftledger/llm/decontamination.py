@@ -10,19 +10,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrays import expand, to_lists, to_struct
+from shiftledger.llm.arrays import expand, runs, to_lists, to_struct
 from shiftledger.llm.bloom import BloomFilter, bloom_filter
 from shiftledger.llm.documents import text_key, without_documents
 from shiftledger.llm.text import AT_PUNCTUATION, Words, chunks, shingle_hashes, text_column
 from shiftledger.operators.skew import spread_lookup
 from shiftledger.sources.workspace import materialize, scratch_folder
 
-_PROBES = (
-    "struct<n_words: long, probes: "
-    "array<struct<shingle: long, place: long, context_start: long, context: array<string>>>>"
+# The places of one stretch of so many words leave the scan together, with one copy of their context.
+_PASSAGE_WORDS = 64
+_PASSAGES_PER_BATCH = 1024
+
+_PASSAGE = (
+    "struct<context_start: long, context: array<string>, "
+    "probes: array<struct<shingle: long, place: long>>>"
 )
 
 
@@ -37,7 +41,8 @@ def find_contamination(
     distinct ``item_ids`` found, as sorted strings.
 
     Null texts have no words, and items without words match nothing. An item with a null
-    ``item_id`` counts in the spans but is not listed. Other columns are ignored.
+    ``item_id`` counts in the spans but is not listed. Other columns are ignored, and no documents
+    give no rows. A task needs up to about 200 bytes for each word of its longest text.
     """
     shingle_words = min(shingle_words, window_words)
     with scratch_folder(docs.sparkSession) as scratch:
@@ -53,17 +58,17 @@ def find_contamination(
 
         in_prefixes = bloom_filter(prefixes.select("shingle"), n_windows)
         margins = {w: window_words - w if w == shingle_words else 0 for w in widths}
-        scanned = docs.select("doc_id", text_key(), _probes(in_prefixes, margins).alias("scan"))
-        row = F.monotonically_increasing_id().alias("row")
-        scanned = materialize(scanned.select(row, "doc_id", "text_key", "scan.*"), scratch)
-        hits = materialize(_verified(scanned.select("row", F.inline("probes")), prefixes), scratch)
+        scanned = materialize(_scan(docs, in_prefixes, margins), scratch)
+        hits = materialize(_verified(_probes(scanned, window_words), prefixes, scratch), scratch)
 
+        owners = windows.select("window", "item_id")
         items = (
-            spread_lookup(hits, windows.select("window", "item_id"), ["window"], ["row"])
+            spread_lookup(hits, owners, ["window"], ["row", "start"], scratch=scratch)
             .groupBy("row")
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
-        found = scanned.join(_spans(hits).join(items, "row"), "row", "left")
+        counted = scanned.where(F.col("n_words").isNotNull())
+        found = counted.join(_spans(hits).join(items, "row"), "row", "left")
         return materialize(
             found.select(
                 "doc_id",
@@ -151,37 +156,70 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
 
 
-def _probes(wanted: BloomFilter, margins: dict[int, int]) -> Column:
-    """A text's number of words, and each wanted shingle with the words a window could reach."""
+def _scan(docs: DataFrame, wanted: BloomFilter, margins: dict[int, int]) -> DataFrame:
+    """For each document a ``row`` with its ``n_words``, and one for each ``passage`` to probe.
+
+    A passage has the wanted shingles of one stretch, and all words that their windows could reach.
+    However many of them a long text has, no row and no batch grows with it.
+    """
     margin_of = np.array([margins.get(width, 0) for width in range(max(margins, default=0) + 1)])
 
-    def scan(texts: pa.Array) -> pa.Array:
-        words = Words(texts, AT_PUNCTUATION)
+    def of_chunk(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words, names = Words(rows["text"], AT_PUNCTUATION), rows.drop_columns("text")
         places, shingles, widths = _passing(words, wanted, margins)
         text = words.text_of(places)
-        first = np.maximum(places - margin_of[widths], words.offsets[text])
-        lengths = np.minimum(places + widths + margin_of[widths], words.offsets[text + 1]) - first
-        probe, nth = expand(lengths)
-        probes = to_struct(
-            shingle=shingles,
-            place=places - words.offsets[text],
-            context_start=first - words.offsets[text],
-            context=to_lists(lengths, words.strings(first[probe] + nth)),
+        own_places = places - words.offsets[text]
+        firsts, counts = runs(text, own_places // _PASSAGE_WORDS)
+        owner = text[firsts]
+        bounds = words.offsets[owner], words.offsets[owner + 1]
+        starts = np.minimum.reduceat(places - margin_of[widths], firsts).clip(*bounds)
+        ends = np.maximum.reduceat(places + widths + margin_of[widths], firsts).clip(*bounds)
+        passage, nth = expand(ends - starts)
+        passages = to_struct(
+            context_start=starts - bounds[0],
+            context=to_lists(ends - starts, words.strings(starts[passage] + nth)),
+            probes=to_lists(counts, to_struct(shingle=shingles, place=own_places)),
         )
-        per_text = np.bincount(text, minlength=len(texts))
-        return to_struct(n_words=words.counts, probes=to_lists(per_text, probes))
 
-    return text_column(scan, _PROBES, "text")
+        def named(ids: pa.RecordBatch, n_words: pa.Array, passage: pa.Array) -> pa.RecordBatch:
+            return ids.append_column("n_words", n_words).append_column("passage", passage)
+
+        yield named(names, pa.array(words.counts), pa.nulls(len(rows), passages.type))
+        found = named(names.take(owner), pa.nulls(len(owner), pa.int64()), passages)
+        for start in range(0, len(found), _PASSAGES_PER_BATCH):
+            yield found.slice(start, _PASSAGES_PER_BATCH)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                yield from of_chunk(batch[chunk])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    layout = f"row long, doc_id {id_type}, text_key long, n_words long, passage {_PASSAGE}"
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_key(), "text")
+    return numbered.mapInArrow(scan, layout)
+
+
+def _probes(scanned: DataFrame, window_words: int) -> DataFrame:
+    """Each wanted shingle of the stored passages, with just the words around it."""
+    skipped = F.greatest(F.col("place") - F.col("context_start") - window_words, F.lit(0))
+    probes = scanned.select("row", "passage.*").select("*", F.inline("probes")).drop("probes")
+    return probes.withColumns(
+        {
+            "context": F.slice("context", skipped.cast("int") + 1, 2 * window_words),
+            "context_start": F.col("context_start") + skipped,
+        }
+    )
 
 
-def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _verified(probes: DataFrame, prefixes: DataFrame, scratch: str) -> DataFrame:
     """Join on the prefix, discard windows that cannot fit there, and compare the very words."""
     start = F.col("place") - F.col("offset")
     within = (start - F.col("context_start")).cast("int")
     fits = (within >= 0) & (within + F.col("length") <= F.size("context"))
     words = F.array_join(F.slice("context", within + 1, "length"), " ")
     return (
-        spread_lookup(probes, prefixes, ["shingle"], ["row", "place"])
+        spread_lookup(probes, prefixes, ["shingle"], ["row", "place"], scratch=scratch)
         .where(F.when(fits, words == F.col("window")))
         .select("row", "window", start.alias("start"), (start + F.col("length")).alias("end"))
     )

@@ -3,7 +3,7 @@ import random
 
 import pyarrow as pa
 
-from shiftledger.llm import bloom, queries
+from shiftledger.llm import bloom, decontamination, queries
 from shiftledger.llm.decontamination import find_contamination
 from shiftledger.operators import broadcast, skew
 from tests.llm.corpus import documents, in_order, numbered, plain_words, prose, stored, table
@@ -62,6 +62,23 @@ def test_awkward_items_match_brute_force_even_with_a_full_filter(spark, monkeypa
     ) == in_order(brute_force(rows, items))
 
 
+def test_a_long_text_that_is_all_hits_leaves_the_scan_in_small_rows(spark, monkeypatch):
+    words, make_probes, widest = 3_000_000, decontamination._probes, []
+
+    def measured(scanned, window_words):
+        widest.append(scanned.selectExpr("max(size(passage.context))").first()[0])
+        return make_probes(scanned, window_words)
+
+    monkeypatch.setattr(decontamination, "_probes", measured)
+    docs, items = documents(spark, [(1, "0 " * words)]), table(spark, ITEMS, [(7, "0 " * 10)])
+    found = rows_of(find_contamination(docs, items), "n_words", "n_hit", "item_ids", "spans")
+    assert found == [(words, words, ["7"], [(0, words)])] and widest[0] < 100
+
+
+def test_no_documents_give_no_rows(spark):
+    assert find_contamination(documents(spark, []), table(spark, ITEMS, [(1, "a b")])).isEmpty()
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b"), (2, None)]), table(spark, ITEMS, []))
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [
