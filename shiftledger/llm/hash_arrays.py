@@ -49,28 +49,25 @@ def write_shards(shards: DataFrame, folder: str) -> DataFrame:
     return shards.sparkSession.read.schema(shards.schema).parquet(folder)
 
 
-def publish(spark: SparkSession, folder: str, shard_bits: int, width: int) -> Broadcast:
-    """Let tasks reach stored shards: in place on a mount, else by one copy per executor.
-
-    What is broadcast is only an unopened ``HashArrays``. A worker keeps it, and so its mappings,
-    from one task to the next.
-    """
+def publish(spark: SparkSession, folder: str, shard_bits: int, width: int) -> "HashArrays":
+    """Let tasks reach stored shards: in place on a mount, else by one copy per executor."""
     store, context = FileSystem(spark, folder), spark.sparkContext
-    if store.is_mounted:
-        return context.broadcast(HashArrays(store.plain_path(folder), shard_bits, width))
-    context.addFile(store.uri(folder), recursive=True)
-    return context.broadcast(HashArrays(folder.rpartition("/")[2], shard_bits, width))
+    if not store.is_mounted:
+        context.addFile(store.uri(folder), recursive=True)
+    place = store.plain_path(folder) if store.is_mounted else folder.rpartition("/")[2]
+    return HashArrays(place, shard_bits, width, context.broadcast({}))
 
 
 class HashArrays:
     """A stored table, whose shards are mapped on first use. A machine's workers share its pages.
 
     ``folder`` is a path on a shared mount, or a name among the files that Spark has distributed.
+    ``opened`` is an empty dictionary. A worker keeps it, and so its mappings, from task to task.
     """
 
-    def __init__(self, folder: str, shard_bits: int, width: int):
+    def __init__(self, folder: str, shard_bits: int, width: int, opened: Broadcast):
         self._folder, self._shard_bits, self._width = folder, shard_bits, width
-        self._shards: dict[int, Shard | None] = {}
+        self._opened = opened
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """A column of values for each hash; zeros for one that the table lacks.
@@ -82,18 +79,19 @@ class HashArrays:
         buckets = asked >> (64 - bits)
         rows = np.zeros((len(asked), self._width))
         for start, count in zip(*runs(buckets)):
-            if shard := self._shard(int(buckets[start])):
+            if shard := self.shard(int(buckets[start])):
                 rows[start : start + count] = shard.get(asked[start : start + count], bits)
         return rows.take(places, axis=0).T
 
-    def _shard(self, bucket: int) -> "Shard | None":
-        if bucket not in self._shards:
+    def shard(self, bucket: int) -> "Shard | None":
+        shards = self._opened.value
+        if bucket not in shards:
             folder = Path(SparkFiles.getRootDirectory(), self._folder)
             if not folder.is_dir():
                 raise FileNotFoundError(f"this executor cannot reach {folder}")
             file = next(folder.glob(f"bucket={bucket}/part-*.parquet"), None)
-            self._shards[bucket] = file and Shard(_mapped(file))
-        return self._shards[bucket]
+            shards[bucket] = file and Shard(_mapped(file))
+        return shards[bucket]
 
 
 class Shard:

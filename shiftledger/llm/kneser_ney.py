@@ -6,7 +6,7 @@ Orders are counted from the highest down, each in one pass and one shuffle by th
 hash. No n-gram is pruned. What Kneser-Ney needs to know about *distinct* longer n-grams comes from
 the table of the order above: each of the c occurrences of a longer n-gram adds one c-th. Nothing
 is ever grouped by context, so a word that precedes a third of all others is no hot key.
-A table too large for a machine is not mapped but asked through a shuffle; see ``lookups``.
+A table too large for a machine is mapped shard by shard behind a shuffle; see ``lookups``.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,12 @@ from shiftledger.llm.lookups import Chunks, Lookup, StoredTable, map_with_lookup
 from shiftledger.llm.packets import Packets, Records, bucket_bits, gathered
 from shiftledger.llm.text import AT_SPACES, Words, shingle_hashes
 from shiftledger.sources.filesystem import FileSystem
-from shiftledger.sources.workspace import new_folder, releasing_shuffles, unique_name
+from shiftledger.sources.workspace import (
+    new_folder,
+    releasing_shuffles,
+    scratch_folder,
+    unique_name,
+)
 
 # The discounts for counts of 1, 2 and more, where the counts of counts give no usable estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -91,8 +96,9 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
     with releasing_shuffles(spark):
         for length in range(order, 0, -1):
             path = f"{folder}/{unique_name(f'order-{length}')}"
-            shards = _count(texts, length, orders[0] if orders else None, bits)
-            orders.insert(0, _summarised(store_table(shards, path, bits, len(_VALUES))))
+            with scratch_folder(spark) as scratch:
+                shards = _count(texts, length, orders[0] if orders else None, bits, scratch)
+                orders.insert(0, _summarised(store_table(shards, path, bits, len(_VALUES))))
     return orders
 
 
@@ -156,10 +162,12 @@ def _scores(
     }
 
 
-def _count(texts: DataFrame, length: int, above: Order | None, bits: int) -> DataFrame:
+def _count(
+    texts: DataFrame, length: int, above: Order | None, bits: int, scratch: str
+) -> DataFrame:
     """The shards of one order, each with the sums that the whole order's statistics need."""
-    sent = _VALUES if above else _VALUES[:1]
-    packets = Packets({"hash": np.uint64, **dict.fromkeys(sent, np.float32)}, bits)
+    fields = _VALUES if above else _VALUES[:1]
+    packets = Packets({"hash": np.uint64, **dict.fromkeys(fields, np.float32)}, bits)
     tables, longer = ([above.table], above.for_tasks()) if above else ([], None)
 
     def wanted(texts: pa.Array) -> list[np.ndarray]:
@@ -189,8 +197,8 @@ def _count(texts: DataFrame, length: int, above: Order | None, bits: int) -> Dat
             }
         )
 
-    grouped = map_with_lookups(texts, tables, wanted, send, packets.schema).groupBy("bucket")
-    return grouped.applyInArrow(shard, "bucket long, data binary, sums array<long>")
+    sent = map_with_lookups(texts, tables, wanted, send, packets.schema, scratch)
+    return sent.groupBy("bucket").applyInArrow(shard, "bucket long, data binary, sums array<long>")
 
 
 def _shares(tokens: _Tokens, length: int, above: Order | None, lookups: list[Lookup]) -> Records:

@@ -1,8 +1,8 @@
 """Look the hashes of texts up in stored hash arrays of any size.
 
-Tables that fit a machine are mapped by every worker, and nothing is shuffled. Larger ones stay
-where they are: each chunk of texts sends its distinct hashes to the shards that hold them, and gets
-their values back. Either way the work on a chunk sees the same values.
+A table that fits a machine is mapped by every worker, and nothing is shuffled for it. To a larger
+one each chunk of texts sends its distinct hashes, and a shard is mapped only where the questions to
+it arrive. Each table decides for itself, and the work on a chunk sees the same values either way.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from shiftledger.llm.arrays import distinct, find, from_lists, runs, to_lists
 from shiftledger.llm.hash_arrays import HashArrays, Shard, publish, write_shards
 from shiftledger.llm.text import chunks
 from shiftledger.operators.frames import union_all
+from shiftledger.sources.filesystem import FileSystem
 from shiftledger.sources.workspace import materialize
 
 # The largest table that every machine is given in full.
@@ -35,20 +35,26 @@ Chunks = Iterable[tuple[pa.RecordBatch, list[Lookup]]]
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's shards, and the arrays for workers to map if it is small enough for that."""
+    """A table's shards, and whether it ``fits`` every machine.
+
+    It has no ``arrays`` to map if it neither fits nor lies on a mount. Spark then brings each shard
+    to its questions.
+    """
 
     shards: DataFrame
     shard_bits: int
     width: int
-    mapped: Broadcast[HashArrays] | None
+    fits: bool
+    arrays: HashArrays | None
 
 
 def store_table(shards: DataFrame, folder: str, shard_bits: int, width: int) -> StoredTable:
     """Write rows of ``bucket`` and ``data``, with ``width`` values to a hash, to a new folder."""
     stored = write_shards(shards.withColumn("n_bytes", F.octet_length("data")), folder)
     fits = (stored.agg(F.sum("n_bytes")).first()[0] or 0) <= MAX_MAPPED_BYTES
-    mapped = publish(stored.sparkSession, folder, shard_bits, width) if fits else None
-    return StoredTable(stored, shard_bits, width, mapped)
+    can_map = fits or FileSystem(stored.sparkSession, folder).is_mounted
+    arrays = publish(stored.sparkSession, folder, shard_bits, width) if can_map else None
+    return StoredTable(stored, shard_bits, width, fits, arrays)
 
 
 def map_with_lookups(
@@ -57,17 +63,17 @@ def map_with_lookups(
     wanted: Callable[[pa.Array], Iterable[np.ndarray]],
     work: Callable[[Chunks], Iterator[pa.RecordBatch]],
     layout: str,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Run ``work`` over chunks of ``rows``, which have a ``text``, and return what it yields.
 
     ``wanted`` gives, for each table, the hashes that the work on some texts will look up there.
     """
-    mapped = [table.mapped for table in tables]
-    if None in mapped:
-        return _routed(rows, tables, wanted, work, layout)
+    if not all(table.fits for table in tables):
+        return _routed(rows, tables, wanted, work, layout, scratch)
+    lookups = [table.arrays.get for table in tables]
 
     def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookups = [arrays.value.get for arrays in mapped]
         return work((chunk, lookups) for chunk in _chunks(batches))
 
     return rows.mapInArrow(in_place, layout)
@@ -78,10 +84,16 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _routed(
-    rows: DataFrame, tables: Sequence[StoredTable], wanted: Callable, work: Callable, layout: str
+    rows: DataFrame,
+    tables: Sequence[StoredTable],
+    wanted: Callable,
+    work: Callable,
+    layout: str,
+    scratch: str | None,
 ) -> DataFrame:
     """Store the rows as numbered chunks, and join each chunk to the answers of the shards."""
     bits, widths = [table.shard_bits for table in tables], [table.width for table in tables]
+    at_hand = {number: table.arrays.get for number, table in enumerate(tables) if table.fits}
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
@@ -91,16 +103,17 @@ def _routed(
         for batch in batches:
             for chunk, bundled in zip(batch["chunk"], batch["rows"]):
                 for table, hashes in enumerate(wanted(bundled.values.field("text"))):
-                    yield _questions(chunk, table, distinct(hashes)[0], bits[table])
+                    if table not in at_hand:
+                        yield _questions(chunk, table, distinct(hashes)[0], bits[table])
 
     def answered(bundled: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = pa.RecordBatch.from_struct_array(bundled["rows"][0].values)
-        lookups = [_lookup(answers, *table) for table in enumerate(widths)]
+        lookups = [at_hand.get(n) or _lookup(answers, n, width) for n, width in enumerate(widths)]
         results = list(work([(chunk, lookups)]))
         return pa.Table.from_batches(results) if results else pa.table({})
 
     bundles = rows.mapInArrow(bundle, f"rows array<{rows.schema.simpleString()}>")
-    bundles = materialize(bundles.withColumn("chunk", F.monotonically_increasing_id()))
+    bundles = materialize(bundles.withColumn("chunk", F.monotonically_increasing_id()), scratch)
     questions = bundles.mapInArrow(ask, "chunk long, table long, bucket long, hashes array<long>")
     answers = _answers(questions, tables).groupBy("chunk")
     return bundles.groupBy("chunk").cogroup(answers).applyInArrow(answered, layout)
@@ -123,9 +136,9 @@ def _questions(chunk: pa.Scalar, table: int, hashes: np.ndarray, bits: int) -> p
 def _answers(questions: DataFrame, tables: Sequence[StoredTable]) -> DataFrame:
     """Add the ``values`` of each question's hashes. One to an absent shard gets no answer.
 
-    A shard sorts before its questions, which stream past it, so a task holds one shard at a time.
+    Questions stream past one shard at a time. A shard that cannot be mapped sorts before its own.
     """
-    bits = [table.shard_bits for table in tables]
+    bits, arrays = [table.shard_bits for table in tables], [table.arrays for table in tables]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
@@ -133,9 +146,11 @@ def _answers(questions: DataFrame, tables: Sequence[StoredTable]) -> DataFrame:
             table, bucket = batch["table"].to_numpy(), batch["bucket"].to_numpy()
             for start, count in zip(*runs(table, bucket)):
                 place, asked = (table[start], bucket[start]), batch.slice(start, count)
-                if data := asked["data"][0].as_py():
+                if mapped := arrays[table[start]]:
+                    held = {place: mapped.shard(int(bucket[start]))}
+                elif data := asked["data"][0].as_py():
                     held, asked = {place: Shard(data)}, asked.slice(1)
-                if len(asked) and place in held:
+                if len(asked) and held.get(place):
                     counts, hashes = from_lists(asked["hashes"])
                     found = held[place].get(hashes.view(np.uint64), bits[table[start]])
                     values = to_lists(counts * found.shape[1], found.ravel())
@@ -144,6 +159,7 @@ def _answers(questions: DataFrame, tables: Sequence[StoredTable]) -> DataFrame:
     shards = (
         table.shards.select(F.lit(number).alias("table"), "bucket", "data")
         for number, table in enumerate(tables)
+        if table.arrays is None
     )
     return (
         union_all([questions, *shards])

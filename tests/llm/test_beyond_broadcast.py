@@ -36,7 +36,22 @@ def test_a_language_model_too_large_to_map_gives_the_same_scores(spark, monkeypa
 
     make_everything_large(monkeypatch)
     model = train_language_model(training)
-    assert [order.table.mapped for order in model] == [None] * 3
+    assert [(order.table.fits, bool(order.table.arrays)) for order in model] == [(False, True)] * 3
+    assert rows_of(score_documents(docs, model)) == [pytest.approx(row) for row in expected]
+
+
+def test_only_the_large_orders_of_a_model_in_a_remote_store_are_shuffled(
+    spark, monkeypatch, tmp_path
+):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.large.link./models", tmp_path.as_uri())
+    rng = random.Random(0)
+    docs = documents(spark, numbered([prose(rng, 100, 20) for _ in range(80)]))
+    expected = rows_of(score_documents(docs, train_language_model(docs, order=2)))
+
+    monkeypatch.setattr(lookups, "MAX_MAPPED_BYTES", 2000)
+    model = train_language_model(docs, order=2, folder="viewfs://large/models")
+    assert [bool(order.table.arrays) for order in model] == [True, False]
     assert rows_of(score_documents(docs, model)) == [pytest.approx(row) for row in expected]
 
 

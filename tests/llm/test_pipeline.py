@@ -1,9 +1,13 @@
 """The stages together, on a made-up corpus with a made-up insult."""
 
 import random
+from importlib import import_module
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shiftledger.sources.workspace import materialize
@@ -20,6 +24,12 @@ def write_side_tables(folder, labels, items):
         pq.write_table(pa.Table.from_pylist(named, pa.schema(schema)), folder / f"{name}.parquet")
 
 
+def test_the_workers_of_these_tests_lack_the_package(spark):
+    imported = F.udf(lambda name: import_module(name).__name__)
+    with pytest.raises(PythonException, match="not on this worker"):
+        spark.range(1).select(imported(F.lit("shiftledger"))).collect()
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(0)
     clean, item = [prose(rng, 80) for _ in range(100)], prose(rng, 25)
