@@ -4,18 +4,21 @@ See Liao, Lopez and Leutenegger, "High Dimensional Similarity Search With Space
 (2001), and Skilling, "Programming the Hilbert curve" (2004).
 """
 
-import numpy as np
+from collections.abc import Iterator
 
-from shiftledger.llm.arrays import GOLDEN, scramble
+import numpy as np
 
 AXES = 16
-BITS_PER_AXIS = 4
+BITS_PER_AXIS = 8
 
 _GRID_SHIFT = 0.1
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The place on the Hilbert curve of each column of grid coordinates below ``2 ** bits``."""
+    """The place on the Hilbert curve of each column of grid coordinates below ``2 ** bits``.
+
+    Each key is a row of bytes, the most significant first.
+    """
     axes = cells.copy()
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1
@@ -24,12 +27,8 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
             exchange = (axes[0] ^ axis) & (reflect ^ lower)
             axes[0] ^= reflect | exchange
             axis ^= exchange
-    keys, parity = np.zeros(axes.shape[1], np.uint64), np.zeros_like(axes[0])
-    for level in range(bits - 1, -1, -1):
-        for axis in axes:
-            parity ^= axis >> level & 1
-            keys = keys << 1 | parity
-    return keys
+    gray_code = np.concatenate([axes >> level & 1 for level in range(bits - 1, -1, -1)])
+    return np.packbits(np.bitwise_xor.accumulate(gray_code), axis=0).T
 
 
 class Curves:
@@ -37,7 +36,7 @@ class Curves:
 
     A further coordinate lifts every vector onto the sphere of ``radius``, the greatest length, and
     queries are scaled onto that sphere. The largest inner product is then the least distance.
-    ``sample`` centres the grids and tells how many vectors lie between two keys.
+    ``sample`` only places the grid lines.
     """
 
     def __init__(self, sample: np.ndarray, radius: float, count: int, seed: int):
@@ -57,30 +56,17 @@ class Curves:
             ]
             for projection in self._projections
         ]
-        self._sample_keys = [np.sort(keys) for keys in self._keys(lifted)]
-
-    def positions(self, vectors: np.ndarray, ids: np.ndarray, as_queries: bool) -> np.ndarray:
-        """For each curve and vector, about which share of all vectors comes earlier.
 
-        Vectors that the sample's keys cannot tell apart are spread by hash of their IDs, so that
-        positions are even however many vectors are alike.
-        """
+    def keys(self, vectors: np.ndarray, as_queries: bool) -> Iterator[np.ndarray]:
+        """For each curve, the keys of all vectors."""
         if as_queries:
             vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * self._radius
-        positions, lots = [], ids.view(np.uint64)
-        for keys, known in zip(self._keys(self._lifted(vectors)), self._sample_keys):
-            lots = scramble(lots + GOLDEN)
-            first, last = known.searchsorted(keys), known.searchsorted(keys, "right")
-            positions.append((first + (lots >> 32) / 2**32 * (last - first + 1)) / (len(known) + 1))
-        return np.array(positions)
+        centred = (self._lifted(vectors) - self._centre).T
+        for projection, grid in zip(self._projections, self._grids):
+            cells = [lines.searchsorted(along) for lines, along in zip(grid, projection @ centred)]
+            yield hilbert_keys(np.array(cells, np.uint8), BITS_PER_AXIS)
 
     def _lifted(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self._radius
         height = np.sqrt((1 - (scaled * scaled).sum(axis=1)).clip(min=0))
         return np.column_stack([scaled, height])
-
-    def _keys(self, lifted: np.ndarray):
-        centred = (lifted - self._centre).T
-        for projection, grid in zip(self._projections, self._grids):
-            cells = [lines.searchsorted(along) for lines, along in zip(grid, projection @ centred)]
-            yield hilbert_keys(np.array(cells, np.uint8), BITS_PER_AXIS)

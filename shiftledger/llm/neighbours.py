@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, along shifted Hilbert curves.
 
-Every vector gets a position on each curve, and each curve is cut into ranges of equal load. A
-query visits the ranges that its window overlaps on every curve. What it finds there is merged and
-ranked by the exact inner product.
+Spark sorts the Hilbert keys of all vectors and queries by range, which gives each its exact position
+on every curve. A curve is cut into ranges of equally many vectors. A query visits the ranges that
+its window overlaps on every curve, and what it finds is merged and ranked by exact inner product.
 """
 
 import math
@@ -11,17 +11,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import expand, from_lists, runs, to_lists
 from shiftledger.llm.hilbert import Curves
+from shiftledger.operators.broadcast import broadcast_if_small
+from shiftledger.operators.frames import union_all
+from shiftledger.operators.ranking import with_running
 from shiftledger.sources.workspace import materialize, scratch_folder
 
 # A range that more queries visit is copied, and they are dealt over the copies.
 QUERIES_PER_RANGE = 1 << 14
 
 _ROWS_AT_ONCE = 512
+_ROW = ["vec_id", "lot", "is_query"]
+_CELL = ["curve", "range", "copy"]
 _FOUND = "query_id long, vec_ids array<long>, scores array<double>"
 
 
@@ -29,17 +35,18 @@ _FOUND = "query_id long, vec_ids array<long>, scores array<double>"
 class Search:
     """How to search.
 
-    The curves are fitted on at most ``sample_size`` vectors. ``reach`` is the share of a curve that
+    The curves are fitted on at most ``sample_size`` vectors. ``reach`` is the number of vectors that
     a window covers on either side. By default it is measured: ``trial_queries`` of the queries are
     answered by brute force, and the reach is the least that finds ``recall`` of their neighbours.
+    A range is as long as the reach, within the bounds of ``rows_per_range``.
     """
 
     curves: int = 16
-    rows_per_range: int = 1024
+    rows_per_range: tuple[int, int] = (256, 1024)
     sample_size: int = 8192
     trial_queries: int = 256
     recall: float = 0.95
-    reach: float | None = None
+    reach: int | None = None
     seed: int = 0
 
 
@@ -68,22 +75,16 @@ def nearest_neighbours(
         space = _Space(max(dimensions, query_dimensions), k)
         sample = space.read(_draw(vectors, n_vectors, search.sample_size))[1]
         curves = Curves(sample, radius, search.curves, search.seed)
+        positions = materialize(_positions(vectors, queries, space, curves, scratch), scratch)
         reach = search.reach
         if reach is None:
-            trial = _draw(queries, n_queries, search.trial_queries)
-            reach = _measured_reach(vectors, trial, space, curves, search.recall)
-
-        ranges = math.ceil(n_vectors / search.rows_per_range)
-        copies = math.ceil(n_queries * min(1, 2 * reach + 1 / ranges) / QUERIES_PER_RANGE)
-        indexed = _placed(vectors, space, curves, ranges, reach=None).withColumn(
-            "copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-        )
-        visiting = _placed(queries, space, curves, ranges, reach).withColumn(
-            "copy", F.pmod(F.hash("vec_id"), F.lit(copies))
-        )
-        met = indexed.union(visiting).groupBy("curve", "range", "copy")
-        found = met.applyInArrow(lambda rows: space.search_range(rows), _FOUND)
-        return materialize(_ranked(found, k))
+            truth = _brute_force(vectors, _draw(queries, n_queries, search.trial_queries), space)
+            reach = _measured_reach(truth, positions, search.recall)
+
+        least, most = search.rows_per_range
+        visits = _visits(positions, reach, min(max(reach, least), most), n_vectors, scratch)
+        placed = _both(vectors, queries).join(visits, _ROW).select("*", F.inline("cells"))
+        return materialize(_ranked(_searched(placed, space), k))
 
 
 @dataclass(frozen=True)
@@ -146,48 +147,84 @@ def _brute_force(vectors: DataFrame, queries: pa.Table, space: _Space) -> DataFr
     return _ranked(vectors.mapInArrow(search, _FOUND), space.k)
 
 
-def _measured_reach(
-    vectors: DataFrame, trial: pa.Table, space: _Space, curves: Curves, recall: float
-) -> float:
-    """The least reach at which ``recall`` of the true pairs share a window on some curve."""
-    truth = _brute_force(vectors, trial, space).select("query_id", "vec_id")
-    pairs = vectors.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
-    pairs = pairs.agg(F.min("vector").alias("vector")).toArrow()
-    if not len(pairs):
-        return 1.0
-    query_ids, queries = space.read(trial.sort_by("vec_id"))
-    ids, matrix = space.read(pairs)
-    asked = query_ids.searchsorted(pairs["query_id"].to_numpy())
-    ours = curves.positions(queries, query_ids, as_queries=True)[:, asked]
-    distances = np.abs(ours - curves.positions(matrix, ids, as_queries=False)).min(axis=0)
-    return float(np.quantile(distances, recall, method="higher"))
-
-
-def _placed(
-    rows: DataFrame, space: _Space, curves: Curves, ranges: int, reach: float | None
+def _both(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """Vectors and queries together. The ``lot`` tells rows with one ID apart."""
+    sides = (rows.withColumn("is_query", F.lit(rows is queries)) for rows in (vectors, queries))
+    return union_all(sides).withColumn("lot", F.xxhash64("vec_id", "vector"))
+
+
+def _positions(
+    vectors: DataFrame, queries: DataFrame, space: _Space, curves: Curves, scratch: str
 ) -> DataFrame:
-    """Each row in its range of every curve; with a ``reach``, in all ranges of its windows."""
+    """Each row's ``position`` on each ``curve``: how many vectors come up to it, itself included.
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, matrix = space.read(batch)
-            positions = curves.positions(matrix, ids, as_queries=reach is not None).T
-            per_row = np.full(len(ids), positions.shape[1])
-            yield batch.append_column("positions", to_lists(per_row, positions.ravel()))
-
-    layout = f"vec_id long, vector {dict(rows.dtypes)['vector']}, positions array<double>"
-    first, last = (
-        F.floor((F.col("position") + side * (reach or 0.0)) * ranges) for side in (-1, 1)
+    Only keys are sorted, not vectors. Equal keys are in the order of a lot that each curve draws.
+    """
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, as_queries in ((batch, side) for batch in batches for side in (False, True)):
+            rows = batch.filter(pc.equal(batch["is_query"], as_queries))
+            of_curves = curves.keys(space.read(rows)[1], as_queries) if len(rows) else ()
+            for curve, keys in enumerate(of_curves):
+                buffers = [None, pa.py_buffer(keys.tobytes())]
+                column = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), buffers)
+                named = rows.select(_ROW).append_column("curve", pa.repeat(curve, len(rows)))
+                yield named.append_column("key", column.cast(pa.binary()))
+
+    layout = "vec_id long, lot long, is_query boolean, curve long, key binary"
+    keys = materialize(_both(vectors, queries).mapInArrow(keyed, layout), scratch)
+    keys = keys.withColumn("tie", F.hash("lot", "curve"))
+    counts = {"position": (~F.col("is_query")).cast("long")}
+    return with_running(keys, ["curve"], ["key", "tie"], counts, scratch=scratch).drop("key", "tie")
+
+
+def _measured_reach(truth: DataFrame, positions: DataFrame, recall: float) -> int:
+    """The least reach at which ``recall`` of the few true pairs share a window on some curve."""
+    ends = truth.select("query_id", F.col("vec_id").alias("found_id")).withColumn(
+        "is_query", F.explode(F.lit([True, False]))
+    )
+    ends = ends.withColumn("vec_id", F.when(ends.is_query, ends.query_id).otherwise(ends.found_id))
+    distances = (
+        positions.join(F.broadcast(ends), ["vec_id", "is_query"])
+        .groupBy("query_id", "found_id", "curve")
+        .agg((F.max("position") - F.min("position")).alias("distance"))
+        .groupBy("query_id", "found_id")
+        .agg(F.min("distance").alias("distance"))
+        .toArrow()["distance"]
     )
-    visited = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(ranges - 1)))
+    return int(np.quantile(distances, recall, method="higher")) if len(distances) else 0
+
+
+def _visits(
+    positions: DataFrame, reach: int, range_rows: int, n_vectors: int, scratch: str
+) -> DataFrame:
+    """Each row with its ``cells``: a vector's own range of every curve, or all of a query's windows.
+
+    A crowded range has several copies, each with all its vectors and some of its queries.
+    """
+    is_query, position = F.col("is_query"), F.col("position")
+    span = F.when(is_query, reach).otherwise(0)
+    ends = F.greatest(position - span, F.lit(0)), F.least(position + span, F.lit(n_vectors))
+    ranges = F.sequence(*(F.floor(end / range_rows) for end in ends))
+    visits = positions.withColumn("range", F.explode(ranges))
+
+    needed = F.ceil(F.count("*") / QUERIES_PER_RANGE).alias("copies")
+    crowded = visits.where(is_query).groupBy("curve", "range").agg(needed).where("copies > 1")
+    copies = F.coalesce("copies", F.lit(1))
+    own = F.when(is_query, F.array(F.pmod("lot", copies))).otherwise(F.sequence(F.lit(0), copies - 1))
     return (
-        rows.mapInArrow(place, layout)
-        .select("vec_id", "vector", F.posexplode("positions").alias("curve", "position"))
-        .select("vec_id", "vector", "curve", F.explode(visited).alias("range"))
-        .withColumn("is_query", F.lit(reach is not None))
+        visits.join(broadcast_if_small(crowded, scratch), ["curve", "range"], "left")
+        .withColumn("copy", F.explode(own))
+        .groupBy(*_ROW)
+        .agg(F.collect_set(F.struct(*_CELL)).alias("cells"))
     )
 
 
+def _searched(placed: DataFrame, space: _Space) -> DataFrame:
+    cells = placed.select(*_CELL, "vec_id", "vector", "is_query").groupBy(*_CELL)
+    return cells.applyInArrow(lambda rows: space.search_range(rows), _FOUND)
+
+
 def _top(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
     """One row per query, in order, with its ``k`` best distinct IDs and their scores."""
     order = np.lexsort((ids, -scores, query_ids))

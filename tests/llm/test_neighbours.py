@@ -1,9 +1,12 @@
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from shiftledger.llm import neighbours, queries
+from shiftledger.llm import hilbert, neighbours, queries
 from shiftledger.llm.neighbours import Search, nearest_neighbours
 from tests.llm.corpus import stored, table
 from tests.support import rows_of
@@ -30,12 +33,51 @@ def test_narrow_windows_find_clustered_neighbours(spark, monkeypatch):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(60, 24)).repeat(25, axis=0) + 0.1 * rng.normal(size=(1500, 24))
     rows = list(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).astype("f4").tolist()))
-    vectors, search = table(spark, VECTORS, rows), Search(curves=4, rows_per_range=50, reach=0.01)
+    vectors = table(spark, VECTORS, rows)
+    search = Search(curves=4, rows_per_range=(50, 50), reach=15)
 
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 10, search)
     assert recall(rows_of(found), rows, range(0, 1500, 20), 10) >= 0.9
 
 
+def test_consecutive_keys_are_adjacent_cells():
+    cells = np.array(list(product(range(8), repeat=3)), np.uint8)
+    keys = [key.tobytes() for key in hilbert.hilbert_keys(cells.T, bits=3)]
+    walk = cells[sorted(range(len(cells)), key=keys.__getitem__)].astype(int)
+    assert set(np.abs(np.diff(walk, axis=0)).sum(axis=1)) == {1}
+
+
+def test_the_curves_find_neighbours_with_under_a_tenth_of_all_comparisons(
+    spark, tmp_path, monkeypatch
+):
+    rng, count = np.random.default_rng(0), 100_000
+    points = rng.normal(size=(1000, 32)).repeat(100, axis=0) + 0.2 * rng.normal(size=(count, 32))
+    points = rng.permutation(points / np.linalg.norm(points, axis=1)[:, None]).astype("f4")
+    pq.write_table(pa.table([range(count), list(points)], VECTORS), tmp_path / "v", 10_000)
+    vectors, query_ids = spark.read.parquet(str(tmp_path / "v")), range(0, count, 100)
+    truth = {(q, n) for q in query_ids for n in np.argpartition(-points @ points[q], 20)[:21] if n != q}
+    comparisons, search_cells = [], neighbours._searched
+
+    def counted(placed, space):
+        pairs = F.count_if("is_query") * F.count_if(~F.col("is_query"))
+        cells = placed.groupBy("curve", "range", "copy").agg(pairs.alias("pairs"))
+        comparisons.append(cells.agg(F.sum("pairs")).first()[0])
+        return search_cells(placed, space)
+
+    def recall_of(search):
+        found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 20, search)
+        return len(truth & set(rows_of(found, "query_id", "vec_id"))) / len(truth)
+
+    def random_keys(cells, bits):
+        return np.random.default_rng(int(cells.sum())).integers(0, 256, cells.T.shape, np.uint8)
+
+    monkeypatch.setattr(neighbours, "_searched", counted)
+    assert recall_of(Search()) >= 0.9
+    monkeypatch.setattr(hilbert, "hilbert_keys", random_keys)
+    assert recall_of(Search(curves=4, reach=600)) < 0.2
+    assert comparisons[0] < comparisons[1] < count * len(query_ids) / 10
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     rows = [
