@@ -1,5 +1,6 @@
 """Count a corpus's tokens while running BPE only once for each distinct pre-token."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from shiftledger.llm.arrays import to_lists, to_struct
 from shiftledger.llm.frequent import most_frequent
 from shiftledger.llm.pre_tokens import PreTokenizer
 from shiftledger.llm.text import chunks, text_column
+from shiftledger.operators.skew import salted_by_counts
 from shiftledger.sources.workspace import materialize, releasing_shuffles, scratch_folder
 
 # Only pre-tokens up to this length are sent to every task, so that their number bounds their size.
@@ -31,11 +33,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = 1 << 18
 
     Each distinct pre-token's number of pieces is joined to the documents' pre-token frequencies,
     and the products are summed. The ``max_common`` most frequent pre-tokens would be the hot keys
-    of that join, so they are joined inside the scan; all others go through a shuffle.
+    of that join, so they are joined inside the scan; all others go through a salted shuffle.
 
     Returns ``doc_id``, ``n_bytes`` and ``n_tokens`` for every input row. A null text is empty.
     No special token is added, and one that is spelt out in a text counts as one token. Only the
-    process that calls this reads ``tokenizer_file``. Other columns are ignored.
+    process that calls this reads ``tokenizer_file``. Other columns are ignored, and no rows give
+    none. A task needs about 50 bytes for each byte of its longest text.
     """
     spark = docs.sparkSession
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -46,15 +49,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = 1 << 18
     with scratch_folder(spark) as scratch, releasing_shuffles(spark):
         pieces = _pieces(spark.sparkContext.broadcast(tokenizer))
         vocabulary = materialize(_vocabulary(docs, splitter).withColumn("pieces", pieces), scratch)
-        short = vocabulary.where(F.octet_length("pre_token") <= MAX_COMMON_BYTES)
-        common = most_frequent(short, "n", max_common).select("pre_token", "pieces").toArrow()
+        is_short = F.octet_length("pre_token") <= MAX_COMMON_BYTES
+        common = most_frequent(vocabulary.where(is_short), "n", max_common).toArrow()
 
         tally = _tally(splitter, spark.sparkContext.broadcast(common.combine_chunks()))
         tallies = docs.select("doc_id", tally.alias("tally")).select("doc_id", "tally.*")
         tallies = materialize(tallies.withColumn("row", F.monotonically_increasing_id()), scratch)
+        others = tallies.select("row", F.inline("rare"))
+        is_common = is_short & (F.col("n") >= (pc.min(common["n"]).as_py() or math.inf))
+        counts = vocabulary.where(~is_common).withColumnRenamed("n", "key_rows")
         rare = (
-            tallies.select("row", F.inline("rare"))
-            .join(vocabulary, "pre_token")
+            salted_by_counts(others, vocabulary, ["pre_token"], ["row"], counts, scratch)
             .groupBy("row")
             .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("n_rare"))
         )
