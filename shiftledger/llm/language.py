@@ -115,7 +115,10 @@ def learn_profiles(docs: DataFrame, size: int = 1000, longest_gram: int = 3) ->
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``margin`` for every row, from its text alone."""
+    """``doc_id``, ``lang_pred``, ``score`` and ``margin`` for every row, from its text alone.
+
+    No rows give none. A task needs about 100 bytes for each character of its longest text.
+    """
     return docs.select("doc_id", profiles.predict("text").alias("p")).select("doc_id", "p.*")
 
 

@@ -1,8 +1,12 @@
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from shiftledger.llm import queries
+from shiftledger.llm.arrays import GOLDEN, scramble
 from shiftledger.llm.language import identify_languages, keep_identified, learn_profiles
 from tests.llm.corpus import documents, stored
 from tests.support import rows_of
@@ -16,6 +20,47 @@ def speech(language, words, seed=0):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(words))
 
 
+def plain_profile(texts, size) -> dict[str, int]:
+    """The rank of each of the most frequent n-grams. Equally frequent ones rank by their hash."""
+
+    def hashed(gram):
+        value = 0
+        for code in scramble(np.array([(2 * ord(c) + 1) * (c != " ") for c in gram], "u8") + GOLDEN):
+            value = (value * int(GOLDEN) + int(code)) % (1 << 64)
+        return value
+
+    spaced = (re.sub(r"[\W\d_]+", " ", f" {text.lower()} ") for text in texts)
+    counts = Counter(t[at : at + n] for t in spaced for n in (1, 2, 3) for at in range(len(t) - n + 1))
+    ranked = sorted(counts, key=lambda gram: (-counts[gram], hashed(gram)))
+    return {gram: rank for rank, gram in enumerate(ranked[:size])}
+
+
+def test_predictions_equal_plain_out_of_place_distances(spark, sample_dir):
+    rows = stored(sample_dir, "documents", "doc_id", "text", "lang")[:80]
+    rows = [row for row in rows if any(map(str.isalpha, row[1]))]
+    languages = {lang for *_, lang in rows}
+    profiles = {name: plain_profile([r[1] for r in rows if r[2] == name], 1000) for name in languages}
+
+    def predicted(text):
+        own = plain_profile([text], 300)
+        cost, name = min(
+            (sum(abs(ranks[g] - rank) if g in ranks else 1000 for g, rank in own.items()), name)
+            for name, ranks in profiles.items()
+        )
+        return name, pytest.approx(1 - cost / (1000 * len(own)))
+
+    docs = documents(spark, rows)
+    found = rows_of(identify_languages(docs, learn_profiles(docs)), "doc_id", "lang_pred", "score")
+    assert found == [(doc_id, *predicted(text)) for doc_id, text, _ in sorted(rows)]
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    docs = documents(spark, [(1, "same words", "zu"), (2, "same words", "af")])
+    profiles = learn_profiles(docs)
+    assert rows_of(identify_languages(docs, profiles), "lang_pred", "margin") == [("af", 0.0)] * 2
+    assert identify_languages(documents(spark, []), profiles).isEmpty()
+
+
 def test_the_distance_is_the_sum_of_rank_differences(spark):
     profiles = learn_profiles(documents(spark, [(1, "aaaaabbbbccc", "x")]), size=10, longest_gram=1)
     # The profile is a, b, c, space. The text ranks c, b, a, space, z.
