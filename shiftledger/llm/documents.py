@@ -26,8 +26,12 @@ def in_fold(folds: int, remainder: int) -> Column:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose identity is not in the stored table ``unwanted``."""
-    packed, unwanted = _packed(docs, IDENTITY), hint_if_small(unwanted.select(*IDENTITY))
-    return packed.join(unwanted.alias("decision"), _same(IDENTITY), "anti").select("row.*")
+    return _filtered(docs, unwanted, "anti")
+
+
+def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose identity is in the stored table ``wanted``."""
+    return _filtered(docs, wanted, "semi")
 
 
 def chosen_documents(
@@ -49,6 +53,11 @@ def chosen_documents(
     return singles.union(attached(repeated).dropDuplicates(list(keys)))
 
 
+def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    packed, listed = _packed(docs, IDENTITY), hint_if_small(listed.select(*IDENTITY))
+    return packed.join(listed.alias("decision"), _same(IDENTITY), how).select("row.*")
+
+
 def _packed(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The caller's columns inside one struct, where their names cannot clash with any other."""
     key_columns = [text_key() if key == "text_key" else key for key in keys]

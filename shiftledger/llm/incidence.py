@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import expand, find, runs, scramble, to_lists, to_struct
+from shiftledger.llm.documents import only_documents
 from shiftledger.llm.packets import Packets, Records, bucket_bits, gathered, take
 from shiftledger.llm.text import AT_SPACES, Words, chunks, shingle_hashes, text_column
-from shiftledger.operators.broadcast import hint_if_small
 from shiftledger.sources.workspace import materialize
 
 # A shingle is hot if a sample finds it in HOT_ROWS rows, and in one of MAX_HOT of all entries.
@@ -70,18 +70,20 @@ def profile(rule: Similarity) -> Column:
 
 
 def linkable_rows(
-    texts: DataFrame, profiles: DataFrame, rule: Similarity, scratch: str
+    texts: DataFrame, profiles: DataFrame, firsts: DataFrame, rule: Similarity, scratch: str
 ) -> DataFrame:
     """The rows that may have a link: ``text_key``, ``size`` and their shared ``columns``.
 
     The columns come rarest first, and any partner has one of the first ``prefix`` in its own
-    prefix. Most rows are ruled out on a part of their entries, before the rest is shuffled.
+    prefix. Most rows are ruled out on a part of their entries, before the rest is shuffled. Those
+    that remain are read from the documents ``firsts``, one for each text, so copies never meet.
     """
     entries = profiles.agg(F.sum("size")).first()[0] or 0
     hot = _hot_shingles(profiles, entries)
     likely = materialize(_screened(texts, rule, hot, entries), scratch)
     entries = likely.agg(F.sum("size")).first()[0] or 0
-    return _rows(texts.join(hint_if_small(likely), "text_key", "semi"), rule, hot, entries)
+    wanted = materialize(firsts.join(likely, "text_key", "semi"), scratch)
+    return _rows(only_documents(texts, wanted), rule, hot, entries)
 
 
 def _hot_shingles(profiles: DataFrame, entries: int) -> Broadcast:

@@ -39,17 +39,18 @@ _OPEN, _THIN, _SETTLED = _KINDS = range(3)
 
 
 def jaccard_join(
-    docs: DataFrame, rule: Similarity = Similarity(), count_links: bool = True
+    docs: DataFrame, rule: Similarity = Similarity(), count_links: bool = False
 ) -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
 
     Words are split at ASCII white space, with A-Z lower-cased; a text shorter than a shingle is
     one shingle. Returns one row per input row: ``doc_id``, ``text_key``, ``n_shingles``,
     ``component_id``, the least ``doc_id`` that links reach, ``is_first``, whether it is that very
-    document, and ``n_links``, the number of other rows that it links with directly.
+    document, and ``representative_id``, the least ID among the exact copies of its text.
 
-    Counting links takes arithmetic for every pair in a group of near copies. Without
-    ``count_links`` there is no ``n_links``, and rows known to be connected are not compared.
+    Rows known to be connected are not compared, so the work on a group of near copies grows with its
+    size. ``count_links`` adds ``n_links``, the number of other rows that a row links with directly,
+    and takes arithmetic for every pair in such a group.
 
     A text that is null or has no words links with nothing. A null ``doc_id`` sorts last. Repeated
     rows link with each other. Other columns are ignored, and no documents give no rows.
@@ -67,7 +68,8 @@ def jaccard_join(
             scratch,
         )
 
-        rows = materialize(linkable_rows(texts, profiles, rule, scratch), scratch)
+        firsts = copies.select("first.doc_id", "text_key")
+        rows = materialize(linkable_rows(texts, profiles, firsts, rule, scratch), scratch)
         bands = materialize(_bands(rows, copies, rule, scratch), scratch)
         found = _links(bands, partial(_tile_products, rows, rule), count_links, scratch)
         classes = materialize(_classes(found, copies, scratch), scratch)
@@ -78,6 +80,7 @@ def jaccard_join(
             F.col("size").alias("n_shingles"),
             first.doc_id.alias("component_id"),
             (first == document).alias("is_first"),
+            F.coalesce("representative", document).doc_id.alias("representative_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
         return materialize(joined if count_links else joined.drop("n_links"))
@@ -88,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
     Rows without words are like nothing else, so all of them stay.
     """
-    firsts = jaccard_join(docs, rule, count_links=False).where("is_first")
+    firsts = jaccard_join(docs, rule).where("is_first")
     repeated = (F.count("*") > 1) & (F.max("n_shingles") > 0)
     kept = materialize(firsts.groupBy(*IDENTITY).agg(repeated.alias("repeated")))
     return chosen_documents(docs, kept).select("row.*")
@@ -113,8 +116,9 @@ def _bands(rows: DataFrame, copies: DataFrame, rule: Similarity, scratch: str) -
         .where(F.col("leader") != F.col("last"))
         .drop("last")
     )
+    leaders = materialize(leaders, scratch)
     return (
-        salted_lookup(probes, materialize(leaders, scratch), ["column", "size_class"], ["text_key"])
+        salted_lookup(probes, leaders, ["column", "size_class"], ["text_key"], scratch=scratch)
         .where(F.col("leader").isNotNull())
         .groupBy("text_key", "entries", "kind")
         .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
@@ -240,4 +244,5 @@ def _classes(found: DataFrame, copies: DataFrame, scratch: str) -> DataFrame:
         scratch,
     )
     firsts = texts.groupBy("root").agg(F.min("first").alias("first"))
-    return salted_lookup(texts.drop("first"), firsts, ["root"], ["text_key"]).drop("root")
+    texts = texts.withColumnRenamed("first", "representative")
+    return salted_lookup(texts, firsts, ["root"], ["text_key"], scratch=scratch).drop("root")

@@ -29,6 +29,9 @@ CONTEXT_TOKENS = 1024
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 
+# Far more than any context holds. A conversation that has more still is rendered in several rows.
+TURNS_PER_ROW = 4096
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -62,7 +65,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation once for each participant, with that speaker's loss mask."""
-    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    turns = read_table(spark, data_dir, "conversations")
+    return rotate_perspectives(turns, turns_per_part=TURNS_PER_ROW)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +116,9 @@ def document_token_counts(
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class the documents that share 80% of their five-word shingles, and count their links."""
+    """Class the documents that share 80% of their five-word shingles, directly or not."""
     classes = jaccard_join(read_table(spark, data_dir, "documents"))
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return classes.select("doc_id", "n_shingles", "component_id", "representative_id")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,28 @@ def test_small_blocks_and_hot_shingles_match_brute_force(spark, rows, monkeypatc
     assert rows_of(classes, *columns) == [row[: len(columns)] for row in brute_force(rows)]
 
 
+def test_four_times_the_near_copies_fill_about_four_times_the_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 32)
+    original, multiply, tile_rows = prose(random.Random(1), 60), jaccard._tile_products, []
+
+    def counted(rows, rule, seats):
+        tile_rows[-1] += seats.count()
+        return multiply(rows, rule, seats)
+
+    monkeypatch.setattr(jaccard, "_tile_products", counted)
+    for count in (400, 1600):
+        tile_rows.append(0)
+        classes = jaccard_join(documents(spark, [(n, f"{original} n{n}") for n in range(count)]))
+        assert rows_of(classes, "doc_id", "component_id") == [(n, 0) for n in range(count)]
+    assert 3.5 < tile_rows[1] / tile_rows[0] < 4.5
+
+
+def test_no_documents_give_no_classes(spark):
+    assert jaccard_join(documents(spark, [])).isEmpty()
+
+
 def test_the_sample_matches_brute_force(spark, sample_dir):
-    expected = brute_force(stored(sample_dir, "documents", "doc_id", "text"))
+    rows = stored(sample_dir, "documents", "doc_id", "text")
+    texts, least = dict(rows), {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+    expected = [(*row[:3], least[texts[row[0]]]) for row in brute_force(rows)]
     assert rows_of(queries.near_duplicate_classes(spark, sample_dir)) == expected
