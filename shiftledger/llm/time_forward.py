@@ -15,20 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.values import or_zero
+from shiftledger.functions.values import or_zero, totals
 from shiftledger.llm.spill_queue import SpillingQueue
-from shiftledger.operators.broadcast import broadcast_if_small
+from shiftledger.operators.broadcast import is_small, total_bytes
 from shiftledger.operators.frames import union_all
-from shiftledger.sources.workspace import materialize
+from shiftledger.sources.workspace import materialize, materialize_measured
 
 MESSAGES_IN_MEMORY = 1 << 17
 
-# The tree of shard roots is thinned out for as long as that takes off more than so many.
+# The tree of shard roots is thinned out for as long as that can take off more than so many.
 ROOTS_PER_THINNING = 1 << 17
 
 
 def subtree_totals(nodes: DataFrame, values: Sequence[str], scratch: str) -> DataFrame:
-    """Replace the long columns ``values`` of stored nodes by their sums over each node's subtree.
+    """Replace the long columns ``values`` by their sums over each subtree, and add ``n_children``.
 
     ``node`` is a key that sorts before its ``parent``, which is null for a root. The tree comes cut
     into connected shards: ``shard`` is the top node of a node's own, and ``parent_shard`` that of
@@ -37,66 +37,82 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str], scratch: str) -> Dat
     Totals are passed up within all shards at once, and then across the shard roots. Last, the
     shards that have others below them are passed through again with what those sent.
     """
-    is_top = F.col("node") == F.col("shard")
-    nodes = nodes.withColumn("target", F.when(~is_top, F.col("parent")))
 
     def within_shards(rows: DataFrame) -> DataFrame:
-        return _pass_forward(rows.repartition("shard").sortWithinPartitions("node"), values)
+        return _pass_forward(rows.repartition("shard"), values)
 
+    is_top, own = F.col("node") == F.col("shard"), {f"own_{name}": name for name in values}
+    routed = {"target": F.when(~is_top, F.col("parent")), "n_children": F.lit(0).cast("long")}
+    nodes = nodes.withColumns(routed | {copy: F.col(name) for copy, name in own.items()})
     local = materialize(within_shards(nodes), scratch)
-    above = F.col("parent_shard").alias("target")
-    roots = _across(local.where(is_top).select("node", "parent", above, *values), values, scratch)
 
-    receiving = local.where(is_top).select(F.col("parent_shard").alias("shard")).distinct()
-    receiving = broadcast_if_small(receiving, scratch)
-    again = _with_received(nodes.join(receiving, "shard", "semi"), roots, "parent", values)
-    return local.join(receiving, "shard", "anti").unionByName(within_shards(again)).drop("target")
+    roots = local.where(is_top).withColumn("target", F.col("parent_shard"))
+    roots = roots.select("node", "shard", "parent", "target", "n_children", *values)
+    receiving, count = _targets(roots, scratch)
+    roots = _across(roots, receiving, count, values, scratch)
 
+    posted = _posted(roots.selectExpr("target AS shard", "parent AS target", *values), values)
+    afresh = local.withColumns(routed | {name: F.col(copy) for copy, name in own.items()})
+    again = within_shards(union_all([afresh.join(receiving, "shard", "semi"), posted]))
+    return local.join(receiving, "shard", "anti").unionByName(again).drop("target", *own)
 
-def _across(roots: DataFrame, values: Sequence[str], scratch: str) -> DataFrame:
+
+def _targets(roots: DataFrame, scratch: str) -> tuple[DataFrame, int]:
+    """Every ``shard`` that one of these roots sends to, ready to join, and their number."""
+    shards = roots.select(F.col("target").alias("shard")).distinct()
+    measures = {"count": F.count("*"), "bytes": total_bytes(shards)}
+    shards, figures = materialize_measured(shards, measures, scratch)
+    return F.broadcast(shards) if is_small(figures["bytes"]) else shards, figures["count"]
+
+
+def _across(
+    roots: DataFrame, receiving: DataFrame, count: int, values: Sequence[str], scratch: str
+) -> DataFrame:
     """The whole totals of the shard roots, given those of their own shards.
 
-    Most shards have none below them. They are complete, and Spark adds them to their ``target``,
-    however many share it. Only the thin tree that remains goes through one queue.
+    All but ``count`` shards have none below them. They are complete, and Spark sums them by their
+    ``target``, however many share it. Only the thin tree that remains goes through one queue.
     """
-    complete = []
-    while not complete or complete[-1].count() > ROOTS_PER_THINNING:
-        targets = roots.select(F.col("target").alias("node"), F.lit(True).alias("waits")).distinct()
-        marked = materialize(roots.join(targets, "node", "left"), scratch)
-        complete.append(marked.where(F.col("waits").isNull()).drop("waits"))
-        roots = _with_received(marked.where("waits").drop("waits"), complete[-1], "target", values)
-    passed = _pass_forward(roots.repartition(1).sortWithinPartitions("node"), values)
-    return union_all([*complete, passed])
-
-
-def _with_received(
-    nodes: DataFrame, senders: DataFrame, address: str, values: Sequence[str]
-) -> DataFrame:
-    """Add to each node's values those of the senders whose ``address`` it is."""
-    sent = senders.groupBy(F.col(address).alias("node")).agg(
-        F.struct(*(F.sum(name).alias(name) for name in values)).alias("sent")
-    )
-    added = {name: F.col(name) + or_zero(F.col("sent")[name]) for name in values}
-    return nodes.join(sent, "node", "left").withColumns(added).drop("sent")
+    complete, waiting = (roots.join(receiving, "shard", how) for how in ("anti", "semi"))
+    posted = _posted(complete.withColumn("shard", F.col("target")), values)
+    if count > ROOTS_PER_THINNING:
+        still_receiving, left = _targets(waiting, scratch)
+        if count - left > ROOTS_PER_THINNING:
+            sent = posted.select("shard", F.struct(*values).alias("sent"))
+            added = {name: F.col(name) + or_zero(F.col("sent")[name]) for name in values}
+            waiting = waiting.join(sent, "shard", "left").withColumns(added).drop("sent")
+            rest = _across(materialize(waiting, scratch), still_receiving, left, values, scratch)
+            return union_all([complete, rest])
+    return union_all([complete, _pass_forward(union_all([waiting, posted]).repartition(1), values)])
 
 
-def _pass_forward(in_order: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Let every node of a sorted partition send its totals on to its ``target``, if it has one."""
-    capacity = MESSAGES_IN_MEMORY
+def _posted(senders: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One message to each ``target`` in its ``shard``, with the sums of all its senders."""
+    addressed = senders.where(F.col("target").isNotNull()).groupBy("shard", "target")
+    return addressed.agg(F.count("*").alias("n_children"), *totals(values))
+
+
+def _pass_forward(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Let every node of a partition send its totals on to its ``target``, if it has one.
+
+    Rows without a ``node`` are messages from outside. They sort first, and only enter the queue.
+    """
+    capacity, outputs = MESSAGES_IN_MEMORY, ("n_children", *values)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         messages = SpillingQueue(capacity)
         for batch in batches:
-            totals = []
-            columns = (batch[name].to_pylist() for name in ("node", "target", *values))
-            for node, target, *total in zip(*columns):
-                for _, received in messages.pop_due(node):
-                    total = list(map(add, total, received))
+            results = []
+            columns = (batch[name].to_pylist() for name in ("node", "target", *outputs))
+            for node, target, *sums in zip(*columns):
+                for _, received in () if node is None else messages.pop_due(node):
+                    sums = list(map(add, sums, received))
                 if target is not None:
-                    messages.push((target, total))
-                totals.append(total)
-            for name, column in zip(values, np.array(totals, np.int64).T):
+                    messages.push((target, sums if node is None else [1, *sums[1:]]))
+                results.append(sums)
+            for name, column in zip(outputs, np.array(results, np.int64).T):
                 batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(column))
             yield batch
 
-    return in_order.mapInArrow(visit, in_order.schema.toNullable())
+    passed = rows.sortWithinPartitions("node").mapInArrow(visit, rows.schema.toNullable())
+    return passed.where(F.col("node").isNotNull())

@@ -14,14 +14,22 @@ from shiftledger.functions.fields import or_empty
 from shiftledger.llm.time_forward import subtree_totals
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.ranking import with_running
-from shiftledger.operators.skew import salted_lookup, spread_lookup
-from shiftledger.sources.workspace import materialize, releasing_shuffles, scratch_folder
+from shiftledger.operators.skew import salted_by_counts, spread_lookup
+from shiftledger.sources.workspace import (
+    materialize,
+    materialize_measured,
+    releasing_shuffles,
+    scratch_folder,
+)
 
 # A shard ends where the number of members passes a power of SHARD_BRANCHES, and after every
 # SHARD_LEVELS levels. So it has fewer branches than that, and fewer nodes than the product.
 SHARD_BRANCHES = 64
 SHARD_LEVELS = 4096
 
+# A conversation with more turns is numbered and hashed by many tasks.
+TURNS_IN_ONE_TASK = 4096
+
 _TOTALS = ("n_nodes", "n_leaves", "saved_chars")
 _DEEPEST = (1 << 63) - 1
 
@@ -49,90 +57,113 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pref
     each time. A null role or text is empty, and rows without ``conv_id`` are one conversation.
     Texts may have any length. Other columns are ignored, and no conversations give no nodes.
     """
-    spark = turns.sparkSession
-    members = turns.select("conv_id")
-    if conversations is not None:
-        members = members.union(conversations.select("conv_id"))
+    spark, named = turns.sparkSession, turns if conversations is None else conversations
     with scratch_folder(spark) as scratch, releasing_shuffles(spark):
-        visits = materialize(_visits(_numbered(turns, scratch), members, scratch), scratch)
-        nodes = materialize(_nodes(visits, scratch), scratch)
-        totalled = subtree_totals(materialize(_linked(nodes, scratch), scratch), _TOTALS, scratch)
-        endings = visits.groupBy("conv_id").agg(F.min("node").alias("node"))
+        visits = union_all([_visits(turns, scratch), _root_visits(turns, named)])
+        visits = materialize(visits, scratch)
+        counted = visits.groupBy("node").agg(F.count("*").alias("key_rows"))
+        crowded = materialize(counted.where(F.col("key_rows") >= SHARD_BRANCHES), scratch)
+        nodes = materialize(_nodes(visits, crowded, scratch), scratch)
+        totalled = subtree_totals(_with_parents(nodes, crowded, scratch), _TOTALS, scratch)
+        endings = visits.where("is_last").select("conv_id", "node")
         return PrefixTrie(materialize(totalled.drop("shard", "parent_shard")), materialize(endings))
 
 
-def _numbered(turns: DataFrame, scratch: str) -> DataFrame:
-    """Each turn's ``depth`` and ``digest``. Only turns that share a number take their text along."""
+def _key(depth: Column, high: Column, low: Column) -> Column:
+    """Keys ascend in reverse level order: the deeper a node, the earlier."""
+    words = (_DEEPEST - depth, high, low)
+    return F.unhex(F.concat(*(F.lpad(F.hex(word), 16, "0") for word in words)))
+
+
+def _root_visits(turns: DataFrame, named: DataFrame) -> DataFrame:
+    zero, spoken = F.lit(0).cast("long"), turns.select("conv_id", F.lit(1).alias("turns"))
+    members = union_all([spoken, named.select("conv_id")]).groupBy("conv_id")
+    root = {"depth": zero, "n_chars": zero, "node": _key(zero, zero, zero)}
+    return members.agg((F.count("turns") == 0).alias("is_last")).withColumns(root)
+
+
+def _digested(turns: DataFrame, scratch: str) -> tuple[DataFrame, bool]:
+    """The turns as digests, and whether any conversation is long. Those have their ``length``.
+
+    Only a conversation in which turns share a number takes its texts along, to break the ties.
+    """
     turns = turns.select(
-        F.struct("conv_id", "turn").alias("place"),
+        F.struct("conv_id").alias("conversation"),
+        "turn",
         *(or_empty(F.col(name)).alias(name) for name in ("role", "text")),
     )
-    shared = turns.groupBy("place").agg((F.count("*") > 1).alias("is_tied")).where("is_tied")
-    marked = spread_lookup(turns, materialize(shared, scratch), ["place"], ["text"], None, scratch)
+    length = F.when(F.sum("count") > TURNS_IN_ONE_TASK, F.sum("count")).alias("length")
+    unusual = (
+        turns.groupBy("conversation", "turn")
+        .count()
+        .groupBy("conversation")
+        .agg(length, (F.max("count") > 1).alias("has_ties"))
+        .where(F.col("has_ties") | F.col("length").isNotNull())
+    )
+    unusual, figures = materialize_measured(unusual, {"long": F.count("length")}, scratch)
     content = F.concat_ws(":", F.octet_length("role"), "role", "text")
-    narrow = marked.select(
-        "place.*",
+    marked = spread_lookup(turns, unusual, ["conversation"], ["turn", "text"], scratch=scratch)
+    digested = marked.select(
+        "conversation.conv_id",
+        "turn",
         "role",
-        F.when(F.col("is_tied"), F.col("text")).alias("tied_text"),
+        "length",
+        F.when(F.col("has_ties"), F.col("text")).alias("tied_text"),
         F.length("text").cast("long").alias("n_chars"),
         F.unhex(F.sha2(content, 256)).alias("digest"),
     )
-    order, one_each = ["turn", "role", "tied_text"], {"depth": F.lit(1)}
-    counted = with_running(materialize(narrow, scratch), ["conv_id"], order, one_each, F.sum, scratch)
-    return materialize(counted.drop("turn", "tied_text"), scratch)
-
-
-def _key(depth: Column, high: Column, low: Column) -> Column:
-    """Keys ascend in reverse level order: the deeper a node, the earlier."""
-    words = (_DEEPEST - depth, high, low)
-    return F.unhex(F.concat(*(F.lpad(F.hex(word), 16, "0") for word in words)))
-
-
-def _visits(numbered: DataFrame, members: DataFrame, scratch: str) -> DataFrame:
-    """One row for each conversation and each node that it is a member of."""
-    marked = numbered.withColumns(
-        {"own_high": F.xxhash64("digest", "depth"), "own_low": F.xxhash64("depth", "digest")}
-    ).drop("digest")
-    marks = {half: F.col(f"own_{half}") for half in ("high", "low")}
-    before = (F.col(half).bitwiseXOR(own) for half, own in marks.items())
-    below_root = with_running(marked, ["conv_id"], ["depth"], marks, F.bit_xor, scratch).select(
-        "conv_id",
-        "depth",
-        "role",
-        "n_chars",
+    return digested, figures["long"] > 0
+
+
+def _visits(turns: DataFrame, scratch: str) -> DataFrame:
+    """For each turn, the node that it leads to. Long conversations are cut into ranges for this."""
+    digested, has_long = _digested(turns, scratch)
+    order = ["turn", "role", "tied_text"]
+    marks = {"high": F.xxhash64("digest", "depth"), "low": F.xxhash64("depth", "digest")}
+
+    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    hashed = (
+        digested.where(F.col("length").isNull())
+        .withColumn("depth", F.row_number().over(in_order).cast("long"))
+        .withColumns({half: F.bit_xor(mark).over(so_far) for half, mark in marks.items()})
+        .withColumn("is_last", F.lead("depth").over(in_order).isNull())
+    )
+    if has_long:
+        long = materialize(digested.where(F.col("length").isNotNull()), scratch)
+        long = with_running(long, ["conv_id"], order, {"depth": F.lit(1)}, scratch=scratch)
+        long = materialize(long.withColumn("is_last", F.col("depth") == F.col("length")), scratch)
+        long = with_running(long, ["conv_id"], ["depth"], marks, F.bit_xor, scratch)
+        hashed = hashed.unionByName(long)
+
+    before = (F.col(half).bitwiseXOR(mark) for half, mark in marks.items())
+    return hashed.select(
+        *("conv_id", "depth", "role", "n_chars", "is_last"),
         _key(F.col("depth"), F.col("high"), F.col("low")).alias("node"),
         _key(F.col("depth") - 1, *before).alias("parent"),
     )
-    zero = F.lit(0).cast("long")
-    root = {"depth": zero, "n_chars": zero, "node": _key(zero, zero, zero)}
-    return union_all([below_root, members.distinct().withColumns(root)])
 
 
-def _nodes(visits: DataFrame, scratch: str) -> DataFrame:
-    """Each node with its members and its ``shard``, which every member finds on its own path."""
-    tier = F.floor(F.log(float(SHARD_BRANCHES), F.count("*"))).alias("tier")
-    crowded = materialize(visits.groupBy("node").agg(tier).where(F.col("tier") > 0), scratch)
-    stretch = Window.partitionBy("conv_id", "tier", F.expr(f"depth div {SHARD_LEVELS}"))
+def _nodes(visits: DataFrame, crowded: DataFrame, scratch: str) -> DataFrame:
+    """Each node with its own share of the totals, and the ``shard`` that each member finds for it."""
+    tier = F.floor(F.log(float(SHARD_BRANCHES), "key_rows"))
+    stretch = Window.partitionBy("conv_id", tier, F.expr(f"depth div {SHARD_LEVELS}"))
     return (
         spread_lookup(visits, crowded, ["node"], ["conv_id"], scratch=scratch)
         .withColumn("shard", F.max("node").over(stretch))
         .groupBy("node", "parent", "shard", "depth", "role", "n_chars")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+        .agg(
+            F.min("conv_id").alias("conv_id"),
+            F.count("*").alias("n_convs"),
+            F.lit(1).cast("long").alias("n_nodes"),
+            F.bool_and("is_last").cast("long").alias("n_leaves"),
+            ((F.count("*") - 1) * F.col("n_chars")).alias("saved_chars"),
+        )
     )
 
 
-def _linked(nodes: DataFrame, scratch: str) -> DataFrame:
-    """Add what a node knows of its parent and children, and its own share of the totals."""
-    children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    counted = nodes.join(children, "node", "left").fillna(0, "n_children")
-    parents = nodes.select(
-        F.col("node").alias("parent"),
-        *(F.col(name).alias(f"parent_{name}") for name in ("conv_id", "shard")),
-    )
-    return salted_lookup(counted, parents, ["parent"], ["node"], nodes, scratch).withColumns(
-        {
-            "n_nodes": F.lit(1).cast("long"),
-            "n_leaves": (F.col("n_children") == 0).cast("long"),
-            "saved_chars": (F.col("n_convs") - 1) * F.col("n_chars"),
-        }
-    )
+def _with_parents(nodes: DataFrame, crowded: DataFrame, scratch: str) -> DataFrame:
+    """A node has no more children than members, so only the crowded ones can be hot parents."""
+    parents = nodes.selectExpr("node parent", "conv_id parent_conv_id", "shard parent_shard")
+    counts = crowded.withColumnRenamed("node", "parent")
+    return salted_by_counts(nodes, parents, ["parent"], ["node"], counts, scratch)

@@ -92,8 +92,9 @@ def test_awkward_turns_in_tiny_shards_with_spills_and_without_broadcasts(spark,
     for module, name, value in [
         (trie, "SHARD_BRANCHES", 4),
         (trie, "SHARD_LEVELS", 3),
+        (trie, "TURNS_IN_ONE_TASK", 4),
         (time_forward, "MESSAGES_IN_MEMORY", 2),
-        (time_forward, "ROOTS_PER_THINNING", 40),
+        (time_forward, "ROOTS_PER_THINNING", 10),
         (broadcast, "MAX_BROADCAST_BYTES", 1),
         (skew, "ROWS_PER_SLICE", 5),
     ]:
