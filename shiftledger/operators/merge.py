@@ -21,6 +21,11 @@ _LAST_WRITE = {
     "last_line_no": "line_no",
 }
 
+_ORIGIN = ("received_at", "delivery_id")
+
+# The bits of a packed load order that hold the line number. An int rank fits above them.
+_LINE_BITS = 32
+
 
 def last_line(columns: Iterable[str] = (), among: Column | None = None) -> Column:
     """Aggregate: a group's last line in load order, as a struct of its place and ``columns``.
@@ -67,14 +72,35 @@ def merge_lines(table: Table, stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def winning_lines(table: Table, lines: DataFrame) -> DataFrame:
-    """For each key of a table that lines feed, its ``last`` line and the ``first`` one's origin."""
+    """For each key of a table that lines feed, its ``last`` line and the ``first`` one's origin.
+
+    Spark must sort rows to take the greatest struct. Lines that have a ``load_rank``, their
+    delivery's place in load order, are first thinned out by a hash aggregate, which need not.
+    """
+    lines = lines.where(feeds(table))
+    if "load_rank" in lines.columns:
+        lines = _contenders(table, lines)
+    else:
+        lines = lines.withColumn("origin", F.struct(*_ORIGIN))
+    last = last_line(table.values).alias("last")
+    return lines.groupBy(*table.keys).agg(last, F.min("origin").alias("first"))
+
+
+def _contenders(table: Table, lines: DataFrame) -> DataFrame:
+    """Of the lines that agree in key and in all texts, the last, with the first one's ``origin``.
+
+    A hash aggregate holds only values of fixed width. So the load order is packed into one long, and
+    whatever has no room there or no fixed width is grouped by.
+    """
+    texts = [name for name, kind in table.values.items() if kind == "string"]
+    numbers = [name for name in (*LOAD_ORDER, *table.values) if name not in texts]
+    low_bits = F.col("line_no").bitwiseAND((1 << _LINE_BITS) - 1)
+    packed_order = F.shiftleft(F.col("load_rank").cast("long"), _LINE_BITS) + low_bits
+    origin = F.struct(*(F.min_by(name, "order").alias(name) for name in _ORIGIN))
     return (
-        lines.where(feeds(table))
-        .groupBy(*table.keys)
-        .agg(
-            last_line(table.values).alias("last"),
-            F.min(F.struct("received_at", "delivery_id")).alias("first"),
-        )
+        lines.withColumn("order", packed_order)
+        .groupBy(*table.keys, *texts, F.shiftright("line_no", _LINE_BITS))
+        .agg(*(F.max_by(name, "order").alias(name) for name in numbers), origin.alias("origin"))
     )
 
 

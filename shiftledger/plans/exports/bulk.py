@@ -2,27 +2,20 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.concurrency import run_together
-from shiftledger.functions.dates import Period, month_start
-from shiftledger.functions.values import any_of, total
-from shiftledger.operators.broadcast import broadcast_if_small
-from shiftledger.operators.detail import DETAIL_COLUMNS, daily_detail
+from shiftledger.functions.dates import Period, month_number, month_start
+from shiftledger.functions.values import any_of
+from shiftledger.operators.detail import daily_detail
 from shiftledger.operators.export_lines import export_line
 from shiftledger.operators.frames import in_batches, union_all
 from shiftledger.plans.exports.period import file_name, file_stamp
-from shiftledger.schemas import (
-    ATTENDANCE_FEED,
-    DAY_KEY,
-    EMPLOYEE_FEED,
-    EXPORT_REQUESTS,
-    FEEDS,
-    Feed,
-)
+from shiftledger.schemas import ATTENDANCE_FEED, EMPLOYEE_FEED, EXPORT_REQUESTS, FEEDS, Feed
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.filesystem import FileSystem
 from shiftledger.sources.text_reader import read_monthly_folders
@@ -61,28 +54,10 @@ def export_monthly_folders(
     data = Dataset(spark, data_dir)
     folder = f"{output_dir or new_folder(spark, 'export')}/months"
 
-    files = F.ceil(F.count("*") / lines_per_file)
-    months = broadcast_if_small(
-        data.attendances.groupBy(month_start())
-        .agg(files.alias("files"))
-        .withColumn(
-            "first_file", F.sum("files").over(Window.orderBy("month_start")) - F.col("files")
-        )
-    )
-    file_no = F.col("first_file") + F.pmod(F.xxhash64("employee_id"), F.col("files"))
-    # The tables are stacked and not joined, so the one shuffle also takes each day to its file.
-    attendances, *shifts = data.daily_tables()
-    lines = (
-        union_all([attendances.withColumn("is_recorded", F.lit(True)), *shifts])
-        .select("*", month_start())
-        .join(months, "month_start")
-        .withColumn("file_no", file_no.cast("int"))
-        .repartitionById(max(months.agg(total("files")).first()[0], 1), "file_no")
-        .groupBy("month_start", "file_no", *DAY_KEY)
-        .agg(*(F.max(name).alias(name) for name in ("is_recorded", *DETAIL_COLUMNS[2:])))
-        .where("is_recorded")
-        .select("month_start", "file_no", export_line(ATTENDANCE_FEED))
-    )
+    file_no, file_count = _monthly_files(data.attendances, lines_per_file)
+    detail = daily_detail(*data.daily_tables())
+    lines = detail.select(month_start(), file_no.alias("file_no"), export_line(ATTENDANCE_FEED))
+    lines = lines.repartitionById(max(file_count, 1), "file_no")
     write_monthly_folders(lines, ATTENDANCE_FEED.header, folder)
     return read_monthly_folders(spark, folder, ATTENDANCE_FEED.header)
 
@@ -101,6 +76,20 @@ def export_requested_periods(
     return union_all(map(spark.createDataFrame, manifests or [_MANIFEST.empty_table()]))
 
 
+def _monthly_files(attendances: DataFrame, lines_per_file: int) -> tuple[Column, int]:
+    """The number of a day's file, and how many files there are.
+
+    The calendar bounds the months, so their first file numbers make a constant to look up by index.
+    """
+    month = month_number("attendance_date")
+    counts = dict(attendances.groupBy(month).count().collect())
+    months = range(min(counts, default=0), max(counts, default=0) + 1)
+    bounds = [0, *accumulate(-(-counts.get(number, 0) // lines_per_file) for number in months)]
+    listed = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<int>")
+    first, end = (F.get(listed, month - months.start + later) for later in (0, 1))
+    return first + F.abs(F.try_mod(F.hash("employee_id"), end - first)), bounds[-1]
+
+
 def _serve(data: Dataset, requests: Sequence[Row], folder: str) -> pa.Table:
     day = F.col("attendance_date")
     wants = {r.request_id: Period(r.date_from, r.date_to).covers(day) for r in requests}

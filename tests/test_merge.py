@@ -1,13 +1,18 @@
 """The set-based merge equals applying the lines one by one."""
 
+import random
+import re
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shiftledger.operators.merge import merge_winners, winning_lines
+from shiftledger.plans import imports
+from shiftledger.plans.imports import run as import_run
 from shiftledger.schemas import EMPLOYEES, LINE_KEY, Table
-from tests.support import arrow_table, rows_of
+from tests.support import arrow_table, assert_matches_statement, rows_of
 
 LINES = Table(
     "lines", {"received_at": "timestamp_ntz", **LINE_KEY}, EMPLOYEES.keys | EMPLOYEES.values
@@ -52,3 +57,24 @@ def test_result_is_that_of_load_order_however_lines_are_divided(spark, stored, s
         arrived = spark.createDataFrame(arrow_table(LINES, batch), LINES.ddl)
         table = merge_winners(EMPLOYEES, table, winning_lines(EMPLOYEES, arrived), number == small)
     assert rows_of(table, *EMPLOYEES.columns) == one_by_one(stored, lines)
+
+
+@pytest.mark.parametrize("line_step", [1, 1 << 30, 1 << 52])
+def test_the_hash_aggregate_finds_the_same_winners(spark, capsys, line_step):
+    rng = random.Random(line_step)
+    lines = [
+        (RECEIVED_AT[d], d, n * line_step, f"H{n // 7}", rng.choice(["x", None]), "y", n % 3 or None)
+        for n, d in enumerate(rng.choices(list(RECEIVED_AT), k=2000))
+    ]
+    lines = spark.createDataFrame(arrow_table(LINES, lines), LINES.ddl)
+    by_hash = winning_lines(EMPLOYEES, lines.selectExpr("*", "delivery_id % 3 AS load_rank"))
+
+    assert rows_of(by_hash) == rows_of(winning_lines(EMPLOYEES, lines))
+    by_hash.explain()
+    assert re.findall(r"\w+Aggregate", capsys.readouterr().out)[-1] == "HashAggregate"
+
+
+def test_an_import_of_many_lines_gives_the_same_tables(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(import_run, "MIN_HASHED_LINES", 0)
+    for job in (imports.import_feeds_with_shifts, imports.import_run_report):
+        assert_matches_statement(job(spark, odd_dir), job, odd_dir)
