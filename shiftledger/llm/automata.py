@@ -41,7 +41,7 @@ class _Original:
 
 
 class _Region:
-    """A replaceable region whose pattern may match or leave out the punctuation around its words."""
+    """A replaceable region. Its pattern may leave out the punctuation around its words."""
 
     def __init__(self, pattern: str):
         edge = f"[{_SEPARATORS}]*"
@@ -58,7 +58,7 @@ class _Region:
         start, stop = original.gap_starts[first], original.gap_ends[end]
         if not self._pattern.fullmatch(original.text, start, stop):
             return False
-        # Punctuation alone fills a region only if the pattern asks for it, and not for just anything.
+        # Punctuation alone fills a region only if the pattern asks for it, not for just anything.
         return first < end or self.may_be_empty or not self._pattern.fullmatch("x")
 
 
@@ -100,7 +100,7 @@ class Automaton:
         """Rows of (start, end) of the accepted stretches that lie inside no other.
 
         ``tokens`` are the numbers of all words of ``texts``, ``known`` the places of those in the
-        vocabulary, and ``offsets`` the texts' bounds. All attempts advance together, state by state.
+        vocabulary, and ``offsets`` the texts' bounds. All attempts advance state by state.
         """
         waiting, known_tokens = defaultdict(list), tokens[known]
         for state in self._openings:

@@ -50,7 +50,7 @@ def rotate_perspectives(
     ``loss_spans`` are the character ranges (from 0, end excluded) of the speaker's own messages
     with their end markers, and ``n_loss_chars`` is their total length.
 
-    A speaker gets one row, part 0, with the whole dialogue, which a task must hold a few times over.
+    A speaker gets one row, part 0, with the whole dialogue, which a task holds a few times over.
     With ``turns_per_part``, a conversation that really has more turns goes on in further parts, and
     each of those opens with its first system turn again.
 
@@ -97,7 +97,7 @@ def rotate_perspectives(
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int | None) -> DataFrame:
-    """Each turn with its ``part``. Only the turns of conversations that need several are counted."""
+    """Each turn with its ``part``. Only conversations that need several are counted through."""
     turns = turns.withColumn("part", F.lit(0).cast("long"))
     if turns_per_part is None:
         return turns

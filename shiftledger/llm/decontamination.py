@@ -20,7 +20,7 @@ from shiftledger.llm.text import AT_PUNCTUATION, Words, chunks, shingle_hashes,
 from shiftledger.operators.skew import spread_lookup
 from shiftledger.sources.workspace import materialize, scratch_folder
 
-# The places of one stretch of so many words leave the scan together, with one copy of their context.
+# The places in a stretch of so many words leave the scan together, with one copy of their context.
 _PASSAGE_WORDS = 64
 _PASSAGES_PER_BATCH = 1024
 
@@ -196,8 +196,8 @@ def _scan(docs: DataFrame, wanted: BloomFilter, margins: dict[int, int]) -> Data
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     layout = f"row long, doc_id {id_type}, text_key long, n_words long, passage {_PASSAGE}"
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_key(), "text")
-    return numbered.mapInArrow(scan, layout)
+    row = F.monotonically_increasing_id().alias("row")
+    return docs.select(row, "doc_id", text_key(), "text").mapInArrow(scan, layout)
 
 
 def _probes(scanned: DataFrame, window_words: int) -> DataFrame:

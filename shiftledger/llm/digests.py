@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,9 +22,7 @@ def list_digests(rows: DataFrame, key: str, member: str) -> DataFrame:
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, str]]:
-        pieces = (
-            pair for batch in batches for pair in zip(batch[key].to_pylist(), batch["ids"].to_pylist())
-        )
+        pieces = chain.from_iterable(zip(b[key].to_pylist(), b["ids"].to_pylist()) for b in batches)
         for value, own in groupby(pieces, itemgetter(0)):
             digest = hashlib.sha256(next(own)[1].encode())
             for _, ids in own:

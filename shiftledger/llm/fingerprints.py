@@ -4,8 +4,8 @@ See Marçais and others, "Locality-sensitive hashing for the edit distance" (201
 
 A text is a sequence of symbols, and a k-mer is a symbol together with the k - 1 before it. Each
 k-mer is numbered by how often it has occurred before, and the two together draw a random rank. A
-*slot* selects the few k-mers of least rank, puts them back in the order of the text, and hashes that
-tuple. Two texts thus agree in a slot only if they share the k-mers, as often and in the same order.
+*slot* selects the few k-mers of least rank, puts them back in the order of the text, and hashes
+that tuple. Two texts agree in a slot only if they share the k-mers, as often and in the same order.
 
 The range of ranks is divided among the slots, as in Li, Owen and Zhang, "One Permutation Hashing"
 (2012), so more slots cost no more passes. It is all Spark expressions, and nothing is shuffled.
@@ -35,7 +35,7 @@ _SYMBOLS, _KMERS, _GROUPED, _RANKED = map(unique_name, ("symbols", "kmers", "gro
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """``slots`` tuples, each of ``tuple_size`` k-mers of ``k`` matches of the pattern ``symbol``."""
+    """``slots`` tuples of ``tuple_size`` k-mers of ``k`` matches of the pattern ``symbol``."""
 
     k: int = 5
     tuple_size: int = 2

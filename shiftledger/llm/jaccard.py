@@ -48,9 +48,9 @@ def jaccard_join(
     ``component_id``, the least ``doc_id`` that links reach, ``is_first``, whether it is that very
     document, and ``representative_id``, the least ID among the exact copies of its text.
 
-    Rows known to be connected are not compared, so the work on a group of near copies grows with its
-    size. ``count_links`` adds ``n_links``, the number of other rows that a row links with directly,
-    and takes arithmetic for every pair in such a group.
+    Rows known to be connected are not compared, so the work on a group of near copies grows with
+    its size. ``count_links`` adds ``n_links``, the number of other rows that a row links with
+    directly, and takes arithmetic for every pair in such a group.
 
     A text that is null or has no words links with nothing. A null ``doc_id`` sorts last. Repeated
     rows link with each other. Other columns are ignored, and no documents give no rows.

@@ -27,7 +27,7 @@ _TOP_TREE = -1
 
 def leaf_digest(fields: Sequence[Column | str] = LEAF_FIELDS) -> Column:
     """The digest of a row. A null field counts as ``-``, any other as ``<bytes>:<value>``."""
-    texts = (F.concat(field).cast("string") for field in fields)
+    texts = ((F.col(field) if isinstance(field, str) else field).cast("string") for field in fields)
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
 

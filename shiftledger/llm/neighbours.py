@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, along shifted Hilbert curves.
 
-Spark sorts the Hilbert keys of all vectors and queries by range, which gives each its exact position
+Spark sorts the Hilbert keys of all vectors and queries by range, giving each its exact position
 on every curve. A curve is cut into ranges of equally many vectors. A query visits the ranges that
 its window overlaps on every curve, and what it finds is merged and ranked by exact inner product.
 """
@@ -35,7 +35,7 @@ _FOUND = "query_id long, vec_ids array<long>, scores array<double>"
 class Search:
     """How to search.
 
-    The curves are fitted on at most ``sample_size`` vectors. ``reach`` is the number of vectors that
+    The curves are fitted on at most ``sample_size`` vectors. ``reach`` is how many vectors
     a window covers on either side. By default it is measured: ``trial_queries`` of the queries are
     answered by brute force, and the reach is the least that finds ``recall`` of their neighbours.
     A range is as long as the reach, within the bounds of ``rows_per_range``.
@@ -198,7 +198,7 @@ def _measured_reach(truth: DataFrame, positions: DataFrame, recall: float) -> in
 def _visits(
     positions: DataFrame, reach: int, range_rows: int, n_vectors: int, scratch: str
 ) -> DataFrame:
-    """Each row with its ``cells``: a vector's own range of every curve, or all of a query's windows.
+    """Each row with its ``cells``: a vector's own range of every curve, or a query's windows.
 
     A crowded range has several copies, each with all its vectors and some of its queries.
     """
@@ -211,7 +211,8 @@ def _visits(
     needed = F.ceil(F.count("*") / QUERIES_PER_RANGE).alias("copies")
     crowded = visits.where(is_query).groupBy("curve", "range").agg(needed).where("copies > 1")
     copies = F.coalesce("copies", F.lit(1))
-    own = F.when(is_query, F.array(F.pmod("lot", copies))).otherwise(F.sequence(F.lit(0), copies - 1))
+    every_copy = F.sequence(F.lit(0), copies - 1)
+    own = F.when(is_query, F.array(F.pmod("lot", copies))).otherwise(every_copy)
     return (
         visits.join(broadcast_if_small(crowded, scratch), ["curve", "range"], "left")
         .withColumn("copy", F.explode(own))

@@ -61,9 +61,9 @@ def train_toxicity(
     spark = docs.sparkSession
     with scratch_folder(spark) as scratch, releasing_shuffles(spark):
         sample = materialize(_sample(docs, labels, max_per_label, scratch), scratch)
-        text_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0]
+        text_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         sums = {name: total(name) for name in ("texts", "toxic")}
-        counted, sums = materialize_measured(_feature_counts(sample, text_bytes or 0), sums, scratch)
+        counted, sums = materialize_measured(_feature_counts(sample, text_bytes), sums, scratch)
 
         texts, toxic = F.col("texts"), F.col("toxic")
         value = _feature_value(texts, toxic, usual=(sums["toxic"] + 1) / (sums["texts"] + 2))
@@ -83,7 +83,7 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, and no rows for none.
 
-    A null text scores as an empty one. A task needs about 60 bytes for each byte of its longest text.
+    A null text scores as an empty one. A task needs about 60 times the size of its longest text.
     """
     return docs.select("doc_id", _score(docs, model).alias("score"))
 

@@ -145,7 +145,7 @@ def _visits(turns: DataFrame, scratch: str) -> DataFrame:
 
 
 def _nodes(visits: DataFrame, crowded: DataFrame, scratch: str) -> DataFrame:
-    """Each node with its own share of the totals, and the ``shard`` that each member finds for it."""
+    """Each node with its own share of the totals, and its ``shard`` as every member finds it."""
     tier = F.floor(F.log(float(SHARD_BRANCHES), "key_rows"))
     stretch = Window.partitionBy("conv_id", tier, F.expr(f"depth div {SHARD_LEVELS}"))
     return (

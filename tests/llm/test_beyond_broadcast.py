@@ -4,19 +4,27 @@ The dialogues are made up for the test.
 """
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shiftledger.llm import lookups, packets
+from shiftledger.llm import incidence, lookups, packets, token_counts
 from shiftledger.llm.chat import rotate_perspectives
+from shiftledger.llm.jaccard import jaccard_join
 from shiftledger.llm.kneser_ney import score_documents, train_language_model
 from shiftledger.llm.queries import mix_plan
 from shiftledger.operators import broadcast, skew
 from tests.llm.corpus import documents, numbered, prose, table
-from tests.support import rows_of
+from tests.llm.test_token_counts import by_the_library, tokenizer_file
+from tests.support import rows_of, session_settings
 
 TURNS = pa.schema({"conv_id": "int64", "turn": "int32", "role": "string", "text": "string"})
+WITHOUT_ADAPTING = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def make_everything_large(monkeypatch):
@@ -75,3 +83,40 @@ def test_a_hot_source_among_too_many_to_broadcast_is_mixed_the_same(spark, monke
 
     make_everything_large(monkeypatch)
     assert rows_of(mix_plan(docs)) == expected
+
+
+def test_a_long_pre_token_in_a_third_of_the_texts_is_spread_over_the_tasks(spark, monkeypatch):
+    rule, join, tasks = "-" * 80, token_counts.salted_by_counts, set()
+
+    def watched(*arguments):
+        joined = join(*arguments)
+        hot = joined.where(F.col("pre_token") == rule)
+        tasks.update(hot.select(F.spark_partition_id()).collect())
+        return joined
+
+    make_everything_large(monkeypatch)
+    monkeypatch.setattr(token_counts, "salted_by_counts", watched)
+    rows = [(number, f"text {number}" if number % 3 else rule) for number in range(900)]
+    with session_settings(spark, WITHOUT_ADAPTING):
+        counts = rows_of(token_counts.count_tokens(documents(spark, rows), tokenizer_file()))
+    assert counts == by_the_library(rows) and len(tasks) > 4
+
+
+def test_a_text_in_a_third_of_the_documents_is_not_shuffled_on_one_key(spark, monkeypatch, capsys):
+    rng, assemble, read_again = random.Random(0), incidence._rows, []
+    copied = prose(rng, 30)
+
+    def watched(texts, *rest):
+        texts.explain()
+        read_again.append(texts.count())
+        return assemble(texts, *rest)
+
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(incidence, "_rows", watched)
+    rows = [(n, prose(rng, 30) if n % 3 else copied) for n in range(90)] + [(90, f"{copied} end")]
+    with session_settings(spark, WITHOUT_ADAPTING):
+        classes = rows_of(jaccard_join(documents(spark, rows)), "doc_id", "component_id")
+
+    assert classes == [(n, n if n % 3 else 0) for n, _ in rows] and read_again == [2]
+    shuffles = re.findall(r"hashpartitioning.*", capsys.readouterr().out)
+    assert shuffles and all("doc_id" in keys for keys in shuffles)

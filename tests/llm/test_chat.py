@@ -62,7 +62,7 @@ def test_nulls_repeats_and_forged_markers(spark):
 
 @pytest.mark.parametrize("turns_per_part", [None, 4])
 def test_sparse_and_null_numbers_give_one_whole_dialogue(spark, turns_per_part):
-    turns = [(None, "system", "Be kind"), (0, "ann", "Tea?"), (1000, "bo", "Yes"), (2000, "ann", "Ok")]
+    turns = [(None, "system", "Be kind"), (0, "a", "Tea?"), (1000, "b", "Yes"), (2000, "a", "Ok")]
     rows = [(1, *turn) for turn in turns]
     views = rotate_perspectives(table(spark, TURNS, rows * 2), turns_per_part=turns_per_part)
     assert rows_of(views, "conv_id", "speaker", "text") == plainly_rendered(rows)
@@ -93,4 +93,4 @@ def test_the_sample_equals_plain_rendering_and_can_be_read_back_from_the_masks(s
     views = queries.chat_perspectives(spark, sample_dir).collect()
 
     assert {(view.conv_id, view.speaker): learnt(view) for view in views} == said
-    assert sorted((view.conv_id, view.speaker, view.text) for view in views) == plainly_rendered(rows)
+    assert sorted((v.conv_id, v.speaker, v.text) for v in views) == plainly_rendered(rows)

@@ -24,13 +24,13 @@ def plain_profile(texts, size) -> dict[str, int]:
     """The rank of each of the most frequent n-grams. Equally frequent ones rank by their hash."""
 
     def hashed(gram):
-        value = 0
-        for code in scramble(np.array([(2 * ord(c) + 1) * (c != " ") for c in gram], "u8") + GOLDEN):
+        value, letters = 0, np.array([(2 * ord(c) + 1) * (c != " ") for c in gram], np.uint64)
+        for code in scramble(letters + GOLDEN):
             value = (value * int(GOLDEN) + int(code)) % (1 << 64)
         return value
 
     spaced = (re.sub(r"[\W\d_]+", " ", f" {text.lower()} ") for text in texts)
-    counts = Counter(t[at : at + n] for t in spaced for n in (1, 2, 3) for at in range(len(t) - n + 1))
+    counts = Counter(t[i : i + n] for t in spaced for n in (1, 2, 3) for i in range(len(t) - n + 1))
     ranked = sorted(counts, key=lambda gram: (-counts[gram], hashed(gram)))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}
 
@@ -38,8 +38,8 @@ def plain_profile(texts, size) -> dict[str, int]:
 def test_predictions_equal_plain_out_of_place_distances(spark, sample_dir):
     rows = stored(sample_dir, "documents", "doc_id", "text", "lang")[:80]
     rows = [row for row in rows if any(map(str.isalpha, row[1]))]
-    languages = {lang for *_, lang in rows}
-    profiles = {name: plain_profile([r[1] for r in rows if r[2] == name], 1000) for name in languages}
+    names = {lang for *_, lang in rows}
+    profiles = {name: plain_profile([r[1] for r in rows if r[2] == name], 1000) for name in names}
 
     def predicted(text):
         own = plain_profile([text], 300)

@@ -79,7 +79,8 @@ def test_changed_unknown_and_forged_rows_are_not_verified(spark):
     manifest = build_manifest(documents(spark, rows), keep=["score"])
     root, kept = manifest.select("root", "score").distinct().first()
     # The changed text, the new row and the emptied proof are made up for the test.
-    presented = documents(spark, [rows[0], rows[0], (1, "Text 1", "en", "web"), rows[2], (9, "new")])
+    changed = (1, "Text 1", "en", "web")
+    presented = documents(spark, [rows[0], rows[0], changed, rows[2], (9, "new")])
     forged = manifest.withColumn("proof", F.slice("proof", 1, (F.col("doc_id") != 2).cast("int")))
 
     verdicts = verify_documents(presented, forged, root).select("doc_id", "verified").collect()

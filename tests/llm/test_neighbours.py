@@ -55,7 +55,8 @@ def test_the_curves_find_neighbours_with_under_a_tenth_of_all_comparisons(
     points = rng.permutation(points / np.linalg.norm(points, axis=1)[:, None]).astype("f4")
     pq.write_table(pa.table([range(count), list(points)], VECTORS), tmp_path / "v", 10_000)
     vectors, query_ids = spark.read.parquet(str(tmp_path / "v")), range(0, count, 100)
-    truth = {(q, n) for q in query_ids for n in np.argpartition(-points @ points[q], 20)[:21] if n != q}
+    nearest = {q: np.argpartition(points @ -points[q], 20)[:21] for q in query_ids}
+    truth = {(q, other) for q, others in nearest.items() for other in others if other != q}
     comparisons, search_cells = [], neighbours._searched
 
     def counted(placed, space):
