@@ -197,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
 
     init.add_argument("--adopt", action="store_true", help="read the tables in place, do not copy")
     init.add_argument("--shards", type=int, default=1, help="start with so many parts to a month")
-    init.add_argument("--buckets", type=int, help="keep the daily tables joinable without a shuffle")
+    init.add_argument("--buckets", type=int, help="keep daily tables bucketed for joins")
     sift.add_argument("files", nargs="+", help="the names of the files to check")
     mask.add_argument("--secret-file", required=True, type=Path, help="a file with the secret")
     for each in (publish, sift, mask):

@@ -89,8 +89,8 @@ def winning_lines(table: Table, lines: DataFrame) -> DataFrame:
 def _contenders(table: Table, lines: DataFrame) -> DataFrame:
     """Of the lines that agree in key and in all texts, the last, with the first one's ``origin``.
 
-    A hash aggregate holds only values of fixed width. So the load order is packed into one long, and
-    whatever has no room there or no fixed width is grouped by.
+    A hash aggregate holds only values of fixed width. So the load order is packed into one long,
+    and whatever has no room there or no fixed width is grouped by.
     """
     texts = [name for name, kind in table.values.items() if kind == "string"]
     numbers = [name for name in (*LOAD_ORDER, *table.values) if name not in texts]

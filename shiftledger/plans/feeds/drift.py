@@ -63,7 +63,8 @@ def _histogram(days: DataFrame, name: str, *group: str) -> DataFrame:
         return F.struct(F.lit(measure).alias("measure"), value.alias("value"))
 
     durations = (entry(measure, or_zero(measure), F.lit(None)) for measure in DURATIONS)
-    values = days.select(*group, F.inline(F.array(entry(_CODE, F.lit(0), F.col(_CODE)), *durations)))
+    code = entry(_CODE, F.lit(0), F.col(_CODE))
+    values = days.select(*group, F.inline(F.array(code, *durations)))
     return values.groupBy(*group, "measure", "value").agg(F.count("*").alias(name))
 
 

@@ -70,7 +70,7 @@ def _buckets_for(data: Dataset) -> int:
 
 
 def _load_newest_apart(run: ImportRun, archive: Archive) -> int | None:
-    """Commit the deliveries before the newest valid one, and then the rest. Returns that one's ID."""
+    """Commit the deliveries before the newest valid one, and then the rest. Returns its ID."""
     newest = archive.valid_deliveries.orderBy(F.desc("received_at"), F.desc("delivery_id")).first()
     if newest:
         run.load(archive.deliveries.where(comes_before(newest)), archive.raw_lines)

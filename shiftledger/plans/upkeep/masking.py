@@ -60,7 +60,7 @@ def masked_test_copy(
 
 
 def write_masked_copy(spark: SparkSession, data_dir: str, folder: str, secret: str) -> None:
-    """Write the masked tables and the deliveries as the new ``folder``, which appears when complete.
+    """Write the masked tables and the deliveries as a new ``folder`` that appears when complete.
 
     Keys are numbered in the order of their digests under ``secret``, and names become digests. So
     joins still work, and importing the copy gives the masked result of importing the original. A
@@ -102,7 +102,7 @@ def _with_masked_names(rows: DataFrame, secret: str) -> DataFrame:
 
 
 def _lines_after_id(archive: Archive, feed: Feed, secret: str) -> DataFrame:
-    """Every line's masked text. An accepted one has its ``employee_id`` in place of its first field."""
+    """Every line's masked text. An accepted one has ``employee_id`` for its first field."""
     valid = archive.valid_deliveries.select("delivery_id", F.lit(True).alias("is_loaded"))
     lines = parse_lines(archive.read(feed.archive).join(valid, "delivery_id", "left"), feed)
     special = {"employee_id_b": F.lit(""), **{name: or_empty(F.col(name)) for name in NAMES}}

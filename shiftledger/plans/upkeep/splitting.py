@@ -42,7 +42,7 @@ def split_collided_employees(
 ) -> DataFrame:
     """Give people who share a key their own, import afresh, and return the rows of all those keys.
 
-    A key stays with its smallest sender number, and with the one that an export gives it. The others
+    A key stays with its smallest sender number, and with the one an export gives it. The others
     get the lowest free keys, for as long as there are any. The new warehouse ``output_dir`` gets
     ``new_keys`` and the whole of both repaired tables in one commit. ``recovered`` marks the rows
     that the ordinary import would have overwritten.
@@ -64,7 +64,7 @@ def split_collided_employees(
 
 
 def _lines(archive: Archive, table: Table, feed: Feed) -> DataFrame:
-    """The accepted lines, each with its key as ``old_id``, and its ``source_number`` if it has one."""
+    """The accepted lines, each with its key as ``old_id``, and any ``source_number``."""
     id_a = raw_field(feed, "employee_id_a")
     number = F.when(ids.is_sender_number(id_a), ids.plain_number(F.trim(id_a)))
     columns = (*LOAD_ORDER, *table.keys, *table.values, number.alias("source_number"))
@@ -106,7 +106,8 @@ def _report(repaired: Warehouse) -> DataFrame:
 
     line = F.struct("last_update_date", "last_delivery_id", "last_line_no")
     supplier = F.when(F.col("last_delivery_id").isNotNull(), line)
-    rows = materialize(rows.withColumn("shared", F.struct("table_name", "family", "attendance_date")))
+    shared = F.struct("table_name", "family", "attendance_date")
+    rows = materialize(rows.withColumn("shared", shared))
     # The ordinary import keeps only the last of the lines that now supply a family's rows of a day.
     winners = rows.groupBy("shared").agg(F.max(supplier).alias("winner"))
     return salted_lookup(rows, winners, ["shared"], ["employee_id"]).select(

@@ -79,10 +79,11 @@ class Warehouse:
 
     def filing(self, table: Table) -> Filing:
         starts_whole = not self._can_shard(table) or UNDATED in self.folders(table)
-        return Filing(table, self._shards.get(table.name, 1 if starts_whole else self._first_shards))
+        at_first = 1 if starts_whole else self._first_shards
+        return Filing(table, self._shards.get(table.name, at_first))
 
     def parts_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The parts of a table that rows fall in; the calendar and the shards bound their number."""
+        """The parts of a table that rows fall in; calendar and shards bound their number."""
         parts = rows.select(self.filing(table).part()).distinct()
         return sorted(part for (part,) in parts.collect())
 
@@ -103,7 +104,7 @@ class Warehouse:
         return self.read(table, parts).where(period.covers(F.col(table.month_of)))
 
     def count(self, table: Table) -> int:
-        """A table's number of rows. Writes keep it, so only an adopted table may have to be read."""
+        """A table's number of rows. Writes keep it, so only an adopted table is ever read."""
         if table.name not in self.row_counts:
             self.row_counts[table.name] = self.read(table).count() if self.holds(table) else 0
         return self.row_counts[table.name]
@@ -247,7 +248,7 @@ class Warehouse:
         return written, figures
 
     def _file(self, table: Table, folders: dict[str, list[str]]) -> None:
-        """Take these as the table's folders, and cut it into more shards if it has outgrown them."""
+        """Take these as the table's folders, and give it more shards if it has outgrown its own."""
         self._folders[table.name] = dict(sorted(folders.items()))
         self.row_counts.pop(table.name, None)
         in_months = Counter()
@@ -263,7 +264,8 @@ class Warehouse:
             while 2 * fullest > ROWS_PER_PART * more and more < MAX_SHARDS:
                 more *= 2
             self._shards[table.name] = more
-            emptied = {new: [] for part in folders for new in self.filing(table).split(part, shards)}
+            finer = self.filing(table)
+            emptied = {new: [] for part in folders for new in finer.split(part, shards)}
             refiled, _ = self._write(table, self._read_folders(table, self._folders_of(table)))
             self._folders[table.name] = emptied | refiled
 

@@ -132,7 +132,7 @@ def _combined(*facts: DataFrame) -> DataFrame:
 
 
 def _looked_up(deliveries: DataFrame, archive: Archive, scratch: str) -> DataFrame:
-    """Add what an archive says of the undecided deliveries. Their range of IDs reaches its scans."""
+    """Add what an archive says of the undecided deliveries. Their ID range reaches its scans."""
     undecided = F.when(F.coalesce("status", F.lit(WAITING)) == WAITING, F.col("delivery_id"))
     id_range = {"low": F.min(undecided), "high": F.max(undecided)}
     deliveries, ids = materialize_measured(deliveries, id_range, scratch)

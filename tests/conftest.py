@@ -6,6 +6,9 @@ from shiftledger.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import write_tables
 
+# One JVM compiles the generated code of every job, which outgrows the default cache.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any result that depends on the zone fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",

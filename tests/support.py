@@ -150,7 +150,8 @@ def deliver(
 ) -> Row:
     """Write two files with these lines, and import them into the folder's ``warehouse``."""
     for feed, lines in zip(FEEDS, (employees, attendances)):
-        (folder / feed.name).write_text("\n".join([feed.header, *lines]), "utf-8", "surrogateescape")
+        content = "\n".join([feed.header, *lines])
+        (folder / feed.name).write_text(content, "utf-8", "surrogateescape")
     names = (feed.name for feed in FEEDS)
     return import_delivery(spark, str(folder / "warehouse"), str(folder), *names, **options)
 

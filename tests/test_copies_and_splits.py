@@ -39,7 +39,7 @@ def test_a_masked_copy_imports_like_the_original_and_shows_nobody(spark, tmp_pat
         (2, ""),
     ]
     imported = imports.import_feeds(spark, copy)
-    assert set(rows_of(imported, "employee_id", "attendance_date", "family_name", "given_name")) == {
+    assert set(rows_of(imported, *ATTENDANCES.keys, "family_name", "given_name")) == {
         (ann, None, name, None),
         (bob, None, digest("Roe")[:12], ""),
         (bob, MAY_1, None, None),

@@ -38,14 +38,15 @@ def test_every_line_is_listed_as_it_was_found(spark, tmp_path, split_bytes):
     rng = random.Random(1)
     edges = bytes.fromhex("00 0d 41 7f 80 8f 90 9f a0 bf c0 c1 c2 df e0 e1 ed ee ef f0 f1 f4 f5 ff")
     drawn = [bytes(rng.choices(edges, k=rng.randrange(1, 5))) for _ in range(5000)]
-    files = {"_cases.csv": CASES, "drawn": [(line, first_fault(line)) for line in drawn], "none": []}
+    files = {"_cases.csv": CASES, "drawn": [*zip(drawn, map(first_fault, drawn))], "none": []}
     for name, lines in files.items():
         (tmp_path / name).write_bytes(b"\n".join(line for line, _ in lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         damaged, sound = sift_files(spark, str(tmp_path), list(files))
 
     lines = [(name, n, *case) for name, cases in files.items() for n, case in enumerate(cases)]
-    assert rows_of(damaged) == [(*at, fault, line) for *at, line, fault in lines if fault is not None]
+    faulty = [(*at, fault, line) for *at, line, fault in lines if fault is not None]
+    assert rows_of(damaged) == faulty
     assert rows_of(sound) == [(*at, line.decode()) for *at, line, fault in lines if fault is None]
 
 

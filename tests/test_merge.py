@@ -63,7 +63,7 @@ def test_result_is_that_of_load_order_however_lines_are_divided(spark, stored, s
 def test_the_hash_aggregate_finds_the_same_winners(spark, capsys, line_step):
     rng = random.Random(line_step)
     lines = [
-        (RECEIVED_AT[d], d, n * line_step, f"H{n // 7}", rng.choice(["x", None]), "y", n % 3 or None)
+        (RECEIVED_AT[d], d, n * line_step, f"{n // 7}", rng.choice(["x", None]), "y", n % 3 or None)
         for n, d in enumerate(rng.choices(list(RECEIVED_AT), k=2000))
     ]
     lines = spark.createDataFrame(arrow_table(LINES, lines), LINES.ddl)

@@ -32,7 +32,10 @@ from tests.support import (
 
 STAFF = [f"H{number}" for number in range(200)]
 DAYS = [(key, date(2024, 5, day)) for key in STAFF for day in range(1, 21)]
-CORRECTION_AND_NEW_DAY = [attendance_line("H7", "2024/5/1", 1), attendance_line("H7", "2024/5/31", 2)]
+CORRECTION_AND_NEW_DAY = [
+    attendance_line("H7", "2024/5/1", 1),
+    attendance_line("H7", "2024/5/31", 2),
+]
 
 
 @pytest.fixture(autouse=True)
