@@ -1,5 +1,4 @@
 import math
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +39,6 @@ def test_narrow_windows_find_clustered_neighbours(spark, monkeypatch):
     assert recall(rows_of(found), rows, range(0, 1500, 20), 10) >= 0.9
 
 
-def test_consecutive_keys_are_adjacent_cells():
-    cells = np.array(list(product(range(8), repeat=3)), np.uint8)
-    keys = [key.tobytes() for key in hilbert.hilbert_keys(cells.T, bits=3)]
-    walk = cells[sorted(range(len(cells)), key=keys.__getitem__)].astype(int)
-    assert set(np.abs(np.diff(walk, axis=0)).sum(axis=1)) == {1}
-
-
 def test_the_curves_find_neighbours_with_under_a_tenth_of_all_comparisons(
     spark, tmp_path, monkeypatch
 ):

@@ -75,7 +75,8 @@ def test_chunks_cover_every_text_and_cut_none():
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3), (5, 2)])
 def test_the_hilbert_curve_visits_every_cell_in_single_steps(axes, bits):
     cells = np.array(list(product(range(1 << bits), repeat=axes)), np.uint8)
-    keys = hilbert_keys(cells.T, bits)
+    padding = -cells.shape[1] * bits % 8
+    keys = [int.from_bytes(key.tobytes()) >> padding for key in hilbert_keys(cells.T, bits)]
 
     assert sorted(keys) == list(range(len(cells)))
     assert set(np.abs(np.diff(cells[np.argsort(keys)].astype(int), axis=0)).sum(axis=1)) == {1}
