@@ -1,11 +1,13 @@
 """Figures that a write takes as its rows go by, so that no job has to read them again.
 
 They are observed in the stage that writes. Spark counts one attempt of each of its tasks, so they
-stay exact when tasks are retried.
+stay exact when tasks are retried. They come back as an event, which a busy application may drop;
+then they are worked out by a job after all.
 """
 
 from collections import Counter
 from collections.abc import Callable, Mapping
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -18,16 +20,24 @@ Figures = dict[str, Any]
 # The most that Spark's counter of frequent items can tell apart.
 MAX_TALLY_KEYS = 1_000_000
 
+# Figures that have not come so long after their write are taken for lost.
+PATIENCE_SECONDS = 30
+
 
 def measured[T](
     rows: DataFrame, measures: Measures | None, write: Callable[[DataFrame], T]
 ) -> tuple[T, Figures]:
-    """Let ``write`` store the rows. Returns its result, and the figures of ``measures``."""
+    """Let ``write`` store the rows. Returns its result, and the figures of ``measures``.
+
+    Lost figures are taken from the stored rows if ``write`` returns them. If it does not, the rows
+    are computed again, and must come out the same.
+    """
     if not measures:
         return write(rows), {}
-    observation = Observation()
-    result = write(rows.observe(observation, *(m.alias(name) for name, m in measures.items())))
-    return result, observation.get
+    observation, named = Observation(), [measure.alias(name) for name, measure in measures.items()]
+    result = write(rows.observe(observation, *named))
+    stored = result if isinstance(result, DataFrame) else rows
+    return result, _awaited(observation) or stored.agg(*named).first().asDict()
 
 
 def tally(key: Column) -> Column:
@@ -46,3 +56,12 @@ def counts_of(tallied: Row) -> Counter:
     if counts.total() != tallied.total:
         raise OverflowError(f"a tally cannot count more than {MAX_TALLY_KEYS} different keys")
     return counts
+
+
+def _awaited(observation: Observation) -> Figures | None:
+    """The observed figures, or None if they do not come. Spark alone would wait for ever."""
+    arrived = []
+    waiter = Thread(target=lambda: arrived.append(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(PATIENCE_SECONDS)
+    return arrived[0] if arrived else None

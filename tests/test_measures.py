@@ -31,6 +31,25 @@ def test_a_tally_of_too_many_keys_fails_and_does_not_estimate(spark, monkeypatch
         counts_of(figures["keys"])
 
 
+def test_figures_whose_event_is_lost_are_counted_after_all(spark, tmp_path, monkeypatch):
+    deaf = spark.newSession()
+    materialize_measured(deaf.range(1), {"rows": F.count("*")})
+    deaf._jsparkSession.listenerManager().clear()
+    monkeypatch.setattr(measures, "PATIENCE_SECONDS", 0.1)
+
+    # The clock gives other rows each time, so only those that were written have the right figure.
+    moments = deaf.range(1).select(F.unix_micros(F.current_timestamp()).alias("moment"))
+    with counting_work(deaf) as work:
+        stored, figures = materialize_measured(moments, {"latest": F.max("moment")})
+    assert work.jobs > 1
+    assert figures == {"latest": stored.first().moment}
+
+    lines = [attendance_line("1", day) for day in ("2024/5/1", "2024/6/1", "2024/6/31")]
+    deliver(deaf, tmp_path, ["1,,a,b,1"], lines)
+    counts = Warehouse(spark, str(tmp_path / "warehouse")).row_counts
+    assert [counts[table.name] for table in (EMPLOYEES, ATTENDANCES, REJECTS)] == [1, 2, 1]
+
+
 def test_a_whole_replay_logs_its_counts_in_few_jobs(spark, sample_dir, tmp_path):
     with counting_work(spark) as work:
         imports.import_feeds(spark, sample_dir, str(tmp_path)).write.save(None, "noop", "overwrite")
