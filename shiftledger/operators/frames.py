@@ -37,3 +37,8 @@ def listed_rows(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> D
     """A few rows of a table that the application itself has made, in one partition."""
     columns = pa.table({name: [row[name] for row in rows] for name in table.columns})
     return spark.createDataFrame(columns, table.ddl).coalesce(1)
+
+
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)

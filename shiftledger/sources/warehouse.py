@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import Period, month_start
-from shiftledger.operators.frames import union_all
+from shiftledger.operators.frames import no_rows, union_all
 from shiftledger.schemas import DAILY_TABLES, Table
 from shiftledger.sources.buckets import BUCKET_KEYS, read_buckets, write_buckets
 from shiftledger.sources.filesystem import FileSystem
@@ -96,7 +96,7 @@ class Warehouse:
             filing, written = self.filing(table), set(self.folders(table))
             shown = ~filing.within(written) if parts is None else filing.within({*parts} - written)
             found.append(adopted.where(shown))
-        return union_all(found or [_no_rows(self.spark, table)])
+        return union_all(found or [no_rows(self.spark, table)])
 
     def read_period(self, table: Table, period: Period) -> DataFrame:
         """The rows of a period, without even listing the folders of other months."""
@@ -288,8 +288,3 @@ def new_warehouse(spark: SparkSession, root: str | None, **layout: int) -> Wareh
 def _by_part(rows: DataFrame) -> DataFrame:
     """Give a small part to one task, and a large one to as many as it needs."""
     return rows.hint("rebalance", _MONTH)
-
-
-def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-    return spark.range(1).selectExpr(*nulls).limit(0)

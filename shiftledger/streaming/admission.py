@@ -72,7 +72,7 @@ def gate_job(landing: Landing, archive_dir: str) -> StreamJob:
     def pass_on(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
         warehouse.append(ADMITTED_LINES, lines)
 
-    return feed_job(landing.lines(ATTENDANCE_FEED), archive_dir, pass_on)
+    return feed_job(landing, ATTENDANCE_FEED, landing.lines(ATTENDANCE_FEED), archive_dir, pass_on)
 
 
 def admission_job(landing: Landing) -> StreamJob:

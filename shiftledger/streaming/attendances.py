@@ -56,7 +56,8 @@ def import_job(landing: Landing, archive_dir: str) -> StreamJob:
         ]
         run_together(warehouse.spark, writes)
 
-    return feed_job(parsed_for(feed, [ATTENDANCES], landing.lines(feed)), archive_dir, apply)
+    parsed = parsed_for(feed, [ATTENDANCES], landing.lines(feed))
+    return feed_job(landing, feed, parsed, archive_dir, apply)
 
 
 def distinct_records_job(landing: Landing, archive_dir: str) -> StreamJob:
@@ -75,5 +76,5 @@ def distinct_records_job(landing: Landing, archive_dir: str) -> StreamJob:
         new = firsts.join(archived, "line_text", "left_anti").select("line_text", "first.*")
         warehouse.append(DISTINCT_RECORDS, new)
 
-    lines = accepted(landing.parsed(ATTENDANCE_FEED))
-    return feed_job(lines.select(*DISTINCT_RECORDS.columns), archive_dir, apply)
+    lines = accepted(landing.parsed(ATTENDANCE_FEED)).select(*DISTINCT_RECORDS.columns)
+    return feed_job(landing, ATTENDANCE_FEED, lines, archive_dir, apply)

@@ -7,7 +7,7 @@ committed with the batch, as are the held lines, so every line is passed on exac
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.values import total, totals
@@ -18,7 +18,7 @@ from shiftledger.plans.archive import Archive
 from shiftledger.schemas import DELIVERIES, FEEDS, Feed, Table
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.sources.workspace import materialize_measured, scratch_folder
-from shiftledger.streaming.job import StreamJob
+from shiftledger.streaming.job import Landing, StreamJob
 
 WAITING, ADMITTED, REFUSED = "waiting", "admitted", "refused"
 
@@ -68,15 +68,8 @@ def settle(warehouse: Warehouse, arrived: DataFrame, deliveries: DataFrame) -> S
     Either is for good. The held lines are read only when some of them are released.
     """
     status, is_waiting = F.col("status"), F.col("status") == WAITING
-    both_right = F.forall(F.array(*_HEADERS.values()), lambda is_right: is_right)
-    decision = (
-        F.when(~is_waiting, status)
-        .when(~both_right, REFUSED)
-        .when(both_right & F.col("received_at").isNotNull(), ADMITTED)
-        .otherwise(WAITING)
-    )
     at_hand = F.col("were_held") + F.col("new_lines")
-    decided = deliveries.withColumns({"status": decision, "were_held": F.col("held_lines")})
+    decided = deliveries.withColumns({"status": _decision(), "were_held": F.col("held_lines")})
     counts = {
         "line_count": F.col("line_count") + F.col("new_lines"),
         "held_lines": F.when(is_waiting, at_hand).otherwise(0),
@@ -104,13 +97,18 @@ def settle(warehouse: Warehouse, arrived: DataFrame, deliveries: DataFrame) -> S
 
 
 def feed_job(
-    lines: DataFrame, archive_dir: str, apply: Callable[[DataFrame, Warehouse, str], None]
+    landing: Landing,
+    feed: Feed,
+    lines: DataFrame,
+    archive_dir: str,
+    apply: Callable[[DataFrame, Warehouse, str], None],
 ) -> StreamJob:
-    """A job that applies the lines of valid deliveries, as each batch finds them in an archive.
+    """A job that applies a feed's landed ``lines``, if an archive shows their delivery to be valid.
 
     Lines may land before their delivery and its two headers are in ``archive_dir``. They then take
-    effect with the first batch after that, or are set aside in ``refused_lines``. ``apply`` also
-    gets a work folder that ends with the batch, so that a stream can run for years.
+    effect with the first batch after that, or are set aside in ``refused_lines``. No further lines
+    need land for it; see ``StreamJob.wake``. ``apply`` also gets a work folder that ends with the
+    batch, so that a stream can run for years.
     """
 
     def apply_valid(arrived: DataFrame, warehouse: Warehouse) -> None:
@@ -123,7 +121,34 @@ def feed_job(
             if admitted is not None:
                 apply(admitted, warehouse, scratch)
 
-    return StreamJob(lines, apply_valid)
+    def remind(warehouse: Warehouse) -> bool:
+        if is_due := _can_release(warehouse, held_table(dict(lines.dtypes)), archive_dir):
+            landing.nudge(feed.archive)
+        return is_due
+
+    return StreamJob(lines, apply_valid, reminder=remind)
+
+
+def _decision() -> Column:
+    """The status that follows from all that is known of a delivery."""
+    both_right = F.forall(F.array(*_HEADERS.values()), lambda is_right: is_right)
+    return (
+        F.when(F.col("status") != WAITING, F.col("status"))
+        .when(~both_right, REFUSED)
+        .when(both_right & F.col("received_at").isNotNull(), ADMITTED)
+        .otherwise(WAITING)
+    )
+
+
+def _can_release(warehouse: Warehouse, held: Table, archive_dir: str) -> bool:
+    """Whether the archive by now decides a delivery whose lines are held. They are not read."""
+    if not warehouse.count(held):
+        return False
+    waiting = warehouse.read(DELIVERY_STATUS).where(F.col("held_lines") > 0)
+    archive = Archive(warehouse.spark, archive_dir)
+    with scratch_folder(warehouse.spark) as scratch:
+        known = _looked_up(waiting.withColumn("new_lines", F.lit(0)), archive, scratch)
+        return not known.where(_decision() != WAITING).isEmpty()
 
 
 def _combined(*facts: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftledger.operators.frames import no_rows
 from shiftledger.operators.headers import data_lines
 from shiftledger.operators.parse import parse_lines
 from shiftledger.schemas import Feed, Table
 from shiftledger.sources.filesystem import FileSystem
 from shiftledger.sources.warehouse import Warehouse
-from shiftledger.sources.workspace import scratch_folder
+from shiftledger.sources.workspace import scratch_folder, unique_name
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTING_LOCK = Lock()
@@ -48,6 +49,10 @@ class Landing:
         """A feed's arriving data lines, checked and parsed exactly as the batch import does it."""
         return parse_lines(self.lines(feed), feed)
 
+    def nudge(self, table: Table) -> None:
+        """Land a file without rows, which makes the table's streams run a micro-batch."""
+        no_rows(self.spark, table).write.parquet(f"{self.path(table)}/{unique_name('nudge')}")
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -58,12 +63,15 @@ class StreamJob:
 
     A stream that aggregates names its ``state_partitions``. Spark would take the session's
     shuffle partitions, which suit the largest batch job, and keep a store for each for ever.
+
+    A job that holds rows back has a ``reminder``, which does the work of ``wake``.
     """
 
     rows: DataFrame
     apply: Callable[[DataFrame, Warehouse], None]
     output_mode: str = "append"
     state_partitions: int | None = None
+    reminder: Callable[[Warehouse], bool] | None = None
 
     def start(self, warehouse_dir: str, **trigger) -> StreamingQuery:
         """Start, or resume from the progress saved in the warehouse, with Spark's ``trigger``."""
@@ -90,8 +98,23 @@ class StreamJob:
         with _shuffle_partitions(spark, self.state_partitions):
             return writer.start()
 
+    def wake(self, warehouse_dir: str) -> bool:
+        """Cause a micro-batch if rows are held that could now be passed on, and say if any are.
+
+        It only reads the warehouse, so any process may call it while the stream runs.
+        """
+        warehouse = Warehouse(self.rows.sparkSession, warehouse_dir)
+        return self.reminder is not None and self.reminder(warehouse)
+
     def catch_up(self, warehouse_dir: str) -> Warehouse:
-        """Process all that has landed so far, stop, and return the warehouse."""
+        """Process all that has landed or need no longer be held, stop, and return the warehouse."""
+        version = Warehouse(self.rows.sparkSession, warehouse_dir).version
+        warehouse = self._drain(warehouse_dir)
+        if warehouse.version == version and self.wake(warehouse_dir):
+            return self._drain(warehouse_dir)
+        return warehouse
+
+    def _drain(self, warehouse_dir: str) -> Warehouse:
         query = self.start(warehouse_dir, availableNow=True)
         try:
             query.awaitTermination()

@@ -56,7 +56,8 @@ def overtime_alerts_job(landing: Landing, archive_dir: str) -> StreamJob:
     each day is kept in a table, and a batch works out anew only the months that it names.
     """
     lines = accepted(landing.parsed(ATTENDANCE_FEED))
-    return feed_job(lines.select(*LINE_KEY, *DAY_KEY, *DAILY_OVERTIME.values), archive_dir, _apply)
+    lines = lines.select(*LINE_KEY, *DAY_KEY, *DAILY_OVERTIME.values)
+    return feed_job(landing, ATTENDANCE_FEED, lines, archive_dir, _apply)
 
 
 def _apply(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:

@@ -42,7 +42,8 @@ def stream_employee_roster(
 def roster_job(landing: Landing, archive_dir: str) -> StreamJob:
     """Keep ``roster`` current. The state is one row per person, whatever order lines come in."""
     lines = accepted(landing.parsed(EMPLOYEE_FEED))
-    return feed_job(lines.select(*LINE_KEY, "employee_id", *EMPLOYEES.values), archive_dir, _apply)
+    lines = lines.select(*LINE_KEY, "employee_id", *EMPLOYEES.values)
+    return feed_job(landing, EMPLOYEE_FEED, lines, archive_dir, _apply)
 
 
 def _apply(lines: DataFrame, warehouse: Warehouse, scratch: str) -> None:
