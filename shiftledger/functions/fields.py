@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 # The patterns end in \z because Java's $ also matches in front of a final line break.
 _PLAIN_INTEGER = r"^[0-9]{1,9}\z"
-_NUMBER = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
+_DIGITS = r"([0-9]++\.?[0-9]*+|\.[0-9]++)"
+_ZEROS = r"(0++\.?0*+|\.0++)"
+_TAME_NUMBER = rf"^ *[+-]?{_DIGITS}([eE][+-]?0*[0-9]{{1,4}})? *\z"
+_VANISHING_NUMBER = rf"^ *[+-]?({_ZEROS}[eE][+-]?[0-9]++|{_DIGITS}[eE]-0*+[0-9]{{5,}}) *\z"
 _SEPARATED_DATE = r"^ *(?!0000)[0-9]{4}[/.-][0-9]{1,2}[/.-][0-9]{1,2} *\z"
 _COMPACT_DATE = r"^ *(?!0000)([0-9]{4})([0-9]{2})([0-9]{2}) *\z"
 
@@ -43,15 +46,14 @@ def or_empty(value: Column) -> Column:
 def to_number(text: Column) -> Column:
     """A decimal number such as ``+5.`` or ``4.8E2`` as the nearest int, halves away from zero.
 
-    Null if the text is no number or does not fit an int. The digits are read as an exact
-    decimal; the floating-point value only screens out exponents too wild to expand.
+    Null if the text is no number or does not fit an int. The digits are read as an exact decimal.
+    An exponent beyond 9999 is not expanded, as no field may hold enough digits to make up for it.
     """
-    size = F.abs(text.try_cast("double"))
-    exact = F.when(size < 0.25, 0).when(size < 3e9, text.try_cast("decimal(10,0)").try_cast("int"))
     return (
         F.when(text == "", None)
         .when(text.rlike(_PLAIN_INTEGER), text.try_cast("int"))
-        .when(text.rlike(_NUMBER), exact)
+        .when(text.rlike(_VANISHING_NUMBER), 0)
+        .when(text.rlike(_TAME_NUMBER), text.try_cast("decimal(10,0)").try_cast("int"))
     )
 
 

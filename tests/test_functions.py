@@ -54,6 +54,8 @@ KNOWN_VALUES = {
     fields.to_number: {
         **{"5.": 5, ".5": 1, "-.5": -1, " +4.8E2 ": 480, "2147483647.4": 2**31 - 1},
         **{"0.4" + "9" * 60: 0, "0e99999999999": 0, "1e-99999999999": 0, "0" * 900 + "7": 7},
+        **{"0e39": 0, "-.00E+9999": 0, "9e-9999": 0, "9e-10000": 0, "5e+0000001": 50, "1e37": None},
+        **{"50e-0000001": 5, "7" + "0" * 900 + "e-900": 7, "." + "0" * 900 + "7e901": 7},
         **dict.fromkeys(
             ["2147483647.5", "1e99999999999", ".", "1e", "NaN", "1d", "1\n", "\t1", " "]
         ),
