@@ -39,11 +39,15 @@ class Change(NamedTuple):
 
 
 class Reach(NamedTuple):
-    """What was seen of accepted lines when they were stored: how many, and their ``parts``."""
+    """What is known of accepted lines beforehand: how many at most, and their ``parts``."""
 
     lines: int
     parts: list[str]
 
+    def outnumbers(self, stored_rows: int) -> bool:
+        """Whether the lines are so many that their winners are best joined by a shuffle at once."""
+        return self.lines >= min(stored_rows, MAX_MEASURED_LINES)
+
 
 def staged_change(rows: DataFrame, filing: Filing, scratch: str | None = None) -> Change:
     """Write rows down, and take their parts and their size from that write."""
@@ -66,7 +70,7 @@ def upsert(
     whose ``reach`` shows them to outnumber the stored rows are joined by a shuffle at once.
     """
     winners = winning_lines(table, lines)
-    if reach and reach.lines >= min(warehouse.most_rows(table, reach.parts), MAX_MEASURED_LINES):
+    if reach and reach.outnumbers(warehouse.most_rows(table, reach.parts)):
         change = Change(winners, reach.parts, is_small=False)
     else:
         change = staged_change(winners, warehouse.filing(table), scratch)

@@ -5,12 +5,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.concurrency import run_together
 from shiftledger.functions import fields
 from shiftledger.operators import headers, parse
 from shiftledger.operators.broadcast import broadcast_if_small
 from shiftledger.operators.frames import union_all, with_settled
 from shiftledger.operators.merge import merge_lines, merge_winners, winning_lines
-from shiftledger.operators.rewrite import staged_change
+from shiftledger.operators.rewrite import Change, Reach, staged_change
 from shiftledger.schemas import (
     ATTENDANCE_FEED,
     ATTENDANCES,
@@ -60,37 +61,58 @@ class Archive(Dataset):
 
     @cached_property
     def feed_dates(self) -> DataFrame:
-        """Every ``attendance_date`` that any line names. Each spelling is parsed only once."""
-        position = ATTENDANCE_FEED.fields.index("attendance_date")
-        written = self.read(ATTENDANCE_FEED.archive).select(
-            fields.field_at(F.col("line_text"), position).alias("text")
-        )
-        day = {"attendance_date": fields.to_date(fields.line_text(F.col("text")))}
-        return broadcast_if_small(with_settled(written.distinct(), day).drop("text").distinct())
+        """Every ``attendance_date`` that any line names."""
+        return broadcast_if_small(self._written_dates().select("attendance_date").distinct())
 
     def within_reach(self, table: Table) -> DataFrame:
         """A daily table without the dates that no line names, usually most of its history."""
         return self.read(table).join(self.feed_dates, "attendance_date", "left_semi")
 
     def imported(self, table: Table, by_month: bool = False) -> DataFrame:
-        """A stored table as it would be after loading every delivery; see ``merge_lines``."""
+        """A stored table as it would be after loading every delivery; see ``merge_lines``.
+
+        The winners of a feed that outnumbers the table go straight from their shuffle to the join.
+        ``by_month`` brings the rows that had to be shuffled back together, for filing them.
+        """
         if table is EMPLOYEES:
             return merge_lines(table, self.employees, self.accepted(EMPLOYEE_FEED))
-        lines = self.accepted(ATTENDANCE_FEED)
-        timed = lines if table is ATTENDANCES else parse.with_clock_times(lines)
-        return self.merged(table, timed, by_month)
 
-    def merged(self, table: Table, lines: DataFrame, by_month: bool = False) -> DataFrame:
-        """A stored table after some of the feed's lines.
+        def winners() -> DataFrame:
+            lines = self.accepted(ATTENDANCE_FEED)
+            timed = lines if table is ATTENDANCES else parse.with_clock_times(lines)
+            return winning_lines(table, timed)
 
-        Months that they miss are not shuffled, and none is if their winners may be broadcast.
-        ``by_month`` brings the rows that had to be shuffled back together, for filing them.
-        """
         months = Filing(table, shards=1)
-        winners = staged_change(winning_lines(table, lines), months)
+        steps = [winners, lambda: self._feed_reach(months), self.count(table).first]
+        rows, reach, stored = run_together(self.spark, steps)
+        if reach.outnumbers(stored.row_count):
+            return self._changed(table, Change(rows, reach.parts, is_small=False), by_month)
+        return self._changed(table, staged_change(rows, months), by_month)
+
+    def merged(self, table: Table, lines: DataFrame) -> DataFrame:
+        """A stored table after some of the feed's lines."""
+        winners = staged_change(winning_lines(table, lines), Filing(table, shards=1))
+        return self._changed(table, winners)
+
+    def _changed(self, table: Table, winners: Change, by_month: bool = False) -> DataFrame:
+        """Months that the winners miss are not shuffled, and none is if they may be broadcast."""
+        months = Filing(table, shards=1)
         stored, touched = self.read(table), months.within(winners.parts)
         merged = merge_winners(table, stored.where(touched), winners.rows, winners.is_small)
         if by_month and not winners.is_small:
             merged = merged.withColumn("part", months.part()).hint("rebalance", "part").drop("part")
         others = stored.where(~touched).withColumn("merge_result", F.lit("untouched"))
         return union_all([merged, others])
+
+    def _written_dates(self) -> DataFrame:
+        """Each spelling of the date field, parsed only once, with its ``count`` of lines."""
+        position = ATTENDANCE_FEED.fields.index("attendance_date")
+        text = fields.field_at(F.col("line_text"), position).alias("text")
+        written = self.read(ATTENDANCE_FEED.archive).groupBy(text).count()
+        day = fields.to_date(fields.line_text(F.col("text")))
+        return with_settled(written, {"attendance_date": day}).dropna()
+
+    def _feed_reach(self, months: Filing) -> Reach:
+        """The lines that name a date, and their months; the calendar bounds their number."""
+        counts = dict(self._written_dates().groupBy(months.part()).sum("count").collect())
+        return Reach(sum(counts.values()), sorted(counts))

@@ -80,6 +80,26 @@ def test_the_plan_of_a_small_merge_has_no_exchange_on_the_stored_rows(
     assert joins == {("BroadcastHashJoin", kind) for kind in ("LeftOuter", "LeftSemi", "LeftAnti")}
 
 
+def test_the_winners_of_a_large_feed_are_shuffled_once_and_never_staged(spark, tmp_path, capsys):
+    lines = [attendance_line(key, "2024/5/1", 1) for key in STAFF]
+    folder = write_tables(
+        tmp_path,
+        attendances=[("H7", date(2024, month, 1), "01", 480) for month in (4, 5)],
+        **archived((datetime(2024, 6, 1), [], lines)),
+    )
+    with counting_work(spark) as work:
+        merged = Archive(spark, folder).imported(ATTENDANCES)
+    merged.explain("formatted")
+
+    assert work.written == 1
+    assert capsys.readouterr().out.count(") Exchange") == 2
+    assert rows_of(merged.groupBy("merge_result", "working_minutes").count()) == [
+        ("changed", 1, 1),
+        ("inserted", 1, len(STAFF) - 1),
+        ("untouched", 480, 1),
+    ]
+
+
 @pytest.mark.parametrize("fits", [True, False])
 def test_a_delivery_shuffles_the_stored_month_only_if_it_is_too_large_to_broadcast(
     spark, seeded, tmp_path, monkeypatch, fits
