@@ -14,9 +14,14 @@ from shiftledger.operators.frames import union_all
 from shiftledger.schemas import MONTH_KEY
 
 
+def own_day() -> Column:
+    """The set that holds just the row's ``attendance_date``."""
+    return bits.only(F.dayofmonth("attendance_date") - 1)
+
+
 def day_sets(**tables: DataFrame) -> DataFrame:
     """Per employee and month, the days on which each table has a row, under the table's name."""
-    day = bits.only(F.dayofmonth("attendance_date") - 1)
+    day = own_day()
     days = union_all(
         rows.select("employee_id", month_start(), day.alias(name)) for name, rows in tables.items()
     )

@@ -1,10 +1,12 @@
 """Close months for payroll, and correct them afterwards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftledger.concurrency import run_together
 from shiftledger.functions.dates import month_start
-from shiftledger.functions.values import any_of, or_zero, totals, worked
+from shiftledger.functions.values import any_of, or_zero, total, totals, worked
+from shiftledger.operators.day_sets import own_day
 from shiftledger.operators.frames import union_all
 from shiftledger.operators.merge import fields_of, last_line, last_lines, packed
 from shiftledger.plans.archive import Archive
@@ -20,6 +22,8 @@ from shiftledger.schemas import (
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.workspace import save_result
 
+_AMOUNTS = ("worked_days", *DURATIONS)
+
 
 def monthly_payroll_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,16 +33,15 @@ def monthly_payroll_totals(
     Inactive and unknown employees stay in, so that the totals add up to the attendance table.
     """
     archive = Archive(spark, data_dir)
-    months = (
-        _imported_days(archive)
-        .groupBy(*MONTH_KEY)
-        .agg(
-            F.count("*").alias("recorded_days"),
-            F.count_if(worked()).alias("worked_days"),
-            *totals([*DURATIONS, "breaking_minutes"]),
-        )
+    (lines, employees), within_reach = run_together(
+        spark,
+        [
+            lambda: (archive.accepted(ATTENDANCE_FEED), archive.imported(EMPLOYEES)),
+            lambda: archive.within_reach(ATTENDANCES),
+        ],
     )
-    named = months.join(archive.imported(EMPLOYEES), "employee_id", "left").select(
+    months = month_totals(archive.attendances, archive.work_schedules, lines, within_reach)
+    named = months.join(employees, "employee_id", "left").select(
         *MONTH_KEY,
         F.col("merge_result").isNotNull().alias("known_employee"),
         *EMPLOYEES.values,
@@ -47,6 +50,40 @@ def monthly_payroll_totals(
     return save_result(named, "payroll_totals", output_dir, folder_column="month_start")
 
 
+def month_totals(
+    attendances: DataFrame, schedules: DataFrame, lines: DataFrame, within_reach: DataFrame
+) -> DataFrame:
+    """Each employee's days and minutes per month, as they would be after the accepted ``lines``.
+
+    Stored days are summed where they lie, and a day's last line adds what it changes. So only the
+    attendances ``within_reach`` of the lines are shuffled day by day. Schedules are folded into a
+    set of days for each length of break, of which those count that the month has recorded.
+    """
+    replaced = _amounts(within_reach).select(*DAY_KEY, F.struct(*_AMOUNTS).alias("old"))
+    changes = (
+        _amounts(last_lines(lines, DAY_KEY, DURATIONS))
+        .join(replaced, list(DAY_KEY), "left")
+        .select(*DAY_KEY, *((F.col(n) - or_zero(f"old.{n}")).alias(n) for n in _AMOUNTS))
+    )
+    days = union_all([_amounts(attendances), changes]).withColumn("recorded", own_day())
+    breaks = schedules.select(*DAY_KEY, "breaking_minutes", own_day().alias("scheduled"))
+    recorded = F.bit_or("recorded").over(Window.partitionBy(*MONTH_KEY))
+    return (
+        union_all([days, breaks.where(F.col("breaking_minutes") != 0)])
+        .groupBy("employee_id", month_start(), "breaking_minutes")
+        .agg(*(F.bit_or(name).alias(name) for name in ("recorded", "scheduled")), *totals(_AMOUNTS))
+        .repartition("employee_id")
+        .withColumn("breaks", F.bit_count(F.col("scheduled").bitwiseAND(recorded)).cast("bigint"))
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.bit_count(F.bit_or("recorded")).cast("bigint").alias("recorded_days"),
+            *totals(_AMOUNTS),
+            total(F.col("breaks") * F.col("breaking_minutes")).alias("breaking_minutes"),
+        )
+        .where(F.col("recorded_days") > 0)
+    )
+
+
 def payroll_back_adjustments(spark: SparkSession, data_dir: str, closing_day: int = 5) -> DataFrame:
     """Work out what payroll must correct because attendance changed after a month was closed.
 
@@ -116,23 +153,7 @@ def _by_day(days: DataFrame, name: str, *columns: str) -> DataFrame:
     )
 
 
-def _imported_days(archive: Archive) -> DataFrame:
-    """The imported durations and the scheduled break of each day, laid out by employee and month.
-
-    The three sources are stacked and not joined, so one shuffle serves the days and their months.
-    An accepted line has no null duration, so it always takes the place of a stored one.
-    """
-    sent = last_lines(archive.accepted(ATTENDANCE_FEED), DAY_KEY, DURATIONS)
-    sent = sent.withColumnsRenamed({name: f"sent_{name}" for name in DURATIONS})
-    recorded = union_all([archive.attendances, sent]).withColumn("is_recorded", F.lit(True))
-    return (
-        union_all([recorded, archive.work_schedules])
-        .select("*", month_start())
-        .repartition(*MONTH_KEY)
-        .groupBy(*MONTH_KEY, "attendance_date")
-        .agg(
-            *(F.max(name).alias(name) for name in ("is_recorded", "breaking_minutes")),
-            *(F.coalesce(F.max(f"sent_{name}"), F.max(name)).alias(name) for name in DURATIONS),
-        )
-        .where("is_recorded")
-    )
+def _amounts(days: DataFrame) -> DataFrame:
+    """What each day adds to its month, wide enough for the difference of any two durations."""
+    amounts = zip(_AMOUNTS, (worked(), *map(F.col, DURATIONS)))
+    return days.select(*DAY_KEY, *(value.cast("bigint").alias(name) for name, value in amounts))
