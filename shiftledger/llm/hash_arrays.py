@@ -8,21 +8,29 @@ A table is cut into shards by the leading bits of the hash. A shard holds, end t
   hash thus passes for a present one about once in a billion lookups;
 - and its counts of hashes, rows and values per row.
 
-Spark writes each shard as the only cell of an uncompressed Parquet column. Any store and any retry
-is thereby Spark's concern, while the bytes still lie in the file just as they are used.
+Spark writes each shard as a cell of uncompressed Parquet, in a row group of its own. Any store and
+any retry is thereby Spark's concern, while the bytes still lie in the file just as they are used.
+The shards of a large table share files, called *shelves*, and a worker maps a shelf as a whole.
 """
 
 import mmap
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import Broadcast, SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import distinct, runs, scramble
 from shiftledger.sources.filesystem import FileSystem
 
+# One task writes a shelf, so shards share one only where that leaves enough tasks.
+FEWEST_SHARED_SHELVES = 1 << 10
+SHARDS_PER_SHELF = 1 << 9
+
 
 def encode_shard(hashes: np.ndarray, values: np.ndarray, shard_bits: int) -> bytes:
     """The bytes of a shard with sorted, distinct ``hashes``; ``values`` has a column for each."""
@@ -41,11 +49,22 @@ def encode_shard(hashes: np.ndarray, values: np.ndarray, shard_bits: int) -> byt
     return b"".join([rows, directory.astype(np.int32), entries, counts])
 
 
+def by_shard(rows: DataFrame, shard_bits: int) -> GroupedData:
+    """Group rows by ``shelf`` and ``bucket``, in one shuffle that keeps each shelf together."""
+    shelved = rows.withColumn("shelf", F.col("bucket") % _shelves(shard_bits))
+    return shelved.repartition("shelf").groupBy("shelf", "bucket")
+
+
 def write_shards(shards: DataFrame, folder: str) -> DataFrame:
-    """Store rows of ``bucket``, the shard's ``data`` and any summary columns, and reread them."""
-    options = {"compression": "none", "parquet.enable.dictionary": "false"}
-    layout = {"parquet.writer.version": "PARQUET_1_0", "parquet.column.statistics.enabled": "false"}
-    shards.write.options(**options, **layout).partitionBy("bucket").parquet(folder)
+    """Store rows of ``shelf``, ``bucket``, the shard's ``data`` and any more, and reread them."""
+    layout = {
+        "compression": "none",
+        "parquet.enable.dictionary": "false",
+        "parquet.writer.version": "PARQUET_1_0",
+        "parquet.column.statistics.enabled": "false",
+        "parquet.block.row.count.limit": "1",
+    }
+    shards.write.options(**layout).partitionBy("shelf").parquet(folder)
     return shards.sparkSession.read.schema(shards.schema).parquet(folder)
 
 
@@ -67,7 +86,7 @@ class HashArrays:
 
     def __init__(self, folder: str, shard_bits: int, width: int, opened: Broadcast):
         self._folder, self._shard_bits, self._width = folder, shard_bits, width
-        self._opened = opened
+        self._shelves, self._opened = _shelves(shard_bits), opened
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """A column of values for each hash; zeros for one that the table lacks.
@@ -84,14 +103,15 @@ class HashArrays:
         return rows.take(places, axis=0).T
 
     def shard(self, bucket: int) -> "Shard | None":
-        shards = self._opened.value
-        if bucket not in shards:
+        opened, shelf = self._opened.value, bucket % self._shelves
+        if shelf not in opened:
             folder = Path(SparkFiles.getRootDirectory(), self._folder)
             if not folder.is_dir():
                 raise FileNotFoundError(f"this executor cannot reach {folder}")
-            file = next(folder.glob(f"bucket={bucket}/part-*.parquet"), None)
-            shards[bucket] = file and Shard(_mapped(file))
-        return shards[bucket]
+            files = folder.glob(f"shelf={shelf}/part-*.parquet")
+            opened[shelf] = dict(cell for file in files for cell in _mapped(file))
+        data = opened[shelf].get(bucket)
+        return data and Shard(data)
 
 
 class Shard:
@@ -131,12 +151,19 @@ class Shard:
         return self._entries.take(places, mode="clip").view(self._entry)
 
 
-def _mapped(file: Path) -> memoryview:
-    """A shard's file up to the end of its cell."""
-    cell = pq.read_metadata(file).row_group(0).column(0)
+def _shelves(shard_bits: int) -> int:
+    return max(FEWEST_SHARED_SHELVES, (1 << shard_bits) // SHARDS_PER_SHELF)
+
+
+def _mapped(file: Path) -> Iterator[tuple[int, memoryview]]:
+    """Each bucket of a shelf, with the file up to the end of that shard's cell."""
     with file.open("rb") as opened:
-        mapped = mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
-    return memoryview(mapped)[: cell.data_page_offset + cell.total_compressed_size]
+        mapped = memoryview(mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False))
+    shelf = pq.ParquetFile(pa.BufferReader(mapped))
+    buckets = shelf.read(["bucket"], use_threads=False)["bucket"].to_pylist()
+    for bucket, group in zip(buckets, range(shelf.num_row_groups), strict=True):
+        cell = shelf.metadata.row_group(group).column(shelf.schema.names.index("data"))
+        yield bucket, mapped[: cell.data_page_offset + cell.total_compressed_size]
 
 
 def _entry_type(n_rows: int) -> np.dtype:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import distinct, expand, offsets_of
-from shiftledger.llm.hash_arrays import encode_shard
+from shiftledger.llm.hash_arrays import by_shard, encode_shard
 from shiftledger.llm.lookups import Chunks, Lookup, StoredTable, map_with_lookups, store_table
 from shiftledger.llm.packets import Packets, Records, bucket_bits, gathered
 from shiftledger.llm.text import AT_SPACES, Words, shingle_hashes
@@ -191,6 +191,7 @@ def _count(
         of_counts = np.bincount(np.minimum(count, 5).astype(np.intp), minlength=6)[1:]
         return pa.table(
             {
+                "shelf": received["shelf"][:1],
                 "bucket": received["bucket"][:1],
                 "data": [encode_shard(grams["hash"], values, bits)],
                 "sums": [[int(seen.sum()), int(count.sum()), *of_counts]],
@@ -198,7 +199,8 @@ def _count(
         )
 
     sent = map_with_lookups(texts, tables, wanted, send, packets.schema, scratch)
-    return sent.groupBy("bucket").applyInArrow(shard, "bucket long, data binary, sums array<long>")
+    layout = "shelf long, bucket long, data binary, sums array<long>"
+    return by_shard(sent, bits).applyInArrow(shard, layout)
 
 
 def _shares(tokens: _Tokens, length: int, above: Order | None, lookups: list[Lookup]) -> Records:

@@ -49,7 +49,7 @@ class StoredTable:
 
 
 def store_table(shards: DataFrame, folder: str, shard_bits: int, width: int) -> StoredTable:
-    """Write rows of ``bucket`` and ``data``, with ``width`` values to a hash, to a new folder."""
+    """Write shards with ``width`` values to a hash to a new folder; see ``write_shards``."""
     stored = write_shards(shards.withColumn("n_bytes", F.octet_length("data")), folder)
     fits = (stored.agg(F.sum("n_bytes")).first()[0] or 0) <= MAX_MAPPED_BYTES
     can_map = fits or FileSystem(stored.sparkSession, folder).is_mounted

@@ -5,9 +5,10 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from shiftledger.llm import packets, queries
+from shiftledger.llm import hash_arrays, lookups, packets, queries
 from shiftledger.llm.kneser_ney import FALLBACK_DISCOUNTS, score_documents, train_language_model
 from tests.llm.corpus import documents, in_order, numbered, prose, spaced_words, stored
 from tests.support import rows_of
@@ -100,6 +101,24 @@ def test_scores_match_the_textbook(spark, tmp_path, monkeypatch, order, mounted)
     assert_close(scores(documents(spark, rows), model), expected)
 
 
+@pytest.mark.parametrize("fits", [True, False])
+def test_many_shards_share_a_file(spark, tmp_path, monkeypatch, fits):
+    monkeypatch.setattr(packets, "RECORDS_IN_MEMORY", 50)
+    monkeypatch.setattr(hash_arrays, "FEWEST_SHARED_SHELVES", 2)
+    monkeypatch.setattr(hash_arrays, "SHARDS_PER_SHELF", 16)
+    monkeypatch.setattr(lookups, "MAX_MAPPED_BYTES", 1 << 30 if fits else 0)
+    rng = random.Random(2)
+    rows = numbered([prose(rng, 40, vocabulary=30) for _ in range(100)])
+    model = train_language_model(documents(spark, rows[10:]), 2, str(tmp_path))
+
+    shelves = [pq.read_metadata(file).num_rows for file in tmp_path.glob("order-2*/*/*.parquet")]
+    assert len(shelves) == (1 << model[1].table.shard_bits) // 16 > 2
+    assert 8 < min(shelves) <= max(shelves) <= 16
+    textbook = Textbook([text for _, text in rows[10:]], 2)
+    expected = in_order((doc_id, *textbook.score(text)) for doc_id, text in rows)
+    assert_close(scores(documents(spark, rows), model), expected)
+
+
 def test_a_model_of_nothing_finds_everything_certain(spark):
     model = train_language_model(documents(spark, []), order=2)
     assert scores(documents(spark, [(1, "a b")]), model) == [(1, 3, 0, 0.0, 0.0)]
