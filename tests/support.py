@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shiftledger.plans.imports.from_files import import_delivery
@@ -135,12 +137,53 @@ def counting_work(spark: SparkSession) -> Iterator[Work]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     work.jobs = len(jobs)
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        try:
+            stage = store.lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages, which did no work, before any that ran.
+            if error.java_exception.getClass().getSimpleName() == "NoSuchElementException":
+                continue
+            raise
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
         work.written += stage.outputRecords()
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Take all shuffle output away once in every job that reads some, as a lost machine does.
+
+    Stages get more tasks than there are cores, so that some start after the loss. The block fails
+    unless Spark really had to attempt a stage again.
+    """
+    context, has_ended, struck = spark.sparkContext, Event(), {}
+    tracker, scheduler = context.statusTracker(), context._jsc.sc().dagScheduler()
+    host = context._jsc.sc().env().blockManager().blockManagerId().host()
+
+    def strike() -> None:
+        while not has_ended.wait(0.005):
+            for job in map(tracker.getJobInfo, set(tracker.getActiveJobsIds()) - struck.keys()):
+                struck[job.jobId] = max(job.stageIds)
+                if len(job.stageIds) > 1:
+                    scheduler.workerRemoved("worker", host, "made-up loss")
+
+    many_tasks = {
+        "spark.sql.shuffle.partitions": str(2 * context.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    striker = Thread(target=strike)
+    with session_settings(spark, many_tasks):
+        striker.start()
+        try:
+            yield
+        finally:
+            has_ended.set()
+            striker.join()
+    stages = filter(None, map(tracker.getStageInfo, struck.values()))
+    assert any(stage.currentAttemptId for stage in stages), "no stage met the loss"
+
+
 def deliver(
     spark: SparkSession,
     folder: Path,

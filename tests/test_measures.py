@@ -11,7 +11,14 @@ from shiftledger.sources import measures
 from shiftledger.sources.measures import counts_of, tally
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.sources.workspace import materialize_measured
-from tests.support import assert_matches_statement, attendance_line, counting_work, deliver, rows_of
+from tests.support import (
+    assert_matches_statement,
+    attendance_line,
+    counting_work,
+    deliver,
+    losing_shuffles,
+    rows_of,
+)
 
 
 @pytest.mark.parametrize("rows", [0, 50_000])
@@ -62,6 +69,18 @@ def test_a_whole_replay_logs_its_counts_in_few_jobs(spark, sample_dir, tmp_path)
     assert warehouse.row_counts == {table.name: warehouse.read(table).count() for table in tables}
 
 
+def test_rows_and_counts_stay_exact_when_shuffles_are_lost(spark, odd_dir, tmp_path):
+    with losing_shuffles(spark):
+        imported = imports.import_feeds(spark, odd_dir, str(tmp_path))
+    assert_matches_statement(imported, imports.import_feeds, odd_dir)
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    log = warehouse.read(IMPORT_LOG).select(*IMPORT_LOG.keys, *IMPORT_LOG.values)
+    assert_matches_statement(log, imports.import_run_report, odd_dir)
+    tables = (EMPLOYEES, ATTENDANCES, REJECTS, IMPORT_LOG)
+    assert warehouse.row_counts == {table.name: warehouse.read(table).count() for table in tables}
+
+
 def test_the_sizes_of_imported_tables_are_known_without_reading_them(spark, tmp_path):
     for days in (["2024/5/1", "2024/6/1"], ["2024/6/1", "2024/6/2"]):
         lines = [attendance_line("1", day) for day in days]
