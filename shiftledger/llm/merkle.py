@@ -24,6 +24,8 @@ LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # The sources' trees are numbered from 0, in the order in which this one holds their subroots.
 _TOP_TREE = -1
 
+_DIGEST_CHARS = 64
+
 
 def leaf_digest(fields: Sequence[Column | str] = LEAF_FIELDS) -> Column:
     """The digest of a row. A null field counts as ``-``, any other as ``<bytes>:<value>``."""
@@ -107,13 +109,79 @@ def verify_documents(
     Only ``root`` need be trusted. A changed row, an unknown one and one whose proof was forged are
     all not verified.
     """
-    proven = manifest.where(fold_proof("leaf") == root).select("leaf").distinct()
+    proven = manifest.where(_is_proven(root)).select("leaf").distinct()
     leaves = materialize(docs.select("doc_id", leaf_digest(fields).alias("leaf")))
     leaves = leaves.withColumn("row", F.monotonically_increasing_id())
     found = salted_lookup(leaves, proven.withColumn("verified", F.lit(True)), ["leaf"], ["row"])
     return found.select("doc_id", "leaf", F.col("verified").isNotNull().alias("verified"))
 
 
+def missing_documents(
+    docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = LEAF_FIELDS
+) -> DataFrame:
+    """What ``root`` commits to and ``docs`` lack: ``doc_id``, ``leaf`` and ``n_missing`` copies.
+
+    A changed row is missing too. Removing a row from the manifest as well does not hide it, for a
+    proof fixes its leaf's place and names the subtree that comes next. Each stretch of leaves that
+    has no proofs gives one row, with a null ID and count and that subtree's digest as ``leaf``.
+    So no rows mean that the corpus is whole. Repeats in the manifest count once.
+    """
+    proven = manifest.where(_is_proven(root))
+    listed = materialize(proven.select("doc_id", "leaf", _opening(), _following()).distinct())
+    first = docs.sparkSession.range(1).select(
+        F.array().cast("array<int>").alias("place"), F.lit(root).alias("leaf")
+    )
+    expected = union_all([first, listed.select("following.*").dropna()])
+    unlisted = expected.join(listed.select("place"), "place", "anti").select("leaf")
+
+    owed = listed.select("doc_id", "leaf", F.lit(1).alias("copies"))
+    shown = docs.select(leaf_digest(fields).alias("leaf"), F.lit(-1).alias("copies"))
+    lacking = (
+        union_all([owed, shown])
+        .groupBy("leaf")
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("n_missing"))
+        .where(F.col("n_missing") > 0)
+    )
+    return union_all([lacking, unlisted]).select("doc_id", "leaf", "n_missing")
+
+
+def _is_proven(root: str) -> Column:
+    """Whether a manifest's row leads to ``root`` through inner nodes alone.
+
+    Those hash nothing but hex, and a leaf never does. Without that test, a text that quotes a
+    digest could be passed off as its parent.
+    """
+    only_digests = F.forall(
+        "proof", lambda step: F.concat(step.before, step.after).rlike(r"^[0-9a-f]*+\z")
+    )
+    return only_digests & (fold_proof("leaf") == root)
+
+
+def _lowest_step(side: str) -> Column:
+    """The number, from 1, of a proof's first step with siblings on that side; null without any."""
+    has_siblings = F.transform("proof", lambda step: step[side] != "")
+    return F.nullif(F.array_position(has_siblings, True), F.lit(0)).cast("int")
+
+
+def _slots_from(step: Column) -> Column:
+    """The place of the node at a step of a proof: its slot in its run, then each ancestor's."""
+    above = F.slice("proof", step, F.size("proof"))
+    return F.transform(above, lambda each: (F.length(each.before) / _DIGEST_CHARS).cast("int"))
+
+
+def _opening() -> Column:
+    """The ``place`` of the highest subtree that starts with a leaf. The root's is empty."""
+    return F.coalesce(_slots_from(_lowest_step("before")), F.array()).alias("place")
+
+
+def _following() -> Column:
+    """The place and digest of the highest subtree that starts after a leaf; null after the last."""
+    step = _lowest_step("after")
+    place = F.transform(_slots_from(step), lambda slot, level: slot + (level == 0).cast("int"))
+    digest = F.substring(F.element_at("proof", step).after, 1, _DIGEST_CHARS)
+    return F.struct(place.alias("place"), digest.alias("leaf")).alias("following")
+
+
 def _height(n_leaves: int, fan_out: int) -> int:
     return 0 if n_leaves <= 1 else 1 + _height(-(-n_leaves // fan_out), fan_out)
 

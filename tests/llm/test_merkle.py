@@ -5,7 +5,7 @@ from itertools import batched
 import pytest
 from pyspark.sql import functions as F
 
-from shiftledger.llm.merkle import build_manifest, fold_proof, verify_documents
+from shiftledger.llm.merkle import build_manifest, fold_proof, missing_documents, verify_documents
 from shiftledger.operators import broadcast, skew
 from tests.llm.corpus import DOCUMENTS, documents, in_order, numbered, stored
 
@@ -86,3 +86,38 @@ def test_changed_unknown_and_forged_rows_are_not_verified(spark):
     verdicts = verify_documents(presented, forged, root).select("doc_id", "verified").collect()
     assert sorted(verdicts) == [(0, True), (0, True), (1, False), (2, False), (9, False)]
     assert kept == "extra"
+
+
+def test_a_text_that_quotes_a_digest_does_not_vouch_for_it(spark):
+    # The forgery is made up for the test: it passes a document off as an inner node.
+    smuggled = (2, "never committed")
+    manifest = build_manifest(documents(spark, [(1, plain_leaf(*smuggled))]))
+    root = manifest.first().root
+    step = F.struct(F.lit("1:1---64:").alias("before"), F.lit("").alias("after"))
+    forged = manifest.withColumns({"leaf": F.lit(plain_leaf(*smuggled)), "proof": F.array(step)})
+
+    assert forged.select(fold_proof("leaf")).first()[0] == root
+    assert not verify_documents(documents(spark, [smuggled]), forged, root).first().verified
+
+
+def test_removed_rows_are_missing_even_if_the_manifest_loses_them_too(spark):
+    rows = [(None, None)] * 3 + [(number, "text", "en", "web") for number in range(11)]
+    manifest = build_manifest(documents(spark, rows), fan_out=3)
+    root, leaves = manifest.first().root, [plain_leaf(*row) for row in rows[3:]]
+
+    def missing(shown, listed):
+        found = missing_documents(documents(spark, shown), listed, root)
+        return in_order(map(tuple, found.collect()))
+
+    assert missing([*rows, rows[5], (99, "new")], manifest.union(manifest)) == []
+    assert missing([*rows[2:-1], (10, "changed", "en", "web")], manifest) == [
+        (None, plain_leaf(None, None), 2),
+        (10, leaves[10], 1),
+    ]
+
+    hidden = [1, 3, 4, 5, 6, 10]
+    thinned = manifest.where(~F.col("doc_id").isin(hidden) | F.col("doc_id").isNull())
+    assert missing([row for row in rows if row[0] not in hidden], thinned) == in_order(
+        (None, first, None) for first in (leaves[1], digest(*leaves[3:6]), leaves[10])
+    )
+    assert missing([], manifest.limit(0)) == [(None, root, None)]
