@@ -31,6 +31,8 @@ SHARD_LEVELS = 4096
 TURNS_IN_ONE_TASK = 4096
 
 _TOTALS = ("n_nodes", "n_leaves", "saved_chars")
+_TURN = ("turn", "role", "text")
+_TURN_ORDER = ("turn", "role", "tied_text")
 _DEEPEST = (1 << 63) - 1
 
 
@@ -69,6 +71,30 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pref
         return PrefixTrie(materialize(totalled.drop("shard", "parent_shard")), materialize(endings))
 
 
+def with_texts(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to any ``nodes`` of the trie of the stored ``turns`` the ``text`` of their last turn.
+
+    The root's is null, and a null text is empty. Only the conversations that name the nodes are put
+    in order, as digests. A text is then fetched once, however many nodes end in it.
+    """
+    row, conversation = F.struct("*").alias("row"), F.struct("conv_id").alias("conversation")
+    with scratch_folder(turns.sparkSession) as scratch:
+        nodes = materialize(nodes.select(row, conversation, "depth"), scratch)
+        named = nodes.select("conversation", F.lit(True).alias("is_named")).distinct()
+        named, spoken = materialize(named, scratch), _spoken(turns)
+        own = spread_lookup(spoken, named, ["conversation"], ["turn", "text"], scratch=scratch)
+        own = materialize(own.where("is_named").select("conversation.*", *_TURN), scratch)
+
+        digested, one_each = materialize(_digested(own, scratch)[0], scratch), {"depth": F.lit(1)}
+        placed = with_running(digested, ["conv_id"], _TURN_ORDER, one_each, scratch=scratch)
+        placed = placed.select(conversation, "depth", "digest")
+        ended = materialize(nodes.join(placed, ["conversation", "depth"], "left"), scratch)
+        texts = materialize(own.select(_turn_digest(), "text").distinct(), scratch)
+        found = spread_lookup(ended, texts, ["digest"], ["conversation", "depth"], scratch=scratch)
+        found = found.select(F.col("row").withField("text", F.col("text")).alias("row"))
+        return materialize(found).select("row.*")
+
+
 def _key(depth: Column, high: Column, low: Column) -> Column:
     """Keys ascend in reverse level order: the deeper a node, the earlier."""
     words = (_DEEPEST - depth, high, low)
@@ -82,16 +108,25 @@ def _root_visits(turns: DataFrame, named: DataFrame) -> DataFrame:
     return members.agg((F.count("turns") == 0).alias("is_last")).withColumns(root)
 
 
+def _spoken(turns: DataFrame) -> DataFrame:
+    return turns.select(
+        F.struct("conv_id").alias("conversation"),
+        "turn",
+        *(or_empty(F.col(name)).alias(name) for name in ("role", "text")),
+    )
+
+
+def _turn_digest() -> Column:
+    content = F.concat_ws(":", F.octet_length("role"), "role", "text")
+    return F.unhex(F.sha2(content, 256)).alias("digest")
+
+
 def _digested(turns: DataFrame, scratch: str) -> tuple[DataFrame, bool]:
     """The turns as digests, and whether any conversation is long. Those have their ``length``.
 
     Only a conversation in which turns share a number takes its texts along, to break the ties.
     """
-    turns = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        *(or_empty(F.col(name)).alias(name) for name in ("role", "text")),
-    )
+    turns = _spoken(turns)
     length = F.when(F.sum("count") > TURNS_IN_ONE_TASK, F.sum("count")).alias("length")
     unusual = (
         turns.groupBy("conversation", "turn")
@@ -101,7 +136,6 @@ def _digested(turns: DataFrame, scratch: str) -> tuple[DataFrame, bool]:
         .where(F.col("has_ties") | F.col("length").isNotNull())
     )
     unusual, figures = materialize_measured(unusual, {"long": F.count("length")}, scratch)
-    content = F.concat_ws(":", F.octet_length("role"), "role", "text")
     marked = spread_lookup(turns, unusual, ["conversation"], ["turn", "text"], scratch=scratch)
     digested = marked.select(
         "conversation.conv_id",
@@ -110,7 +144,7 @@ def _digested(turns: DataFrame, scratch: str) -> tuple[DataFrame, bool]:
         "length",
         F.when(F.col("has_ties"), F.col("text")).alias("tied_text"),
         F.length("text").cast("long").alias("n_chars"),
-        F.unhex(F.sha2(content, 256)).alias("digest"),
+        _turn_digest(),
     )
     return digested, figures["long"] > 0
 
@@ -118,10 +152,9 @@ def _digested(turns: DataFrame, scratch: str) -> tuple[DataFrame, bool]:
 def _visits(turns: DataFrame, scratch: str) -> DataFrame:
     """For each turn, the node that it leads to. Long conversations are cut into ranges for this."""
     digested, has_long = _digested(turns, scratch)
-    order = ["turn", "role", "tied_text"]
     marks = {"high": F.xxhash64("digest", "depth"), "low": F.xxhash64("depth", "digest")}
 
-    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     hashed = (
         digested.where(F.col("length").isNull())
@@ -131,7 +164,7 @@ def _visits(turns: DataFrame, scratch: str) -> DataFrame:
     )
     if has_long:
         long = materialize(digested.where(F.col("length").isNotNull()), scratch)
-        long = with_running(long, ["conv_id"], order, {"depth": F.lit(1)}, scratch=scratch)
+        long = with_running(long, ["conv_id"], _TURN_ORDER, {"depth": F.lit(1)}, scratch=scratch)
         long = materialize(long.withColumn("is_last", F.col("depth") == F.col("length")), scratch)
         long = with_running(long, ["conv_id"], ["depth"], marks, F.bit_xor, scratch)
         hashed = hashed.unionByName(long)

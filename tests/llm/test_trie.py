@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shiftledger.llm import digests, spill_queue, time_forward, trie
 from shiftledger.llm.spill_queue import SpillingQueue
-from shiftledger.llm.trie import build_trie
+from shiftledger.llm.trie import build_trie, with_texts
 from shiftledger.operators import broadcast, skew
 from tests.llm.corpus import in_order, stored, table
 from tests.support import rows_of, session_settings
@@ -83,6 +83,28 @@ def test_a_small_trie_worked_out_by_hand(spark):
     ]
 
 
+def test_nodes_get_the_texts_of_their_last_turns(spark, monkeypatch):
+    rng = random.Random(5)
+    choices = ([None, *range(12)], [None, 0, 1, 7], [None, "user", "bot"], [None, "", "hi", "社員"])
+    rows = [tuple(map(rng.choice, choices)) for _ in range(70)] + [(20, 0, "bot", "x" * 300_000)]
+    turns = table(spark, TURNS, rows)
+    nodes = build_trie(turns).nodes
+    expected = in_order(
+        (conv_id, depth, prefix[-1][1] if prefix else None)
+        for prefix, (conv_id, depth, *_) in plain_trie(dialogues(rows)).items()
+    )
+
+    found = with_texts(nodes, turns)
+    assert found.columns == [*nodes.columns, "text"]
+    assert rows_of(found, "conv_id", "depth", "text") == expected
+    assert with_texts(nodes.limit(0), turns).isEmpty()
+
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 1)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
+    some = with_texts(found.where("depth = 2").withColumnRenamed("role", "digest"), turns)
+    assert rows_of(some, "conv_id", "depth", "text") == [row for row in expected if row[1] == 2]
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     built = build_trie(spark.read.parquet(f"{sample_dir}/conversations.parquet"))
     assert_is_trie(built, dialogues(stored(sample_dir, "conversations", *TURNS.names)))
