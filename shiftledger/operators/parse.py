@@ -30,13 +30,6 @@ def raw_field(feed: Feed, name: str) -> Column:
     return F.get("fields", feed.fields.index(name))
 
 
-def with_checked_bytes(lines: DataFrame) -> DataFrame:
-    """Keep a line that is not UTF-8 as ``line_bytes``, and make its ``line_text`` fit to show."""
-    checked = with_settled(lines, {"line_bytes": bytes_if_damaged(F.col("line_text"))})
-    shown = F.when(F.col("line_bytes").isNotNull(), F.make_valid_utf8("line_text"))
-    return with_settled(checked, {"line_text": F.coalesce(shown, "line_text")})
-
-
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Strip the line end from ``line_text`` and add the array ``fields``."""
     text = F.col("line_text")
@@ -48,14 +41,13 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's fields as typed columns, the key ``employee_id`` and ``reason``.
 
     Every line stays: ``reason`` is null if it can be loaded, else its first fault. The clock
-    fields decide nothing and are left to ``with_clock_times``. Streams are welcome. Among lines
-    from ``with_checked_bytes``, damage is the first of all faults.
+    fields decide nothing and are left to ``with_clock_times``. Streams are welcome. A line that is
+    not UTF-8 is kept as ``line_bytes``, and its ``line_text`` is made fit to show.
     """
     columns = _employee_columns() if feed is EMPLOYEE_FEED else _attendance_columns()
-    if "line_bytes" in lines.columns:
-        damage = F.when(F.col("line_bytes").isNotNull(), DAMAGED_BYTES)
-        columns = columns | {"reason": damage.otherwise(columns["reason"])}
-    return with_settled(split_lines(lines, feed), columns)
+    text = F.col("line_text")
+    checked = {"line_bytes": bytes_if_damaged(text), "line_text": F.make_valid_utf8(text)}
+    return with_settled(split_lines(lines.withColumns(checked), feed), columns)
 
 
 def with_clock_minutes(parsed: DataFrame) -> DataFrame:
@@ -137,4 +129,8 @@ def _layout_fault(raw: dict[str, Column]) -> Column:
     too_long = (F.octet_length(raw["employee_id_b"]) > ids.MAX_KEY_BYTES) | (
         (F.octet_length("line_text") > MAX_FIELD_BYTES) & (longest > MAX_FIELD_BYTES)
     )
-    return F.when(F.size("fields") < len(raw), "SHORT_ROW").when(too_long, "FIELD_TOO_LONG")
+    return (
+        F.when(F.col("line_bytes").isNotNull(), DAMAGED_BYTES)
+        .when(F.size("fields") < len(raw), "SHORT_ROW")
+        .when(too_long, "FIELD_TOO_LONG")
+    )

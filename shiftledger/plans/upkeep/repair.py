@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.operators.broadcast import broadcast_if_small
 from shiftledger.operators.frames import union_all
-from shiftledger.operators.parse import accepted
+from shiftledger.operators.parse import DAMAGED_BYTES, accepted
 from shiftledger.operators.rewrite import upsert
 from shiftledger.plans.archive import Archive
 from shiftledger.plans.imports.from_archive import import_archive
@@ -48,7 +48,8 @@ def repair_rejects(warehouse: Warehouse) -> None:
     """Try once to repair each of a warehouse's ``rejects``, and commit all that follows from it.
 
     A repaired line takes its original place in load order, so it never overwrites a later one.
-    Lines that are still faulty stay in quarantine as they came.
+    Lines that are still faulty stay in quarantine as they came. So do those that were not UTF-8:
+    their text now parses, but with replacement characters where the sender's were.
     """
     place = list(REJECTS.keys)
     rejects = warehouse.read(REJECTS)
@@ -91,7 +92,8 @@ def _replay(
     text = repaired_text(F.col("line_text"), feed).alias("repaired_text")
     repaired = rejects.select(*LOAD_ORDER, F.col("reason").alias("old_reason"), text)
     lines = parsed_for(feed, [table], repaired.withColumn("line_text", F.col("repaired_text")))
-    lines = materialize(lines, scratch)
+    damage = F.when(F.col("old_reason") == DAMAGED_BYTES, DAMAGED_BYTES)
+    lines = materialize(lines.withColumn("reason", F.coalesce(damage, "reason")), scratch)
     good = accepted(lines)
     upsert(warehouse, table, good, scratch)
 

@@ -151,8 +151,12 @@ class Warehouse:
         self._file(table, kept | written)
         return figures
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table. Those it has are moved only when a part has too many folders."""
+    def append(self, table: Table, rows: DataFrame, measures: Measures | None = None) -> Figures:
+        """Add rows to a table. Those it has are moved only when a part has too many folders.
+
+        Returns the figures of ``measures``, which may use all columns of ``rows``. They also see
+        any rows that are moved, with nulls in the columns that the table lacks.
+        """
         if table.name in self._adopted:
             raise ValueError(f"cannot append to the adopted table {table.name}")
         folders, small = self.folders(table), []
@@ -161,10 +165,12 @@ class Warehouse:
                 by_size, half = sorted(group, key=self._folder_rows.__getitem__), len(group) // 2
                 small, folders[part] = small + by_size[:half], by_size[half:]
         if small:
-            rows = rows.select(*table.columns).union(self._read_folders(table, small))
-        for part, added in self._write(table, rows)[0].items():
+            rows = union_all([rows, self._read_folders(table, small)])
+        written, figures = self._write(table, rows, measures)
+        for part, added in written.items():
             folders[part] = folders.get(part, []) + added
         self._file(table, folders)
+        return figures
 
     def commit(self) -> None:
         """Publish all changes at once. Raises FileExistsError if another writer came first."""

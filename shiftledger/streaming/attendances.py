@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shiftledger.concurrency import run_together
 from shiftledger.operators.parse import accepted, rejected
+from shiftledger.operators.quarantine import file_rejects
 from shiftledger.operators.rewrite import staged_change, upsert
 from shiftledger.plans.imports.run import parsed_for
-from shiftledger.schemas import ATTENDANCE_FEED, ATTENDANCES, DAY_KEY, LINE_KEY, REJECTS, Table
+from shiftledger.schemas import ATTENDANCE_FEED, ATTENDANCES, DAY_KEY, LINE_KEY, Table
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.backfill import Backfill
@@ -43,7 +44,7 @@ def import_job(landing: Landing, archive_dir: str) -> StreamJob:
     """Upsert arriving lines into ``attendances``, and add the bad ones to ``rejects``.
 
     The table is its own state: each row remembers the line that wrote it, so a line that
-    arrives late never replaces a later one.
+    arrives late never replaces a later one. Lines that are not UTF-8 also go to ``damaged_lines``.
     """
     feed = ATTENDANCE_FEED
 
@@ -52,7 +53,7 @@ def import_job(landing: Landing, archive_dir: str) -> StreamJob:
         bad = rejected(lines).withColumn("file_name", F.col(feed.file_column))
         writes = [
             lambda: upsert(warehouse, ATTENDANCES, good, scratch),
-            lambda: warehouse.append(REJECTS, bad.hint("rebalance")),
+            lambda: file_rejects(warehouse, bad),
         ]
         run_together(warehouse.spark, writes)
 

@@ -184,6 +184,14 @@ def losing_shuffles(spark: SparkSession) -> Iterator[None]:
     assert any(stage.currentAttemptId for stage in stages), "no stage met the loss"
 
 
+def write_files(folder: Path, employees: Iterable[str], attendances: Iterable[str]) -> list[str]:
+    """Write two files with these lines after their headers, and return their names."""
+    for feed, lines in zip(FEEDS, (employees, attendances)):
+        content = "\n".join([feed.header, *lines])
+        (folder / feed.name).write_text(content, "utf-8", "surrogateescape")
+    return [feed.name for feed in FEEDS]
+
+
 def deliver(
     spark: SparkSession,
     folder: Path,
@@ -192,10 +200,7 @@ def deliver(
     **options,
 ) -> Row:
     """Write two files with these lines, and import them into the folder's ``warehouse``."""
-    for feed, lines in zip(FEEDS, (employees, attendances)):
-        content = "\n".join([feed.header, *lines])
-        (folder / feed.name).write_text(content, "utf-8", "surrogateescape")
-    names = (feed.name for feed in FEEDS)
+    names = write_files(folder, employees, attendances)
     return import_delivery(spark, str(folder / "warehouse"), str(folder), *names, **options)
 
 

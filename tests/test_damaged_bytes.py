@@ -4,12 +4,19 @@ import random
 
 import pytest
 
+from shiftledger.plans.archive import Archive
 from shiftledger.plans.exports import scan_employees
+from shiftledger.plans.feeds import quarantine_rejects
 from shiftledger.plans.feeds.damage import sift_files
-from shiftledger.schemas import DAMAGED_LINES, REJECTS
+from shiftledger.plans.imports.from_archive import import_archive
+from shiftledger.plans.imports.from_files import archive_delivery
+from shiftledger.plans.upkeep.repair import REPAIR_LOG, repair_rejects
+from shiftledger.schemas import ATTENDANCE_FEED, ATTENDANCES, DAMAGED_LINES, REJECTS
 from shiftledger.sources.text_reader import check_first_lines
 from shiftledger.sources.warehouse import Warehouse
-from tests.support import attendance_line, deliver, rows_of, session_settings
+from shiftledger.streaming.attendances import import_job
+from shiftledger.streaming.job import Landing
+from tests.support import attendance_line, deliver, rows_of, session_settings, write_files
 
 # Each line, and the offset of its first fault.
 CASES = [
@@ -25,6 +32,26 @@ CASES = [
     (b"cut at the end \xe7", 15),
 ]
 
+# The second line would load but for its type code, which is the byte FF.
+BAD_CODE = attendance_line("2", "2024/5/1").replace(",01,", ",\udcff,")
+DAYS = [attendance_line("1", "2024/5/1"), BAD_CODE, "3"]
+
+
+@pytest.fixture(scope="module")
+def archive(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("damaged")
+    archive_delivery(spark, str(folder / "archive"), str(folder), *write_files(folder, [], DAYS))
+    return Archive(spark, str(folder / "archive"))
+
+
+def assert_bad_code_is_set_aside(warehouse):
+    assert rows_of(warehouse.read(ATTENDANCES), "employee_id") == [("H0000019",)]
+    reasons = rows_of(warehouse.read(REJECTS), "line_no", "reason")
+    assert reasons == [(2, "DAMAGED_BYTES"), (3, "SHORT_ROW")]
+    assert rows_of(warehouse.read(DAMAGED_LINES)) == [
+        ("attendances", 1, 2, "attendances", 12, BAD_CODE.encode(errors="surrogateescape"))
+    ]
+
 
 def first_fault(line: bytes) -> int | None:
     try:
@@ -74,6 +101,31 @@ def test_the_import_sets_damaged_lines_aside_and_loads_the_others(spark, tmp_pat
     ]
 
 
+def test_an_import_from_the_archive_sets_the_same_lines_aside(spark, archive):
+    assert_bad_code_is_set_aside(import_archive(archive))
+    foreseen = rows_of(quarantine_rejects(spark, archive.location), "line_text", "reason")
+    assert foreseen == [(BAD_CODE.replace("\udcff", "�"), "DAMAGED_BYTES"), ("3", "SHORT_ROW")]
+
+
+def test_a_stream_sets_the_same_lines_aside(spark, archive, tmp_path):
+    landing, raw = Landing(spark, str(tmp_path / "landing")), ATTENDANCE_FEED.archive
+    archive.read(raw).write.parquet(landing.path(raw))
+    job = import_job(landing, archive.location)
+    assert_bad_code_is_set_aside(job.catch_up(str(tmp_path / "warehouse")))
+
+
+def test_a_repair_does_not_load_the_replacement_characters(spark, tmp_path):
+    deliver(spark, tmp_path, [], DAYS)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    repair_rejects(warehouse)
+
+    assert_bad_code_is_set_aside(warehouse)
+    assert rows_of(warehouse.read(REPAIR_LOG), "new_reason", "outcome") == [
+        ("DAMAGED_BYTES", "still_rejected"),
+        ("SHORT_ROW", "still_rejected"),
+    ]
+
+
 def test_a_header_is_judged_by_the_first_bytes_of_its_file(spark, tmp_path):
     right = [b"head", b"head\nmore", b"head" + b"\r" * 100, b"head" + b"\r" * 100 + b"\nmore"]
     wrong = [b"\n", b"hea", b"head\xff", b"\xef\xbb\xbfhead", b"head" + b"\r" * 100 + b"x\n"]
