@@ -22,6 +22,7 @@ from shiftledger.schemas import STORED_TABLES, Feed
 from shiftledger.session import build_session
 from shiftledger.sources.bucketed import save_bucketed
 from shiftledger.sources.dataset import Dataset
+from shiftledger.sources.text_writer import superseded_folders
 from shiftledger.sources.warehouse import Warehouse
 
 _ARGUMENT_READERS = {
@@ -165,6 +166,12 @@ def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the monthly exports of a folder whose place a later one has taken."""
+    for folder in superseded_folders(spark, options.folder):
+        print(folder)
+
+
 def _list_jobs() -> None:
     for package in PACKAGES:
         print(package.__doc__)
@@ -191,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     bucket = command("bucket", _bucket)
     obsolete = command("obsolete", _obsolete)
+    superseded = command("superseded", _superseded)
     publish = command("publish", _publish)
     sift = command("sift", _sift)
     mask = command("mask", _mask)
@@ -212,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--data", required=True, help="a folder, warehouse or catalog:<database>")
     for each in (init, load, export, sync, archive, obsolete, publish):
         each.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    for each in (load, export, sync, archive, sift):
+    for each in (load, export, sync, archive, sift, superseded):
         each.add_argument("--folder", required=True, help="the folder for exchanging files")
     for each in (load, sync, archive):
         each.add_argument("--employees", required=True, help="the employee file's name")

@@ -49,7 +49,8 @@ def export_monthly_folders(
 
     A month gets as many files as its size needs. The export appears at once as the folder
     ``months`` of ``output_dir`` and holds no line of an earlier run. The export that it takes the
-    place of is kept under ``_superseded``, which readers of tables skip.
+    place of is kept under ``_superseded``, which readers of tables skip; ``superseded_folders``
+    lists what has gathered there.
     """
     data = Dataset(spark, data_dir)
     folder = f"{output_dir or new_folder(spark, 'export')}/months"

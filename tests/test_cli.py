@@ -94,3 +94,14 @@ def test_mask_takes_its_secret_from_a_file(call, tmp_path):
     call(f"mask --data {data} --output {tmp_path}/copy --secret-file {tmp_path}/secret")
     masked = f"HZ000001|{hashlib.sha256(b'open sesame|a').hexdigest()[:12]}"
     assert masked in call(f"run scan_employees --data {tmp_path}/copy")[1]
+
+
+def test_superseded_lists_all_monthly_exports_but_the_last(call, tmp_path):
+    data = write_tables(tmp_path / "data", attendances=[("H0001232", date(2024, 5, 1))])
+    out, listings = tmp_path / "out", []
+    for _ in range(3):
+        call(f"run export_monthly_folders --data {data} --output {out}")
+        listings.append(call(f"superseded --folder {out}")[1].split())
+
+    first, second = (f"{out}/_superseded/00000{number}" for number in (1, 2))
+    assert listings == [[], [first], [first, second]]

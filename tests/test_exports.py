@@ -156,6 +156,7 @@ def test_every_monthly_file_stands_alone_and_runs_do_not_mix(spark, sample_dir,
     (only_file,) = out.glob("months/*/part-*")
     assert again.count() == len(only_file.read_text("utf-8").splitlines()) - 1 == 1
     assert (out / "notes.txt").read_text() == "unrelated"
+    assert text_writer.superseded_folders(spark, str(out)) == [f"{out}/_superseded/000001"]
 
 
 def test_every_request_gets_a_folder_with_both_files(spark, odd_dir, tmp_path, monkeypatch):
