@@ -31,6 +31,15 @@ from shiftledger.sources.filesystem import FileSystem
 FEWEST_SHARED_SHELVES = 1 << 10
 SHARDS_PER_SHELF = 1 << 9
 
+# Parquet for rows of megabytes. Its writers and readers would otherwise hold hundreds at a time.
+ROW_BY_ROW = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.writer.version": "PARQUET_1_0",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.block.row.count.limit": "1",
+}
+
 
 def encode_shard(hashes: np.ndarray, values: np.ndarray, shard_bits: int) -> bytes:
     """The bytes of a shard with sorted, distinct ``hashes``; ``values`` has a column for each."""
@@ -57,14 +66,7 @@ def by_shard(rows: DataFrame, shard_bits: int) -> GroupedData:
 
 def write_shards(shards: DataFrame, folder: str) -> DataFrame:
     """Store rows of ``shelf``, ``bucket``, the shard's ``data`` and any more, and reread them."""
-    layout = {
-        "compression": "none",
-        "parquet.enable.dictionary": "false",
-        "parquet.writer.version": "PARQUET_1_0",
-        "parquet.column.statistics.enabled": "false",
-        "parquet.block.row.count.limit": "1",
-    }
-    shards.write.options(**layout).partitionBy("shelf").parquet(folder)
+    shards.write.options(**ROW_BY_ROW).partitionBy("shelf").parquet(folder)
     return shards.sparkSession.read.schema(shards.schema).parquet(folder)
 
 
@@ -134,6 +136,16 @@ class Shard:
 
     def get(self, hashes: np.ndarray, shard_bits: int) -> np.ndarray:
         """A row of values for each hash."""
+        return self.rows(self.row_numbers(hashes, shard_bits))
+
+    def rows(self, numbers: np.ndarray) -> np.ndarray:
+        """The rows of values with these numbers; zeros for number 0."""
+        rows = self._rows.take(numbers - 1).view(np.float64).reshape(len(numbers), -1)
+        rows[np.flatnonzero(numbers == 0)] = 0
+        return rows
+
+    def row_numbers(self, hashes: np.ndarray, shard_bits: int) -> np.ndarray:
+        """The number, from 1, of each hash's row of values; 0 for a hash that the shard lacks."""
         slots, checks = _slots_and_checks(hashes, shard_bits, self._size)
         places, ends = (self._directory.take(at).view(np.int32) for at in (slots, slots + 1))
         # A binary search of all slots at once, for the last check that is not too great.
@@ -143,9 +155,7 @@ class Shard:
             places += half * (self._at(places + half)["check"] <= checks)
             left -= half
         found = self._at(places)
-        rows = self._rows.take(found["row"]).view(np.float64).reshape(len(hashes), -1)
-        rows[np.flatnonzero((left == 0) | (found["check"] != checks))] = 0
-        return rows
+        return (found["row"].astype(np.intp) + 1) * ((left > 0) & (found["check"] == checks))
 
     def _at(self, places: np.ndarray) -> np.ndarray:
         return self._entries.take(places, mode="clip").view(self._entry)

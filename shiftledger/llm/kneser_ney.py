@@ -167,7 +167,9 @@ def _count(
 ) -> DataFrame:
     """The shards of one order, each with the sums that the whole order's statistics need."""
     fields = _VALUES if above else _VALUES[:1]
-    packets = Packets({"hash": np.uint64, **dict.fromkeys(fields, np.float32)}, bits)
+    # An n-gram's values tend to repeat as a whole, so they compress best side by side.
+    together = np.dtype([(name, np.float32) for name in fields])
+    packets = Packets({"hash": np.uint64, "values": together}, bits)
     tables, longer = ([above.table], above.for_tasks()) if above else ([], None)
 
     def wanted(texts: pa.Array) -> list[np.ndarray]:
@@ -177,12 +179,19 @@ def _count(
         for chunk, lookups in chunks:
             yield _shares(_Tokens(chunk["text"]), length, longer, lookups)
 
+    def packed(sums: Records) -> pa.RecordBatch:
+        values = np.rec.fromarrays([sums.pop(name) for name in fields], together)
+        return packets.pack({"hash": sums["hash"], "values": values}, sums["hash"])
+
+    def unpacked(received: pa.Table) -> Records:
+        records = packets.unpack(received)
+        return {"hash": records["hash"], **{name: records["values"][name] for name in fields}}
+
     def send(chunks: Chunks) -> Iterator[pa.RecordBatch]:
-        sums = map(_summed, gathered(occurrences(chunks)))
-        return map(lambda records: packets.pack(records, records["hash"]), sums)
+        return map(packed, map(_summed, gathered(occurrences(chunks))))
 
     def shard(received: pa.Table) -> pa.Table:
-        grams = _summed(packets.unpack(received))
+        grams = _summed(unpacked(received))
         grams.setdefault("count", grams["seen"])
         values = np.zeros((len(_VALUES), len(grams["hash"])))
         for value, name in zip(values, _VALUES):

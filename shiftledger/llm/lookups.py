@@ -14,18 +14,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrays import distinct, find, from_lists, runs, to_lists
-from shiftledger.llm.hash_arrays import HashArrays, Shard, publish, write_shards
+from shiftledger.llm.arrays import distinct, from_lists, offsets_of, runs, to_lists
+from shiftledger.llm.hash_arrays import ROW_BY_ROW, HashArrays, Shard, publish, write_shards
 from shiftledger.llm.text import chunks
 from shiftledger.operators.frames import union_all
+from shiftledger.sources.buckets import read_buckets, write_buckets
 from shiftledger.sources.filesystem import FileSystem
-from shiftledger.sources.workspace import materialize
+from shiftledger.sources.workspace import (
+    materialize,
+    releasing_shuffles,
+    shared_folder,
+    unique_name,
+)
 
 # The largest table that every machine is given in full.
 MAX_MAPPED_BYTES = 4 << 30
 
 CHUNK_BYTES = 7 << 19
 
+_ANSWERS = "chunk long, table long, bucket long, choices array<int>, values array<double>"
+
 # Gives a column of values for each hash; zeros for one that the table lacks.
 Lookup = Callable[[np.ndarray], np.ndarray]
 
@@ -67,7 +75,8 @@ def map_with_lookups(
 ) -> DataFrame:
     """Run ``work`` over chunks of ``rows``, which have a ``text``, and return what it yields.
 
-    ``wanted`` gives, for each table, the hashes that the work on some texts will look up there.
+    ``wanted`` gives, for each table, the hashes that the work on some texts will look up there,
+    all in one call. Tables that do not fit are asked now, and their answers kept in ``scratch``.
     """
     if not all(table.fits for table in tables):
         return _routed(rows, tables, wanted, work, layout, scratch)
@@ -91,32 +100,56 @@ def _routed(
     layout: str,
     scratch: str | None,
 ) -> DataFrame:
-    """Store the rows as numbered chunks, and join each chunk to the answers of the shards."""
+    """Store the rows as numbered chunks, and bring each chunk the answers of the shards."""
     bits, widths = [table.shard_bits for table in tables], [table.width for table in tables]
     at_hand = {number: table.arrays.get for number, table in enumerate(tables) if table.fits}
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            yield pa.record_batch({"rows": to_lists([len(chunk)], chunk.to_struct_array())})
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, bundled in zip(batch["chunk"], batch["rows"]):
-                for table, hashes in enumerate(wanted(bundled.values.field("text"))):
+                for table, hashes in enumerate(wanted(_unbundled(bundled)["text"])):
                     if table not in at_hand:
                         yield _questions(chunk, table, distinct(hashes)[0], bits[table])
 
     def answered(bundled: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = pa.RecordBatch.from_struct_array(bundled["rows"][0].values)
         lookups = [at_hand.get(n) or _lookup(answers, n, width) for n, width in enumerate(widths)]
-        results = list(work([(chunk, lookups)]))
+        results = list(work([(_unbundled(bundled["rows"][0]), lookups)]))
         return pa.Table.from_batches(results) if results else pa.table({})
 
-    bundles = rows.mapInArrow(bundle, f"rows array<{rows.schema.simpleString()}>")
-    bundles = materialize(bundles.withColumn("chunk", F.monotonically_increasing_id()), scratch)
+    bundles = _bundles(rows, scratch)
     questions = bundles.mapInArrow(ask, "chunk long, table long, bucket long, hashes array<long>")
-    answers = _answers(questions, tables).groupBy("chunk")
-    return bundles.groupBy("chunk").cogroup(answers).applyInArrow(answered, layout)
+    # The questions are several times the size of the answers, and go before the work begins.
+    with releasing_shuffles(rows.sparkSession):
+        answers = materialize(_answers(questions, tables), scratch)
+    return bundles.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(answered, layout)
+
+
+def _bundles(rows: DataFrame, scratch: str | None) -> DataFrame:
+    """Store each ``chunk`` as one compressed cell of ``rows``, bucketed to need no shuffle."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for chunk in _chunks(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, chunk.schema, options=options) as stream:
+                stream.write_batch(chunk)
+            yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+
+    spark, name = rows.sparkSession, unique_name("chunks")
+    parent = scratch or shared_folder(spark)
+    store, buckets = FileSystem(spark, parent), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = store.uri(parent)
+    bundles = rows.mapInArrow(bundle, "rows binary")
+    writer = bundles.withColumn("chunk", F.monotonically_increasing_id()).write
+    write_buckets(spark, writer.options(**ROW_BY_ROW), buckets, f"{root}/{name}", ["chunk"])
+    if scratch is None:
+        store.remove(f"{root}/{name}", at_exit=True)
+    return read_buckets(spark, "`rows` binary, chunk long", buckets, root, [name], ["chunk"])
+
+
+def _unbundled(cell: pa.BinaryScalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(cell.as_buffer(), options=options).read_next_batch()
 
 
 def _questions(chunk: pa.Scalar, table: int, hashes: np.ndarray, bits: int) -> pa.RecordBatch:
@@ -134,11 +167,12 @@ def _questions(chunk: pa.Scalar, table: int, hashes: np.ndarray, bits: int) -> p
 
 
 def _answers(questions: DataFrame, tables: Sequence[StoredTable]) -> DataFrame:
-    """Add the ``values`` of each question's hashes. One to an absent shard gets no answer.
+    """Answer each question; see ``_reply``.
 
     Questions stream past one shard at a time. A shard that cannot be mapped sorts before its own.
     """
     bits, arrays = [table.shard_bits for table in tables], [table.arrays for table in tables]
+    widths = [table.width for table in tables]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
@@ -150,11 +184,8 @@ def _answers(questions: DataFrame, tables: Sequence[StoredTable]) -> DataFrame:
                     held = {place: mapped.shard(int(bucket[start]))}
                 elif data := asked["data"][0].as_py():
                     held, asked = {place: Shard(data)}, asked.slice(1)
-                if len(asked) and held.get(place):
-                    counts, hashes = from_lists(asked["hashes"])
-                    found = held[place].get(hashes.view(np.uint64), bits[table[start]])
-                    values = to_lists(counts * found.shape[1], found.ravel())
-                    yield asked.select(["chunk", "table", "hashes"]).append_column("values", values)
+                if len(asked):
+                    yield _reply(asked, held.get(place), bits[table[start]], widths[table[start]])
 
     shards = (
         table.shards.select(F.lit(number).alias("table"), "bucket", "data")
@@ -165,21 +196,38 @@ def _answers(questions: DataFrame, tables: Sequence[StoredTable]) -> DataFrame:
         union_all([questions, *shards])
         .repartition("table", "bucket")
         .sortWithinPartitions("table", "bucket", F.asc_nulls_first("chunk"))
-        .mapInArrow(answer, "chunk long, table long, hashes array<long>, values array<double>")
+        .mapInArrow(answer, _ANSWERS)
+    )
+
+
+def _reply(asked: pa.RecordBatch, shard: Shard | None, bits: int, width: int) -> pa.RecordBatch:
+    """For each question, its distinct rows of ``values``, and the ``choices`` of its hashes.
+
+    Most hashes share their values with many others, and the chunk knows which ones it asked for.
+    """
+    counts, hashes = from_lists(asked["hashes"])
+    question = np.repeat(np.arange(len(counts)), counts)
+    numbers = shard.row_numbers(hashes.view(np.uint64), bits) if shard else 0
+    pairs, places = np.unique(question << 32 | numbers, return_inverse=True)
+    starts, n_rows = runs(pairs >> 32)
+    rows = shard.rows(pairs % (1 << 32)) if shard else np.zeros((len(pairs), width))
+    return (
+        asked.select(["chunk", "table", "bucket"])
+        .append_column("choices", to_lists(counts, (places - starts[question]).astype(np.int32)))
+        .append_column("values", to_lists(n_rows * width, rows.ravel()))
     )
 
 
 def _lookup(answers: pa.Table, table: int, width: int) -> Lookup:
     """A lookup in what one table answered to a chunk."""
-    own = answers.filter(pc.equal(answers["table"], table))
-    known = from_lists(own["hashes"])[1].view(np.uint64)
-    order = np.argsort(known)
-    known, values = known[order], from_lists(own["values"])[1].reshape(-1, width)[order]
 
     def get(hashes: np.ndarray) -> np.ndarray:
-        rows = np.zeros((len(hashes), width))
-        present, places = find(known, hashes)
-        rows[present] = values[places]
-        return rows.T
+        own = answers.filter(pc.equal(answers["table"], table)).sort_by("bucket")
+        (counts, choices), (lengths, values) = from_lists(own["choices"]), from_lists(own["values"])
+        asked, places = distinct(hashes)
+        if len(asked) != len(choices):
+            raise ValueError("a chunk must look up exactly the hashes that it asked for")
+        rows = choices + np.repeat(offsets_of(lengths // width)[:-1], counts)
+        return values.reshape(-1, width).take(rows[places], axis=0).T
 
     return get

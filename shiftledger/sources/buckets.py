@@ -16,15 +16,26 @@ from shiftledger.sources.workspace import unique_name
 BUCKET_KEYS = ("attendance_date", "employee_id")
 
 
-def write_buckets(spark: SparkSession, writer: DataFrameWriter, buckets: int, path: str) -> None:
+def write_buckets(
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    buckets: int,
+    path: str,
+    keys: Sequence[str] = BUCKET_KEYS,
+) -> None:
     """Finish a write into the new folder ``path``, with one bucket to a file."""
     with _passing_table(spark) as name:
-        bucketed = writer.bucketBy(buckets, *BUCKET_KEYS).sortBy(*BUCKET_KEYS)
+        bucketed = writer.bucketBy(buckets, *keys).sortBy(*keys)
         bucketed.saveAsTable(name, format="parquet", path=path)
 
 
 def read_buckets(
-    spark: SparkSession, ddl: str, buckets: int, root: str, folders: Sequence[str]
+    spark: SparkSession,
+    ddl: str,
+    buckets: int,
+    root: str,
+    folders: Sequence[str],
+    keys: Sequence[str] = BUCKET_KEYS,
 ) -> DataFrame:
     """Read folders below the full name ``root`` as one table with a partition for each bucket."""
     location = f"{escape_wildcards(root)}/{{{','.join(folders)}}}"
@@ -32,7 +43,7 @@ def read_buckets(
     with _passing_table(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({ddl}) USING parquet "
-            f"CLUSTERED BY ({', '.join(BUCKET_KEYS)}) INTO {buckets} BUCKETS LOCATION '{quoted}'"
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{quoted}'"
         )
         return spark.table(name)
 

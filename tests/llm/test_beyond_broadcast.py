@@ -7,6 +7,7 @@ import random
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,23 @@ def test_only_the_large_orders_of_a_model_in_a_remote_store_are_shuffled(
     assert rows_of(score_documents(docs, model)) == [pytest.approx(row) for row in expected]
 
 
+def test_a_large_model_reads_texts_a_chunk_at_a_time_and_never_shuffles_them(
+    spark, monkeypatch, capsys
+):
+    rng = random.Random(0)
+    docs = documents(spark, numbered([prose(rng, 300, 20) for _ in range(80)])).coalesce(1)
+    make_everything_large(monkeypatch)
+    scored = score_documents(docs, train_language_model(docs, order=1))
+
+    files = [pq.read_metadata(file) for file in scored.inputFiles()]
+    of_texts = [file for file in files if "rows" in file.schema.to_arrow_schema().names]
+    assert sum(file.num_rows for file in of_texts) > len(of_texts)
+    assert all(file.num_row_groups == file.num_rows for file in of_texts)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "hashes" not in plan
+
+
 def test_a_long_conversation_is_salted_and_renders_the_same(spark, monkeypatch, capsys):
     long = [(7, turn // 3 if turn < 60 else 99, "abc"[turn % 3], f"t{turn}") for turn in range(90)]
     turns = table(spark, TURNS, [*long, (None, 0, None, "hi"), (1, 0, "system", "alone")])
