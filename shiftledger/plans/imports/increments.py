@@ -3,17 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.dates import Period, month_start
-from shiftledger.functions.values import or_zero
+from shiftledger.functions.dates import Period
 from shiftledger.operators.detail import daily_detail
 from shiftledger.operators.frames import union_all
 from shiftledger.plans.archive import Archive
 from shiftledger.plans.imports.from_archive import comes_before
 from shiftledger.plans.imports.run import ImportRun
-from shiftledger.schemas import ATTENDANCES, DAY_KEY, EMPLOYEES, STORED_TABLES, TIMESTAMPS
+from shiftledger.schemas import (
+    ATTENDANCE_FEED,
+    ATTENDANCES,
+    DAY_KEY,
+    EMPLOYEES,
+    STORED_TABLES,
+    TIMESTAMPS,
+)
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import ROWS_PER_PART, new_warehouse
 
+# Smaller buckets need less memory, but each is another file in every month.
+PARTS_PER_BUCKET = 3
+
 
 def import_last_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 2
@@ -54,7 +63,7 @@ def import_into_buckets(
 
     The newest delivery is a commit of its own, which keeps the layout as every later one will.
     Returns each day of ``period``, by default of all time, with its planned and clocked times.
-    Unless ``buckets`` is given, it follows from the size of the fullest stored month.
+    Unless ``buckets`` is given, it follows from the number of stored days and feed lines.
     """
     archive = Archive(spark, data_dir)
     warehouse = new_warehouse(spark, output_dir, buckets=buckets or _buckets_for(archive))
@@ -63,10 +72,13 @@ def import_into_buckets(
     return daily_detail(*Dataset(spark, warehouse.root).daily_tables(period))
 
 
-def _buckets_for(data: Dataset) -> int:
-    """Enough that a month's share of a bucket is one part's worth when the staff has doubled."""
-    months = data.attendances.groupBy(month_start()).count()
-    return 2 * (1 + months.agg(or_zero(F.max("count"))).first()[0] // ROWS_PER_PART)
+def _buckets_for(archive: Archive) -> int:
+    """Enough that a bucket is a few parts' worth even if every line adds a day.
+
+    One task writes or joins a bucket through all months, so the whole history counts.
+    """
+    days = archive.attendances.count() + archive.read(ATTENDANCE_FEED.archive).count()
+    return 2 + days // (PARTS_PER_BUCKET * ROWS_PER_PART)
 
 
 def _load_newest_apart(run: ImportRun, archive: Archive) -> int | None:

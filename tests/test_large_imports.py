@@ -3,8 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftledger.plans import imports
+from shiftledger.plans.imports import increments
 from shiftledger.schemas import ATTENDANCES, DAILY_TABLES
 from shiftledger.sources import warehouse as warehouses
 from shiftledger.sources.warehouse import Warehouse
@@ -44,3 +46,12 @@ def test_large_months_stay_one_folder_and_untouched_ones_keep_it(spark, data_dir
     before, after = (Warehouse(spark, root, version).folders(ATTENDANCES) for version in (1, 2))
     assert list(after) == ["2024-03-01", "2024-04-01", "2024-05-01"]
     assert [month for month in after if before[month] != after[month]] == ["2024-05-01"]
+
+
+def test_a_bucket_stays_small_however_long_history_and_feed_are(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(increments, "ROWS_PER_PART", 66)
+    days = imports.import_into_buckets(spark, data_dir)
+
+    assert_matches_statement(days, imports.import_into_buckets, data_dir)
+    tasks = days.groupBy(F.spark_partition_id()).count().collect()
+    assert max(rows for _, rows in tasks) <= 200
