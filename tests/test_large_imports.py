@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.plans import imports
 from shiftledger.plans.imports import increments
+from shiftledger.plans.imports import run as import_run
 from shiftledger.schemas import ATTENDANCES, DAILY_TABLES
 from shiftledger.sources import warehouse as warehouses
 from shiftledger.sources.warehouse import Warehouse
@@ -14,6 +15,9 @@ from tests.support import (
     archived,
     assert_matches_statement,
     attendance_line,
+    counting_work,
+    deliver,
+    rows_of,
     session_settings,
     write_tables,
 )
@@ -55,3 +59,25 @@ def test_a_bucket_stays_small_however_long_history_and_feed_are(spark, data_dir,
     assert_matches_statement(days, imports.import_into_buckets, data_dir)
     tasks = days.groupBy(F.spark_partition_id()).count().collect()
     assert max(rows for _, rows in tasks) <= 200
+
+
+def test_a_large_file_is_shuffled_and_written_once_for_each_table(spark, tmp_path):
+    with counting_work(spark) as work:
+        deliver(spark, tmp_path, attendances=LINES, load_shifts=True)
+
+    assert work.shuffled < 3.1 * len(LINES) and work.written < 4.1 * len(LINES)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for table in DAILY_TABLES:
+        assert warehouse.filing(table).shards >= 8
+        assert warehouse.read(table).distinct().count() == warehouse.count(table) == len(LINES)
+
+
+def test_the_lines_of_a_hot_key_are_thinned_out_before_they_meet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(import_run, "MIN_HASHED_LINES", 1000)
+    repeats = [attendance_line("H7", "2024/5/1", minutes) for minutes in range(4000)]
+    with counting_work(spark) as work:
+        deliver(spark, tmp_path, attendances=LINES + repeats)
+
+    assert work.shuffled < len(repeats)
+    days = Warehouse(spark, str(tmp_path / "warehouse")).read(ATTENDANCES)
+    assert rows_of(days.where("day(attendance_date) = 1"), "working_minutes") == [(3999,)]
