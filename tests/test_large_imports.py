@@ -10,6 +10,7 @@ from shiftledger.plans.imports import increments
 from shiftledger.plans.imports import run as import_run
 from shiftledger.schemas import ATTENDANCES, DAILY_TABLES
 from shiftledger.sources import warehouse as warehouses
+from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.warehouse import Warehouse
 from tests.support import (
     archived,
@@ -81,3 +82,13 @@ def test_the_lines_of_a_hot_key_are_thinned_out_before_they_meet(spark, tmp_path
     assert work.shuffled < len(repeats)
     days = Warehouse(spark, str(tmp_path / "warehouse")).read(ATTENDANCES)
     assert rows_of(days.where("day(attendance_date) = 1"), "working_minutes") == [(3999,)]
+
+
+def test_a_large_history_is_copied_straight_into_its_shards(spark, data_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with counting_work(spark) as work:
+        Dataset(spark, data_dir).seed(warehouse, ATTENDANCES)
+
+    assert work.written == len(DAYS) and work.shuffled < 1.1 * len(DAYS)
+    assert warehouse.filing(ATTENDANCES).shards == 4
+    assert rows_of(warehouse.read(ATTENDANCES), *ATTENDANCES.keys) == sorted(DAYS)
