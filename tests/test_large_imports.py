@@ -92,3 +92,13 @@ def test_a_large_history_is_copied_straight_into_its_shards(spark, data_dir, tmp
     assert work.written == len(DAYS) and work.shuffled < 1.1 * len(DAYS)
     assert warehouse.filing(ATTENDANCES).shards == 4
     assert rows_of(warehouse.read(ATTENDANCES), *ATTENDANCES.keys) == sorted(DAYS)
+
+
+def test_a_replay_leaves_no_copy_of_a_table_that_no_commit_uses(spark, tmp_path):
+    feed = archived((datetime(2024, 6, 1), [], LINES[:150]))
+    folder, root = write_tables(tmp_path, attendances=DAYS, **feed), tmp_path / "warehouse"
+    job = imports.import_feeds
+    assert_matches_statement(job(spark, folder, str(root)), job, folder)
+
+    writes = sorted(path.name.partition("-")[0] for path in (root / ATTENDANCES.name).iterdir())
+    assert writes == ["v1", "v2"]
