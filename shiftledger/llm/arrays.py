@@ -1,5 +1,7 @@
 """Small numpy and Arrow helpers for work inside a task."""
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,16 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the machine.
+
+    Arrow and the C library each keep what they once needed, and a worker serves task after task.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit values one to one to values that look random."""
     mixed = values ^ (values >> 30)

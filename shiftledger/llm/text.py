@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrays import GOLDEN, expand, offsets_of, scramble
+from shiftledger.llm.arrays import GOLDEN, expand, offsets_of, release_memory, scramble
 
 CHUNK_BYTES = 1 << 19
 CHUNK_TEXTS = 1 << 10
@@ -29,7 +29,10 @@ AT_PUNCTUATION = _folding(byte for byte in range(128) if not chr(byte).isalnum()
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a batch into pieces that fit the processor's cache. No text is ever cut."""
+    """Cut a batch into pieces that fit the processor's cache. No text is ever cut.
+
+    After the last piece, the memory that the work on them has freed is released.
+    """
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
@@ -37,6 +40,7 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         stop = min(max(fitting, start + 1), start + CHUNK_TEXTS)
         yield slice(start, stop)
         start = stop
+    release_memory()
 
 
 def text_column(

@@ -1,7 +1,9 @@
 """The array kernels agree with plain Python."""
 
+import mmap
 import os
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -94,3 +96,14 @@ def test_a_shuffled_chain_is_one_class():
     linked[chain[:-1], chain[1:]] = True
     everyone = np.ones(201, bool)
     assert least_connected(linked, everyone, everyone).tolist() == [0] * 200 + [200]
+
+
+def test_memory_freed_during_a_batch_does_not_stay_with_the_worker():
+    def resident_bytes():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    for _ in chunks(pa.array(["a"])):
+        # The blocks that stay keep the allocator from shrinking its heap by itself.
+        kept = [b"x" * (1 << 15) + bytes([n % 256]) for n in range(4000)][::100]
+        during = resident_bytes()
+    assert kept and during - resident_bytes() > 50 << 20
