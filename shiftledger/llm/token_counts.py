@@ -1,6 +1,7 @@
 """Count a corpus's tokens while running BPE only once for each distinct pre-token."""
 
 import math
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,6 +93,8 @@ def _vocabulary(docs: DataFrame, splitter: PreTokenizer) -> DataFrame:
 
 def _pieces(tokenizer: Broadcast) -> Column:
     def encoded_lengths(pre_tokens: pa.Array) -> pa.Array:
+        # A task has one core. The library would start a thread, with its own memory, on them all.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encodings = tokenizer.value.encode_batch_fast(
             pre_tokens.to_pylist(), add_special_tokens=False
         )

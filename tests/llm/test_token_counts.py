@@ -1,10 +1,12 @@
 import os
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from shiftledger.llm import queries
+from shiftledger.llm import queries, token_counts
 from shiftledger.llm.token_counts import count_tokens
 from tests.llm.corpus import documents, in_order, numbered, prose, stored
 from tests.support import rows_of
@@ -30,6 +32,19 @@ def test_counts_equal_the_librarys_wherever_the_join_runs(spark, max_common):
     assert rows_of(counts) == by_the_library(rows)
 
 
+def test_a_task_encodes_with_the_librarys_threads_switched_off(monkeypatch):
+    settings = []
+
+    def encode(pre_tokens, add_special_tokens):
+        settings.append(os.environ["TOKENIZERS_PARALLELISM"])
+        return pre_tokens
+
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    monkeypatch.setattr(token_counts, "text_column", lambda compute, *_: compute(pa.array(["a"])))
+    token_counts._pieces(SimpleNamespace(value=SimpleNamespace(encode_batch_fast=encode)))
+    assert settings == ["false"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(count_tokens(documents(spark, []), tokenizer_file())) == []
 
