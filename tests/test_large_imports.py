@@ -2,15 +2,17 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shiftledger.plans import imports
-from shiftledger.plans.imports import increments
+from shiftledger.plans.imports import increments, restore
 from shiftledger.plans.imports import run as import_run
-from shiftledger.schemas import ATTENDANCES, DAILY_TABLES
+from shiftledger.schemas import ATTENDANCE_FEED, ATTENDANCES, DAILY_TABLES, REJECTS
 from shiftledger.sources import warehouse as warehouses
 from shiftledger.sources.dataset import Dataset
+from shiftledger.sources.text_writer import FileBatch
 from shiftledger.sources.warehouse import Warehouse
 from tests.support import (
     archived,
@@ -102,3 +104,70 @@ def test_a_replay_leaves_no_copy_of_a_table_that_no_commit_uses(spark, tmp_path)
 
     writes = sorted(path.name.partition("-")[0] for path in (root / ATTENDANCES.name).iterdir())
     assert writes == ["v1", "v2"]
+
+
+def replay_under(spark, folder, numbers, lines):
+    """Replay attendance lines that are archived under these numbers; return rejects and work."""
+    tables = archived((datetime(2024, 6, 1), [], []))
+    tables["attendance_feed"] += [(1, *line) for line in zip(numbers, lines)][::-1]
+    data, root = write_tables(folder, **tables), str(folder / "warehouse")
+    with counting_work(spark) as work:
+        imports.import_feeds(spark, data, root)
+    return rows_of(Warehouse(spark, root).read(REJECTS), "line_no", "line_text"), work
+
+
+def test_a_replay_traces_its_rejects_without_moving_every_line_again(spark, tmp_path):
+    numbers = [n + (n > 500) * (1 << 40) for n in range(2, 1000) if n % 10][: len(LINES)]
+    lines = [f"bad {n}" if n % 63 in (0, 62) else line for n, line in zip(numbers, LINES)]
+    rejects, work = replay_under(spark, tmp_path, numbers, lines)
+
+    assert rejects == [(n, f"bad {n}") for n in numbers if n % 63 in (0, 62)]
+    # Lines are shuffled into their file and their part, and written as text, parsed and merged.
+    assert work.shuffled < 2.3 * len(lines) and work.written < 3.1 * len(lines)
+
+
+def test_rejects_keep_their_numbers_when_the_archive_repeats_a_line(spark, tmp_path):
+    lines = [LINES[0], LINES[0], "bad", "bad", LINES[1], "worse"]
+    rejects, _ = replay_under(spark, tmp_path, [2, 2, 5, 5, 6, 70], lines)
+    assert rejects == [(5, "bad"), (5, "bad"), (70, "worse")]
+
+
+def test_a_restored_file_is_sorted_in_tasks_of_a_bounded_size(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    write_each, tasks = FileBatch.write_each, []
+
+    def watched(batch, lines, *rest):
+        tasks.extend(lines.rdd.glom().map(len).collect())
+        write_each(batch, lines, *rest)
+
+    monkeypatch.setattr(FileBatch, "write_each", watched)
+    monkeypatch.setattr(restore, "BYTES_PER_SORT", 2000)
+    restore.restore_files(
+        {ATTENDANCE_FEED: Dataset(spark, data_dir).read(ATTENDANCE_FEED.archive).repartition(3)},
+        {ATTENDANCE_FEED: [1]},
+        str(tmp_path),
+    )
+
+    assert max(tasks) * len(LINES[0]) < 2000
+    restored = (tmp_path / "attendances_1.csv").read_text("utf-8")
+    assert restored.splitlines() == [ATTENDANCE_FEED.header, *LINES]
+
+
+def test_full_parts_never_share_a_task_and_small_ones_are_not_split(spark, tmp_path):
+    sizes = {f"{year}-05-01": 50 if year < 2000 else 3 for year in range(1960, 2020)}
+    keys = [(f"H{n}", date.fromisoformat(part)) for part in sizes for n in range(sizes[part])]
+    rows = Dataset(spark, write_tables(tmp_path, attendances=keys)).attendances
+    dealt = Warehouse(spark, str(tmp_path / "warehouse")).dealt(ATTENDANCES, rows, sizes)
+
+    tasks = dealt.select("attendance_date").rdd.glom().collect()
+    assert max(map(len, tasks)) == 50 and len(tasks) == 42
+    assert sum(len(set(task)) for task in tasks) == len(sizes)
+
+
+def test_a_large_month_is_copied_by_tasks_of_a_bounded_size(spark, data_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), whole_months=True)
+    Dataset(spark, data_dir).seed(warehouse, ATTENDANCES)
+
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 60
+    assert rows_of(warehouse.read(ATTENDANCES), *ATTENDANCES.keys) == sorted(DAYS)
